@@ -29,7 +29,8 @@ def drawn_flows(docs: DataFrame) -> DataFrame:
         text.rlike(ARROW), F.array(mention("source_table", ARROW, 1), mention("target_table", ARROW, 2))
     )
     mentions = numbered_lines(docs.where(of_kind(DIAGRAM)).repartition("doc_id")).select("*", F.inline(in_line))
-    declared = F.when(F.col("role") == "node", F.struct("line_no", strip(F.regexp_extract(text, NODE, 2)).alias("name")))
+    name = strip(F.regexp_extract(text, NODE, 2)).alias("name")
+    declared = F.when(F.col("role") == "node", F.struct("line_no", name))
     return (
         mentions.withColumn("declared", F.min(declared).over(Window.partitionBy("doc_id", "alias")))
         .where(F.col("role") != "node")
@@ -61,6 +62,16 @@ def drift(drawn: DataFrame, listed: DataFrame) -> DataFrame:
     return both.groupBy("project_id", *FLOW).agg(found_in.alias("found_in")).where(F.isnotnull("found_in"))
 
 
+def undocumented(flows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The tables in the lineage that no dictionary describes, with the number of tables they feed and are fed by."""
+    ends = flows.select(*FLOW).distinct().unpivot([], list(FLOW), "end", "table_name")
+    degrees = ends.groupBy("table_name").agg(
+        F.count_if(F.col("end") == "source_table").alias("feeds"),
+        F.count_if(F.col("end") == "target_table").alias("fed_by"),
+    )
+    return degrees.join(catalogue.select("table_name").distinct(), "table_name", "left_anti")
+
+
 def impact(flows: DataFrame) -> DataFrame:
     """Every table downstream of each table, with the fewest flows between them."""
     return shortest_paths(_edges(flows)).toDF("upstream_table", "downstream_table", "distance")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.docs import lineage, markdown
+from starload.docs import export, lineage, markdown
 from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
 from starload.sources.extracts import Extracts, spread
 from starload.sources.tables import Warehouse
@@ -55,6 +55,15 @@ def docs_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(MANUAL_ELEMENTS).read().select(*outline)
 
 
+def docs_export_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store each project's manual as Word files, then reopen them and count their paragraphs and tables."""
+    warehouse = Warehouse.temporary(spark)
+    build_manuals(warehouse, _docs(spark, sf_dir))
+    files = warehouse.table(export.MANUAL_FILES)
+    files.replace(export.word_files(warehouse.table(MANUAL_ELEMENTS).read()))
+    return export.reopened_counts(files.read())
+
+
 def lineage_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the table-to-table flows of all diagrams into one dependency list."""
     return lineage.dependency_list(lineage.drawn_flows(_docs(spark, sf_dir)))
@@ -66,6 +75,12 @@ def lineage_matrix_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lineage.drift(lineage.drawn_flows(docs), lineage.listed_flows(docs))
 
 
+def lineage_undocumented_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the tables that data flows through but that no dictionary describes."""
+    docs = _docs(spark, sf_dir)
+    return lineage.undocumented(lineage.drawn_flows(docs), markdown.dictionary_catalogue(docs))
+
+
 def lineage_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List everything downstream of each table, across projects, to see what a change or failure reaches."""
     return lineage.impact(lineage.drawn_flows(_docs(spark, sf_dir)))

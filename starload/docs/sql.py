@@ -49,7 +49,7 @@ declarations AS (
     SELECT doc_id, project_id, line_no, regexp_extract(text, '^\w+') AS alias, text[length(alias) + 2:-2] AS label
     FROM lines WHERE doc_kind = 'diagram' AND regexp_full_match(text, '\w+\[.*\]')
 ),
-nodes AS (SELECT doc_id, project_id, alias, first({_trim("label")} ORDER BY line_no) AS name FROM declarations GROUP BY ALL),
+nodes AS (SELECT doc_id, alias, first({_trim("label")} ORDER BY line_no) AS name FROM declarations GROUP BY ALL),
 drawn AS (
     SELECT DISTINCT l.doc_id, l.project_id, s.name AS source_table, t.name AS target_table
     FROM lines l
@@ -109,3 +109,16 @@ in_matrix AS (
 SELECT *, 'diagram' AS found_in FROM (FROM in_diagram EXCEPT FROM in_matrix)
 UNION ALL SELECT *, 'matrix' FROM (FROM in_matrix EXCEPT FROM in_diagram)
 """
+
+LINEAGE_UNDOCUMENTED_TABLES = f"""
+WITH edges AS ({LINEAGE_EDGES}), described AS ({DICTIONARY_COLUMNS}),
+ends AS (SELECT unnest([source_table, target_table]) AS table_name, unnest([true, false]) AS is_source FROM edges)
+SELECT table_name, count(*) FILTER (is_source) AS feeds, count(*) FILTER (NOT is_source) AS fed_by
+FROM ends ANTI JOIN described USING (table_name) GROUP BY table_name
+"""
+
+DOCS_EXPORT_WORD = f"""
+SELECT project_id, (position + 4999) // 5000 AS volume, count(*) - count(table_rows) AS paragraph_count,
+       count(table_rows) AS table_count
+FROM ({DOCS_CONSOLIDATE}) GROUP BY project_id, volume
+"""

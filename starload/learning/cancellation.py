@@ -2,17 +2,19 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
-from starload.sources.scratch import materialize_measured
+from starload.sources.literal import literal_array
+from starload.sources.scratch import materialize, materialize_measured
 
 TRAITS = ("time_of_day", "line_band", "amount_band", "account_age_band", "has_email", "country")
-HASHED_FEATURES = 2048
+# The values of a trait are hashed into this many slots, which bounds the size of the model.
+SLOTS_PER_TRAIT = 512
 REGULARISATION = 0.01
 
 
@@ -50,15 +52,31 @@ def order_traits(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> D
 def cancellation_risk(traits: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the orders before `cutoff`, and give each later one its `risk`.
 
-    Without examples of both outcomes there is nothing to separate, and all get the smoothed base rate.
+    Past orders are counted per combination of traits first, so the optimiser's passes read that
+    small table rather than the orders. Without examples of both outcomes there is nothing to
+    separate, and every order gets the smoothed base rate.
     """
+    coded = traits.withColumns({name: F.pmod(F.hash(name), SLOTS_PER_TRAIT) for name in TRAITS})
     is_past = F.col("ordered_at") < moment(cutoff)
     outcomes = F.array(F.count_if(is_past), F.count_if(is_past & F.col("cancelled")))
-    traits, (examples, cancellations) = materialize_measured(traits, outcomes)
-    hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(TRAITS), outputCol="features").transform(traits)
-    scored, risk = hashed.where(~is_past), F.lit((cancellations + 1) / (examples + 2))
-    if 0 < cancellations < examples:
-        past = hashed.where(is_past).select("features", F.col("cancelled").cast("double").alias("label"))
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(past)
-        scored, risk = model.transform(scored), vector_to_array("probability")[1]
-    return scored.select("order_id", "cancelled", risk.alias("risk"))
+    coded, (examples, cancellations) = materialize_measured(coded, outcomes)
+    risk = _fit(coded.where(is_past)) if 0 < cancellations < examples else F.lit((cancellations + 1) / (examples + 2))
+    return coded.where(~is_past).select("order_id", "cancelled", risk.alias("risk"))
+
+
+def _fit(past: DataFrame) -> Column:
+    """The learned probability as a plain expression over the coded traits."""
+    counted = past.groupBy(*TRAITS, F.col("cancelled").cast("double").alias("label")).count()
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": SLOTS_PER_TRAIT}}
+    codes = [F.col(name).alias(name, metadata=nominal) for name in TRAITS]
+    examples = materialize(counted).select("label", "count", *codes)
+    one_hot = [f"{name}_slots" for name in TRAITS]
+    stages = [
+        OneHotEncoder(inputCols=list(TRAITS), outputCols=one_hot, dropLast=False),
+        VectorAssembler(inputCols=one_hot, outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4),
+    ]
+    model = Pipeline(stages=stages).fit(examples).stages[-1]
+    weights = model.coefficients.toArray().reshape(len(TRAITS), SLOTS_PER_TRAIT)
+    log_odds = sum((literal_array(row.tolist(), "double")[F.col(name)] for name, row in zip(TRAITS, weights)), F.lit(0))
+    return 1 / (1 + F.exp(-log_odds - model.intercept))

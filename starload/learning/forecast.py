@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.dates import within_days
+from starload.sources.literal import literal_array
 from starload.sources.scratch import materialize
 
 # A day with more than this many times its weekday's median demand is a campaign, and is not learned from.
@@ -49,7 +50,7 @@ def forecast_demand(demand: DataFrame, first: date, last: date, horizon_days: in
         (F.sum(lines) / mass).alias("level"), (F.sum(lines * time) / inertia).alias("slope")
     )
     horizon = F.explode(F.lit([last + timedelta(days=ahead + 1) for ahead in range(horizon_days)]))
-    expected = F.lit([float(level) for level in rhythm])[F.weekday("full_date")] * (F.col("level") + F.col("slope") * time)
+    expected = literal_array(rhythm, "double")[F.weekday("full_date")] * (F.col("level") + F.col("slope") * time)
     return (
         trends.withColumn("full_date", horizon)
         .join(demand, ["category_id", "full_date"], "left")

@@ -13,7 +13,7 @@ from starload.learning.forecast import daily_demand, forecast_demand
 from starload.learning.recommend import distinct_purchases, recommend
 from starload.learning.segments import segment_customers
 from starload.operators.joins import mark_found
-from starload.reports.star import Star
+from starload.reports.star import UpcomingStar
 from starload.sources.extracts import Extracts
 
 # The first day that each model does not learn from.
@@ -24,7 +24,7 @@ PRODUCT_CUTOFF = date(2026, 7, 1)
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Divide the year's buyers into five segments by how recently, how often and how much they bought."""
-    return segment_customers(Star.upcoming(Extracts(spark, sf_dir)), today=model.LAST_DAY + timedelta(days=1))
+    return segment_customers(UpcomingStar(Extracts(spark, sf_dir)), today=model.LAST_DAY + timedelta(days=1))
 
 
 def category_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from starload.operators.joins import splittable
 from starload.operators.ordered import number_rows, top_per_group
 from starload.sources.scratch import materialize, materialize_measured
 
-GROUPS = 48
+GROUPS = 32
 PASSES = 3
 # Every group is credited with this part of each product's buyers, which backs it off to overall popularity.
 SMOOTHING = 0.5 / GROUPS
+# Log-likelihoods are added as whole multiples of this, so that their sums do not depend on row order.
+RESOLUTION = 1e-6
 # A customer's share of the ranking is generated in runs of this length, so that no row holds a long one.
 RANK_RUN = 1024
 
@@ -28,69 +30,75 @@ def distinct_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def recommend(purchases: DataFrame, suggestions: int = 10) -> DataFrame:
     """Each customer's best products by `position`, with `score`, the product's share of the group's purchases."""
-    purchases, total = materialize_measured(purchases, F.count("*"))
-    popularity = purchases.groupBy("product_id").agg((F.count("*") * SMOOTHING).alias("prior"))
-    products, product_count = materialize_measured(popularity, F.count("*"))
-
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    customers = materialize(customers.withColumn("group", F.pmod(F.hash("customer_id"), GROUPS)))
+    purchases = materialize(purchases)
+    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    customers, mass = _settle(buyers.withColumn("taste", F.pmod(F.hash("customer_id"), GROUPS)))
     for _ in range(PASSES):
-        customers = materialize(_regroup(purchases, products, customers, total))
+        customers, mass = _settle(_regroup(purchases.join(customers, "customer_id"), mass))
 
-    ranking = _ranking(purchases, products, customers, total)
+    products, product_count = materialize_measured(_buyers(purchases.join(customers, "customer_id")), F.count("*"))
     unseen = (
         _leading_ranks(customers, suggestions, product_count)
-        .join(ranking, "rank")
+        .join(_ranking(products, mass), "rank")
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_group(unseen, ["customer_id"], ["rank"], suggestions)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _group_buyers(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    return purchases.join(customers, "customer_id").groupBy("product_id", "group").agg(F.count("*").alias("buyers"))
+def _per_group(template: str) -> Column:
+    """An array with one SQL expression per group, whose number takes the place of `{group}`."""
+    return F.expr(f"array({', '.join(template.format(group=group) for group in range(GROUPS))})")
+
 
+def _settle(customers: DataFrame) -> tuple[DataFrame, Column]:
+    """Store the customers' groups, and give with them the array of each group's smoothed number of purchases."""
+    customers, sizes = materialize_measured(customers, _per_group("coalesce(sum(if(taste = {group}, owned, 0)), 0)"))
+    return customers, F.lit([size + SMOOTHING * sum(sizes) for size in sizes])
 
-def _group_mass(customers: DataFrame, total: int) -> Column:
-    """The smoothed number of purchases of each group, as an array."""
-    sizes = dict(customers.groupBy("group").sum("owned").collect())
-    return F.lit([sizes.get(group, 0) + SMOOTHING * total for group in range(GROUPS)])
+
+def _buyers(grouped_purchases: DataFrame) -> DataFrame:
+    """Each product's array of `buyers` per group, and the `prior` that smoothing adds to each of them."""
+    return grouped_purchases.groupBy("product_id").agg(
+        _per_group("sum(if(taste = {group}, 1, 0))").alias("buyers"), (F.count("*") * SMOOTHING).alias("prior")
+    )
 
 
-def _regroup(purchases: DataFrame, products: DataFrame, customers: DataFrame, total: int) -> DataFrame:
+def _regroup(grouped_purchases: DataFrame, mass: Column) -> DataFrame:
     """Move each customer to the group under which their purchases are likeliest.
 
     Their own purchases are left out of their present group, or nobody would ever move.
     """
-    evidence = _group_buyers(purchases, customers).withColumnRenamed("group", "option").join(products, "product_id")
-    others = F.col("buyers") - (F.col("option") == F.col("group")).cast("int")
-    # Whole numbers add up the same in any order, which makes the groups repeatable.
-    support = (F.log1p(others / F.col("prior")) * 1e6).cast("bigint")
-    likelihood = F.col("support") / 1e6 - F.col("owned") * F.log(_group_mass(customers, total)[F.col("option")])
+
+    def evidence(left_out: int) -> Column:
+        def weight(buyers: Column) -> Column:
+            return (F.log(F.greatest(buyers - left_out, F.lit(0)) + F.col("prior")) / RESOLUTION).cast("int")
+
+        return F.transform("buyers", weight)
+
+    products = _buyers(grouped_purchases).withColumns({"joining": evidence(0), "staying": evidence(1)})
+    support = _per_group("sum(if(taste = {group}, staying[{group}], joining[{group}]))")
+    likelihoods = F.zip_with("support", mass, lambda total, size: total * RESOLUTION - F.col("owned") * F.log(size))
     return (
-        purchases.join(customers, "customer_id")
-        .join(splittable(evidence), "product_id")
-        .groupBy("customer_id", "owned", "option")
-        .agg(F.sum(support).alias("support"))
+        grouped_purchases.join(splittable(products), "product_id")
         .groupBy("customer_id", "owned")
-        .agg(F.max_by("option", (likelihood * 1e3).cast("bigint") * GROUPS + F.col("option")).alias("group"))
+        .agg(support.alias("support"))
+        .withColumn("likelihoods", likelihoods)
+        .withColumn("taste", (F.array_position("likelihoods", F.array_max("likelihoods")) - 1).cast("int"))
+        .select("customer_id", "owned", "taste")
     )
 
 
-def _ranking(purchases: DataFrame, products: DataFrame, customers: DataFrame, total: int) -> DataFrame:
+def _ranking(products: DataFrame, mass: Column) -> DataFrame:
     """All products by falling score for group 0, then for group 1 and so on, numbered through by `rank`."""
-    score = (F.zeroifnull("buyers") + F.col("prior")) / _group_mass(customers, total)[F.col("group")]
-    scored = (
-        products.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
-        .join(_group_buyers(purchases, customers), ["product_id", "group"], "left")
-        .select("group", "product_id", score.alias("score"))
-    )
-    return number_rows(scored, "rank", ["group", F.desc("score"), "product_id"]).drop("group")
+    scores = F.zip_with("buyers", mass, lambda buyers, size: (buyers + F.col("prior")) / size)
+    scored = products.select("product_id", F.posexplode(scores).alias("taste", "score"))
+    return number_rows(scored, "rank", ["taste", F.desc("score"), "product_id"]).drop("taste")
 
 
 def _leading_ranks(customers: DataFrame, suggestions: int, product_count: int) -> DataFrame:
     """For each customer, enough of the group's first ranks to leave `suggestions` after removing all they own."""
-    before = F.col("group").cast("bigint") * product_count
+    before = F.col("taste").cast("bigint") * product_count
     last = before + F.least(F.col("owned") + suggestions, F.lit(product_count))
     starts = F.explode(F.sequence(before + 1, last, F.lit(RANK_RUN)))
     runs = customers.select("customer_id", starts.alias("first"), last.alias("last")).hint("rebalance")

@@ -1,6 +1,7 @@
 """Customer segments from recency, frequency and revenue."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.reports.customers import customer_totals
 from starload.reports.star import Star
+from starload.session import concurrently
 from starload.sources.scratch import materialize_measured
 
 MEASURES = ("recency_days", "order_count", "revenue")
@@ -29,5 +31,6 @@ def segment_customers(star: Star, today: date, segments: int = 5, starts: int =
 
     scaled = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
     points = totals.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points) for seed in range(starts))
+    learners = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(starts)]
+    fits = concurrently(points.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -9,11 +9,6 @@ from starload.functions.text import first_label, joined_labels
 from starload.operators.ordered import number_rows
 
 
-def last_key(rows: DataFrame, key: str) -> int:
-    """The greatest value of an identity column, 0 for an empty table."""
-    return rows.agg(F.max(key)).first()[0] or 0
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in `order`. This is an aggregate, so a hot key shrinks before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -26,25 +21,20 @@ def overlay(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def merge_dimension(
-    target: DataFrame, source: DataFrame, business_key: str, surrogate_key: str, after: int | None = None
+    target: DataFrame, source: DataFrame, business_key: str, surrogate_key: str, last_key: int
 ) -> DataFrame:
     """The dimension after merging `source`, which has all its columns but the surrogate key.
 
     Matched members keep their key and take the source's values, nulls included. Members that the
-    source lacks stay. New ones are numbered in the order of their business key, following `after`,
-    which defaults to the target's greatest key. A key that repeats in the source repeats in the
-    result, where the table's uniqueness rule refuses it.
+    source lacks stay. New ones are numbered in the order of their business key, after `last_key`.
+    A key that repeats in the source repeats in the result, where the table's rules refuse it.
     """
     attributes = [name for name in target.columns if name not in (business_key, surrogate_key)]
     updates = source.select(business_key, F.struct(*attributes).alias("_update"))
     current = F.coalesce("_update", F.struct(*attributes))
     existing = target.join(updates, business_key, "left").withColumn("_update", current)
-    inserted = number_rows(
-        source.join(target, business_key, "left_anti").select(business_key, *attributes),
-        surrogate_key,
-        order=[business_key],
-        after=last_key(target, surrogate_key) if after is None else after,
-    )
+    unknown = source.join(target, business_key, "left_anti").select(business_key, *attributes)
+    inserted = number_rows(unknown, surrogate_key, [business_key], after=last_key)
     return existing.select(surrogate_key, business_key, "_update.*").unionByName(inserted).select(*target.columns)
 
 

@@ -5,7 +5,6 @@ rows are cut into ranges of similar size, called slices, wherever that falls wit
 slice is worked on by itself and then corrected from a summary of one or two rows per slice.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -14,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.operators.joins import join_null_safe, splittable
-from starload.sources.scratch import materialize
+from starload.sources.literal import literal_array
+from starload.sources.scratch import materialize_measured
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -22,15 +22,16 @@ _PLACE = "_place"
 _PLACE_MASK = 2**33 - 1
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str], only: Column | None = None) -> DataFrame:
-    """Give each row its slice and its place in it. Range bounds are sampled, so the result is stored."""
+def _sliced(rows: DataFrame, order: Sequence[Column | str], only: Column | None = None) -> tuple[DataFrame, int]:
+    """The rows with their slice and their place in it, and the last slice. Bounds are sampled, so rows are stored."""
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     if only is not None:
         # The counter advances only in the rows that evaluate it.
         place = F.when(only, place)
-    return materialize(rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+    placed = rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+    return materialize_measured(placed, F.coalesce(F.max(_SLICE), F.lit(0)))
 
 
 def number_rows(
@@ -40,10 +41,10 @@ def number_rows(
 
     If a condition `only` is given, the rows that do not meet it get null and use up no number.
     """
-    sliced = _sliced(rows, order, only)
-    sizes = dict(sliced.groupBy(_SLICE).agg(F.count(_PLACE)).collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(_SLICE)]
+    sliced, last_slice = _sliced(rows, order, only)
+    sizes = dict(sliced.groupBy(_SLICE).agg(F.count(_PLACE)).collect()) if last_slice else {}
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(last_slice)), initial=after))
+    offset = literal_array(offsets, "bigint")[F.col(_SLICE)]
     return sliced.withColumn(name, offset + F.col(_PLACE) + 1).drop(_SLICE, _PLACE)
 
 
@@ -86,12 +87,12 @@ def min_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within `groups`. The `order` must tell the rows of a group apart."""
-    sliced = _sliced(rows, [*groups, *order])
+    sliced, _ = _sliced(rows, [*groups, *order])
     pieces = [_SLICE, *groups]
 
-    # Only a group that opens a slice can reach into another, so both broadcasts below hold at most
-    # two rows per shuffle partition.
-    openers = sliced.where(F.col(_PLACE) == 0).select(*groups)
+    # A group spans slices only if it opens one of the later ones, so both broadcasts below hold at
+    # most two rows per shuffle partition.
+    openers = sliced.where((F.col(_SLICE) > 0) & (F.col(_PLACE) == 0)).select(*groups)
     totals = (
         join_null_safe(sliced, F.broadcast(openers), groups, "left_semi")
         .groupBy(*pieces)

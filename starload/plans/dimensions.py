@@ -7,7 +7,7 @@ from starload import model
 from starload.functions.text import joined_labels
 from starload.operators.constraints import null_rules, width_rules
 from starload.operators.joins import denormalize
-from starload.operators.merge import last_key, latest_rows, merge_dimension
+from starload.operators.merge import latest_rows, merge_dimension
 from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
 from starload.sources.scratch import scratch_scope
@@ -38,7 +38,8 @@ def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
 def merge_into(dimension: Table, members: DataFrame) -> int:
     """Update and insert `members`. A repeated key or a missing value raises and changes nothing."""
     spec = dimension.spec
-    return dimension.replace(merge_dimension(dimension.read(), members, spec.business_key, spec.primary_key))
+    merged = merge_dimension(dimension.read(), members, spec.business_key, spec.primary_key, dimension.last_key())
+    return dimension.replace(merged)
 
 
 def load_dim_customer(warehouse: Warehouse, customers: DataFrame) -> int:
@@ -83,14 +84,13 @@ def add_placeholders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     When the customer's record arrives, the usual merge fills the placeholder in under the same key.
     """
     dimension = warehouse.table(model.DIM_CUSTOMER)
-    known = dimension.read()
     unknown = (
         orders.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(F.min("order_date").alias("first_order_date"), F.count("*").alias("order_rows"))
-        .join(known, "customer_id", "left_anti")
+        .join(dimension.read(), "customer_id", "left_anti")
     )
-    added = number_rows(unknown, "customer_sk", ["customer_id"], after=last_key(known, "customer_sk")).select(
+    added = number_rows(unknown, "customer_sk", ["customer_id"], after=dimension.last_key()).select(
         "customer_id", "customer_sk", F.lit(PLACEHOLDER_NAME).alias("full_name"), "first_order_date", "order_rows"
     )
     dimension.append(added.select("customer_sk", "customer_id", "full_name"), check_keys=False)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starload import model
 from starload.functions.money import line_total
 from starload.operators.joins import resolve_key
-from starload.operators.merge import last_key
 from starload.operators.ordered import number_rows
 from starload.operators.summaries import fingerprint
 from starload.schema import Field, TableSpec
+from starload.session import concurrently
 from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Warehouse
 
@@ -25,13 +25,13 @@ _FACT_VALUES = model.FACT_SALES.columns[1:]
 def keyed_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """`order_id`, `date_sk` and `customer_sk` of the order rows whose day and customer the warehouse knows."""
     headers = orders.select("order_id", "customer_id", F.to_date("order_date").alias("full_date"))
-    dated = resolve_key(headers, warehouse.table(model.DIM_DATE).read(), "full_date", "date_sk")
-    return resolve_key(dated, warehouse.table(model.DIM_CUSTOMER).read(), "customer_id", "customer_sk")
+    dated = resolve_key(headers, warehouse.existing(model.DIM_DATE).read(), "full_date", "date_sk")
+    return resolve_key(dated, warehouse.existing(model.DIM_CUSTOMER).read(), "customer_id", "customer_sk")
 
 
 def keyed_lines(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines of known products, each paired with every row of its order among the keyed `headers`."""
-    priced = resolve_key(lines, warehouse.table(model.DIM_PRODUCT).read(), "product_id", "product_sk")
+    priced = resolve_key(lines, warehouse.existing(model.DIM_PRODUCT).read(), "product_id", "product_sk")
     return priced.join(headers, "order_id").withColumn("line_total", line_total()).select(UNSTORABLE_SALES.columns)
 
 
@@ -51,9 +51,13 @@ def load_fact(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False)
     A fact stored `by_day` costs one more shuffle, and can be backfilled and pruned by `date_sk`.
     """
     numbered = number_rows(candidates, "sale_sk", only=F.isnotnull("line_total"))
-    warehouse.table(UNSTORABLE_SALES).replace(numbered.where(F.isnull("line_total")).drop("sale_sk"))
     fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
-    return fact.replace(numbered.where(F.isnotnull("line_total")).drop("order_item_id"), check_keys=False)
+    writes = (
+        lambda: fact.replace(numbered.where(F.isnotnull("line_total")).drop("order_item_id"), check_keys=False),
+        lambda: warehouse.table(UNSTORABLE_SALES).replace(numbered.where(F.isnull("line_total")).drop("sale_sk")),
+    )
+    facts, _ = concurrently(warehouse.spark, writes)
+    return facts
 
 
 @scratch_scope()
@@ -77,6 +81,6 @@ def backfill_days(warehouse: Warehouse, candidates: DataFrame) -> list[int]:
     compared = compared.join(stored.groupBy("date_sk").agg(content.alias("stored")), "date_sk", "full")
     days = sorted(day.date_sk for day in compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))).collect())
     if days:
-        renewed = number_rows(wanted.where(F.col("date_sk").isin(days)), "sale_sk", after=last_key(stored, "sale_sk"))
+        renewed = number_rows(wanted.where(F.col("date_sk").isin(days)), "sale_sk", after=fact.last_key())
         fact.replace_partitions(days, renewed, check_keys=False)
     return days

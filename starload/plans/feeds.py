@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload import model
@@ -32,18 +32,13 @@ def conversion_losses(feed: DataFrame) -> DataFrame:
     """One row for each price that staging would round and each time that it would cut."""
     converted = conversions(feed, TYPED_FEED.schema)
     stored_as = {"unit_price": "stored_price", "created_at": "stored_time"}
-    losses = [
-        F.when(
-            converted[name].lossy,
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).alias("raw_value"),
-                *(F.when(F.lit(other == name), converted[other].value).alias(label) for other, label in stored_as.items()),
-            ),
-        )
-        for name in stored_as
-    ]
-    return feed.select("feed_row_id", F.inline(F.array_compact(F.array(*losses))))
+
+    def loss(name: str) -> Column:
+        value, lossy = converted[name]
+        stored = [(value if other == name else F.lit(None)).alias(label) for other, label in stored_as.items()]
+        return F.when(lossy, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), *stored))
+
+    return feed.select("feed_row_id", F.inline(F.array_compact(F.array(*map(loss, stored_as)))))
 
 
 def append_new_products(products: Table, feed: DataFrame, categories: DataFrame, now: datetime | None = None) -> int:
@@ -55,4 +50,4 @@ def append_new_products(products: Table, feed: DataFrame, categories: DataFrame,
         .where(~width_rules(products.spec)["long_product_name"])
         .join(categories, "category_id", "left_semi")
     )
-    return insert_rows(products, acceptable, ["feed_row_id"], {"category_id": categories}, now)
+    return insert_rows(products, acceptable, ["feed_row_id"], now, category_id=categories)

@@ -10,7 +10,6 @@ from starload import model
 from starload.operators.conform import apply_defaults, conform
 from starload.operators.constraints import ConstraintError, orphan_keys, with_refusal_reason
 from starload.operators.joins import union_labelled
-from starload.operators.merge import last_key
 from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
 from starload.sources.extracts import Source
@@ -51,16 +50,16 @@ def load_constrained(
 
 @scratch_scope()
 def insert_rows(
-    table: Table, rows: DataFrame, order: Sequence[str], parents: Mapping[str, DataFrame], now: datetime | None = None
+    table: Table, rows: DataFrame, order: Sequence[str] = (), now: datetime | None = None, **parents: DataFrame
 ) -> int:
     """Append rows that supply only some columns, all of them or none.
 
     The primary key continues after the table's greatest, in `order`; columns that serve only that
     order are not stored. Omitted columns take their defaults, with `now` standing in for the clock.
-    `parents` has the parent's rows for each foreign key column.
+    Each foreign key column needs its parent's rows as a keyword argument.
     """
     spec = table.spec
-    numbered = number_rows(rows, spec.primary_key, order, after=last_key(table.read(), spec.primary_key))
+    numbered = number_rows(rows, spec.primary_key, order, after=table.last_key())
     supplied = numbered.drop(*(name for name in order if name not in spec.columns))
     complete = conform(apply_defaults(supplied, spec, now), spec.schema)
     orphans = {

@@ -1,6 +1,6 @@
 """Set a warehouse up from its declarations, and keep its calendar wide enough."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from starload import model
 from starload.operators.calendar import calendar, describe_days, whole_years
 from starload.operators.joins import union_all
-from starload.schema import TableSpec
+from starload.plans.intake import insert_rows
+from starload.schema import TableSpec, split_name
 from starload.sources.literal import literal_rows
-from starload.sources.tables import Warehouse
+from starload.sources.tables import MissingTable, Warehouse
 
 
 def standard_copy_config(spark: SparkSession, source_schema: str = "shop", prefix: str = "shop_") -> DataFrame:
@@ -23,43 +24,48 @@ def standard_copy_config(spark: SparkSession, source_schema: str = "shop", prefi
     return literal_rows(spark, rows, model.COPY_CONFIG.schema)
 
 
-def reset_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Create the tables empty. `specs` lists parents first; existing tables are dropped in the reverse order."""
-    for namespace in {spec.namespace for spec in specs}:
-        warehouse.create_namespace(namespace)
-    for spec in reversed(specs):
-        warehouse.table(spec).drop()
-    for spec in specs:
-        warehouse.table(spec).create()
-
-
 def set_up(
     warehouse: Warehouse, copy_config: DataFrame, first_day: date = model.FIRST_DAY, last_day: date = model.LAST_DAY
 ) -> None:
-    """Start the warehouse afresh: all tables are empty but the calendar and the control table."""
+    """Start the warehouse afresh: drop its tables, children before parents, and create them again."""
     days = calendar(warehouse.spark, first_day, last_day)
-    reset_tables(warehouse, model.ALL_TABLES)
-    warehouse.table(model.DIM_DATE).replace(days, check_keys=False)
-    warehouse.table(model.COPY_CONFIG).replace(copy_config)
+    for spec in reversed(model.ALL_TABLES):
+        warehouse.table(spec).drop()
+    create_missing(warehouse, copy_config, days)
+
+
+def create_missing(warehouse: Warehouse, copy_config: DataFrame, days: DataFrame) -> None:
+    """Create the tables that do not exist: the control table and the calendar with these rows, the others empty."""
+    preloads = {model.COPY_CONFIG.qualified_name: copy_config, model.DIM_DATE.qualified_name: days}
+    for namespace in {spec.namespace for spec in model.ALL_TABLES}:
+        warehouse.create_namespace(namespace)
+    for spec in model.ALL_TABLES:
+        warehouse.table(spec).create(preloads.get(spec.qualified_name))
+
+
+def add_copy(warehouse: Warehouse, source_name: str, sink_name: str, load_order: int = 0) -> None:
+    """Add an active control row. Both names have the form `schema.table`."""
+    row = (*split_name(source_name), *split_name(sink_name), load_order)
+    columns = "source_schema string, source_table string, sink_schema string, sink_table string, load_order int"
+    insert_rows(warehouse.existing(model.COPY_CONFIG), literal_rows(warehouse.spark, [row], columns))
 
 
 def census(warehouse: Warehouse, specs: Iterable[TableSpec] = model.ALL_TABLES) -> DataFrame:
-    """The `column_count` and `row_count` of each stored table, by `layer` and `table_name`."""
-    counts = []
-    for spec in specs:
-        if table := warehouse.find(spec.namespace, spec.name):
-            rows = table.read()
-            counts.append(
-                rows.agg(
-                    F.lit(spec.namespace).alias("layer"),
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(len(rows.columns)).alias("column_count"),
-                    F.count("*").alias("row_count"),
-                )
-            )
-    if not counts:
-        raise LookupError(f"no warehouse has been set up at {warehouse.root}")
-    return union_all(counts)
+    """The `column_count` and `row_count` of each table as it is stored, by `layer` and `table_name`."""
+
+    def count(spec: TableSpec) -> DataFrame:
+        table = warehouse.find(spec.namespace, spec.name)
+        if table is None:
+            raise MissingTable(f"{spec.qualified_name} does not exist in {warehouse.root}")
+        rows = table.read()
+        return rows.agg(
+            F.lit(spec.namespace).alias("layer"),
+            F.lit(spec.name).alias("table_name"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(map(count, specs))
 
 
 def cover_years(warehouse: Warehouse, days: DataFrame) -> int:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.money import MONEY, money_sum
-from starload.operators.calendar import calendar
 from starload.operators.constraints import ConstraintError
 from starload.operators.joins import union_all
 from starload.plans import dimensions, facts, feeds, intake, provision, staging
-from starload.plans.star import Shop, load_star, refresh
-from starload.reports.star import Star
+from starload.plans.star import Shop, load_dimensions, load_star, refresh
+from starload.plans.trial import prior_warehouse, scratch_warehouse
+from starload.reports.star import StoredStar
 from starload.runlog.log import RunLog
 from starload.sources.extracts import Extracts
 from starload.sources.jdbc import session_database
@@ -29,22 +29,6 @@ IDENTIFIED_BATCH_ROWS = """
 FEED_RECEIVED_AT = datetime(2027, 1, 6)
 
 
-def scratch_warehouse(extracts: Extracts, *copied: str, with_calendar: bool = False) -> Warehouse:
-    """A scratch warehouse that holds the named extracts, whose keys their origin has already enforced."""
-    warehouse = Warehouse.temporary(extracts.spark)
-    contents = [(model.EXTRACTS[name], extracts.read(name)) for name in copied]
-    if with_calendar:
-        contents.append((model.DIM_DATE, calendar(extracts.spark, model.FIRST_DAY, model.LAST_DAY)))
-    for spec, rows in contents:
-        warehouse.table(spec).replace(rows, check_keys=False)
-    return warehouse
-
-
-def prior_warehouse(extracts: Extracts) -> Warehouse:
-    """A scratch warehouse with the calendar and both dimensions as the last load left them."""
-    return scratch_warehouse(extracts, *model.PRIOR_EXTRACTS, with_calendar=True)
-
-
 def warehouse_setup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set a warehouse up, then once more over the result, and count the columns and rows of its 16 tables."""
     config = Extracts(spark, sf_dir).read("copy_config")
@@ -68,8 +52,7 @@ def active_copy_list(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def copy_config_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find control rows, active or not, that would break or corrupt a staging run."""
-    checked = staging.with_problems(Extracts(spark, sf_dir).read("copy_config"), model.SHOP_EXTRACTS)
-    return checked.select("config_id", F.explode("problems").alias("problem"), "is_active")
+    return staging.config_problems(Extracts(spark, sf_dir).read("copy_config"), model.SHOP_EXTRACTS)
 
 
 def stage_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -221,12 +204,11 @@ def fact_reload_guarded(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the fact by day, merge the dimensions, then rewrite only the days on which more lines now resolve."""
     extracts = Extracts(spark, sf_dir)
-    warehouse, shop = prior_warehouse(extracts), Shop.extracted(extracts)
+    warehouse = prior_warehouse(extracts)
     fact = warehouse.table(facts.DAILY_FACT_SALES)
     facts.load_fact(warehouse, _candidates(warehouse, extracts), by_day=True)
     before = fact.read().groupBy("date_sk").agg(F.count("*").alias("rows_before"))
-    dimensions.load_dim_customer(warehouse, shop.customers)
-    dimensions.load_dim_product(warehouse, shop.products, shop.categories)
+    load_dimensions(warehouse, Shop.extracted(extracts))
     rewritten = facts.backfill_days(warehouse, _candidates(warehouse, extracts))
     after = fact.read().groupBy("date_sk").agg(F.count("*").alias("rows"), F.sum("line_total").alias("revenue"))
     return after.join(before, "date_sk", "left").select(
@@ -245,14 +227,16 @@ def warehouse_load_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     load_star(warehouse, Shop.extracted(extracts))
     who = ("customer_id", "full_name", "city")
     what = ("product_id", "category_name", "quantity", "unit_price", "line_total")
-    return Star.stored(warehouse).sales.select("full_date", "order_id", *who, *what)
+    return StoredStar(warehouse).sales("full_date", "order_id", *who, *what)
 
 
 def source_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a warehouse from nothing, through logged staging, and give the control totals of each day."""
     warehouse = Warehouse.temporary(spark)
     refresh(Extracts(spark, sf_dir), warehouse, str(uuid4()))
-    sales = Star.stored(warehouse).sales
+    sales = StoredStar(warehouse).sales(
+        "date_sk", "order_id", "customer_id", "product_id", "category_name", "quantity", "line_total"
+    )
     return sales.groupBy("date_sk").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("order_id").alias("order_count"),

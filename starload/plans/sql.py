@@ -96,8 +96,9 @@ typed AS (
               try_cast(regexp_extract(unit_price, '[+-]?[0-9]+(\.[0-9]{1,3})?') AS DECIMAL(38,3)), NULL) AS mills,
            if(abs(round(mills, 2)) < 10000000000, round(mills, 2), NULL)::DECIMAL(12,2) AS price,
            CASE lower(trim(is_active, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END AS flag,
-           if(regexp_full_match(trim(created_at, ' '), '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?')
-              AND trim(created_at, ' ') NOT LIKE '0000%', try_cast(trim(created_at, ' ')[:19] AS TIMESTAMP), NULL) AS made
+           trim(created_at, ' ') AS stamp,
+           if(regexp_full_match(stamp, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?')
+              AND stamp NOT LIKE '0000%', try_cast(stamp[:19] AS TIMESTAMP), NULL) AS made
     FROM product_feed
 )"""
 

@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from starload import model
+from starload.operators.calendar import calendar
 from starload.plans.dimensions import load_dim_customer, load_dim_product
 from starload.plans.facts import fact_candidates, load_fact
-from starload.plans.provision import set_up, standard_copy_config
+from starload.plans.provision import create_missing, standard_copy_config
 from starload.plans.staging import stage
 from starload.runlog.log import FAILED, SUCCESS, RunLog
+from starload.session import concurrently
 from starload.sources.extracts import Extracts, Source
 from starload.sources.tables import Warehouse
 
@@ -18,7 +20,7 @@ FactLoad = Callable[[Warehouse, DataFrame], int]
 
 
 class StagingError(RuntimeError):
-    """Some copies failed, so the warehouse was not loaded."""
+    """Some copies failed, so staging must not be loaded."""
 
 
 class Shop(NamedTuple):
@@ -36,33 +38,40 @@ class Shop(NamedTuple):
 
     @classmethod
     def staged(cls, warehouse: Warehouse) -> "Shop":
-        return cls(*(warehouse.table(spec).read() for spec in model.STAGING_TABLES))
+        return cls(*(warehouse.existing(spec).read() for spec in model.STAGING_TABLES))
+
+
+def load_dimensions(warehouse: Warehouse, shop: Shop) -> None:
+    """Merge the customers and the products, which do not depend on each other."""
+    merges = (
+        lambda: load_dim_customer(warehouse, shop.customers),
+        lambda: load_dim_product(warehouse, shop.products, shop.categories),
+    )
+    concurrently(warehouse.spark, merges)
 
 
 def load_star(warehouse: Warehouse, shop: Shop, fact_load: FactLoad = load_fact) -> int:
-    """Merge customers, merge products, then reload the fact against them. Returns the number of facts.
+    """Merge both dimensions, then reload the fact against them. Returns the number of facts.
 
     Each table changes whole or not at all, and dimensions keep every key, so the previous fact
     stays valid throughout. After a stop at any point it is enough to run the load again.
     """
-    load_dim_customer(warehouse, shop.customers)
-    load_dim_product(warehouse, shop.products, shop.categories)
+    load_dimensions(warehouse, shop)
     return fact_load(warehouse, fact_candidates(warehouse, shop.lines, shop.orders))
 
 
-def refresh(source: Source, warehouse: Warehouse, run_id: str, fact_load: FactLoad = load_fact) -> int:
-    """Stage the source and, if every copy succeeded, load the star. Returns the number of facts.
-
-    A warehouse that has never been set up completely is set up first. Staging and loading each get
-    a row in the run log.
-    """
-    control, log = warehouse.table(model.COPY_CONFIG), RunLog(warehouse)
-    if not control.version().folders:
-        set_up(warehouse, standard_copy_config(warehouse.spark))
-    copies = stage(source, warehouse, control, log, run_id, "stage")
+def stage_all(source: Source, warehouse: Warehouse, run_id: str) -> int:
+    """Make the copies of the warehouse's control table, raising if any failed. Returns the rows copied."""
+    copies = stage(source, warehouse, warehouse.table(model.COPY_CONFIG), RunLog(warehouse), run_id, "stage")
     if failures := [f"{copy.sink_name}: {copy.error}" for copy in copies if not copy.copied]:
-        raise StagingError("; ".join(failures))
-    log.start(run_id, "load_star")
+        raise StagingError("\n".join(failures))
+    return sum(copy.rows for copy in copies)
+
+
+def load_staged(warehouse: Warehouse, run_id: str, fact_load: FactLoad = load_fact) -> int:
+    """Load the star from staging as one logged run. Returns the number of facts."""
+    log = RunLog(warehouse)
+    log.start(run_id, "load")
     try:
         facts = load_star(warehouse, Shop.staged(warehouse), fact_load)
     except Exception:
@@ -70,3 +79,11 @@ def refresh(source: Source, warehouse: Warehouse, run_id: str, fact_load: FactLo
         raise
     log.end(run_id, SUCCESS, facts)
     return facts
+
+
+def refresh(source: Source, warehouse: Warehouse, run_id: str, fact_load: FactLoad = load_fact) -> int:
+    """Create any missing tables, stage the source and, only if every copy succeeded, load the star."""
+    spark = warehouse.spark
+    create_missing(warehouse, standard_copy_config(spark), calendar(spark, model.FIRST_DAY, model.LAST_DAY))
+    stage_all(source, warehouse, run_id)
+    return load_staged(warehouse, run_id, fact_load)

@@ -8,12 +8,16 @@ from starload.operators import constraints
 from starload.operators.joins import mark_found, union_all, union_labelled
 from starload.operators.merge import merge_actions
 from starload.operators.summaries import profile, row_counts
+from starload.plans.dimensions import batch_faults, product_members
 from starload.quality import reconcile, screens
 from starload.quality.duplicates import duplicate_groups
-from starload.reports.star import merged_customers, merged_products
+from starload.quality.scorecard import scorecard
+from starload.reports.star import UpcomingStar
 from starload.sources.extracts import Extracts
 from starload.sources.tables import Warehouse
 
+_EXTRACT_OF = {spec.name: name for name, spec in model.SHOP_EXTRACTS.items()}
+
 
 def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the rows of the shop's tables and of the prior dimensions."""
@@ -76,9 +80,8 @@ def check_unique_business_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the values of the shop's four foreign keys that have no parent row."""
     read = Extracts(spark, sf_dir).read
-    extract_of = {spec.name: name for name, spec in model.SHOP_EXTRACTS.items()}
     return union_all(
-        constraints.orphan_keys(read(name), read(extract_of[parent.name]), column).select(
+        constraints.orphan_keys(read(name), read(_EXTRACT_OF[parent.name]), column).select(
             F.lit(name).alias("child_table"),
             F.lit(column).alias("child_column"),
             F.col(column).alias("missing_key"),
@@ -109,14 +112,32 @@ def customer_merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge_actions(target, source, "customer_id", "customer_sk", model.CUSTOMER_ATTRIBUTES)
 
 
+def product_merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show what the next merge would do to each product, without writing anything."""
+    read = Extracts(spark, sf_dir).read
+    source = product_members(read("shop_products"), read("shop_categories"))
+    return merge_actions(read("prior_dim_product"), source, "product_id", "product_sk", model.PRODUCT_ATTRIBUTES)
+
+
+def customer_batch_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the weekly customer extracts, each with the reasons for which a replay would refuse it."""
+    return batch_faults(Extracts(spark, sf_dir).read("customer_batches"))
+
+
+def constraint_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the rows of the shop's tables that break each of their declared rules."""
+    read = Extracts(spark, sf_dir).read
+    return scorecard(model.SOURCE_TABLES, lambda spec: read(_EXTRACT_OF[spec.name]))
+
+
 def customer_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the customer records that share an email, or a name and city, before they become separate members."""
     return duplicate_groups(Extracts(spark, sf_dir).read("shop_customers"))
 
 
 def _load_inputs(extracts: Extracts) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    lines, orders = extracts.read("shop_order_items"), extracts.read("shop_orders")
-    return lines, orders, merged_customers(extracts), merged_products(extracts)
+    star = UpcomingStar(extracts)
+    return extracts.read("shop_order_items"), extracts.read("shop_orders"), star.customers(), star.products()
 
 
 def fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

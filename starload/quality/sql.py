@@ -2,6 +2,7 @@
 
 from starload.model import PRIOR_EXTRACTS, SHOP_EXTRACTS, TEXT
 from starload.reports.sql import LINES, MEMBERS
+from starload.schema import TableSpec
 
 _union = " UNION ALL ".join
 
@@ -168,3 +169,48 @@ APPROX_ORPHAN_SCREEN = """
 SELECT order_id, count(*) AS line_rows
 FROM shop_order_items ANTI JOIN shop_orders USING (order_id) WHERE order_id IS NOT NULL GROUP BY order_id
 """
+
+PRODUCT_MERGE_PREVIEW = """
+SELECT product_id,
+       CASE WHEN p.product_name IS NULL THEN 'insert' WHEN s.product_name IS NULL THEN 'keep'
+            WHEN changes <> '' THEN 'update' ELSE 'unchanged' END AS action,
+       product_sk, if(action = 'update', changes, NULL) AS changed_columns
+FROM (FROM shop_products LEFT JOIN shop_categories USING (category_id)) s
+FULL JOIN prior_dim_product p USING (product_id), (
+    SELECT concat_ws(',', if(s.product_name <> p.product_name, 'product_name', NULL),
+                          if(s.category_name IS DISTINCT FROM p.category_name, 'category_name', NULL),
+                          if(s.unit_price <> p.unit_price, 'unit_price', NULL)) AS changes
+)
+"""
+
+CUSTOMER_BATCH_FAULTS = """
+SELECT batch_date, count(*) AS row_count,
+       concat_ws(',', if(count(customer_id) < count(*), 'null_customer_id', NULL),
+                      if(count(full_name) < count(*), 'null_full_name', NULL),
+                      if(max(length(rtrim(full_name, ' '))) > 200, 'long_full_name', NULL),
+                      if(max(length(rtrim(city, ' '))) > 100, 'long_city', NULL),
+                      if(max(length(rtrim(country_code, ' '))) > 2, 'long_country_code', NULL),
+                      if(count(DISTINCT customer_id) < count(customer_id), 'repeated_customer_id', NULL)) AS faults
+FROM customer_batches GROUP BY batch_date
+"""
+
+
+def _breaches(table: str, spec: TableSpec) -> dict[str, str]:
+    key = spec.primary_key
+    return {
+        **{f"null_{name}": f"{name} IS NULL" for name in spec.required},
+        **{f"bad_{name}": f"NOT ({condition})" for name, condition in spec.checks.items()},
+        **{f"long_{name}": f"length(rtrim({name}, ' ')) > {width}" for name, width in spec.widths.items()},
+        f"repeated_{key}": f"{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)",
+        **{
+            f"unknown_{name}": f"{name} IS NOT NULL AND NOT EXISTS (FROM shop_{parent.name} WHERE {name} = t.{name})"
+            for name, parent in spec.foreign_keys.items()
+        },
+    }
+
+
+CONSTRAINT_SCORECARD = _union(
+    f"SELECT '{spec.name}' AS table_name, '{rule}' AS rule, count(*) AS failing_rows FROM {table} t WHERE {breach}"
+    for table, spec in SHOP_EXTRACTS.items()
+    for rule, breach in _breaches(table, spec).items()
+)

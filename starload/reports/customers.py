@@ -14,7 +14,8 @@ from starload.reports.star import Star
 
 def customer_totals(star: Star) -> DataFrame:
     """Orders, products, revenue and first and last day of each customer who bought something."""
-    return star.sales.groupBy("customer_id").agg(
+    sales = star.sales("customer_id", "order_id", "product_id", "full_date", "line_total")
+    return sales.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("product_id").alias("product_count"),
         money_sum("line_total").alias("revenue"),
@@ -26,7 +27,7 @@ def customer_totals(star: Star) -> DataFrame:
 def value_summary(star: Star) -> DataFrame:
     """The totals of every customer in the dimension, buyer or not, ranked by revenue. Ties share a rank."""
     everyone = (
-        star.customers.select("customer_id")
+        star.customers().select("customer_id")
         .join(customer_totals(star), "customer_id", "left")
         .fillna(0, ["order_count", "product_count"])
         .withColumn("revenue", money_or_zero("revenue"))
@@ -39,7 +40,8 @@ def cohort_retention(star: Star) -> DataFrame:
 
     Sales are first reduced to one row per customer and month, so both windows span only months.
     """
-    monthly = star.sales.groupBy("customer_id", F.trunc("full_date", "month").alias("month")).agg(
+    sales = star.sales("customer_id", "full_date", "line_total")
+    monthly = sales.groupBy("customer_id", F.trunc("full_date", "month").alias("month")).agg(
         F.sum("line_total").alias("revenue")
     )
     months_since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")

@@ -28,7 +28,8 @@ DAILY_BUYERS = TableSpec(
 
 def monthly_buyers(star: Star) -> DataFrame:
     """Distinct buyers per category and month. Month 0 is all months, merged from their sketches."""
-    months = star.sales.groupBy("category_name", F.month("full_date").alias("month")).agg(
+    sales = star.sales("category_name", "full_date", "customer_id")
+    months = sales.groupBy("category_name", F.month("full_date").alias("month")).agg(
         F.count("*").alias("fact_rows"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
     )
     return (
@@ -62,7 +63,8 @@ def rolling_buyers(summaries: DataFrame, days: DataFrame, window_days: int = 28)
 
 def order_value_quantiles(star: Star, fractions: Mapping[str, float] = PERCENTILES) -> DataFrame:
     """For each month, its number of orders and, for each named fraction, the order value at about that rank."""
-    by_order = star.sales.groupBy(F.month("full_date").alias("month"), "order_id")
+    sales = star.sales("full_date", "order_id", "line_total")
+    by_order = sales.groupBy(F.month("full_date").alias("month"), "order_id")
     values = materialize(by_order.agg(F.sum("line_total").alias("value")).drop("order_id"))
     nearest = F.col("value").cast("double")
     marks = values.groupBy("month").agg(

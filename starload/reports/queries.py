@@ -7,13 +7,13 @@ from starload import model
 from starload.operators.calendar import date_series
 from starload.plans.dimensions import product_members
 from starload.reports import baskets, customers, estimates, sales
-from starload.reports.star import Star
+from starload.reports.star import UpcomingStar
 from starload.sources.extracts import Extracts
 from starload.sources.tables import Warehouse
 
 
-def _star(spark: SparkSession, sf_dir: str) -> Star:
-    return Star.upcoming(Extracts(spark, sf_dir))
+def _star(spark: SparkSession, sf_dir: str) -> UpcomingStar:
+    return UpcomingStar(Extracts(spark, sf_dir))
 
 
 def sales_month_category_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def category_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how much past revenue changes category when the next product merge overwrites category names."""
     extracts = Extracts(spark, sf_dir)
     current = product_members(extracts.read("shop_products"), extracts.read("shop_categories"))
-    return sales.category_moves(Star.upcoming(extracts), extracts.read("prior_dim_product"), current)
+    return sales.category_moves(UpcomingStar(extracts), extracts.read("prior_dim_product"), current)
 
 
 def customer_value_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from starload.functions.money import MONEY, money_or_zero, money_sum
 from starload.functions.text import first_label
 from starload.operators.ordered import top_per_group
 from starload.operators.summaries import with_share
-from starload.reports.star import Star
+from starload.reports.star import Star, UpcomingStar
 
 
 def month_category_rollup(star: Star) -> DataFrame:
     """Sales per quarter, month and category with subtotals. `grain` tells a subtotal from a nameless category."""
     levels = {"category": "category_name", "month": "month", "quarter": "quarter"}
     grain = first_label({name: F.grouping(column) == 0 for name, column in levels.items()} | {"total": F.lit(True)})
-    dated = star.sales.withColumns({"quarter": F.quarter("full_date"), "month": F.month("full_date")})
+    sales = star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
+    dated = sales.withColumns({"quarter": F.quarter("full_date"), "month": F.month("full_date")})
     return (
         dated.rollup("quarter", "month", "category_name")
         .agg(
@@ -30,7 +31,8 @@ def month_category_rollup(star: Star) -> DataFrame:
 
 def by_geography(star: Star) -> DataFrame:
     """Sales per quarter, country and city, with each city's share of its country's revenue."""
-    cities = star.sales.groupBy(F.quarter("full_date").alias("quarter"), "country_code", "city").agg(
+    sales = star.sales("full_date", "country_code", "city", "customer_id", "order_id", "line_total")
+    cities = sales.groupBy(F.quarter("full_date").alias("quarter"), "country_code", "city").agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("order_id").alias("order_count"),
         money_sum("line_total").alias("revenue"),
@@ -38,9 +40,10 @@ def by_geography(star: Star) -> DataFrame:
     return with_share(cities, "country_share", "revenue", ["quarter", "country_code"])
 
 
-def by_order_status(star: Star) -> DataFrame:
-    """Sales per month and order status, with each status's share of the month. The sales must carry `status`."""
-    statuses = star.sales.groupBy(F.month("full_date").alias("month"), "status").agg(
+def by_order_status(star: UpcomingStar) -> DataFrame:
+    """Sales per month and order status, with each status's share of the month."""
+    sales = star.sales("full_date", "status", "order_id", "line_total")
+    statuses = sales.groupBy(F.month("full_date").alias("month"), "status").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count("*").alias("fact_rows"),
         money_sum("line_total").alias("revenue"),
@@ -50,8 +53,9 @@ def by_order_status(star: Star) -> DataFrame:
 
 def daily_calendar(star: Star) -> DataFrame:
     """Revenue on every calendar day, with year-to-date, trailing-week and week-before figures within its year."""
-    sold = star.sales.groupBy("full_date").agg(F.count("*").alias("fact_rows"), F.sum("line_total").alias("revenue"))
-    days = star.days.join(sold, "full_date", "left").select(
+    by_day = star.sales("full_date", "line_total").groupBy("full_date")
+    sold = by_day.agg(F.count("*").alias("fact_rows"), F.sum("line_total").alias("revenue"))
+    days = star.days().join(sold, "full_date", "left").select(
         "full_date",
         F.col("day_of_week").cast("int"),
         F.zeroifnull("fact_rows").alias("fact_rows"),
@@ -67,23 +71,26 @@ def daily_calendar(star: Star) -> DataFrame:
     )
 
 
-def product_totals(star: Star) -> DataFrame:
-    """`fact_rows`, `units` and `revenue` of each product that sold."""
-    return star.sales.groupBy("product_id", "category_name").agg(
+def product_totals(star: Star, *attributes: str) -> DataFrame:
+    """`fact_rows`, `units` and `revenue` of each product that sold, with the given attributes of the product."""
+    sales = star.sales("product_id", *attributes, "quantity", "line_total")
+    return sales.groupBy("product_id", *attributes).agg(
         F.count("*").alias("fact_rows"), F.sum("quantity").alias("units"), money_sum("line_total").alias("revenue")
     )
 
 
 def top_products(star: Star, limit: int = 10) -> DataFrame:
     """The best-selling products of each category by revenue. Ties go to the smaller id."""
-    best = top_per_group(product_totals(star), ["category_name"], [F.desc("revenue"), "product_id"], limit)
+    totals = product_totals(star, "category_name")
+    best = top_per_group(totals, ["category_name"], [F.desc("revenue"), "product_id"], limit)
     return best.select("category_name", "position", "product_id", "units", "revenue")
 
 
 def price_variance(star: Star) -> DataFrame:
     """For each product that sold, how the prices charged compare with its current list price."""
     charged, listed = F.col("unit_price"), F.col("list_price")
-    return star.sales.groupBy("product_id", "list_price").agg(
+    sales = star.sales("product_id", "list_price", "quantity", "unit_price", "line_total")
+    return sales.groupBy("product_id", "list_price").agg(
         F.sum("quantity").alias("units"),
         money_sum("line_total").alias("revenue"),
         (F.sum("line_total") - F.sum("quantity") * listed).cast(MONEY).alias("variance"),

@@ -1,7 +1,9 @@
-"""The star as reports see it: every sale with the attributes of its day, customer and product."""
+"""The star as reports see it: either as it was last loaded, or as the next load would leave it."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,63 +12,90 @@ from starload import model
 from starload.functions.dates import within_days
 from starload.functions.money import line_total
 from starload.operators.calendar import calendar
+from starload.operators.joins import union_all
 from starload.operators.merge import overlay
 from starload.plans.dimensions import customer_members, product_members
 from starload.sources.extracts import Extracts
 from starload.sources.tables import Warehouse
 
 
-def merged_customers(extracts: Extracts) -> DataFrame:
-    """The members that the customer dimension will have after the next load."""
-    members = customer_members(extracts.read("shop_customers"))
-    return overlay(extracts.read("prior_dim_customer"), members, "customer_id")
+class Star(Protocol):
+    def sales(self, *columns: str) -> DataFrame:
+        """One row per fact, with the named columns.
 
+        On offer are `full_date`, `order_id`, `quantity`, `unit_price`, `line_total` and the columns
+        of `customers` and `products`.
+        """
 
-def merged_products(extracts: Extracts) -> DataFrame:
-    """The members that the product dimension will have after the next load."""
-    members = product_members(extracts.read("shop_products"), extracts.read("shop_categories"))
-    return overlay(extracts.read("prior_dim_product"), members, "product_id")
+    def customers(self) -> DataFrame:
+        """The members of the customer dimension."""
+
+    def products(self) -> DataFrame:
+        """The members of the product dimension, whose price is called `list_price`."""
+
+    def days(self) -> DataFrame:
+        """The calendar."""
 
 
 @dataclass(frozen=True)
-class Star:
-    """`sales` has one row per fact, `customers` one per dimension member and `days` one per calendar day.
-
-    A sale carries `full_date`, `order_id`, `quantity`, `unit_price` and `line_total`, its customer's
-    id and attributes, and its product's, where the price is called `list_price`. All three are lazy,
-    so a report reads only the columns it uses.
-    """
-
-    sales: DataFrame
-    customers: DataFrame
-    days: DataFrame
-
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> "Star":
-        """The star as last loaded."""
-        days, customers, products, fact = (warehouse.table(spec).read() for spec in model.STAR_TABLES)
-        sales = (
-            fact.join(days.select("date_sk", "full_date"), "date_sk")
-            .join(products.withColumnRenamed("unit_price", "list_price"), "product_sk")
-            .join(customers, "customer_sk")
-        )
-        return cls(sales, customers, days)
-
-    @classmethod
-    def upcoming(cls, extracts: Extracts, first_day: date = model.FIRST_DAY, last_day: date = model.LAST_DAY) -> "Star":
-        """The star that loading the extracts would give, without writing it. Its sales also carry `status`."""
-        customers = merged_customers(extracts)
-        headers = (
-            extracts.read("shop_orders")
-            .where(within_days("order_date", first_day, last_day))
-            .select("order_id", "customer_id", "status", F.to_date("order_date").alias("full_date"))
-            .join(customers, "customer_id")
-        )
-        sales = (
-            extracts.read("shop_order_items")
-            .withColumn("line_total", line_total())
-            .where(F.isnotnull("line_total"))
-            .join(merged_products(extracts).withColumnRenamed("unit_price", "list_price"), "product_id")
-            .join(headers, "order_id")
-        )
-        return cls(sales, customers, calendar(extracts.spark, first_day, last_day))
+class StoredStar:
+    """The star in a warehouse. Its sales also offer the surrogate keys."""
+
+    warehouse: Warehouse
+
+    def sales(self, *columns: str) -> DataFrame:
+        sales = self.warehouse.existing(model.FACT_SALES).read()
+        missing = set(columns) - set(sales.columns)
+        dimensions = {"date_sk": self.days(), "product_sk": self.products(), "customer_sk": self.customers()}
+        for key, dimension in dimensions.items():
+            if missing.intersection(dimension.columns):
+                sales = sales.join(dimension, key)
+        return sales.select(*columns)
+
+    def customers(self) -> DataFrame:
+        return self.warehouse.existing(model.DIM_CUSTOMER).read()
+
+    def products(self) -> DataFrame:
+        return self.warehouse.existing(model.DIM_PRODUCT).read().withColumnRenamed("unit_price", "list_price")
+
+    def days(self) -> DataFrame:
+        return self.warehouse.existing(model.DIM_DATE).read()
+
+
+@dataclass(frozen=True)
+class UpcomingStar:
+    """The star that loading the extracts would give, without writing it. Its sales also offer `status`."""
+
+    extracts: Extracts
+    first_day: date = model.FIRST_DAY
+    last_day: date = model.LAST_DAY
+
+    def sales(self, *columns: str) -> DataFrame:
+        read = self.extracts.read
+
+        def known(rows: DataFrame, member: str, members: Callable[[], DataFrame], offered: Sequence[str]) -> DataFrame:
+            key = f"{member}_id"
+            if set(columns).intersection(offered):
+                return rows.join(members(), key)
+            # Without attributes to fetch, it does not matter which of the two tables knows the id.
+            ids = union_all(read(name).select(key) for name in (f"shop_{member}s", f"prior_dim_{member}"))
+            return rows.join(ids, key, "left_semi")
+
+        orders = read("shop_orders").where(within_days("order_date", self.first_day, self.last_day))
+        orders = orders.withColumn("full_date", F.to_date("order_date"))
+        orders = known(orders, "customer", self.customers, model.CUSTOMER_ATTRIBUTES)
+        lines = read("shop_order_items").withColumn("line_total", line_total()).where(F.isnotnull("line_total"))
+        lines = known(lines, "product", self.products, ("product_name", "category_name", "list_price"))
+        return lines.join(orders, "order_id").select(*columns)
+
+    def customers(self) -> DataFrame:
+        members = customer_members(self.extracts.read("shop_customers"))
+        return overlay(self.extracts.read("prior_dim_customer"), members, "customer_id")
+
+    def products(self) -> DataFrame:
+        members = product_members(self.extracts.read("shop_products"), self.extracts.read("shop_categories"))
+        merged = overlay(self.extracts.read("prior_dim_product"), members, "product_id")
+        return merged.withColumnRenamed("unit_price", "list_price")
+
+    def days(self) -> DataFrame:
+        return calendar(self.extracts.spark, self.first_day, self.last_day)

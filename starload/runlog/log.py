@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
 from starload.model import ETL_LOG
-from starload.operators.merge import last_key
 from starload.sources.literal import literal_rows
 from starload.sources.tables import Warehouse
 
@@ -30,7 +29,7 @@ class RunLog:
 
     def start(self, run_id: str, job_name: str) -> None:
         """Add an open row, even if the run id has been used before."""
-        row = (last_key(self.table.read(), "log_id") + 1, run_id, job_name, self.clock(), None, STARTED, None)
+        row = (self.table.last_key() + 1, run_id, job_name, self.clock(), None, STARTED, None)
         self.table.append(literal_rows(self.table.spark, [row], ETL_LOG.schema), check_keys=False)
 
     def end(self, run_id: str, status: str, rows_copied: int | None = None) -> None:

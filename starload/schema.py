@@ -1,5 +1,6 @@
 """Table declarations: columns together with the rules that Parquet cannot enforce."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
@@ -9,6 +10,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 
 
+def split_name(name: str) -> tuple[str, str]:
+    """The two parts of `namespace.table`. Names end up in paths and SQL, so both must be plain identifiers."""
+    match = re.fullmatch(rf"({IDENTIFIER})\.({IDENTIFIER})", name)
+    if not match:
+        raise ValueError(f"{name!r} is not a valid table name")
+    return match[1], match[2]
+
+
 class Generated(Enum):
     """Defaults that are worked out when a row is inserted."""
 

@@ -1,10 +1,16 @@
-"""The Spark settings that the jobs rely on."""
+"""The Spark settings that the jobs rely on, and a way to run jobs side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Hot join keys are split by adaptive execution. Unless forced, Spark gives the split up whenever
 # the next operator could have reused the join's partitioning.
 SKEW_SETTINGS = {
@@ -15,8 +21,10 @@ SKEW_SETTINGS = {
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the skew settings, except those that the session's owner has chosen already."""
-    for name, value in SKEW_SETTINGS.items():
+    """Apply the library's settings, except those that the session's owner has chosen already."""
+    # Left alone, Spark starts a task of its own to list each partition of a table.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (SKEW_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -42,3 +50,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]], workers: int = 8) -> list[Result]:
+    """Start independent jobs in order, up to `workers` at once. All of them end before the first error is raised."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(workers) as pool:
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+    return [job.result() for job in running]

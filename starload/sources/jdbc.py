@@ -1,21 +1,21 @@
 """A relational database as source and sink, through Spark's JDBC connector."""
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType
 
-from starload.schema import IDENTIFIER
+from starload.schema import split_name
 from starload.session import is_local
 
 URL_SETTING = "spark.starload.jdbc.url"
 WRITE_ATTEMPTS = 3
+# Without the last of these, the database's zoneless timestamps would shift by the session's time zone.
+CONNECTOR_OPTIONS = {"fetchsize": 10_000, "batchsize": 10_000, "preferTimestampNTZ": True}
 
 
 @dataclass(frozen=True)
@@ -56,28 +56,22 @@ class Database:
         counted afterwards and refilled if the count is off.
         """
         name = _qualified(namespace, table)
+        row_count = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            sent = Observation()
-            writer = rows.observe(sent, F.count("*").alias("rows")).write.format("jdbc").options(**self._options())
-            writer.save(mode="overwrite", dbtable=name, truncate=True)
-            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()[0]
-            if stored == sent.get["rows"]:
-                return int(stored)
+            rows.write.format("jdbc").options(**self._options()).save(mode="overwrite", dbtable=name, truncate=True)
+            if self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()[0] == row_count:
+                return row_count
         raise RuntimeError(f"{name} did not hold the rows sent to it after {WRITE_ATTEMPTS} attempts")
 
     def _options(self) -> dict[str, object]:
-        tuning = {"numPartitions": self.connections, "fetchsize": 10_000, "batchsize": 10_000}
-        return {**tuning, **self.options, "url": self.url}
+        return {**CONNECTOR_OPTIONS, "numPartitions": self.connections, **self.options, "url": self.url}
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options())
 
 
 def _qualified(namespace: str, table: str) -> str:
-    name = f"{namespace}.{table}"
-    if not re.fullmatch(rf"{IDENTIFIER}\.{IDENTIFIER}", name):
-        raise ValueError(f"{name!r} is not a valid table name")
-    return name
+    return ".".join(split_name(f"{namespace}.{table}"))
 
 
 @contextmanager

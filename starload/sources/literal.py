@@ -1,9 +1,11 @@
-"""DataFrames made from a handful of values that the application already holds."""
+"""DataFrames and columns made from a handful of values that the application already holds."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,3 +16,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_array(values: Sequence[float], element_type: str) -> Column:
+    """A constant array, passed to Spark in one call where `lit` would make one per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -30,14 +30,19 @@ from starload.sources.literal import literal_rows
 from starload.sources.scratch import scratch_folder
 
 
+class MissingTable(LookupError):
+    """A job needs a table that has not been created."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """A table's columns (none if it does not exist), its folders and the last stream batch it took."""
+    """A table's columns (none if it does not exist), folders, greatest key and last stream batch."""
 
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    last_key: int | None = None
     batch_id: int = -1
 
     @classmethod
@@ -73,11 +78,19 @@ class Table:
     def exists(self) -> bool:
         return self.version().schema is not None
 
-    def create(self) -> None:
-        """Create the table empty, unless it exists."""
+    def last_key(self) -> int:
+        """The value after which new primary keys continue: the greatest one written, or 0."""
+        return self.version().last_key or 0
+
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Create the table, empty or with its first rows, unless it exists."""
         current = self.version()
-        if current.schema is None:
-            self._publish(Version(current.number + 1, self.spec.schema.jsonValue(), self.spec.partition_by))
+        if current.schema is not None:
+            return
+        if rows is None:
+            self._publish(self._successor(current))
+        else:
+            self._change(current, [], rows)
 
     def drop(self) -> None:
         """Drop the table, if it exists."""
@@ -119,31 +132,37 @@ class Table:
             return 0
         if kept and current.partition_by != self.spec.partition_by:
             raise ValueError(f"{self.spec.qualified_name} is stored in another layout; replace it whole first")
-        written, row_count = self._write(conform(rows, self.spec.schema))
+        written, row_count, greatest_key = self._write(conform(rows, self.spec.schema))
         folders = kept + written
         if check_keys and self.spec.unique_keys:
-            ConstraintError.raise_for(self.spec, repeated_key_counts(self._scan(folders), self.spec.unique_keys))
+            repeats = repeated_key_counts(self._scan(folders), self.spec.unique_keys)
+            ConstraintError.raise_for(self.spec, repeats, row_count)
+        keys = [key for key in (greatest_key, current.last_key if kept else None) if key is not None]
         last_batch = current.batch_id if batch_id is None else batch_id
-        schema = self.spec.schema.jsonValue()
-        self._publish(Version(current.number + 1, schema, self.spec.partition_by, folders, last_batch))
+        self._publish(self._successor(current, folders=folders, last_key=max(keys, default=None), batch_id=last_batch))
         return row_count
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder, checking the rules on single rows in the same pass."""
-        rules = row_rules(self.spec) | (width_rules(self.spec) if self._enforce_widths else {})
-        faults = [F.count_if(broken).alias(name) for name, broken in rules.items()]
-        partitioning = [self.spec.partition_by] if self.spec.partition_by else []
-        if partitioning:
+    def _write(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
+        """Write rows to a new folder, checking them on the way. Gives its parts, its rows and their greatest key."""
+        spec = self.spec
+        rules = row_rules(spec) | (width_rules(spec) if self._enforce_widths else {})
+        measures = {"rows": F.count("*"), "greatest_key": F.max(spec.primary_key or F.lit(None).cast("bigint"))}
+        measures |= {name: F.count_if(broken) for name, broken in rules.items()}
+        if spec.partition_by:
             # Gathers each partition into few files, and lets adaptive execution split an oversized one.
-            rows = rows.hint("rebalance", *partitioning)
-        folder, seen = f"write={uuid4().hex}", Observation()
-        observed = rows.observe(seen, F.count("*").alias("rows"), *faults)
-        observed.write.parquet(f"{self.location}/{folder}", partitionBy=partitioning)
-        counts = seen.get
-        ConstraintError.raise_for(self.spec, {name: counts[name] for name in rules}, counts["rows"])
-        if not partitioning:
-            return [folder], counts["rows"]
-        return [f"{folder}/{name}" for name in self._files.names(f"{self.location}/{folder}/*=*")], counts["rows"]
+            rows = rows.hint("rebalance", spec.partition_by)
+        folder, observation = f"write={uuid4().hex}", Observation()
+        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        observed.write.parquet(f"{self.location}/{folder}", partitionBy=spec.partition_by)
+        seen = observation.get
+        ConstraintError.raise_for(spec, {name: seen[name] for name in rules}, seen["rows"])
+        parts = [folder]
+        if spec.partition_by:
+            parts = [f"{folder}/{name}" for name in self._files.names(f"{self.location}/{folder}/*=*")]
+        return parts, seen["rows"], seen["greatest_key"]
+
+    def _successor(self, current: Version, **content) -> Version:
+        return Version(current.number + 1, self.spec.schema.jsonValue(), self.spec.partition_by, **content)
 
     def _publish(self, version: Version) -> None:
         self._files.create_text(f"{self.location}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
@@ -183,6 +202,22 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def existing(self, spec: TableSpec) -> Table:
+        """`table`, for inputs: one that was never created raises instead of reading as empty."""
+        table = self.table(spec)
+        if not table.exists():
+            raise MissingTable(f"{spec.qualified_name} does not exist in {self.root}")
+        return table
+
+    def tables(self) -> list[Table]:
+        """All existing tables, as `find` gives them."""
+        return [
+            table
+            for namespace in self._children(self.root)
+            for name in self._children(self.location_of(namespace))
+            if (table := self.find(namespace, name))
+        ]
+
     def find(self, namespace: str, name: str) -> Table | None:
         """An existing table, with the columns it was stored with and no rules."""
         stored = Version.latest(self.files, self.location_of(namespace, name))
@@ -194,3 +229,6 @@ class Warehouse:
     def sink(self, namespace: str, name: str, schema: StructType) -> Table:
         """The table of that name as it is defined, or else a new one with the given columns."""
         return self.find(namespace, name) or self.table(TableSpec.unconstrained(namespace, name, schema))
+
+    def _children(self, folder: str) -> list[str]:
+        return [name for name in self.files.names(f"{folder}/*") if re.fullmatch(IDENTIFIER, name)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload import model
-from starload.operators.merge import last_key, latest_rows
+from starload.operators.merge import latest_rows
 from starload.operators.ordered import number_rows
 from starload.plans.dimensions import DATED_DIM_CUSTOMER
 from starload.schema import Field, TableSpec
@@ -47,7 +47,7 @@ def upsert_customers(warehouse: Warehouse, extract_rows: DataFrame) -> DataStrea
         newer = latest.join(stored, "customer_id", "left").where(
             F.isnull("written_by") | (F.struct(*_RECENCY) > F.col("written_by"))
         )
-        keyed = number_rows(newer, "new_sk", after=last_key(stored, "customer_sk"), only=F.isnull("customer_sk"))
+        keyed = number_rows(newer, "new_sk", after=dimension.last_key(), only=F.isnull("customer_sk"))
         changes = keyed.withColumn("customer_sk", F.coalesce("customer_sk", "new_sk")).drop("new_sk", "written_by")
         upsert(dimension, _with_shard(changes), ["customer_id"], batch_id)
 

@@ -11,6 +11,7 @@ from starload.operators.constraints import any_of, check_rules, null_rules
 from starload.operators.joins import mark_found
 from starload.plans.facts import keyed_lines, keyed_orders
 from starload.schema import Field, TableSpec
+from starload.session import concurrently
 from starload.sources.scratch import materialize
 from starload.sources.tables import Warehouse
 from starload.streaming.sinks import each_batch
@@ -63,10 +64,14 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pr
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marked = mark_found(mark_found(batch, order_ids, "order_id", "has_order"), products, "product_id", "has_product")
+        marked = mark_found(batch, order_ids, "order_id", "has_order")
+        marked = mark_found(marked, products, "product_id", "has_product")
         checked = materialize(marked.select(*batch.columns, verdict.alias("verdict")))
-        accepted.append(checked.where(F.col("verdict") == ACCEPTED).drop("verdict"), batch_id=batch_id)
-        quarantined.append(checked.where(F.col("verdict") != ACCEPTED), batch_id=batch_id)
+        writes = (
+            lambda: accepted.append(checked.where(F.col("verdict") == ACCEPTED).drop("verdict"), batch_id=batch_id),
+            lambda: quarantined.append(checked.where(F.col("verdict") != ACCEPTED), batch_id=batch_id),
+        )
+        concurrently(warehouse.spark, writes)
 
     return each_batch(lines, warehouse, "validate_lines", apply)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.plans.queries import prior_warehouse, scratch_warehouse
+from starload.plans.trial import prior_warehouse, scratch_warehouse
 from starload.session import settings
 from starload.sources.extracts import Extracts
 from starload.sources.tables import Warehouse
@@ -29,7 +29,8 @@ def stream_line_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay(job, read("shop_order_items"))
     accepted = warehouse.table(lines.ACCEPTED_LINES).read().withColumn("verdict", F.lit(lines.ACCEPTED))
     routed = accepted.unionByName(warehouse.table(lines.QUARANTINED_LINES).read())
-    return routed.groupBy("verdict").agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("quantity")).alias("units"))
+    units = F.zeroifnull(F.sum("quantity"))
+    return routed.groupBy("verdict").agg(F.count("*").alias("row_count"), units.alias("units"))
 
 
 def stream_order_line_join(spark: SparkSession, sf_dir: str) -> DataFrame:
