@@ -4,12 +4,10 @@ None has a depth limit. Each pass is stored in the shared scratch folder, which
 and lets a lost executor cost only its own tasks, and is measured while it is written.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import splittable, union_all
+from starload.operators.joins import join_null_safe, union_all
 from starload.sources.scratch import materialize, materialize_measured
 
 LEVELS_PER_PASS = 4
@@ -53,7 +51,7 @@ def topological_levels(edges: DataFrame) -> DataFrame:
         raised = pending.withColumn("level", F.lit(settled))
         for _ in range(LEVELS_PER_PASS):
             fed = raised.groupBy(F.col("target").alias("source")).agg((F.max("level") + 1).alias("level"))
-            raised = pending.join(splittable(fed), "source", "left").fillna({"level": settled})
+            raised = join_null_safe(pending, fed, ["source"], "left").fillna({"level": settled})
         settled, before = settled + LEVELS_PER_PASS, remaining
         raised, remaining = materialize_measured(raised, F.count_if(F.col("level") == settled))
         bounds.append(raised.select(F.col("target").alias("node"), (F.col("level") + 1).alias("level")))
@@ -65,27 +63,35 @@ def topological_levels(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to whichever
-    of itself and its neighbours hashes lowest, until no edge is left. The graph shrinks by a constant
-    factor per pass whatever its shape, so long chains are no slower than stars.
+    Every node moves to the lowest of itself and its neighbours, until no edge is left. Lowest by id
+    collapses stars and other shallow groups at once but crawls along chains. So after a pass that
+    fails to halve the edges, lowest is by a fresh hash, which shrinks a graph of any shape by a
+    constant factor (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
     links, remaining = materialize_measured(_proper(edges), F.count("*"))
-    components = links.select(F.col("source").alias("node"), F.col("target").alias("component")).limit(0)
-    moves = []
-    for seed in count():
-        if not remaining:
-            break
-        source, target = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
-        offers = links.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.when(source < target, F.col("source")).otherwise(F.col("target")).alias("moved_to"),
-            F.least(source, target).alias("hash"),
-        )
-        moves.append(materialize(offers.groupBy("node").agg(F.min_by("moved_to", "hash").alias("moved_to"))))
-        moved = links.join(moves[-1].toDF("source", "one"), "source").join(moves[-1].toDF("target", "other"), "target")
+    moves, shrinking_fast = [], True
+    while remaining or not moves:
+        move = materialize(_lowest_neighbours(links, None if shrinking_fast else len(moves)))
+        moves.append(move)
+        moved = links.join(move.toDF("source", "one"), "source").join(move.toDF("target", "other"), "target")
         contracted = moved.select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
+        before = remaining
         links, remaining = materialize_measured(_proper(contracted), F.count("*"))
+        shrinking_fast = remaining <= before / 2
+
+    components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
         followed = move.join(components.toDF("moved_to", "component"), "moved_to", "left")
         components = followed.select("node", F.coalesce("component", "moved_to").alias("component"))
     return components
+
+
+def _lowest_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    """Each `node` with `moved_to`, the lowest of itself and its neighbours: by id, or by hash if there is a seed."""
+    source, target = (F.col(end) if seed is None else F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+    offers = links.select(
+        F.explode(F.array("source", "target")).alias("node"),
+        F.when(source < target, F.col("source")).otherwise(F.col("target")).alias("moved_to"),
+        F.least(source, target).alias("priority"),
+    )
+    return offers.groupBy("node").agg(F.min_by("moved_to", "priority").alias("moved_to"))

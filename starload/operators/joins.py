@@ -51,7 +51,10 @@ def resolve_key(rows: DataFrame, dimension: DataFrame, business_key: str, surrog
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on same-named columns with null equal to null, keeping the left side's copy of them."""
+    """Join on same-named columns with null equal to null, keeping the left side's copy of them.
+
+    Spark shuffles such a join on derived keys, so its sides never need to be made `splittable`.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starload.operators.joins import join_null_safe, splittable
+from starload.operators.joins import join_null_safe
 from starload.sources.literal import literal_array
 from starload.sources.scratch import materialize_measured
 
@@ -52,7 +52,7 @@ def rank_descending(rows: DataFrame, name: str, value: str, key: str) -> DataFra
     """Add `name`: 1 plus the number of rows with a greater `value`. The unique `key` spreads long ties."""
     numbered = number_rows(rows, name, [F.desc(value), key])
     ranks = numbered.groupBy(value).agg(F.min(name).alias(name))
-    return join_null_safe(numbered.drop(name), splittable(ranks), [value])
+    return join_null_safe(numbered.drop(name), ranks, [value])
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from starload.functions.money import ratio
 from starload.functions.text import first_label
 from starload.operators.conform import quoted
-from starload.operators.joins import join_null_safe, splittable, union_labelled
+from starload.operators.joins import join_null_safe, union_labelled
 from starload.sources.literal import literal_rows
 from starload.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def fingerprint(columns: Sequence[str]) -> Column:
 def with_share(totals: DataFrame, name: str, value: str, within: Sequence[str]) -> DataFrame:
     """Add `name`: each row's part of the sum of `value` in its group, null where that sum is 0."""
     totals = materialize(totals)
-    wholes = splittable(totals.groupBy(*within).agg(F.sum(value).alias(name)))
+    wholes = totals.groupBy(*within).agg(F.sum(value).alias(name))
     return join_null_safe(totals, wholes, within).withColumn(name, ratio(F.col(value), F.col(name)))
 
 

@@ -1,41 +1,54 @@
 """Sales by time, place, status and product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.money import MONEY, money_or_zero, money_sum
-from starload.functions.text import first_label
 from starload.operators.ordered import top_per_group
 from starload.operators.summaries import with_share
 from starload.reports.star import Star, UpcomingStar
 
 
 def month_category_rollup(star: Star) -> DataFrame:
-    """Sales per quarter, month and category with subtotals. `grain` tells a subtotal from a nameless category."""
-    levels = {"category": "category_name", "month": "month", "quarter": "quarter"}
-    grain = first_label({name: F.grouping(column) == 0 for name, column in levels.items()} | {"total": F.lit(True)})
-    sales = star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
-    dated = sales.withColumns({"quarter": F.quarter("full_date"), "month": F.month("full_date")})
+    """Sales per quarter, month and category with subtotals. `grain` tells a subtotal from a nameless category.
+
+    The grains are exploded rather than rolled up: that keeps the sales partitioned by order, as
+    their last join left them, so distinct orders are counted without shuffling four rows per sale.
+    """
+    parts = {"quarter": F.quarter("full_date"), "month": F.month("full_date"), "category_name": F.col("category_name")}
+
+    def group(depth: int, grain: str) -> Column:
+        kept = [(parts[name] if index < depth else F.lit(None)).alias(name) for index, name in enumerate(parts)]
+        return F.struct(F.lit(grain).alias("grain"), *kept)
+
+    groups = F.array(*(group(depth, grain) for depth, grain in enumerate(("total", "quarter", "month", "category"))))
     return (
-        dated.rollup("quarter", "month", "category_name")
+        star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
+        .select(F.inline(groups), "order_id", "quantity", "line_total")
+        .groupBy("grain", *parts)
         .agg(
-            grain.alias("grain"),
             F.count("*").alias("fact_rows"),
             F.count_distinct("order_id").alias("order_count"),
             F.sum("quantity").alias("units"),
             money_sum("line_total").alias("revenue"),
         )
-        .select("grain", "quarter", "month", "category_name", "fact_rows", "order_count", "units", "revenue")
     )
 
 
 def by_geography(star: Star) -> DataFrame:
     """Sales per quarter, country and city, with each city's share of its country's revenue."""
-    sales = star.sales("full_date", "country_code", "city", "customer_id", "order_id", "line_total")
-    cities = sales.groupBy(F.quarter("full_date").alias("quarter"), "country_code", "city").agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_sum("line_total").alias("revenue"),
+    place = ("quarter", "country_code", "city")
+    cities = (
+        star.sales("full_date", "country_code", "city", "customer_id", "order_id", "line_total")
+        .withColumn("quarter", F.quarter("full_date"))
+        .groupBy(*place, "customer_id", "order_id")
+        .agg(F.sum("line_total").alias("revenue"))
+        .groupBy(*place)
+        .agg(
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
     return with_share(cities, "country_share", "revenue", ["quarter", "country_code"])
 

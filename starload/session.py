@@ -12,11 +12,14 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # Hot join keys are split by adaptive execution. Unless forced, Spark gives the split up whenever
-# the next operator could have reused the join's partitioning.
+# the next operator could have reused the join's partitioning. Its default factor of 5 would miss
+# a key with a third of all rows when there are few partitions.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 

@@ -4,7 +4,7 @@ Overwriting a Parquet folder loses the table if the job stops halfway, and canno
 replaces. So each load writes a new folder, checks it, and only then names it in a small version
 file; readers follow the newest version file:
 
-    <root>/<namespace>/<table>/write=<id>/...parquet
+    <root>/<namespace>/<table>/starload_write=<id>/...parquet
     <root>/<namespace>/<table>/_versions/0000000007.json
 
 A table has one writer at a time. Nothing is deleted here: `Table.unused_folders` tells a retention
@@ -29,6 +29,8 @@ from starload.sources.files import Files
 from starload.sources.literal import literal_rows
 from starload.sources.scratch import scratch_folder
 
+_WRITE = "starload_write"
+
 
 class MissingTable(LookupError):
     """A job needs a table that has not been created."""
@@ -121,7 +123,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders left by replaced, refused and unfinished loads, which no new reader will open."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
-        return [f"{self.location}/{name}" for name in self._files.names(f"{self.location}/write=*") if name not in used]
+        present = self._files.names(f"{self.location}/{_WRITE}=*")
+        return [f"{self.location}/{name}" for name in present if name not in used]
 
     def _change(
         self, current: Version, kept: list[str], rows: DataFrame, check_keys: bool = True, batch_id: int | None = None
@@ -151,7 +154,7 @@ class Table:
         if spec.partition_by:
             # Gathers each partition into few files, and lets adaptive execution split an oversized one.
             rows = rows.hint("rebalance", spec.partition_by)
-        folder, observation = f"write={uuid4().hex}", Observation()
+        folder, observation = f"{_WRITE}={uuid4().hex}", Observation()
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         observed.write.parquet(f"{self.location}/{folder}", partitionBy=spec.partition_by)
         seen = observation.get
@@ -170,7 +173,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema.add("write", "string")).option("basePath", self.location)
+        reader = self.spark.read.schema(self.spec.schema.add(_WRITE, "string")).option("basePath", self.location)
         paths = [f"{self.location}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*map(quoted, self.spec.columns))
 

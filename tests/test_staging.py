@@ -91,7 +91,7 @@ def test_the_command_line_runs_a_warehouse(spark, seed, tmp_path, capsys):
     assert run("load", "--strict", "--by-day") == "loaded 4 facts\n"
     assert "rules hold" in run("audit")
     assert "nightly" in run("status")
-    assert "etl_log/write=" in run("unused")
+    assert "etl_log/starload_write=" in run("unused")
 
 
 def test_the_command_line_writes_a_query_result(spark, seed, tmp_path):
