@@ -18,6 +18,7 @@ from starload.operators.constraints import ConstraintError
 from starload.plans import facts, provision, star
 from starload.quality.scorecard import scorecard
 from starload.runlog.log import RunLog
+from starload.schema import split_name
 from starload.sources.extracts import Extracts, Source
 from starload.sources.jdbc import Database
 from starload.sources.tables import MissingTable, Warehouse
@@ -81,6 +82,11 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"all {len(scores)} rules hold")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the small files that a stream has appended to a table as few large ones."""
+    print(f"rewrote {_warehouse(spark, args).named(*split_name(args.table)).compact()} rows")
+
+
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a retention job may remove once no load or reader is running."""
     for table in _warehouse(spark, args).tables():
@@ -98,6 +104,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Failures that an operator can act on end with a message instead of a traceback."""
     args = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("starload").getOrCreate()
     try:
@@ -139,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, at_warehouse, from_source, logged, loading)
     for inspection in (status, audit, unused):
         add(inspection, at_warehouse)
+    add(compact, at_warehouse).add_argument("table", help="schema.table in the warehouse")
     options = add(query)
     options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--extracts", required=True, help="a folder of Parquet extracts")

@@ -1,7 +1,6 @@
 """Customer segments from recency, frequency and revenue."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,17 +9,13 @@ from pyspark.sql import functions as F
 
 from starload.reports.customers import customer_totals
 from starload.reports.star import Star
-from starload.session import concurrently
 from starload.sources.scratch import materialize_measured
 
 MEASURES = ("recency_days", "order_count", "revenue")
 
 
-def segment_customers(star: Star, today: date, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Each buyer's three measures and `segment`, by k-means on their standardised logarithms.
-
-    k-means can settle on a poor solution, so the best of several seeded `starts` is kept.
-    """
+def segment_customers(star: Star, today: date, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Each buyer's three measures and `segment`, by k-means on their standardised logarithms."""
     recency = F.datediff(F.lit(today), "last_day")
     totals = customer_totals(star).withColumn("recency_days", recency).select("customer_id", *MEASURES)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
@@ -31,6 +26,5 @@ def segment_customers(star: Star, today: date, segments: int = 5, starts: int =
 
     scaled = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, moments)]
     points = totals.withColumn("features", array_to_vector(F.array(*scaled)))
-    learners = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(starts)]
-    fits = concurrently(points.sparkSession, [partial(learner.fit, points) for learner in learners])
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    fitted = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
+    return fitted.transform(points).drop("features")

@@ -29,6 +29,7 @@ class ConstraintError(ValueError):
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions is true; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
 
 
@@ -48,6 +49,7 @@ def width_rules(spec: TableSpec) -> dict[str, Column]:
 
 
 def row_rules(spec: TableSpec) -> dict[str, Column]:
+    """The rules that every write enforces on single rows."""
     return null_rules(spec) | check_rules(spec)
 
 

@@ -4,14 +4,12 @@ None has a depth limit. Each pass is stored in the shared scratch folder, which
 and lets a lost executor cost only its own tasks, and is measured while it is written.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import join_null_safe, union_all
+from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize, materialize_measured
 
-LEVELS_PER_PASS = 4
-
 
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
@@ -41,23 +39,48 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def topological_levels(edges: DataFrame) -> DataFrame:
     """Each `node` with its `level`, the length of the longest path to it; null on and behind cycles.
 
-    Each pass settles several levels and drops the edges that leave them. When a pass drops nothing,
-    every remaining edge starts behind a cycle. Self-edges are ignored.
+    Each edge is a bound: its target lies at least `gap` levels above its source, or above level 0 if
+    the source is null. A pass replaces every source that is settled, or waits for just one other
+    node, by that source's own bounds. Chains thus halve in each pass while the bounds never outgrow
+    the graph. What still waits when a pass settles nothing waits on a cycle. Self-edges are ignored.
     """
-    pending, remaining = materialize_measured(_proper(edges), F.count("*"))
-    bounds = [pending.select(F.col("source").alias("node"), F.lit(0).alias("level"))]
-    settled, before = 0, None
-    while remaining and remaining != before:
-        raised = pending.withColumn("level", F.lit(settled))
-        for _ in range(LEVELS_PER_PASS):
-            fed = raised.groupBy(F.col("target").alias("source")).agg((F.max("level") + 1).alias("level"))
-            raised = join_null_safe(pending, fed, ["source"], "left").fillna({"level": settled})
-        settled, before = settled + LEVELS_PER_PASS, remaining
-        raised, remaining = materialize_measured(raised, F.count_if(F.col("level") == settled))
-        bounds.append(raised.select(F.col("target").alias("node"), (F.col("level") + 1).alias("level")))
-        pending = raised.where(F.col("level") == settled).drop("level")
-    bounds.append(pending.select(F.col("target").alias("node"), F.lit(None).cast("int").alias("level")))
-    return union_all(bounds).groupBy("node").agg(F.when(F.every(F.isnotnull("level")), F.max("level")).alias("level"))
+    starts = F.array(_bound(F.col("source"), "target", F.lit(1)), _bound(F.lit(None), "source", F.lit(0)))
+    bounds, unfinished = materialize(_proper(edges).select(F.inline(starts)).distinct()), True
+    while unfinished:
+        bounds, unfinished = materialize_measured(_substitute(bounds), F.some("settled") & (F.count("source") > 0))
+    level = F.when(F.count("source") == 0, F.max("gap"))
+    return bounds.groupBy(F.col("target").alias("node")).agg(level.alias("level"))
+
+
+def _bound(source: Column, target: str, gap: Column) -> Column:
+    return F.struct(source.alias("source"), F.col(target).alias("target"), gap.alias("gap"))
+
+
+def _substitute(bounds: DataFrame) -> DataFrame:
+    """The next bounds. `settled` marks those that took in a settled source."""
+    waits, gap = F.isnotnull("source"), F.col("gap")
+    simple_nodes = (
+        bounds.groupBy("target")
+        .agg(
+            F.count("source").alias("awaited"),
+            F.max("source").alias("via"),
+            F.max(F.when(waits, gap)).alias("via_gap"),
+            F.max(F.when(~waits, gap)).alias("floor"),
+        )
+        .where(F.col("awaited") <= 1)
+        .withColumnRenamed("target", "source")
+    )
+    # Around a cycle the gaps double without end; they no longer matter there, but must not overflow.
+    via_gap = F.when(F.isnotnull("via"), F.coalesce(F.try_add(gap, "via_gap"), gap))
+    inherited = F.array(_bound(F.col("via"), "target", via_gap), _bound(F.lit(None), "target", F.try_add(gap, "floor")))
+    unchanged = F.array(_bound(F.col("source"), "target", gap))
+    return (
+        join_null_safe(bounds, simple_nodes, ["source"], "left")
+        .select(F.inline(F.when(F.isnull("awaited"), unchanged).otherwise(inherited)), "awaited")
+        .where(F.isnotnull("gap"))
+        .groupBy("source", "target")
+        .agg(F.max("gap").alias("gap"), F.some(F.col("awaited") == 0).alias("settled"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -43,10 +43,12 @@ def merge_into(dimension: Table, members: DataFrame) -> int:
 
 
 def load_dim_customer(warehouse: Warehouse, customers: DataFrame) -> int:
+    """Merge customers into their dimension, and return its number of members."""
     return merge_into(warehouse.table(model.DIM_CUSTOMER), customer_members(customers))
 
 
 def load_dim_product(warehouse: Warehouse, products: DataFrame, categories: DataFrame) -> int:
+    """Merge products and their category names into their dimension, and return its number of members."""
     return merge_into(warehouse.table(model.DIM_PRODUCT), product_members(products, categories))
 
 

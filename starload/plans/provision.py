@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from starload.operators.calendar import calendar, describe_days, whole_years
 from starload.operators.joins import union_all
 from starload.plans.intake import insert_rows
 from starload.schema import TableSpec, split_name
+from starload.session import concurrently
 from starload.sources.literal import literal_rows
-from starload.sources.tables import MissingTable, Warehouse
+from starload.sources.tables import Warehouse
 
 
 def standard_copy_config(spark: SparkSession, source_schema: str = "shop", prefix: str = "shop_") -> DataFrame:
@@ -39,8 +41,8 @@ def create_missing(warehouse: Warehouse, copy_config: DataFrame, days: DataFrame
     preloads = {model.COPY_CONFIG.qualified_name: copy_config, model.DIM_DATE.qualified_name: days}
     for namespace in {spec.namespace for spec in model.ALL_TABLES}:
         warehouse.create_namespace(namespace)
-    for spec in model.ALL_TABLES:
-        warehouse.table(spec).create(preloads.get(spec.qualified_name))
+    creations = [partial(warehouse.table(spec).create, preloads.get(spec.qualified_name)) for spec in model.ALL_TABLES]
+    concurrently(warehouse.spark, creations)
 
 
 def add_copy(warehouse: Warehouse, source_name: str, sink_name: str, load_order: int = 0) -> None:
@@ -54,10 +56,7 @@ def census(warehouse: Warehouse, specs: Iterable[TableSpec] = model.ALL_TABLES)
     """The `column_count` and `row_count` of each table as it is stored, by `layer` and `table_name`."""
 
     def count(spec: TableSpec) -> DataFrame:
-        table = warehouse.find(spec.namespace, spec.name)
-        if table is None:
-            raise MissingTable(f"{spec.qualified_name} does not exist in {warehouse.root}")
-        rows = table.read()
+        rows = warehouse.named(spec.namespace, spec.name).read()
         return rows.agg(
             F.lit(spec.namespace).alias("layer"),
             F.lit(spec.name).alias("table_name"),

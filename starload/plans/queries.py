@@ -63,7 +63,7 @@ def stage_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     copies = staging.stage(shop, sinks, home.table(model.COPY_CONFIG), log, run_id, "stage_tables")
 
     def sink_counts(copy: staging.CopyResult) -> DataFrame:
-        rows = sinks.find(copy.sink_schema, copy.sink_table).read()
+        rows = sinks.named(copy.sink_schema, copy.sink_table).read()
         return rows.agg(
             F.lit(copy.config_id).cast("bigint").alias("config_id"),
             F.lit(copy.sink_name).alias("sink_name"),
@@ -86,7 +86,7 @@ def staging_load_from_query(spark: SparkSession, sf_dir: str, sql: str = IDENTIF
     extracts, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
     staging.refill(warehouse, "staging", "customers", extracts.read("shop_customers"))
     staging.stage_query(extracts, sql, warehouse, "staging", "customers")
-    return warehouse.find("staging", "customers").read()
+    return warehouse.named("staging", "customers").read()
 
 
 def database_table_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def database_table_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
         database.replace(lines, "order_items", "starload_trial")
         database.replace(lines, "order_items", "starload_trial")
         staging.refill(warehouse, "staging", "order_items", database.read("order_items", "starload_trial"))
-    return warehouse.find("staging", "order_items").read()
+    return warehouse.named("staging", "order_items").read()
 
 
 def feed_conform(spark: SparkSession, sf_dir: str) -> DataFrame:

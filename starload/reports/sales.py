@@ -12,26 +12,43 @@ from starload.reports.star import Star, UpcomingStar
 def month_category_rollup(star: Star) -> DataFrame:
     """Sales per quarter, month and category with subtotals. `grain` tells a subtotal from a nameless category.
 
-    The grains are exploded rather than rolled up: that keeps the sales partitioned by order, as
-    their last join left them, so distinct orders are counted without shuffling four rows per sale.
+    Each order is credited to one of its rows at every grain. Distinct orders then add up like any
+    other measure, and only the few hundred finest groups are rolled up, not the sales.
     """
-    parts = {"quarter": F.quarter("full_date"), "month": F.month("full_date"), "category_name": F.col("category_name")}
+    per_order = (
+        star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
+        .withColumns({"quarter": F.quarter("full_date"), "month": F.month("full_date")})
+        .groupBy("order_id", "quarter", "month", "category_name")
+        .agg(F.count("*").alias("fact_rows"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+    )
+    # An order has at most one row per month and category here, however many lines it had.
+    in_order = Window.partitionBy("order_id").orderBy("month")
 
-    def group(depth: int, grain: str) -> Column:
-        kept = [(parts[name] if index < depth else F.lit(None)).alias(name) for index, name in enumerate(parts)]
-        return F.struct(F.lit(grain).alias("grain"), *kept)
+    def is_first_of(column: str) -> Column:
+        return ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
 
-    groups = F.array(*(group(depth, grain) for depth, grain in enumerate(("total", "quarter", "month", "category"))))
+    credits = {"month": is_first_of("month"), "quarter": is_first_of("quarter"), "total": is_first_of("order_id")}
+    finest = (
+        per_order.withColumns({f"{grain}_orders": credit for grain, credit in credits.items()})
+        .groupBy("quarter", "month", "category_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("fact_rows", "units", "revenue")),
+            F.count("*").alias("category_orders"),
+            *(F.count_if(f"{grain}_orders").alias(f"{grain}_orders") for grain in credits),
+        )
+    )
+    grains = ["category", *credits]
+    level = F.bit_count(F.grouping_id())
     return (
-        star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
-        .select(F.inline(groups), "order_id", "quantity", "line_total")
-        .groupBy("grain", *parts)
+        finest.rollup("quarter", "month", "category_name")
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            money_sum("line_total").alias("revenue"),
+            F.lit(grains)[level].alias("grain"),
+            F.sum("fact_rows").alias("fact_rows"),
+            F.array(*(F.sum(f"{grain}_orders") for grain in grains))[level].alias("order_count"),
+            F.sum("units").alias("units"),
+            money_sum("revenue").alias("revenue"),
         )
+        .select("grain", "quarter", "month", "category_name", "fact_rows", "order_count", "units", "revenue")
     )
 
 

@@ -20,6 +20,8 @@ from starload.sources.tables import Warehouse
 
 
 class Star(Protocol):
+    """What a report may ask of the sales fact and its dimensions."""
+
     def sales(self, *columns: str) -> DataFrame:
         """One row per fact, with the named columns.
 

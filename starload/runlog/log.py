@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
 from starload.model import ETL_LOG
-from starload.sources.literal import literal_rows
 from starload.sources.tables import Warehouse
 
 STARTED = "STARTED"
@@ -17,11 +16,12 @@ FAILED = "FAILED"
 
 
 def utc_clock() -> datetime:
+    """The current UTC time in whole seconds, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
 class RunLog:
-    """Writes and reads `warehouse.etl_log`."""
+    """Writes and reads `warehouse.etl_log`, which jobs that run at the same time may share."""
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime] = utc_clock):
         self.table = warehouse.table(ETL_LOG)
@@ -29,8 +29,14 @@ class RunLog:
 
     def start(self, run_id: str, job_name: str) -> None:
         """Add an open row, even if the run id has been used before."""
-        row = (self.table.last_key() + 1, run_id, job_name, self.clock(), None, STARTED, None)
-        self.table.append(literal_rows(self.table.spark, [row], ETL_LOG.schema), check_keys=False)
+        opened = (
+            (F.zeroifnull(F.max("log_id")) + 1).alias("log_id"),
+            F.lit(run_id).alias("run_id"),
+            F.lit(job_name).alias("job_name"),
+            moment(self.clock()).alias("started_at"),
+            F.lit(STARTED).alias("status"),
+        )
+        self._update(lambda runs: runs.unionByName(runs.agg(*opened), allowMissingColumns=True))
 
     def end(self, run_id: str, status: str, rows_copied: int | None = None) -> None:
         """Close every open row of the run. Closed rows keep their outcome, and an unknown run changes nothing."""
@@ -43,7 +49,7 @@ class RunLog:
             "rows_copied": F.lit(rows_copied).cast("bigint"),
         }
         closed = {name: F.when(is_open, value).otherwise(F.col(name)) for name, value in outcome.items()}
-        self.table.replace(self.table.read().withColumns(closed), check_keys=False)
+        self._update(lambda runs: runs.withColumns(closed))
 
     def history(self) -> DataFrame:
         """All runs, newest first."""
@@ -53,3 +59,6 @@ class RunLog:
         """The status of the newest run with that id."""
         newest = self.history().where(F.col("run_id") == run_id).first()
         return newest.status if newest else None
+
+    def _update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.table.update(change, check_keys=False)

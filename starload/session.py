@@ -11,15 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Hot join keys are split by adaptive execution. Unless forced, Spark gives the split up whenever
-# the next operator could have reused the join's partitioning. Its default factor of 5 would miss
-# a key with a third of all rows when there are few partitions.
-SKEW_SETTINGS = {
+JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unless forced, Spark leaves a hot key whole whenever the next operator could reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With few partitions, the defaults would miss a key that holds a third of all rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Saves sorting the order lines when every partition of the other side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -27,7 +28,7 @@ def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, except those that the session's owner has chosen already."""
     # Left alone, Spark starts a task of its own to list each partition of a table.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (SKEW_SETTINGS | listing).items():
+    for name, value in (JOIN_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

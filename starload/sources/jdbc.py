@@ -16,6 +16,12 @@ URL_SETTING = "spark.starload.jdbc.url"
 WRITE_ATTEMPTS = 3
 # Without the last of these, the database's zoneless timestamps would shift by the session's time zone.
 CONNECTOR_OPTIONS = {"fetchsize": 10_000, "batchsize": 10_000, "preferTimestampNTZ": True}
+# No log file, and writers that take turns on a table, which is faster than contending for its last page.
+EMBEDDED_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,8 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in EMBEDDED_DERBY.items():
+        spark._jvm.System.setProperty(name, spark._jvm.System.getProperty(name, value))
     url = f"jdbc:derby:memory:starload{uuid4().hex}"
     try:
         yield Database(spark, f"{url};create=true")

@@ -7,13 +7,14 @@ file; readers follow the newest version file:
     <root>/<namespace>/<table>/starload_write=<id>/...parquet
     <root>/<namespace>/<table>/_versions/0000000007.json
 
-A table has one writer at a time. Nothing is deleted here: `Table.unused_folders` tells a retention
-job what it may remove.
+Of two writers that start from the same version, the second to finish raises `FileExistsError`.
+Nothing is deleted here: `Table.unused_folders` tells a retention job what it may remove.
 """
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -38,7 +39,7 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A table's columns (none if it does not exist), folders, greatest key and last stream batch."""
+    """A table's columns (none if it does not exist), folders, greatest key if known, and last stream batch."""
 
     number: int = 0
     schema: dict | None = None
@@ -82,7 +83,10 @@ class Table:
 
     def last_key(self) -> int:
         """The value after which new primary keys continue: the greatest one written, or 0."""
-        return self.version().last_key or 0
+        current = self.version()
+        if current.last_key is None and current.folders:
+            return self._scan(current.folders).agg(F.max(self.spec.primary_key)).first()[0] or 0
+        return current.last_key or 0
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with its first rows, unless it exists."""
@@ -120,6 +124,17 @@ class Table:
         kept = sorted(set(current.folders) - set(current.folders_of(partitions)))
         return self._change(current, kept, rows, **options)
 
+    def update(self, change: Callable[[DataFrame], DataFrame], **options) -> int:
+        """Replace the content with `change` of it, starting over whenever another writer publishes first."""
+        while True:
+            current = self.version()
+            with suppress(FileExistsError):
+                return self._change(current, [], change(self._scan(current.folders)), **options)
+
+    def compact(self) -> int:
+        """Rewrite the many small files that appends leave as few large ones."""
+        return self.update(lambda rows: rows.hint("rebalance"), check_keys=False)
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced, refused and unfinished loads, which no new reader will open."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
@@ -140,9 +155,10 @@ class Table:
         if check_keys and self.spec.unique_keys:
             repeats = repeated_key_counts(self._scan(folders), self.spec.unique_keys)
             ConstraintError.raise_for(self.spec, repeats, row_count)
-        keys = [key for key in (greatest_key, current.last_key if kept else None) if key is not None]
+        keys = [key for key, parts in ((current.last_key, kept), (greatest_key, written)) if parts]
+        last_key = None if None in keys else max(keys, default=None)
         last_batch = current.batch_id if batch_id is None else batch_id
-        self._publish(self._successor(current, folders=folders, last_key=max(keys, default=None), batch_id=last_batch))
+        self._publish(self._successor(current, folders=folders, last_key=last_key, batch_id=last_batch))
         return row_count
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
@@ -159,9 +175,10 @@ class Table:
         observed.write.parquet(f"{self.location}/{folder}", partitionBy=spec.partition_by)
         seen = observation.get
         ConstraintError.raise_for(spec, {name: seen[name] for name in rules}, seen["rows"])
-        parts = [folder]
         if spec.partition_by:
             parts = [f"{folder}/{name}" for name in self._files.names(f"{self.location}/{folder}/*=*")]
+        else:
+            parts = [folder] if seen["rows"] else []
         return parts, seen["rows"], seen["greatest_key"]
 
     def _successor(self, current: Version, **content) -> Version:
@@ -229,6 +246,13 @@ class Warehouse:
         spec = TableSpec.unconstrained(namespace, name, StructType.fromJson(stored.schema))
         return self.table(spec.extended(partition_by=stored.partition_by))
 
+    def named(self, namespace: str, name: str) -> Table:
+        """`find`, for a table that must exist."""
+        table = self.find(namespace, name)
+        if table is None:
+            raise MissingTable(f"{namespace}.{name} does not exist in {self.root}")
+        return table
+
     def sink(self, namespace: str, name: str, schema: StructType) -> Table:
         """The table of that name as it is defined, or else a new one with the given columns."""
         return self.find(namespace, name) or self.table(TableSpec.unconstrained(namespace, name, schema))

@@ -1,6 +1,6 @@
 """Streams of order headers. No job sets a watermark, because no row may be dropped for being late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,17 +25,19 @@ DAILY_ORDERS = TableSpec(
     partition_by="year",
 )
 
-# For state that grows with the data: keep it on disk, and checkpoint only what each batch changed.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]:
+    """Settings to start a stateful job with: one state partition per core, kept `on_disk` if it grows with the data."""
+    chosen = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if on_disk:
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        chosen["spark.sql.streaming.stateStore.providerClass"] = provider
+        chosen["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return chosen
 
 
 def stage_first_copies(warehouse: Warehouse, orders: DataFrame) -> DataStreamWriter:
-    """Append each distinct order row to staging once, however late its repeats come. Start it with `DISK_STATE`.
+    """Append each distinct order row to staging once, however late its repeats come. Keep its state on disk.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before
     the shuffle, and a row is new as long as all its copies came in one batch.

@@ -43,7 +43,7 @@ def stream_order_line_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_order_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep redelivered order headers out of staging, where they would multiply fact rows."""
     warehouse = Warehouse.temporary(spark)
-    with settings(spark, orders.DISK_STATE):
+    with settings(spark, orders.state_settings(spark, on_disk=True)):
         replay(partial(orders.stage_first_copies, warehouse), Extracts(spark, sf_dir).read("shop_orders"))
     return warehouse.table(orders.STAGED_ORDERS).read()
 
@@ -51,7 +51,8 @@ def stream_order_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep live order counts per day and status, correcting past days as late orders arrive."""
     warehouse = Warehouse.temporary(spark)
-    replay(partial(orders.count_daily_orders, warehouse), Extracts(spark, sf_dir).read("shop_orders"))
+    with settings(spark, orders.state_settings(spark)):
+        replay(partial(orders.count_daily_orders, warehouse), Extracts(spark, sf_dir).read("shop_orders"))
     return warehouse.table(orders.DAILY_ORDERS).read().drop("year")
 
 

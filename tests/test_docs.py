@@ -3,7 +3,6 @@ import zipfile
 from collections import Counter
 from xml.etree import ElementTree
 
-import pytest
 from pyspark.sql import functions as F
 
 from starload.docs import export, markdown, queries, sql

@@ -81,7 +81,8 @@ def test_every_later_order_gets_a_risk_that_its_status_does_not_affect(spark, ex
     assert_matches_sql(scored.drop("risk"), extracts, later)
     risks = dict(tuples(scored.drop("cancelled")))
     assert all(0 < risk < 1 for risk in risks.values())
-    flipped = traits.withColumn("cancelled", F.col("cancelled") != (F.col("ordered_at") >= moment(queries.ORDER_CUTOFF)))
+    is_scored = F.col("ordered_at") >= moment(queries.ORDER_CUTOFF)
+    flipped = traits.withColumn("cancelled", F.col("cancelled") != is_scored)
     assert dict(tuples(cancellation_risk(flipped, queries.ORDER_CUTOFF).drop("cancelled"))) == pytest.approx(risks)
 
 

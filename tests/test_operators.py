@@ -22,7 +22,8 @@ EDGES = "source bigint, target bigint"
 def skewed():
     random = Random(3)
     groups = ["hot"] * 6 + [None, None, "a", "z"]
-    return [(random.choice(groups), key, random.choice([None, *range(-3, 9)])) for key in random.sample(range(900), 300)]
+    keys = random.sample(range(900), 300)
+    return [(random.choice(groups), key, random.choice([None, *range(-3, 9)])) for key in keys]
 
 
 def test_numbers_follow_the_order_across_partitions(frame, skewed, many_partitions):
@@ -89,6 +90,13 @@ def test_topological_levels(frame, tangled):
     assert sorted(tuples(topological_levels(frame(EDGES, *tangled)))) == brute_force.levels(tangled)
 
 
+def test_levels_of_a_very_long_chain_and_ring(frame):
+    chain = [edge for node in range(2000) for edge in ((node, node + 1), (-1, node))]
+    ring = [(5000 + node, 5000 + (node + 1) % 77) for node in range(77)]
+    edges = [*chain, *ring, (3, 5000)]
+    assert sorted(tuples(topological_levels(frame(EDGES, *edges)))) == brute_force.levels(edges)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(frame):
     edges = [*((node + 1, node) for node in range(150)), *((500, node) for node in range(400, 450)), (900, 901), (7, 7)]
     members = defaultdict(list)

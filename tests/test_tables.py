@@ -1,11 +1,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starload import model
 from starload.operators.constraints import ConstraintError
+from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
 from starload.sources.files import Files
 from starload.sources.scratch import scratch_folder, scratch_scope, shared_root
@@ -119,3 +121,42 @@ def test_a_scope_discards_only_its_own_scratch_folders(spark):
         inner = scratch_folder(spark, "inner")
         assert inner.startswith(shared_root(spark)) and files.exists(inner)
     assert files.exists(outer) and not files.exists(inner)
+
+
+def test_compacting_keeps_the_rows_the_last_key_and_the_last_batch(warehouse, stock):
+    table = warehouse.table(STOCK)
+    for number in range(3):
+        table.append(stock((number, "a", 1)), batch_id=number)
+    assert warehouse.named("shop", "stock").compact() == 3
+    assert len(table.read().inputFiles()) == 1
+    assert table.append(stock((2, "a", 1)), batch_id=2) == 0
+    assert table.append(stock((-5, "a", 1))) == 1
+    assert table.last_key() == 2
+
+
+def test_an_update_starts_over_after_another_writer(warehouse, stock):
+    table = warehouse.table(STOCK)
+    intruders = [stock((2, "b", 1))]
+
+    def shout(rows):
+        if intruders:
+            table.append(intruders.pop())
+        return rows.withColumn("code", F.upper("code"))
+
+    table.replace(stock((1, "a", 1)))
+    table.update(shout)
+    assert content(table) == [(1, "A", 1), (2, "B", 1)]
+
+
+def test_tasks_that_die_halfway_leave_counts_and_keys_exact(spark, warehouse):
+    @F.udf("int", useArrow=False)
+    def dies_once(value):
+        if value % 1000 == 700 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return value + 1
+
+    table = warehouse.table(STOCK)
+    rows = spark.range(3000, numPartitions=3).withColumn("shelf", dies_once("id"))
+    assert table.replace(rows) == 3000
+    assert table.append(number_rows(rows.drop("id"), "id", after=table.last_key())) == 3000
+    assert [key for key, _, _ in content(table)] == list(range(6000))
