@@ -5,7 +5,6 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from importlib import import_module
 from inspect import getmembers, isfunction
 from pathlib import Path
@@ -14,8 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import model
+from starload.docs.export import word_files
+from starload.docs.folders import read_doc_folder, save_word_files
+from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
 from starload.operators.constraints import ConstraintError
-from starload.plans import facts, provision, star
+from starload.plans import provision, star
 from starload.quality.scorecard import scorecard
 from starload.runlog.log import RunLog
 from starload.schema import split_name
@@ -25,6 +27,7 @@ from starload.sources.tables import MissingTable, Warehouse
 
 AREAS = ("plans", "quality", "reports", "runlog", "docs", "streaming", "learning")
 SHOWN_ROWS = 100
+SHOWN_WIDTH = 100
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -43,7 +46,7 @@ def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     config = provision.standard_copy_config(spark, args.source_schema, args.table_prefix)
     provision.set_up(warehouse, config, args.first_day, args.last_day)
-    _show(provision.census(warehouse))
+    _deliver(provision.census(warehouse))
 
 
 def add_copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,19 +61,19 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the dimensions and the fact from staging in one logged run."""
-    print(f"loaded {star.load_staged(_warehouse(spark, args), args.run_id, _fact_load(args))} facts")
+    print(f"loaded {star.load_staged(_warehouse(spark, args), args.run_id, _options(args))} facts")
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage and then load, setting the warehouse up first if it is new."""
-    print(f"loaded {star.refresh(_source(spark, args), _warehouse(spark, args), args.run_id, _fact_load(args))} facts")
+    print(f"loaded {star.refresh(_source(spark, args), _warehouse(spark, args), args.run_id, _options(args))} facts")
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the size of every table and the newest runs."""
     warehouse = _warehouse(spark, args)
-    _show(provision.census(warehouse))
-    _show(RunLog(warehouse).history())
+    _deliver(provision.census(warehouse))
+    _deliver(RunLog(warehouse).history())
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +97,25 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the warehouse, whose tables have names such as warehouse_fact_sales."""
+    _warehouse(spark, args).register_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def manuals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build each project's manual from its dictionary, matrix and diagram files, and save it in Word format."""
+    warehouse, docs = _warehouse(spark, args), read_doc_folder(spark, args.docs)
+    size = build_manuals(warehouse, docs)
+    folder = args.output if "://" in args.output else str(Path(args.output).resolve())
+    files = save_word_files(word_files(warehouse.table(MANUAL_ELEMENTS).read()), folder)
+    _deliver(docs.select("project_id", "folder").distinct().orderBy("project_id"))
+    print(f"saved {files} files with {size.paragraphs} paragraphs and {size.tables} tables")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one query on a folder of extracts, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[args.name](spark, args.extracts)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    """Run one of the library's queries on a folder of extracts."""
+    _deliver(all_queries()[args.name](spark, args.extracts), args.output)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -114,13 +129,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    at_warehouse, from_source, logged, loading = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    at_warehouse, from_source, logged, loading, with_result = shared
     at_warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     from_source.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC URL")
     from_source.add_argument("--jdbc-options", type=Path, help="a JSON file of connector options, such as credentials")
     logged.add_argument("--run-id", default=str(uuid4()), help="the run's id in the log (default: a new one)")
     loading.add_argument("--strict", action="store_true", help="fail on over-long text and on unstorable lines")
-    loading.add_argument("--by-day", action="store_true", help="partition the fact by day")
+    loading.add_argument("--by-day", action="store_true", help="store the fact by day and rewrite only changed days")
+    loading.add_argument("--extend-calendar", action="store_true", help="add the years that orders fall in")
+    loading.add_argument("--placeholders", action="store_true", help="add a member for each unknown customer")
+    with_result.add_argument("--output", help="a new folder for all rows as Parquet (default: show the first rows)")
 
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
     parser.set_defaults(strict=False)
@@ -147,10 +166,13 @@ def _parser() -> argparse.ArgumentParser:
     for inspection in (status, audit, unused):
         add(inspection, at_warehouse)
     add(compact, at_warehouse).add_argument("table", help="schema.table in the warehouse")
-    options = add(query)
+    add(sql, at_warehouse, with_result).add_argument("statement")
+    options = add(manuals, at_warehouse)
+    options.add_argument("--docs", required=True, help="a folder with one folder of documentation per project")
+    options.add_argument("--output", required=True, help="a new folder for the Word files")
+    options = add(query, with_result)
     options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--extracts", required=True, help="a folder of Parquet extracts")
-    options.add_argument("--output", help="a new folder for the result")
     return parser
 
 
@@ -164,9 +186,12 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Extracts(spark, args.source, layouts=None)
 
 
-def _fact_load(args: argparse.Namespace) -> star.FactLoad:
-    return partial(facts.load_fact_strictly if args.strict else facts.load_fact, by_day=args.by_day)
+def _options(args: argparse.Namespace) -> star.LoadOptions:
+    return star.LoadOptions(args.strict, args.by_day, args.extend_calendar, args.placeholders)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)

@@ -50,11 +50,11 @@ def load_fact(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False)
 
     A fact stored `by_day` costs one more shuffle, and can be backfilled and pruned by `date_sk`.
     """
-    numbered = number_rows(candidates, "sale_sk", only=F.isnotnull("line_total"))
+    storable, unstorable = _numbered(candidates)
     fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
     writes = (
-        lambda: fact.replace(numbered.where(F.isnotnull("line_total")).drop("order_item_id"), check_keys=False),
-        lambda: warehouse.table(UNSTORABLE_SALES).replace(numbered.where(F.isnull("line_total")).drop("sale_sk")),
+        lambda: fact.replace(storable, check_keys=False),
+        lambda: warehouse.table(UNSTORABLE_SALES).replace(unstorable),
     )
     facts, _ = concurrently(warehouse.spark, writes)
     return facts
@@ -69,18 +69,41 @@ def load_fact_strictly(warehouse: Warehouse, candidates: DataFrame, by_day: bool
 
 @scratch_scope()
 def backfill_days(warehouse: Warehouse, candidates: DataFrame) -> list[int]:
-    """Bring a fact stored by day up to the storable candidates, and return the days that were rewritten.
+    """Bring a fact stored by day up to the candidates, and return the days that were rewritten.
 
     Days are compared by row count and fingerprint, so late, corrected and withdrawn lines are all
-    noticed. Rewritten rows get new keys; the files of the other days are not touched.
+    noticed. Rewritten rows get new keys; the files of the other days are not touched. The
+    quarantine table is compared in the same pass.
     """
-    fact = warehouse.table(DAILY_FACT_SALES)
-    stored, wanted = fact.read(), candidates.where(F.isnotnull("line_total")).select(_FACT_VALUES)
-    content = F.struct(F.count("*").alias("rows"), fingerprint(_FACT_VALUES).alias("hash"))
-    compared = wanted.groupBy("date_sk").agg(content.alias("wanted"))
-    compared = compared.join(stored.groupBy("date_sk").agg(content.alias("stored")), "date_sk", "full")
-    days = sorted(day.date_sk for day in compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))).collect())
-    if days:
-        renewed = number_rows(wanted.where(F.col("date_sk").isin(days)), "sale_sk", after=fact.last_key())
-        fact.replace_partitions(days, renewed, check_keys=False)
+    fact, quarantine = warehouse.table(DAILY_FACT_SALES), warehouse.table(UNSTORABLE_SALES)
+    changes = _changed_days(candidates, fact.read().unionByName(quarantine.read(), allowMissingColumns=True))
+    if not changes:
+        return []
+    on_changed_day = F.col("date_sk").isin([day for day, _ in changes])
+    storable, unstorable = _numbered(candidates.where(on_changed_day), after=fact.last_key())
+    days = sorted(day for day, is_storable in changes if is_storable)
+    writes = (
+        lambda: fact.replace_partitions(days, storable.where(F.col("date_sk").isin(days)), check_keys=False),
+        lambda: quarantine.update(lambda stored: stored.where(~on_changed_day).unionByName(unstorable)),
+    )
+    concurrently(warehouse.spark, writes)
     return days
+
+
+def _numbered(candidates: DataFrame, after: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The storable candidates with their `sale_sk`, and the others, from a single run of the joins."""
+    is_storable = F.isnotnull("line_total")
+    numbered = number_rows(candidates, "sale_sk", after=after, only=is_storable)
+    return numbered.where(is_storable).drop("order_item_id"), numbered.where(~is_storable).drop("sale_sk")
+
+
+def _changed_days(wanted: DataFrame, stored: DataFrame) -> list[tuple[int, bool]]:
+    """The days on which two sets of lines differ, each with whether that is among the storable lines or the others."""
+    keys = ["date_sk", "is_storable"]
+
+    def summary(lines: DataFrame, name: str) -> DataFrame:
+        content = F.struct(F.count("*").alias("rows"), fingerprint(_FACT_VALUES).alias("hash"))
+        return lines.withColumn("is_storable", F.isnotnull("line_total")).groupBy(keys).agg(content.alias(name))
+
+    compared = summary(wanted, "wanted").join(summary(stored, "stored"), keys, "full")
+    return compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))).select(keys).collect()

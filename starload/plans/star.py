@@ -1,22 +1,35 @@
 """The whole load: from the source through staging to the dimensions and the fact."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starload import model
 from starload.operators.calendar import calendar
-from starload.plans.dimensions import load_dim_customer, load_dim_product
-from starload.plans.facts import fact_candidates, load_fact
-from starload.plans.provision import create_missing, standard_copy_config
+from starload.plans import facts
+from starload.plans.dimensions import add_placeholders, load_dim_customer, load_dim_product
+from starload.plans.provision import cover_years, create_missing, standard_copy_config
 from starload.plans.staging import stage
-from starload.runlog.log import FAILED, SUCCESS, RunLog
+from starload.runlog.log import RunLog
 from starload.session import concurrently
 from starload.sources.extracts import Extracts, Source
+from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Warehouse
 
-FactLoad = Callable[[Warehouse, DataFrame], int]
+
+class LoadOptions(NamedTuple):
+    """How a load departs from the plain one, which drops or sets aside the lines that the fact cannot take.
+
+    `strict` fails the load on a line whose total cannot be stored. `by_day` partitions the fact by
+    day and, unless strict, rewrites only the days that changed. `extend_calendar` and `placeholders`
+    add the days and customers that orders need, so that no line is lost for want of them.
+    """
+
+    strict: bool = False
+    by_day: bool = False
+    extend_calendar: bool = False
+    placeholders: bool = False
 
 
 class StagingError(RuntimeError):
@@ -50,14 +63,26 @@ def load_dimensions(warehouse: Warehouse, shop: Shop) -> None:
     concurrently(warehouse.spark, merges)
 
 
-def load_star(warehouse: Warehouse, shop: Shop, fact_load: FactLoad = load_fact) -> int:
-    """Merge both dimensions, then reload the fact against them. Returns the number of facts.
+def load_star(warehouse: Warehouse, shop: Shop, options: LoadOptions = LoadOptions()) -> int:
+    """Merge both dimensions, then bring the fact up to date against them. Returns the number of facts.
 
     Each table changes whole or not at all, and dimensions keep every key, so the previous fact
     stays valid throughout. After a stop at any point it is enough to run the load again.
     """
     load_dimensions(warehouse, shop)
-    return fact_load(warehouse, fact_candidates(warehouse, shop.lines, shop.orders))
+    if options.extend_calendar:
+        cover_years(warehouse, shop.orders.select(F.to_date("order_date").alias("full_date")))
+    if options.placeholders:
+        with scratch_scope():
+            add_placeholders(warehouse, shop.orders)
+    candidates = facts.fact_candidates(warehouse, shop.lines, shop.orders)
+    fact = warehouse.table(facts.DAILY_FACT_SALES)
+    if options.strict:
+        return facts.load_fact_strictly(warehouse, candidates, options.by_day)
+    if options.by_day and fact.version().partition_by:
+        facts.backfill_days(warehouse, candidates)
+        return fact.read().count()
+    return facts.load_fact(warehouse, candidates, options.by_day)
 
 
 def stage_all(source: Source, warehouse: Warehouse, run_id: str) -> int:
@@ -68,22 +93,14 @@ def stage_all(source: Source, warehouse: Warehouse, run_id: str) -> int:
     return sum(copy.rows for copy in copies)
 
 
-def load_staged(warehouse: Warehouse, run_id: str, fact_load: FactLoad = load_fact) -> int:
+def load_staged(warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOptions()) -> int:
     """Load the star from staging as one logged run. Returns the number of facts."""
-    log = RunLog(warehouse)
-    log.start(run_id, "load")
-    try:
-        facts = load_star(warehouse, Shop.staged(warehouse), fact_load)
-    except Exception:
-        log.end(run_id, FAILED)
-        raise
-    log.end(run_id, SUCCESS, facts)
-    return facts
-
-
-def refresh(source: Source, warehouse: Warehouse, run_id: str, fact_load: FactLoad = load_fact) -> int:
+    return RunLog(warehouse).record(run_id, "load", lambda: load_star(warehouse, Shop.staged(warehouse), options))
+
+
+def refresh(source: Source, warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOptions()) -> int:
     """Create any missing tables, stage the source and, only if every copy succeeded, load the star."""
     spark = warehouse.spark
     create_missing(warehouse, standard_copy_config(spark), calendar(spark, model.FIRST_DAY, model.LAST_DAY))
     stage_all(source, warehouse, run_id)
-    return load_staged(warehouse, run_id, fact_load)
+    return load_staged(warehouse, run_id, options)

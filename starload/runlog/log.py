@@ -51,6 +51,17 @@ class RunLog:
         closed = {name: F.when(is_open, value).otherwise(F.col(name)) for name, value in outcome.items()}
         self._update(lambda runs: runs.withColumns(closed))
 
+    def record(self, run_id: str, job_name: str, job: Callable[[], int]) -> int:
+        """Run a job that returns its number of rows, logging its start and its outcome. Errors are raised again."""
+        self.start(run_id, job_name)
+        try:
+            rows = job()
+        except Exception:
+            self.end(run_id, FAILED)
+            raise
+        self.end(run_id, SUCCESS, rows)
+        return rows
+
     def history(self) -> DataFrame:
         """All runs, newest first."""
         return self.table.read().orderBy(F.desc("log_id"))

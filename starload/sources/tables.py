@@ -238,6 +238,11 @@ class Warehouse:
             if (table := self.find(namespace, name))
         ]
 
+    def register_views(self) -> None:
+        """Offer every table, as it is now, to Spark SQL as the temporary view `<namespace>_<name>`."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(f"{table.spec.namespace}_{table.spec.name}")
+
     def find(self, namespace: str, name: str) -> Table | None:
         """An existing table, with the columns it was stored with and no rules."""
         stored = Version.latest(self.files, self.location_of(namespace, name))

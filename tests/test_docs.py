@@ -5,6 +5,7 @@ from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
+from starload.cli import main
 from starload.docs import export, markdown, queries, sql
 from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
 from starload.functions.markup import strip_markup
@@ -21,6 +22,12 @@ def flows(folder):
     return [row[:2] for row in tuples(run_sql(folder, sql.LINEAGE_EDGES))]
 
 
+def word_texts(content):
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
+    return [run.text or "" for run in parts["word/document.xml"].findall(".//{*}t")]
+
+
 def test_inline_markup(frame):
     cases = {
         "**a** [b](u) *c*": "a b c",
@@ -85,11 +92,23 @@ def test_a_manual_keeps_its_content_in_order_through_to_word_volumes(frame, ware
         ("text", "bullet", None, "last", None),
         ("diagram", None, None, "  A --> `B` ", None),
     ]
+    files = export.word_files(elements, elements_per_volume=3)
+    volumes = {volume: word_texts(docx) for _, volume, docx in tuples(files)}
+    assert volumes == {1: ["R&D <1>", "a", "b", "c", "", "", "last"], 2: ["  A --> `B` "]}
 
-    def texts(content):
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
-            parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
-        return [run.text or "" for run in parts["word/document.xml"].findall(".//{*}t")]
 
-    volumes = {volume: texts(docx) for _, volume, docx in tuples(export.word_files(elements, elements_per_volume=3))}
-    assert volumes == {1: ["R&D <1>", "a", "b", "c", "", "", "last"], 2: ["  A --> `B` "]}
+def test_the_command_line_turns_folders_into_word_files(spark, tmp_path, capsys):
+    files = {
+        "sales/Data_Dictionary.md": "# Tables\n| a |\n| b |",
+        "sales/flows.mmd": "A --> B",
+        "sales/notes.md": "not part of a manual",
+        "stock/deep/matrix.md": "| Source | Target |",
+        "stock/picture.png": "",
+    }
+    for name, text in files.items():
+        (tmp_path / "docs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "docs" / name).write_text(text)
+    main(["manuals", *(f"--{name}={tmp_path / name}" for name in ("warehouse", "docs", "output"))])
+    assert "saved 2 files with 2 paragraphs and 2 tables" in capsys.readouterr().out
+    assert word_texts((tmp_path / "output" / "1-1.docx").read_bytes()) == ["Tables", "a", "b", "", "A --> B"]
+    assert word_texts((tmp_path / "output" / "2-1.docx").read_bytes()) == ["Source", "Target", ""]

@@ -11,7 +11,7 @@ from starload import model
 from starload.operators.constraints import ConstraintError
 from starload.plans import dimensions, facts, queries, sql
 from starload.plans.intake import insert_rows
-from starload.plans.star import Shop, load_star, refresh
+from starload.plans.star import LoadOptions, Shop, load_star, refresh
 from starload.reports import customers, sales
 from starload.reports.star import StoredStar, UpcomingStar
 from starload.runlog.log import RunLog
@@ -138,6 +138,27 @@ def test_a_backfill_rewrites_only_corrected_and_emptied_days(loaded, shop):
     assert reload_fact(loaded, later, facts.backfill_days) == []
 
 
+def test_a_backfill_keeps_the_quarantine_current_without_touching_the_fact(loaded, shop):
+    reload_fact(loaded, shop, partial(facts.load_fact, by_day=True))
+    files = loaded.table(model.FACT_SALES).read().inputFiles()
+    unstorable = changed(shop.lines.where("order_item_id = 1"), "true", order_item_id="9", quantity="NULL")
+    assert reload_fact(loaded, shop._replace(lines=shop.lines.union(unstorable)), facts.backfill_days) == []
+    assert stored(loaded, facts.UNSTORABLE_SALES, "order_item_id") == [(9,)]
+    assert reload_fact(loaded, shop, facts.backfill_days) == []
+    assert stored(loaded, facts.UNSTORABLE_SALES) == []
+    assert sorted(loaded.table(model.FACT_SALES).read().inputFiles()) == sorted(files)
+
+
+def test_load_options_keep_orders_of_unknown_days_and_customers(loaded, shop):
+    orders = changed(shop.orders, "order_id = 3", customer_id="8", order_date="TIMESTAMP_NTZ '2027-01-01'")
+    assert load_star(loaded, shop._replace(orders=orders), LoadOptions(by_day=True)) == 3
+    keys = stored(loaded, model.FACT_SALES, "sale_sk", "product_sk")
+    everything = LoadOptions(by_day=True, extend_calendar=True, placeholders=True)
+    assert load_star(loaded, shop._replace(orders=orders), everything) == 4
+    assert stored_facts(loaded) == [*FACTS[:3], (20270101, 4, *FACTS[3][2:])]
+    assert stored(loaded, model.FACT_SALES, "sale_sk", "product_sk") == [*keys, (4, 2)]
+
+
 def test_a_placeholder_keeps_its_key_when_the_customer_arrives(loaded, shop):
     orders = changed(shop.orders, "order_id = 2", customer_id="8")
     assert dimensions.add_placeholders(loaded, orders).count() == 1

@@ -90,6 +90,7 @@ def test_the_command_line_runs_a_warehouse(spark, seed, tmp_path, capsys):
     assert run("stage", "--source", seed, "--run-id", "nightly") == "staged 21 rows\n"
     assert run("load", "--strict", "--by-day") == "loaded 4 facts\n"
     assert run("compact", "warehouse.fact_sales") == "rewrote 4 rows\n"
+    assert "1457.70" in run("sql", "SELECT sum(line_total) FROM warehouse_fact_sales")
     assert "rules hold" in run("audit")
     assert "nightly" in run("status")
     assert "etl_log/starload_write=" in run("unused")
