@@ -1,8 +1,9 @@
 """Daily demand per category: the shop's weekly rhythm times each category's own linear trend."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from statistics import mean, median
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,41 @@ def daily_demand(lines: DataFrame, orders: DataFrame, products: DataFrame, first
     )
 
 
+class Rhythm(NamedTuple):
+    """What the shop's daily totals say about all categories alike.
+
+    `by_weekday` is the mean total of ordinary days, Monday first. With each ordinary day weighted by
+    it, `weight` is the sum of the weights, and `centre` and `spread` are the weighted mean and sum of
+    squared deviations of the days, counted from the first.
+    """
+
+    campaigns: list[date]
+    by_weekday: list[float]
+    weight: float
+    centre: float
+    spread: float
+
+
+def learn_rhythm(totals: Mapping[date, int], first: date, last: date) -> Rhythm:
+    """The rhythm of the days `first` to `last`. Days that `totals` lacks had no demand."""
+    period = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+    def per_weekday(statistic: Callable[[list[int]], float], days: list[date]) -> list[float]:
+        groups = ([day for day in days if day.weekday() == weekday] or days for weekday in range(7))
+        return [statistic([totals.get(day, 0) for day in group]) for group in groups]
+
+    usual = per_weekday(median, period)
+    campaigns = [day for day, lines in totals.items() if 0 < CAMPAIGN_FACTOR * usual[day.weekday()] < lines]
+    ordinary = [day for day in period if day not in campaigns]
+    by_weekday = per_weekday(mean, ordinary)
+
+    weights = {(day - first).days: by_weekday[day.weekday()] for day in ordinary}
+    total_weight = sum(weights.values()) or 1.0
+    centre = sum(weight * offset for offset, weight in weights.items()) / total_weight
+    spread = sum(weight * (offset - centre) ** 2 for offset, weight in weights.items())
+    return Rhythm(campaigns, by_weekday, total_weight, centre, max(spread, 1.0))
+
+
 def forecast_demand(demand: DataFrame, first: date, last: date, horizon_days: int) -> DataFrame:
     """Learn from the days `first` to `last`, and give `forecast_lines` and `actual_lines` for the days that follow.
 
@@ -34,23 +70,15 @@ def forecast_demand(demand: DataFrame, first: date, last: date, horizon_days: in
     """
     demand = materialize(demand)
     learned = demand.where(F.col("full_date").between(first, last))
-    totals = dict(learned.groupBy("full_date").sum("lines").collect())
-    period = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    ordinary = _ordinary_days({day: totals.get(day, 0) for day in period})
-    rhythm = [mean(_on_weekday(ordinary, weekday) or ordinary.values()) for weekday in range(7)]
-
-    weights = {(day - first).days: rhythm[day.weekday()] for day in ordinary}
-    mass = sum(weights.values()) or 1.0
-    centre = sum(weight * offset for offset, weight in weights.items()) / mass
-    inertia = max(sum(weight * (offset - centre) ** 2 for offset, weight in weights.items()), 1.0)
-
-    time = F.datediff("full_date", F.lit(first)) - centre
-    lines = F.when(F.col("full_date").isin(list(totals.keys() - ordinary.keys())), 0).otherwise(F.col("lines"))
+    rhythm = learn_rhythm(dict(learned.groupBy("full_date").sum("lines").collect()), first, last)
+
+    time = F.datediff("full_date", F.lit(first)) - rhythm.centre
+    lines = F.when(F.col("full_date").isin(rhythm.campaigns), 0).otherwise(F.col("lines"))
     trends = learned.groupBy("category_id").agg(
-        (F.sum(lines) / mass).alias("level"), (F.sum(lines * time) / inertia).alias("slope")
+        (F.sum(lines) / rhythm.weight).alias("level"), (F.sum(lines * time) / rhythm.spread).alias("slope")
     )
     horizon = F.explode(F.lit([last + timedelta(days=ahead + 1) for ahead in range(horizon_days)]))
-    expected = literal_array(rhythm, "double")[F.weekday("full_date")] * (F.col("level") + F.col("slope") * time)
+    shop_demand = literal_array(rhythm.by_weekday, "double")[F.weekday("full_date")]
     return (
         trends.withColumn("full_date", horizon)
         .join(demand, ["category_id", "full_date"], "left")
@@ -58,16 +86,6 @@ def forecast_demand(demand: DataFrame, first: date, last: date, horizon_days: in
             "category_id",
             "full_date",
             F.zeroifnull("lines").alias("actual_lines"),
-            F.greatest(expected, F.lit(0.0)).alias("forecast_lines"),
+            F.greatest(shop_demand * (F.col("level") + F.col("slope") * time), F.lit(0.0)).alias("forecast_lines"),
         )
     )
-
-
-def _on_weekday(totals: Mapping[date, int], weekday: int) -> list[int]:
-    return [lines for day, lines in totals.items() if day.weekday() == weekday]
-
-
-def _ordinary_days(totals: Mapping[date, int]) -> dict[date, int]:
-    """The totals without campaign days. Where a weekday usually has no demand, none stands out."""
-    usual = [median(_on_weekday(totals, weekday) or [0]) for weekday in range(7)]
-    return {day: lines for day, lines in totals.items() if not 0 < CAMPAIGN_FACTOR * usual[day.weekday()] < lines}

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import splittable
 from starload.operators.ordered import number_rows, top_per_group
+from starload.sources.literal import literal_array
 from starload.sources.scratch import materialize, materialize_measured
 
 GROUPS = 32
-PASSES = 3
+PASSES = 2
 # Every group is credited with this part of each product's buyers, which backs it off to overall popularity.
 SMOOTHING = 0.5 / GROUPS
 # Log-likelihoods are added as whole multiples of this, so that their sums do not depend on row order.
@@ -31,8 +32,7 @@ def distinct_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def recommend(purchases: DataFrame, suggestions: int = 10) -> DataFrame:
     """Each customer's best products by `position`, with `score`, the product's share of the group's purchases."""
     purchases = materialize(purchases)
-    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    customers, mass = _settle(buyers.withColumn("taste", F.pmod(F.hash("customer_id"), GROUPS)))
+    customers, mass = _settle(_seed_groups(purchases))
     for _ in range(PASSES):
         customers, mass = _settle(_regroup(purchases.join(customers, "customer_id"), mass))
 
@@ -51,10 +51,22 @@ def _per_group(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(group=group) for group in range(GROUPS))})")
 
 
+def _seed_groups(purchases: DataFrame) -> DataFrame:
+    """Each customer with the products `owned` and a first `taste`: the rarest best seller they bought, if any.
+
+    Random first groups would look more alike the more customers there are, and need ever more passes.
+    """
+    best_sellers = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(GROUPS)
+    seeds = literal_array([product.product_id for product in best_sellers], "bigint")
+    taste = F.nullifzero(F.max(F.array_position(seeds, F.col("product_id")))) - 1
+    return purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), taste.cast("int").alias("taste"))
+
+
 def _settle(customers: DataFrame) -> tuple[DataFrame, Column]:
     """Store the customers' groups, and give with them the array of each group's smoothed number of purchases."""
-    customers, sizes = materialize_measured(customers, _per_group("coalesce(sum(if(taste = {group}, owned, 0)), 0)"))
-    return customers, F.lit([size + SMOOTHING * sum(sizes) for size in sizes])
+    smoothed = _per_group(f"sum(if(taste = {{group}}, owned, 0)) + sum(owned) * double({SMOOTHING})")
+    customers, mass = materialize_measured(customers, smoothed)
+    return customers, literal_array(mass, "double")
 
 
 def _buyers(grouped_purchases: DataFrame) -> DataFrame:

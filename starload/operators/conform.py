@@ -23,6 +23,8 @@ def conform(rows: DataFrame, schema: StructType, allow_truncation: bool = True)
     A missing column becomes null and a surplus one is an error. A value that cannot be converted
     fails the job, and so does one that would be rounded or cut, unless truncation is allowed.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     given = _columns_by_name(rows)
     if surplus := given.keys() - {name.lower() for name in schema.names}:
         raise ValueError(f"the sink has no column for {', '.join(sorted(surplus))}")

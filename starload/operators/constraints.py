@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import all_labels, first_label, stored_length
-from starload.operators.joins import mark_found, splittable
+from starload.operators.joins import mark_found
 from starload.schema import TableSpec
+from starload.sources.scratch import materialize
 
 
 class ConstraintError(ValueError):
@@ -110,7 +111,7 @@ def with_refusal_reason(rows: DataFrame, spec: TableSpec, parents: Mapping[str,
     repeats, all rows that hold it are refused, since nothing says which of them is right.
     """
     key = spec.primary_key
-    marked = mark_found(rows, splittable(repeated_keys(rows, key)), key, "_repeated")
+    marked = mark_found(rows, materialize(repeated_keys(rows, key)), key, "_repeated")
     for column in spec.foreign_keys:
         marked = mark_found(marked, parents[column], column, f"_has_{column}")
     reason = first_label(

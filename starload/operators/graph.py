@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize, materialize_measured
 
+HOPS_PER_PASS = 4
+
 
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
@@ -86,15 +88,15 @@ def _substitute(bounds: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes.
 
-    Every node moves to the lowest of itself and its neighbours, until no edge is left. Lowest by id
-    collapses stars and other shallow groups at once but crawls along chains. So after a pass that
-    fails to halve the edges, lowest is by a fresh hash, which shrinks a graph of any shape by a
-    constant factor (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    In each pass every node moves a few hops downhill, always to its lowest neighbour, until no edge
+    is left. Lowest by id collapses stars and other shallow groups at once but crawls along chains.
+    So after a pass that fails to halve the edges, lowest is by a fresh hash, which shrinks a graph
+    of any shape by a constant factor (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
     links, remaining = materialize_measured(_proper(edges), F.count("*"))
     moves, shrinking_fast = [], True
     while remaining or not moves:
-        move = materialize(_lowest_neighbours(links, None if shrinking_fast else len(moves)))
+        move = _follow(_lowest_neighbours(links, None if shrinking_fast else len(moves)))
         moves.append(move)
         moved = links.join(move.toDF("source", "one"), "source").join(move.toDF("target", "other"), "target")
         contracted = moved.select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
@@ -118,3 +120,11 @@ def _lowest_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
         F.least(source, target).alias("priority"),
     )
     return offers.groupBy("node").agg(F.min_by("moved_to", "priority").alias("moved_to"))
+
+
+def _follow(hop: DataFrame) -> DataFrame:
+    """Where each `node` has `moved_to` after `HOPS_PER_PASS` hops."""
+    reached = hop = materialize(hop)
+    for _ in range(HOPS_PER_PASS - 1):
+        reached = reached.toDF("node", "via").join(hop.toDF("via", "moved_to"), "via").drop("via")
+    return materialize(reached)

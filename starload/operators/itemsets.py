@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import splittable, union_all
+from starload.operators.joins import union_all
 from starload.operators.ordered import top_per_group
 from starload.sources.scratch import materialize, materialize_measured
 
@@ -35,13 +35,13 @@ class Baskets:
         members = materialize(named.where(F.isnotnull("basket") & F.isnotnull("item")).distinct())
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         self.total, widest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-        self.item_counts = splittable(self._frequent(members.groupBy("item").agg(F.count("*").alias("baskets"))))
+        self.item_counts = materialize(self._frequent(members.groupBy("item").agg(F.count("*").alias("baskets"))))
 
         members = members.join(self.item_counts, "item", "left_semi")
         self._listed = members.withColumn("tiles", F.lit(1))
         self._in_wide = self._deferred = None
         if widest > wide:
-            self._hold_back(members, splittable(sizes.where(F.col("size") > wide)), wide)
+            self._hold_back(members, materialize(sizes.where(F.col("size") > wide)), wide)
 
     def pairs(self) -> DataFrame:
         """The frequent pairs: `item_1` below `item_2`, and their `baskets`."""

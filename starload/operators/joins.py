@@ -26,6 +26,8 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
     Adaptive execution splits a hot key only if both sides were shuffled for the join itself. A side
     that is already partitioned by the key would be joined in place, which rules the split out.
+    Where the result may well be small, `materialize` it instead: that also lets Spark broadcast it
+    without having shuffled the other side.
     """
     return lookup.hint("rebalance")
 

@@ -15,11 +15,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
-def overlay(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The members that a merge would leave, in the source's columns and so without surrogate keys."""
-    return source.unionByName(target.join(source, key, "left_anti").select(*source.columns))
-
-
 def merge_dimension(
     target: DataFrame, source: DataFrame, business_key: str, surrogate_key: str, last_key: int
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Loads of the sales fact, which has one row per order line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.money import line_total
+from starload.operators.constraints import ConstraintError
 from starload.operators.joins import resolve_key
 from starload.operators.ordered import number_rows
 from starload.operators.summaries import fingerprint
@@ -64,7 +65,12 @@ def load_fact(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False)
 def load_fact_strictly(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False) -> int:
     """Replace the fact with all candidates, or raise `ConstraintError` and keep the previous fact."""
     fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
-    return fact.replace(number_rows(candidates.select(_FACT_VALUES), "sale_sk"), check_keys=False)
+    # The table would refuse these rows too, but only after all of them had been written a second time.
+    seen = Observation()
+    counts = (F.count("*").alias("rows"), F.count_if(F.isnull("line_total")).alias("unstorable"))
+    numbered = number_rows(candidates.select(_FACT_VALUES).observe(seen, *counts), "sale_sk")
+    ConstraintError.raise_for(fact.spec, {"null_line_total": seen.get["unstorable"]}, seen.get["rows"])
+    return fact.replace(numbered, check_keys=False)
 
 
 @scratch_scope()

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starload.operators.constraints import ConstraintError, orphan_keys, with_re
 from starload.operators.joins import union_labelled
 from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
+from starload.session import concurrently
 from starload.sources.extracts import Source
 from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.tables import Table, Warehouse
@@ -34,17 +36,23 @@ def load_constrained(
 ) -> None:
     """Replace constrained tables with the rows they accept, and quarantine the others with a reason.
 
-    `tables` maps names at the source to declarations, parents first. Foreign keys are checked
-    against accepted rows only, so a refusal cascades to the row's children.
+    `tables` maps names at the source to declarations. Parents load before their children, whose
+    foreign keys are checked against accepted rows only, so refusals cascade.
     """
-    refused = {}
-    for name, spec in tables.items():
-        parents = {column: warehouse.table(parent).read() for column, parent in spec.foreign_keys.items()}
+
+    def admit(name: str) -> DataFrame:
+        spec = tables[name]
+        parents = {column: warehouse.existing(parent).read() for column, parent in spec.foreign_keys.items()}
         checked = materialize(with_refusal_reason(conform(source.read(name, namespace), spec.schema), spec, parents))
         warehouse.table(spec).replace(checked.where(F.isnull("reason")).drop("reason"), check_keys=False)
-        refused[name] = checked.where(F.isnotnull("reason")).select(
+        return checked.where(F.isnotnull("reason")).select(
             F.col(spec.primary_key).alias("row_key"), "reason", F.to_json(F.struct(*spec.columns)).alias("row_json")
         )
+
+    refused = {}
+    for generation in sorted({spec.generation for spec in tables.values()}):
+        names = [name for name, spec in tables.items() if spec.generation == generation]
+        refused |= zip(names, concurrently(warehouse.spark, [partial(admit, name) for name in names]))
     warehouse.table(REFUSED_ROWS).replace(union_labelled("table_name", refused))
 
 

@@ -137,7 +137,7 @@ def customer_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _load_inputs(extracts: Extracts) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     star = UpcomingStar(extracts)
-    return extracts.read("shop_order_items"), extracts.read("shop_orders"), star.customers(), star.products()
+    return extracts.read("shop_order_items"), extracts.read("shop_orders"), star.ids("customer"), star.ids("product")
 
 
 def fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from starload.functions.dates import within_days
 from starload.functions.money import line_total
 from starload.operators.calendar import calendar
 from starload.operators.joins import union_all
-from starload.operators.merge import overlay
 from starload.plans.dimensions import customer_members, product_members
 from starload.sources.extracts import Extracts
+from starload.sources.scratch import materialize
 from starload.sources.tables import Warehouse
 
 
@@ -76,12 +77,11 @@ class UpcomingStar:
         read = self.extracts.read
 
         def known(rows: DataFrame, member: str, members: Callable[[], DataFrame], offered: Sequence[str]) -> DataFrame:
-            key = f"{member}_id"
-            if set(columns).intersection(offered):
-                return rows.join(members(), key)
-            # Without attributes to fetch, it does not matter which of the two tables knows the id.
-            ids = union_all(read(name).select(key) for name in (f"shop_{member}s", f"prior_dim_{member}"))
-            return rows.join(ids, key, "left_semi")
+            key, attributes = f"{member}_id", [name for name in offered if name in columns]
+            if attributes:
+                # Stored first, so that Spark knows the dimension's size before it decides to shuffle the rows.
+                return rows.join(materialize(members().select(key, *attributes)), key)
+            return rows.join(union_all(table.select(key) for table in self._tables_of(member)), key, "left_semi")
 
         orders = read("shop_orders").where(within_days("order_date", self.first_day, self.last_day))
         orders = orders.withColumn("full_date", F.to_date("order_date"))
@@ -91,13 +91,24 @@ class UpcomingStar:
         return lines.join(orders, "order_id").select(*columns)
 
     def customers(self) -> DataFrame:
-        members = customer_members(self.extracts.read("shop_customers"))
-        return overlay(self.extracts.read("prior_dim_customer"), members, "customer_id")
+        return self._merged("customer", customer_members)
 
     def products(self) -> DataFrame:
-        members = product_members(self.extracts.read("shop_products"), self.extracts.read("shop_categories"))
-        merged = overlay(self.extracts.read("prior_dim_product"), members, "product_id")
-        return merged.withColumnRenamed("unit_price", "list_price")
+        members = self._merged("product", partial(product_members, categories=self.extracts.read("shop_categories")))
+        return members.withColumnRenamed("unit_price", "list_price")
+
+    def ids(self, member: str) -> DataFrame:
+        """The business keys of the `customer` or the `product` dimension."""
+        return self._merged(member, lambda current: current.select(f"{member}_id"))
 
     def days(self) -> DataFrame:
         return calendar(self.extracts.spark, self.first_day, self.last_day)
+
+    def _tables_of(self, member: str) -> tuple[DataFrame, DataFrame]:
+        return self.extracts.read(f"shop_{member}s"), self.extracts.read(f"prior_dim_{member}")
+
+    def _merged(self, member: str, as_members: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The shop's current rows as members, and the prior members that have since left the shop."""
+        current, prior = self._tables_of(member)
+        members = as_members(current)
+        return members.unionByName(prior.join(current, f"{member}_id", "left_anti").select(*members.columns))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.dates import seconds_between
-from starload.operators.joins import splittable
 from starload.operators.ordered import min_after, sum_before, with_running
 from starload.operators.summaries import mark_middle
 from starload.runlog.log import FAILED, STARTED, SUCCESS
@@ -99,7 +98,7 @@ def duration_outliers(runs: DataFrame, factor: float = 3.0) -> DataFrame:
         .agg(F.avg("middle").alias("median_seconds"))
     )
     return (
-        timed.join(splittable(medians), "job_name")
+        timed.join(materialize(medians), "job_name")
         .where(F.col("duration_seconds") > factor * F.col("median_seconds"))
         .select(*timed.columns, "median_seconds")
     )

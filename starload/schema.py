@@ -81,6 +81,11 @@ class TableSpec:
     def unique_keys(self) -> list[str]:
         return [key for key in (self.primary_key, self.business_key) if key]
 
+    @property
+    def generation(self) -> int:
+        """The length of the longest chain of foreign keys that starts at this table."""
+        return max((parent.generation + 1 for parent in self.foreign_keys.values()), default=0)
+
     def extended(self, *fields: Field, **changes) -> "TableSpec":
         """This declaration with more columns, or with other attributes changed."""
         return replace(self, fields=self.fields + fields, **changes)

@@ -1,6 +1,6 @@
 """Streams of order lines. Joins run inside each batch, where adaptive execution can split hot keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,13 +38,19 @@ JOINED_LINES = TableSpec(
 JOIN_ARRIVALS = JOINED_LINES.extended(Field("is_line", model.FLAG), Field("batch", model.ID), name="join_arrivals")
 
 
+def _in_order_range_of(batch: DataFrame) -> Column:
+    """Whether `order_id` lies within the batch's range. Ids grow over time, so this keeps old orders out of joins."""
+    return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+
+
 def append_facts(warehouse: Warehouse, lines: DataFrame, orders: DataFrame) -> DataStreamWriter:
     """Append the facts of arriving lines. The standing `orders` are resolved once, not in every batch."""
     fact = warehouse.table(LIVE_FACT_SALES)
     headers = materialize(keyed_orders(warehouse, orders))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fact.append(keyed_lines(warehouse, batch, headers).where(F.isnotnull("line_total")), batch_id=batch_id)
+        candidates = keyed_lines(warehouse, batch, headers.where(_in_order_range_of(batch)))
+        fact.append(candidates.where(F.isnotnull("line_total")), batch_id=batch_id)
 
     return each_batch(lines, warehouse, "append_facts", apply)
 
@@ -64,7 +70,7 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pr
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marked = mark_found(batch, order_ids, "order_id", "has_order")
+        marked = mark_found(batch, order_ids.where(_in_order_range_of(batch)), "order_id", "has_order")
         marked = mark_found(marked, products, "product_id", "has_product")
         checked = materialize(marked.select(*batch.columns, verdict.alias("verdict")))
         writes = (
@@ -81,7 +87,7 @@ def join_orders_and_lines(warehouse: Warehouse, orders: DataFrame, lines: DataFr
 
     Both sides must be kept for good, so they are kept in a table rather than in join state, where a
     hot order would fill one partition. A batch pairs its lines with all headers and its headers with
-    earlier lines. It looks only within its own range of order ids, which skips most older files.
+    earlier lines.
     """
     arrivals, joined = warehouse.table(JOIN_ARRIVALS), warehouse.table(JOINED_LINES)
     header_columns = ("order_id", "customer_id", "order_date")
@@ -91,8 +97,7 @@ def join_orders_and_lines(warehouse: Warehouse, orders: DataFrame, lines: DataFr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals.append(batch.withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
-        low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
-        nearby = arrivals.read().where(F.col("order_id").between(low, high))
+        nearby = arrivals.read().where(_in_order_range_of(batch))
         all_lines, all_headers = nearby.where("is_line"), nearby.where("NOT is_line")
         is_new = F.col("batch") == batch_id
 

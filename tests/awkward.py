@@ -170,6 +170,22 @@ DOC_FILES = [
     (13, 4, "note", "d/blank.md", " \n\t\n"),
 ]
 
+_MARKDOWN_PIECES = [*"**__`[]()|#>-•.1ab  \t\xa0\r\n\n", "**", "---", "](", "\n|", "\n|", "\n# ", "\n> ", "\n1. ", "%%"]
+_MARKDOWN_PIECES += ["\n\n|Column|Type|Nullable|Key|\n|", "\n\n|source|target\n|"]
+_DIAGRAM_LINES = ["{}[{}]", "{}[ t{} ]", "{} --> {}", "\t{}-->{} ", "{} --> {}", "{} -.-> {}", "%% {}[{}]"]
+
+
+def _scramble(kind):
+    if kind == "diagram":
+        return "\n".join(_pick(_DIAGRAM_LINES).format(*_random.choices("ABCDE", k=2)) for _ in range(14))
+    return "".join(_random.choices(_MARKDOWN_PIECES, k=300))
+
+
+DOC_FILES += [
+    (key, key % 5, kind, f"scrambled/{key}", _scramble(kind))
+    for key, kind in enumerate(["dictionary", "matrix", "diagram", "note"] * 12, start=100)
+]
+
 TABLES = {
     "shop_categories": CATEGORIES,
     "shop_products": PRODUCTS,

@@ -76,10 +76,17 @@ def test_fingerprints_see_content_but_not_order(frame):
 
 @pytest.fixture
 def tangled():
-    """A chain of 21 with shortcuts, a hub, repeated edges, a self-edge, and a cycle with a tail."""
+    """A chain of 21 with shortcuts, a hub, repeated edges, a self-edge, a cycle with a tail, and random clusters."""
     chain = [(node, node + 1) for node in range(20)]
     hub = [(100, node) for node in range(0, 20, 3)]
-    return [*chain, *hub, *hub, (2, 9), (5, 5), (60, 60), (12, 50), (50, 51), (51, 52), (52, 50), (52, 53), (70, 53)]
+    cycle = [(12, 50), (50, 51), (51, 52), (52, 50), (52, 53), (70, 53)]
+    random = Random(7)
+    clusters = [
+        tuple(sorted(random.sample(range(first, first + 25), 2), reverse=random.random() < 0.04))
+        for first in range(1000, 5000, 100)
+        for _ in range(45)
+    ]
+    return [*chain, *hub, *hub, (2, 9), (5, 5), (60, 60), *cycle, *clusters]
 
 
 def test_shortest_paths(frame, tangled):
@@ -97,12 +104,24 @@ def test_levels_of_a_very_long_chain_and_ring(frame):
     assert sorted(tuples(topological_levels(frame(EDGES, *edges)))) == brute_force.levels(edges)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(frame):
-    edges = [*((node + 1, node) for node in range(150)), *((500, node) for node in range(400, 450)), (900, 901), (7, 7)]
+def components_of(edges):
     members = defaultdict(list)
-    for node, component in sorted(tuples(connected_components(frame(EDGES, *edges)))):
+    for node, component in sorted(tuples(connected_components(edges))):
         members[component].append(node)
-    assert sorted(members.values()) == [list(range(151)), [*range(400, 450), 500], [900, 901]]
+    return sorted(members.values())
+
+
+def test_components_of_a_long_chain_a_star_and_a_pair(frame):
+    edges = [*((node + 1, node) for node in range(150)), *((500, node) for node in range(400, 450)), (900, 901), (7, 7)]
+    assert components_of(frame(EDGES, *edges)) == [list(range(151)), [*range(400, 450), 500], [900, 901]]
+
+
+def test_components_hold_the_nodes_that_reach_each_other(frame, tangled):
+    edges = tangled[::3]
+    reached = defaultdict(set)
+    for node, other, _ in brute_force.distances([*edges, *(edge[::-1] for edge in edges)]):
+        reached[node] |= {node, other}
+    assert components_of(frame(EDGES, *edges)) == sorted(map(sorted, set(map(frozenset, reached.values()))))
 
 
 @pytest.mark.parametrize("wide", [256, 5])
