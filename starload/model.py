@@ -16,6 +16,7 @@ MOMENT = T.TimestampNTZType()
 PRICE = T.DecimalType(12, 2)
 LINE_TOTAL = T.DecimalType(14, 2)
 
+# The allowed order statuses, the default country of customers and the default span of the calendar.
 ORDER_STATUSES = ("CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED")
 HOME_COUNTRY = "PE"
 FIRST_DAY = date(2026, 1, 1)
