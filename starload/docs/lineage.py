@@ -28,11 +28,13 @@ def drawn_flows(docs: DataFrame) -> DataFrame:
     in_line = F.when(text.rlike(NODE), F.array(mention("node", NODE, 1))).when(
         text.rlike(ARROW), F.array(mention("source_table", ARROW, 1), mention("target_table", ARROW, 2))
     )
-    mentions = numbered_lines(docs.where(of_kind(DIAGRAM)).repartition("doc_id")).select("*", F.inline(in_line))
+    mentions = numbered_lines(docs.where(of_kind(DIAGRAM))).select("*", F.inline(in_line))
     name = strip(F.regexp_extract(text, NODE, 2)).alias("name")
     declared = F.when(F.col("role") == "node", F.struct("line_no", name))
     return (
-        mentions.withColumn("declared", F.min(declared).over(Window.partitionBy("doc_id", "alias")))
+        mentions.withColumn("declared", declared)
+        .repartition("doc_id")
+        .withColumn("declared", F.min("declared").over(Window.partitionBy("doc_id", "alias")))
         .where(F.col("role") != "node")
         .groupBy("doc_id", "project_id", "line_no")
         .agg(*(F.max(F.when(F.col("role") == end, F.col("declared.name"))).alias(end) for end in FLOW))

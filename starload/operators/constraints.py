@@ -119,7 +119,7 @@ def with_refusal_reason(rows: DataFrame, spec: TableSpec, parents: Mapping[str,
             "null_value": any_of(null_rules(spec).values()),
             "repeated_key": F.col("_repeated"),
             "bad_value": any_of(check_rules(spec).values()),
-            "missing_parent": any_of(~F.col(f"_has_{column}") for column in spec.foreign_keys),
+            "missing_parent": any_of(F.isnotnull(column) & ~F.col(f"_has_{column}") for column in spec.foreign_keys),
         }
     )
     return marked.select(*rows.columns, reason.alias("reason"))

@@ -87,7 +87,7 @@ def min_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within `groups`. The `order` must tell the rows of a group apart."""
-    sliced, _ = _sliced(rows, [*groups, *order])
+    sliced, last_slice = _sliced(rows, [*groups, *order])
     pieces = [_SLICE, *groups]
 
     # A group spans slices only if it opens one of the later ones, so both broadcasts below hold at
@@ -105,7 +105,9 @@ def with_running(rows: DataFrame, groups: Sequence[str], order: Sequence[str], *
         name: running.combine(running.aggregate(running.value).over(running.frame(pieces, order)), F.col(name))
         for name, running in columns.items()
     }
-    carried = join_null_safe(sliced, F.broadcast(from_other_slices), pieces, "left")
+    # One task per slice: hashing would put several slices of a hot group in the same one.
+    by_slice = sliced.repartitionById(last_slice + 1, _SLICE)
+    carried = join_null_safe(by_slice, F.broadcast(from_other_slices), pieces, "left")
     return carried.withColumns(complete).drop(_SLICE, _PLACE)
 
 

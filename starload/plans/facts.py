@@ -70,7 +70,9 @@ def load_fact_strictly(warehouse: Warehouse, candidates: DataFrame, by_day: bool
     counts = (F.count("*").alias("rows"), F.count_if(F.isnull("line_total")).alias("unstorable"))
     numbered = number_rows(candidates.select(_FACT_VALUES).observe(seen, *counts), "sale_sk")
     ConstraintError.raise_for(fact.spec, {"null_line_total": seen.get["unstorable"]}, seen.get["rows"])
-    return fact.replace(numbered, check_keys=False)
+    facts = fact.replace(numbered, check_keys=False)
+    warehouse.table(UNSTORABLE_SALES).drop()
+    return facts
 
 
 @scratch_scope()

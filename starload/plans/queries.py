@@ -1,6 +1,7 @@
 """Each load, run on a folder of extracts in a scratch warehouse and returning what it stored."""
 
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from starload.functions.money import MONEY, money_sum
 from starload.operators.constraints import ConstraintError
 from starload.operators.joins import union_all
 from starload.plans import dimensions, facts, feeds, intake, provision, staging
-from starload.plans.star import Shop, load_dimensions, load_star, refresh
+from starload.plans.star import STAGE_JOB, Shop, load_dimensions, load_star, refresh
 from starload.plans.trial import prior_warehouse, scratch_warehouse
 from starload.reports.star import StoredStar
 from starload.runlog.log import RunLog
@@ -57,10 +58,10 @@ def copy_config_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make the control table's active copies in one logged run, and count what each sink then holds."""
-    home, sinks = scratch_warehouse(Extracts(spark, sf_dir), "copy_config"), Warehouse.temporary(spark)
-    log, run_id = RunLog(home), str(uuid4())
     shop = Extracts(spark, sf_dir, model.SHOP_EXTRACTS)
-    copies = staging.stage(shop, sinks, home.table(model.COPY_CONFIG), log, run_id, "stage_tables")
+    read_control = partial(Extracts(spark, sf_dir).read, "copy_config")
+    sinks, log = Warehouse.temporary(spark), RunLog(Warehouse.temporary(spark))
+    copies = staging.stage(shop, sinks, read_control, log, str(uuid4()), STAGE_JOB)
 
     def sink_counts(copy: staging.CopyResult) -> DataFrame:
         rows = sinks.named(copy.sink_schema, copy.sink_table).read()
@@ -78,7 +79,7 @@ def stage_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         "config_id bigint, sink_name string, copied boolean, row_count bigint, key_count bigint",
     )
     report = union_all([failed, *(sink_counts(copy) for copy in copies if copy.copied)])
-    return report.withColumn("run_status", F.lit(log.status(run_id)))
+    return report.withColumn("run_status", F.lit(log.last_status(STAGE_JOB)))
 
 
 def staging_load_from_query(spark: SparkSession, sf_dir: str, sql: str = IDENTIFIED_BATCH_ROWS) -> DataFrame:

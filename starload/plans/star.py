@@ -11,12 +11,15 @@ from starload.plans import facts
 from starload.plans.dimensions import add_placeholders, load_dim_customer, load_dim_product
 from starload.plans.provision import cover_years, create_missing, standard_copy_config
 from starload.plans.staging import stage
-from starload.runlog.log import RunLog
+from starload.runlog.log import SUCCESS, RunLog
 from starload.session import concurrently
 from starload.sources.extracts import Extracts, Source
 from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Warehouse
 
+STAGE_JOB = "stage"
+LOAD_JOB = "load"
+
 
 class LoadOptions(NamedTuple):
     """How a load departs from the plain one, which drops or sets aside the lines that the fact cannot take.
@@ -33,7 +36,7 @@ class LoadOptions(NamedTuple):
 
 
 class StagingError(RuntimeError):
-    """Some copies failed, so staging must not be loaded."""
+    """Staging is incomplete and must not be loaded."""
 
 
 class Shop(NamedTuple):
@@ -87,15 +90,25 @@ def load_star(warehouse: Warehouse, shop: Shop, options: LoadOptions = LoadOptio
 
 def stage_all(source: Source, warehouse: Warehouse, run_id: str) -> int:
     """Make the copies of the warehouse's control table, raising if any failed. Returns the rows copied."""
-    copies = stage(source, warehouse, warehouse.table(model.COPY_CONFIG), RunLog(warehouse), run_id, "stage")
+
+    def read_control() -> DataFrame:
+        return warehouse.existing(model.COPY_CONFIG).read()
+
+    copies = stage(source, warehouse, read_control, RunLog(warehouse), run_id, STAGE_JOB)
     if failures := [f"{copy.sink_name}: {copy.error}" for copy in copies if not copy.copied]:
         raise StagingError("\n".join(failures))
     return sum(copy.rows for copy in copies)
 
 
 def load_staged(warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOptions()) -> int:
-    """Load the star from staging as one logged run. Returns the number of facts."""
-    return RunLog(warehouse).record(run_id, "load", lambda: load_star(warehouse, Shop.staged(warehouse), options))
+    """Load the star from staging as one logged run. Returns the number of facts.
+
+    After a failed or unfinished staging run the sinks hold different days' data, so the load refuses to start.
+    """
+    log = RunLog(warehouse)
+    if (status := log.last_status(STAGE_JOB)) not in (SUCCESS, None):
+        raise StagingError(f"the last staging run is {status}; stage again before loading")
+    return log.record(run_id, LOAD_JOB, lambda: load_star(warehouse, Shop.staged(warehouse), options))
 
 
 def refresh(source: Source, warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOptions()) -> int:

@@ -66,9 +66,9 @@ class RunLog:
         """All runs, newest first."""
         return self.table.read().orderBy(F.desc("log_id"))
 
-    def status(self, run_id: str) -> str | None:
-        """The status of the newest run with that id."""
-        newest = self.history().where(F.col("run_id") == run_id).first()
+    def last_status(self, job_name: str) -> str | None:
+        """The status of the job's newest run, if it has had one."""
+        newest = self.history().where(F.col("job_name") == job_name).first()
         return newest.status if newest else None
 
     def _update(self, change: Callable[[DataFrame], DataFrame]) -> None:

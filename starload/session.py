@@ -22,13 +22,18 @@ JOIN_SETTINGS = {
     # Saves sorting the order lines when every partition of the other side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# One machine has little data per core: hot keys are worth splitting much sooner, and a table's
+# partitions are not worth a task each to list.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+}
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, except those that the session's owner has chosen already."""
-    # Left alone, Spark starts a task of its own to list each partition of a table.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (JOIN_SETTINGS | listing).items():
+    for name, value in (JOIN_SETTINGS | LOCAL_SETTINGS if is_local(spark) else JOIN_SETTINGS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -156,7 +156,7 @@ class Table:
             repeats = repeated_key_counts(self._scan(folders), self.spec.unique_keys)
             ConstraintError.raise_for(self.spec, repeats, row_count)
         keys = [key for key, parts in ((current.last_key, kept), (greatest_key, written)) if parts]
-        last_key = None if None in keys else max(keys, default=None)
+        last_key = max(keys, default=None) if all(isinstance(key, int) for key in keys) else None
         last_batch = current.batch_id if batch_id is None else batch_id
         self._publish(self._successor(current, folders=folders, last_key=last_key, batch_id=last_batch))
         return row_count

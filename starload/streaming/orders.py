@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starload import model
 from starload.functions.dates import date_key
 from starload.schema import Field, TableSpec
+from starload.session import is_local
 from starload.sources.tables import Warehouse
 from starload.streaming.sinks import each_batch, upsert
 
@@ -27,8 +28,12 @@ DAILY_ORDERS = TableSpec(
 
 
 def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]:
-    """Settings to start a stateful job with: one state partition per core, kept `on_disk` if it grows with the data."""
-    chosen = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Settings to start a stateful job with. State that grows with the data belongs `on_disk`.
+
+    The number of state partitions is fixed at the first start. A cluster's own setting is kept; a
+    local session gets one per core, since every partition costs files in every batch.
+    """
+    chosen = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
     if on_disk:
         provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         chosen["spark.sql.streaming.stateStore.providerClass"] = provider

@@ -18,14 +18,14 @@ class Inbox:
     Dealing row by row puts repeats in different deliveries and makes most rows arrive out of order.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "inbox")
         self._files = Files(spark, self._folder)
-        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % DELIVERIES)
         dealt.write.parquet(f"{self._folder}/waiting", partitionBy="delivery")
         self._files.make_folder(f"{self._folder}/arrived")
-        files_per_delivery = len(self._files.names(f"{self._folder}/waiting/*/*.parquet")) // deliveries
+        files_per_delivery = len(self._files.names(f"{self._folder}/waiting/*/*.parquet")) // DELIVERIES
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(files_per_delivery, 1))
         self.stream = reader.parquet(f"{self._folder}/arrived", recursiveFileLookup=True)
 

@@ -124,6 +124,8 @@ def test_an_unstorable_line_is_refused_or_set_aside(loaded, shop):
     assert reload_fact(loaded, faulty) == 3
     assert stored(loaded, model.FACT_SALES, "sale_sk") == [(1,), (2,), (3,)]
     assert stored(loaded, facts.UNSTORABLE_SALES, "order_item_id") == [(1,)]
+    assert reload_fact(loaded, shop, facts.load_fact_strictly) == 4
+    assert stored(loaded, facts.UNSTORABLE_SALES) == []
 
 
 def test_a_backfill_rewrites_only_corrected_and_emptied_days(loaded, shop):

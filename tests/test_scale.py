@@ -4,15 +4,17 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.docs import markdown
+from starload.operators.ordered import sum_before, with_running
 from starload.plans.facts import fact_candidates
 from starload.plans.trial import prior_warehouse
 from starload.quality import queries as quality
 from starload.reports import queries as reports
 from starload.session import settings
 from starload.sources.extracts import Extracts
-from tests.support import write_extracts
+from tests.support import tuples, write_extracts
 
 # Small data is planned like large data when nothing may be broadcast and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -98,3 +100,11 @@ def test_markdown_jobs_split_each_file_once_and_never_shuffle(spark, skewed, cap
     plan = plan_of(job(Extracts(spark, skewed).read("doc_files")), capsys)
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count(r"\R") == 1
+
+
+def test_running_aggregates_spread_a_single_group_evenly(spark, many_partitions):
+    rows = spark.range(8000).withColumn("group", F.lit("hot"))
+    summed = with_running(rows, ["group"], ["id"], before=sum_before(F.lit(1)))
+    tasks = summed.withColumn("task", F.spark_partition_id()).where("before = id").groupBy("task").count()
+    sizes = [size for _, size in tuples(tasks)]
+    assert sum(sizes) == 8000 and max(sizes) < 1500

@@ -5,7 +5,7 @@ import pytest
 from starload import model
 from starload.cli import main
 from starload.plans.provision import set_up, standard_copy_config
-from starload.plans.star import Shop, StagingError, refresh, stage_all
+from starload.plans.star import Shop, StagingError, load_staged, refresh, stage_all
 from starload.runlog.log import RunLog
 from starload.sources.extracts import Extracts
 from starload.sources.jdbc import session_database
@@ -61,6 +61,8 @@ def test_an_unreadable_source_fails_its_own_copy_and_holds_back_the_load(spark,
     (tmp_path / "shop_customers.parquet").write_text("not Parquet")
     with pytest.raises(StagingError, match="staging.customers"):
         refresh(Extracts(spark, tmp_path), warehouse, "run")
+    with pytest.raises(StagingError, match="stage again"):
+        load_staged(warehouse, "run")
     assert staged_counts(warehouse) == [3, 4, 0, 3, 4]
     assert outcomes(warehouse) == [("run", "FAILED", None)]
     assert warehouse.table(model.DIM_PRODUCT).read().isEmpty()
