@@ -6,6 +6,7 @@ large project becomes several files. Python only zips each volume, and unzips it
 
 import io
 import zipfile
+from itertools import chain
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -68,7 +69,7 @@ def word_files(elements: DataFrame, elements_per_volume: int = ELEMENTS_PER_VOLU
     markup = F.when(F.col("kind") == "table", _table(F.col("cells"))).otherwise(_paragraph(style, F.col("content")))
     volume = F.ceil(F.col("position") / elements_per_volume).cast("int").alias("volume")
     body = F.array_join(F.sort_array(F.collect_list(F.struct("position", "markup")))["markup"], "")
-    document = F.format_string(f"<w:document {_WORD}><w:body>%s</w:body></w:document>", body)
+    document = _fill(f"<w:document {_WORD}><w:body>%s</w:body></w:document>", body)
     volumes = elements.withColumn("markup", markup).groupBy("project_id", volume).agg(document.alias("document"))
     return volumes.select("project_id", "volume", pack("document").alias("docx"))
 
@@ -89,12 +90,18 @@ def reopened_counts(files: DataFrame) -> DataFrame:
     return files.withColumn("counts", inspect("docx")).select("project_id", "volume", "counts.*")
 
 
+def _fill(template: str, *values: Column) -> Column:
+    """The template with a value for each `%s`. Unlike `format_string`, it does not parse the template in every row."""
+    first, *rest = map(F.lit, template.split("%s"))
+    return F.concat(first, *chain.from_iterable(zip(values, rest, strict=True)))
+
+
 def _paragraph(style: Column, text: Column) -> Column:
     printable = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x08\x0B-\x1F\ufffe\uffff]", "")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         printable = F.replace(printable, F.lit(character), F.lit(entity))
     template = '<w:p><w:pPr><w:pStyle w:val="%s"/></w:pPr><w:r><w:t xml:space="preserve">%s</w:t></w:r></w:p>'
-    return F.format_string(template, style, printable)
+    return _fill(template, style, printable)
 
 
 def _table(rows: Column) -> Column:
@@ -103,13 +110,13 @@ def _table(rows: Column) -> Column:
     def row(cells: Column, index: Column) -> Column:
         style = F.when(index == 0, "header_cell").otherwise("cell")
         padded = F.concat(cells, F.array_repeat(F.lit(""), F.size(rows[0]) - F.size(cells)))
-        boxed = F.transform(padded, lambda cell: F.format_string("<w:tc>%s</w:tc>", _paragraph(style, cell)))
-        return F.format_string("<w:tr>%s</w:tr>", F.array_join(boxed, ""))
+        boxed = F.transform(padded, lambda cell: _fill("<w:tc>%s</w:tc>", _paragraph(style, cell)))
+        return _fill("<w:tr>%s</w:tr>", F.array_join(boxed, ""))
 
     grid = F.repeat(F.lit("<w:gridCol/>"), F.array_max(F.transform(rows, F.size)))
     template = f"<w:tbl><w:tblPr><w:tblBorders>{_BORDERS}</w:tblBorders></w:tblPr><w:tblGrid>%s</w:tblGrid>%s</w:tbl>%s"
     spacer = _paragraph(F.lit("spacer"), F.lit(""))
-    return F.format_string(template, grid, F.array_join(F.transform(rows, row), ""), spacer)
+    return _fill(template, grid, F.array_join(F.transform(rows, row), ""), spacer)
 
 
 def _fixed_parts() -> dict[str, str]:

@@ -14,6 +14,7 @@ HOPS_PER_PASS = 4
 
 
 def _proper(edges: DataFrame) -> DataFrame:
+    """The edges without repeats and self-edges."""
     return edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
 
 

@@ -52,6 +52,7 @@ class Baskets:
         return union_all(self._levels())
 
     def _levels(self) -> Iterator[DataFrame]:
+        """The frequent sets of each size, until there are too few of them to be the subsets of a larger one."""
         occurrences = self._listed.withColumnRenamed("item", "item_1")
         for size in count(2):
             extended = self._extend(occurrences, size)
@@ -62,6 +63,7 @@ class Baskets:
             occurrences = materialize(extended.join(frequent, _item_columns(size), "left_semi"))
 
     def _hold_back(self, members: DataFrame, wide_sizes: DataFrame, wide: int) -> None:
+        """Take each item's widest baskets out of the memberships that are enumerated."""
         self._in_wide = materialize(members.join(wide_sizes, "basket"))
         widest = top_per_group(self._in_wide, ["item"], [F.desc("size"), "basket"], self.min_baskets - 1)
         self._deferred = materialize(widest.select("basket", "item"))
@@ -79,6 +81,7 @@ class Baskets:
         return sets.join(extensions, ["basket", *prefix, "tile"]).where(F.col(last) < F.col(added)).drop("tile")
 
     def _count(self, occurrences: DataFrame, size: int) -> DataFrame:
+        """The frequent sets among those that occur, counting also the deferred baskets that hold all their items."""
         items = _item_columns(size)
         counts = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
         if self._deferred is None:

@@ -33,7 +33,8 @@ LOCAL_SETTINGS = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, except those that the session's owner has chosen already."""
-    for name, value in (JOIN_SETTINGS | LOCAL_SETTINGS if is_local(spark) else JOIN_SETTINGS).items():
+    wanted = JOIN_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})
+    for name, value in wanted.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
