@@ -1,14 +1,14 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starload.session import is_local
+from starload.session import is_local, settings
 from starload.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -54,10 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than checkpointed, so that later plans know their true size
     and read only the columns they need.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job of many steps gives, and free the shuffle files and scratch folders of those steps."""
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return _store(job(), folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -65,3 +69,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     seen = Observation()
     stored = materialize(rows.observe(seen, measure.alias("measure")))
     return stored, seen.get["measure"]
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
