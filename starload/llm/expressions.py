@@ -31,6 +31,15 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def sliding(values: Column, width: Column | int, digest: Callable[[Column], Column]) -> Column:
+    """The `digest` of each run of `width` consecutive elements."""
+
+    def of(each: Column) -> Column:
+        return F.transform(indices(F.size(each) - width + 1), lambda at: digest(F.slice(each, at + 1, width)))
+
+    return let(values, of)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in a logarithmic number of passes. 0 must be neutral to `combine`."""
 

@@ -8,7 +8,7 @@ wherever it stands, and consecutive anchors are never more than k - s symbols ap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import indices, let, or_empty
+from starload.llm.expressions import indices, let, or_empty, sliding
 
 # What counts as a symbol. Thai, Lao, Chinese and Japanese have no spaces, so there each character is a word.
 WORDS = r"[^\s\u0E00-\u0EFF\u3000-\u9FFF]++|\S"
@@ -43,8 +43,7 @@ def anchors(text: Column, k: int = 8, s: int = 2, symbols: str = WORDS) -> Colum
             found = F.transform(offsets, lambda offset: pack(F.slice(codes, offset + 1, k), offset))
             return F.when(F.size(offsets) > 0, found).otherwise(F.array(pack(codes, F.lit(0))))
 
-        smers = F.transform(indices(F.size(codes) - s + 1), lambda offset: F.hash(F.slice(codes, offset + 1, s)))
-        return let(let(smers, lambda hashes: _closed_offsets(hashes, k - s + 1)), describe)
+        return let(let(sliding(codes, s, F.hash), lambda hashes: _closed_offsets(hashes, k - s + 1)), describe)
 
     return let(F.transform(F.regexp_extract_all(or_empty(text), F.lit(symbols), 0), lambda one: F.hash(one)), of_codes)
 

@@ -4,16 +4,31 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 `benchmark` (item_id, text).
 """
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.contamination import find_leaks
+from starload.llm.expressions import constant_rows
 from starload.llm.language import fit_languages, identify_languages
+from starload.llm.licenses import scan_licenses
+from starload.llm.mixing import balance, group_sizes, share_out, word_count
+from starload.llm.near_duplicates import near_duplicate_groups
+from starload.llm.personal_data import find_personal_data, fit_span_classifier
+from starload.llm.repeats import remove_repeats
 from starload.llm.tokens import TokenCounter, count_tokens
 from starload.llm.webpages import extract_main_text
+from starload.operators.joins import join_null_safe
 from starload.sources.extracts import Extracts
+from starload.sources.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+# The mix: sources in ascending order take these weights in turn, and share 150% of the corpus.
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MAX_COPIES = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +40,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def plan_mix(sized: DataFrame) -> DataFrame:
+    """Add to rows with a `source` and a `size` their `source_size`, its `target`, and their `rate` and `copies`."""
+    sized = materialize(sized)
+    sizes = group_sizes(sized, "source")
+    targets = share_out(MIX_SHARE * sum(sizes.values()), dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sizes, MAX_COPIES)
+    sources = [(source, size, targets[source]) for source, size in sizes.items()]
+    totals = constant_rows(sized.sparkSession, sources, "source string, source_size long, target double")
+    return join_null_safe(balance(sized, {"source": targets}, MAX_COPIES), F.broadcast(totals), ["source"])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each document's language, having learned from the labels of those that are not held out."""
     docs = read_table(spark, folder, "documents")
@@ -32,12 +57,82 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """List the licenses that each document invokes, with the containment of its best match."""
+    docs = read_table(spark, folder, "documents")
+    found = scan_licenses(docs).groupBy("doc_id").agg(
+        F.count("*").alias("n_licenses"),
+        F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
+        F.max("containment").alias("containment"),
+    )
+    listed = join_null_safe(docs.select("doc_id"), found, ["doc_id"], "left")
+    return listed.fillna({"n_licenses": 0, "licenses": "", "containment": 0.0})
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every repeated passage of 200 bytes or more, and report what each document loses and keeps."""
+    removed = F.aggregate("removed", F.lit(0), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of each web page."""
     return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and mark the first of each group."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide how many words the mix takes of each document, so that every source reaches its target."""
+    docs = read_table(spark, folder, "documents")
+    planned = plan_mix(docs.select("doc_id", "source", word_count("text").alias("size")))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the documents that hold benchmark items, and name those items."""
+    docs = read_table(spark, folder, "documents")
+    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).groupBy("doc_id").agg(
+        F.lit(True).alias("contaminated"),
+        F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("items"),
+        F.max("share").alias("share"),
+        F.some("reparameterised").alias("reparameterised"),
+    )
+    marked = join_null_safe(docs.select("doc_id"), leaks, ["doc_id"], "left")
+    return marked.fillna({"contaminated": False, "items": "", "share": 0.0, "reparameterised": False})
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's tokens, and mark those that do not fit a context of 1,024."""
     counted = count_tokens(read_table(spark, folder, "documents"), TokenCounter(TOKENIZER_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate the personal data in each document, and count and digest the certain spans of the four base kinds."""
+
+    def listed(spans: str) -> Column:
+        spelt = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spelt, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, folder, "documents")
+    found = find_personal_data(docs, fit_span_classifier(docs))
+    return found.withColumn("base", F.filter("spans", lambda one: one["certain"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
