@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import let, lookup_table, or_empty, sliding, text_variant
+from starload.llm.expressions import let, lookup_table, or_empty, sliding, text_variant, window_hashes
 from starload.llm.lexicon import GIVEN_NAMES, HONORIFICS, NUMBER_WORDS, UNITS
 from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize, materialize_outcome
@@ -30,7 +30,7 @@ _NAMES = (
     r"\p{Lu}\p{L}++(?: \p{Lu}\p{Ll}\p{L}*+){0,2}"
 )
 # Names are wrapped in U+0001 and U+0002 before the text loses its case.
-_TOKENS = r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]++|[0-9]++(?:[.,][0-9]++)*+|\x01[\p{L} ]++\x02|\p{L}"
+_TOKENS = r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]+|[0-9]++(?:[.,][0-9]++)*+|\x01[\p{L} ]++\x02|\p{L}"
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,9 @@ def _slot_type(token: Column) -> Column:
     return F.when(token < "A", marked).when(token.isin(*UNITS, *NUMBER_WORDS), spelt)
 
 
-def _window_keys(tokens: Column, width: Column) -> Column:
-    """The hash of the template's window at each position."""
-    template = F.transform(tokens, lambda token: F.coalesce(_slot_type(token).cast("long"), F.xxhash64(token)))
-    return sliding(template, width, F.xxhash64)
+def _template(tokens: Column) -> Column:
+    """A number for each token: a slot's type, or a word's hash."""
+    return F.transform(tokens, lambda token: F.coalesce(_slot_type(token).cast("long"), F.xxhash64(token)))
 
 
 def _slot_values(tokens: Column, at: Column, width: Column) -> Column:
@@ -110,19 +109,15 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def describe(key: Column, at: Column) -> Column:
         return F.struct(key.alias("key"), at.alias("item_at"), _slot_values(F.col("tokens"), at, width).alias("asked"))
 
-    windows = F.inline(F.transform(_window_keys(F.col("tokens"), width), describe))
+    windows = F.inline(F.transform(sliding(_template(F.col("tokens")), width, F.xxhash64), describe))
     described = sized.select("item_id", "reading", "length", width.alias("width"), windows)
     return described.where(F.col("width") - F.size(F.array_compact("asked")) >= MIN_WORDS)
 
 
 def _matching_windows(texts: DataFrame, keys: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The windows of the texts that have one of the keys. Only texts with any are read again for their slots."""
-
-    def by_width(tokens: Column) -> Column:
-        return F.transform(F.lit(list(widths)), lambda width: _window_keys(tokens, width))
-
-    windows = texts.select(*_ROW, F.explode(let(_tokens(F.col("text")), by_width)).alias("keys"))
-    hits = windows.select(*_ROW, F.posexplode("keys").alias("at", "key")).join(keys, "key", "left_semi")
+    templates = texts.select(*_ROW, _template(_tokens(F.col("text"))).alias("template"))
+    hits = window_hashes(templates, "template", widths).join(keys, "key", "left_semi")
     hits = materialize(hits.groupBy(*_ROW).agg(F.collect_set(F.struct("at", "key")).alias("hits")))
     suspects = join_null_safe(texts, lookup_table(hits.select(*_ROW)), _ROW, "left_semi")
 

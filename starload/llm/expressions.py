@@ -40,6 +40,19 @@ def sliding(values: Column, width: Column | int, digest: Callable[[Column], Colu
     return let(values, of)
 
 
+def window_hashes(rows: DataFrame, values: str, widths: Sequence[int]) -> DataFrame:
+    """In place of an array column, one row per window of each width: where it starts, `at`, and its `key`.
+
+    The keys are those of `sliding` with `xxhash64`, but come from generated code at a fraction of the cost.
+    """
+    others = [name for name in rows.columns if name != values]
+    shifted = (F.slice(values, skip + 1, F.size(values)).alias(f"_{skip}") for skip in range(max(widths)))
+    runs = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+    members = [F.col("run")[f"_{skip}"] for skip in range(max(widths))]
+    keys = [F.when(members[width - 1].isNotNull(), F.xxhash64(*members[:width])) for width in widths]
+    return runs.select(*others, "at", F.explode(F.array(*keys)).alias("key"))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in a logarithmic number of passes. 0 must be neutral to `combine`."""
 

@@ -12,7 +12,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import constant_rows, indices, lookup_table, or_empty, sliding, text_variant
+from starload.llm.expressions import (
+    constant_rows,
+    indices,
+    lookup_table,
+    or_empty,
+    sliding,
+    text_variant,
+    window_hashes,
+)
 from starload.llm.license_notices import default_templates
 from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize
@@ -66,15 +74,16 @@ def scan_licenses(
     return _best_matches(verified)
 
 
-def _shingles(text: str) -> Column:
-    """The hashes of a text's shingles, in order."""
+def _words(text: str) -> Column:
+    """The hashes of a text's words, in order."""
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{javaLetterOrDigit}+"), 0)
-    return sliding(words, SHINGLE_WORDS, F.xxhash64)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _prepare(templates: DataFrame) -> DataFrame:
     """Each template with its `wanted` shingles and its class: `stride`, the power of two that first covers it."""
-    shingled = templates.select("license", _shingles("text").alias("all")).distinct().where(F.size("all") > 0)
+    shingles = sliding(_words("text"), SHINGLE_WORDS, F.xxhash64)
+    shingled = templates.select("license", shingles.alias("all")).distinct().where(F.size("all") > 0)
     return shingled.select(
         F.xxhash64("license", "all").alias("template"),
         "license",
@@ -90,8 +99,8 @@ def _windows(docs: DataFrame, prepared: DataFrame, min_containment: float) -> Da
         .groupBy("stride", "shingle")
         .agg(F.min("size").alias("smallest"))
     )
-    shingles = F.posexplode(_shingles("text")).alias("place", "shingle")
-    hits = docs.select("doc_id", text_variant("text").alias("variant"), "text").select("doc_id", "variant", shingles)
+    texts = docs.select("doc_id", text_variant("text").alias("variant"), _words("text").alias("words"))
+    hits = window_hashes(texts, "words", [SHINGLE_WORDS]).withColumnsRenamed({"at": "place", "key": "shingle"})
     latest = F.floor(F.col("place") / F.col("stride"))
     return materialize(
         hits.join(lookup_table(vocabulary), "shingle")
