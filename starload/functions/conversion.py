@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from starload.functions.text import whole
 
-# The accepted spellings of numbers, days and times of day.
+# The accepted spellings of numbers, days, times of day and zone offsets.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 ISO_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+ISO_OFFSET = r"Z|[+-][0-9]{2}(:[0-9]{2})?"
 _WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -43,6 +44,39 @@ def text_to_timestamp(text: Column) -> Conversion:
     return Conversion(value, text.rlike(r"\.0*[1-9]") & value.isNotNull())
 
 
+def text_to_date(text: Column) -> Conversion:
+    """Spelt as for `text_to_timestamp`. Any time but midnight is a loss."""
+    moment, cut = text_to_timestamp(text)
+    value = moment.cast("date")
+    return Conversion(value, value.isNotNull() & (cut | (value.cast("timestamp_ntz") != moment)))
+
+
+def text_to_instant(text: Column) -> Conversion:
+    """An ISO day with an optional time and offset, cut to microseconds."""
+    text = F.trim(text)
+    value = F.when(text.rlike(whole(f"{ISO_DAY}([ T]{ISO_TIME}({ISO_OFFSET})?)?")), text.try_cast("timestamp"))
+    return Conversion(value, text.rlike(r"\.[0-9]{6}0*[1-9]") & value.isNotNull())
+
+
+def text_to_integer(text: Column, target: T.IntegralType) -> Conversion:
+    """Plain decimal notation, without its fraction."""
+    text = F.trim(text)
+    value = F.when(text.rlike(whole(NUMBER)), F.substring_index(text, ".", 1).try_cast(target))
+    return Conversion(value, text.rlike(r"\.0*[1-9]") & value.isNotNull())
+
+
+def text_to_float(text: Column, target: T.FractionalType) -> Conversion:
+    """Decimal notation with an optional exponent. It is a loss if the value is written back with other digits."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
+
+    text = F.trim(text)
+    parsed = F.when(text.rlike(whole(f"{NUMBER}([eE][+-]?[0-9]+)?")), text.try_cast(target))
+    value = F.when(F.abs(parsed) < float("inf"), parsed)
+    return Conversion(value, value.isNotNull() & (digits(text) != digits(value.cast("string"))))
+
+
 def convert(column: Column, source: T.DataType, target: T.DataType) -> Conversion:
     """Convert between any two column types. Booleans and numbers never convert into each other."""
     if source == target:
@@ -54,6 +88,14 @@ def convert(column: Column, source: T.DataType, target: T.DataType) -> Conversio
             return text_to_boolean(column)
         case T.StringType(), T.TimestampNTZType():
             return text_to_timestamp(column)
+        case T.StringType(), T.DateType():
+            return text_to_date(column)
+        case T.StringType(), T.TimestampType():
+            return text_to_instant(column)
+        case T.StringType(), T.IntegralType():
+            return text_to_integer(column, target)
+        case T.StringType(), T.FloatType() | T.DoubleType():
+            return text_to_float(column, target)
         case (T.BooleanType(), T.NumericType()) | (T.NumericType(), T.BooleanType()):
             raise TypeError(f"{source.simpleString()} does not convert to {target.simpleString()}")
         case T.StringType() | T.NullType(), _:

@@ -87,3 +87,22 @@ def test_defaults_fill_omitted_columns_but_not_supplied_nulls(frame):
     assert tuples(apply_defaults(named, model.CUSTOMERS, now)) == [("Ana", "PE", now)]
     nulled = named.withColumn("country_code", F.lit(None).cast("string"))
     assert tuples(apply_defaults(nulled, model.CUSTOMERS, now)) == [("Ana", None, now)]
+
+
+@pytest.mark.parametrize(
+    ("target", "exact", "lossy", "invalid"),
+    [
+        ("date", [" 2026-01-01", "2026-01-01T00:00:00.0"], ["2026-01-01 10:30:00"], ["2026-01-01 rubbish", "2026"]),
+        ("timestamp", ["2026-01-01 10:30:00.123456Z"], ["2026-01-01 10:30:00.1234567"], ["2026"]),
+        ("tinyint", ["-7", "+7.00"], ["7.5"], ["128"]),
+        ("float", ["0.1", "-1.50e3", "0", "1200"], ["16777217", "1e-60"], ["1e60", "NaN"]),
+    ],
+)
+def test_text_loses_nothing_unnoticed(frame, target, exact, lossy, invalid):
+    def converted(texts, allow_truncation):
+        return conform(frame("v string", *zip(texts)), StructType.fromDDL(f"v {target}"), allow_truncation).collect()
+
+    assert all(row.v is not None for row in converted(exact, False) + converted(lossy, True))
+    for text, allow_truncation in [*((text, False) for text in lossy + invalid), (invalid[0], True)]:
+        with pytest.raises(PySparkException, match="does not fit"):
+            converted([text], allow_truncation)
