@@ -7,8 +7,8 @@ and lets a lost executor cost only its own tasks, and is measured while it is wr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import join_null_safe
-from starload.sources.scratch import materialize, materialize_measured
+from starload.operators.joins import splittable
+from starload.sources.scratch import iterate, materialize, materialize_measured
 
 HOPS_PER_PASS = 4
 
@@ -22,20 +22,24 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """The `distance` from each `source` to each other node that it reaches, its `target`.
 
     Each pass doubles the reach: a shortest path longer than the reach is one of exactly that length
-    followed by one no longer. So a graph of depth d takes about log2(d) passes.
+    followed by one no longer. So a graph of depth d takes about log2(d) passes, and since a pass
+    stores only the pairs that are new, every pair is written once.
     """
     reach = 1
     paths, at_reach = materialize_measured(_proper(edges).withColumn("distance", F.lit(reach)), F.count("*"))
+    newest = paths
     while at_reach:
-        heads = paths.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
+        heads = newest.where(F.col("distance") == reach).select("source", F.col("target").alias("via"))
         longer = (
             heads.join(paths.withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
-            .select("source", "target", (F.col("distance") + reach).alias("distance"))
+            .groupBy("source", "target")
+            .agg((F.min("distance") + reach).alias("distance"))
         )
         reach *= 2
-        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        paths, at_reach = materialize_measured(shortest, F.count_if(F.col("distance") == reach))
+        unknown = longer.join(paths, ["source", "target"], "left_anti")
+        newest, at_reach = materialize_measured(unknown, F.count_if(F.col("distance") == reach))
+        paths = paths.unionByName(newest)
     return paths
 
 
@@ -48,9 +52,8 @@ def topological_levels(edges: DataFrame) -> DataFrame:
     the graph. What still waits when a pass settles nothing waits on a cycle. Self-edges are ignored.
     """
     starts = F.array(_bound(F.col("source"), "target", F.lit(1)), _bound(F.lit(None), "source", F.lit(0)))
-    bounds, unfinished = materialize(_proper(edges).select(F.inline(starts)).distinct()), True
-    while unfinished:
-        bounds, unfinished = materialize_measured(_substitute(bounds), F.some("settled") & (F.count("source") > 0))
+    unfinished = F.some("settled") & (F.count("source") > 0)
+    bounds = iterate(_proper(edges).select(F.inline(starts)).distinct(), _substitute, unfinished)
     level = F.when(F.count("source") == 0, F.max("gap"))
     return bounds.groupBy(F.col("target").alias("node")).agg(level.alias("level"))
 
@@ -78,7 +81,9 @@ def _substitute(bounds: DataFrame) -> DataFrame:
     inherited = F.array(_bound(F.col("via"), "target", via_gap), _bound(F.lit(None), "target", F.try_add(gap, "floor")))
     unchanged = F.array(_bound(F.col("source"), "target", gap))
     return (
-        join_null_safe(bounds, simple_nodes, ["source"], "left")
+        bounds.where(waits)
+        .join(splittable(simple_nodes), "source", "left")
+        .unionByName(bounds.where(~waits), allowMissingColumns=True)
         .select(F.inline(F.when(F.isnull("awaited"), unchanged).otherwise(inherited)), "awaited")
         .where(F.isnotnull("gap"))
         .groupBy("source", "target")

@@ -1,51 +1,50 @@
 """Exact frequent itemsets that stay affordable when a basket is huge or an item is in most baskets.
 
 Sets grow by one item per step, by joining a basket's occurrences of frequent sets that differ only
-in their last item, as in Eclat (Zaki, 2000). No basket is ever gathered into one row.
+in their last item, as in Eclat (Zaki, 2000). No basket is ever gathered into one row, and no count
+below the minimum is ever stored.
 
-Wide baskets are held back by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With a minimum
-of t baskets, each item is deferred in the t - 1 widest of its wide baskets. In the narrowest basket
-of a frequent set none of its items is deferred, because each has t - 1 wider ones; so the set is
-still found there, and its deferred baskets are then counted by lookup instead of enumeration.
+The join is cut down by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With a minimum of t
+baskets, each set defers its t - 1 widest, and the next is its border. Of two sets, the one with
+the wider border leads: it meets the other only in the baskets that it has not deferred. Any deferred
+one that they share the other has deferred too, so those are counted by comparing two short lists.
 """
 
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import union_all
+from starload.operators.joins import splittable, union_all
 from starload.operators.ordered import top_per_group
 from starload.sources.scratch import materialize, materialize_measured
 
-WIDE_BASKET = 256
+# A basket is joined under one key for each so many of its items.
+TILE_ITEMS = 256
 
 
 class Baskets:
     """Baskets prepared for finding the sets that at least `min_baskets` of them hold.
 
-    `rows` says which `item` is in which `basket`; repeats and rows with a null are ignored. `wide`
-    is the size above which a basket is held back. It affects the work done, never the result.
+    `rows` says which `item` is in which `basket`; repeats and rows with a null are ignored.
+    `tile_items` affects how the work is spread, never the result.
     """
 
-    def __init__(self, rows: DataFrame, basket: str, item: str, min_baskets: int, wide: int = WIDE_BASKET):
-        self.min_baskets = min_baskets
-        named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        members = materialize(named.where(F.isnotnull("basket") & F.isnotnull("item")).distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.total, widest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-        self.item_counts = materialize(self._frequent(members.groupBy("item").agg(F.count("*").alias("baskets"))))
-
-        members = members.join(self.item_counts, "item", "left_semi")
-        self._listed = members.withColumn("tiles", F.lit(1))
-        self._in_wide = self._deferred = None
-        if widest > wide:
-            self._hold_back(members, materialize(sizes.where(F.col("size") > wide)), wide)
+    def __init__(self, rows: DataFrame, basket: str, item: str, min_baskets: int, tile_items: int = TILE_ITEMS):
+        self.min_baskets, self._tile_items = min_baskets, tile_items
+        named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item_1"))
+        members = named.where(F.isnotnull("basket") & F.isnotnull("item_1")).distinct()
+        widths = splittable(members.groupBy("basket").agg(F.count("*").alias("width"), F.min("item_1").alias("least")))
+        self._members, self.total = materialize_measured(
+            members.join(widths, "basket"), F.count_if(F.col("item_1") == F.col("least"))
+        )
+        counts = self._members.groupBy(F.col("item_1").alias("item")).agg(F.count("*").alias("baskets"))
+        self.item_counts = counts.where(F.col("baskets") >= min_baskets)
 
     def pairs(self) -> DataFrame:
         """The frequent pairs: `item_1` below `item_2`, and their `baskets`."""
-        return self._count(self._extend(self._listed.withColumnRenamed("item", "item_1"), 2), 2)
+        return self._step(self._members, 2).frequent().drop("unlisted")
 
     def sets(self) -> DataFrame:
         """All frequent sets of two or more: their ascending array of `items`, and their `baskets`."""
@@ -53,54 +52,74 @@ class Baskets:
 
     def _levels(self) -> Iterator[DataFrame]:
         """The frequent sets of each size, until there are too few of them to be the subsets of a larger one."""
-        occurrences = self._listed.withColumnRenamed("item", "item_1")
+        occurrences = self._members
         for size in count(2):
-            extended = self._extend(occurrences, size)
-            frequent, found = materialize_measured(self._count(extended, size), F.count("*"))
-            yield frequent.select(F.array(*_item_columns(size)).alias("items"), "baskets")
+            step = self._step(occurrences, size)
+            frequent, found = materialize_measured(step.frequent(), F.count("*"))
+            yield frequent.select(F.array(*step.items).alias("items"), "baskets")
             if found <= size:
                 return
-            occurrences = materialize(extended.join(frequent, _item_columns(size), "left_semi"))
-
-    def _hold_back(self, members: DataFrame, wide_sizes: DataFrame, wide: int) -> None:
-        """Take each item's widest baskets out of the memberships that are enumerated."""
-        self._in_wide = materialize(members.join(wide_sizes, "basket"))
-        widest = top_per_group(self._in_wide, ["item"], [F.desc("size"), "basket"], self.min_baskets - 1)
-        self._deferred = materialize(widest.select("basket", "item"))
-        narrow = self._listed.join(wide_sizes, "basket", "left_anti")
-        still_wide = self._in_wide.join(self._deferred, ["basket", "item"], "left_anti")
-        tiles = F.ceil(F.col("size") / wide).cast("int")
-        self._listed = materialize(narrow.unionByName(still_wide.select("basket", "item", tiles.alias("tiles"))))
-
-    def _extend(self, occurrences: DataFrame, size: int) -> DataFrame:
-        """Occurrences of sets of `size`. What is left of a wide basket is spread over `tiles` join keys."""
-        *prefix, last, added = _item_columns(size)
-        sets = occurrences.withColumn("tile", F.pmod(F.hash(last), F.col("tiles")))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        extensions = occurrences.select("basket", *prefix, F.col(last).alias(added), every_tile.alias("tile"))
-        return sets.join(extensions, ["basket", *prefix, "tile"]).where(F.col(last) < F.col(added)).drop("tile")
-
-    def _count(self, occurrences: DataFrame, size: int) -> DataFrame:
-        """The frequent sets among those that occur, counting also the deferred baskets that hold all their items."""
-        items = _item_columns(size)
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
-        if self._deferred is None:
-            return self._frequent(counts)
-        counts = materialize(counts)
-        each_item = F.explode(F.array(*items)).alias("item")
-        to_look_up = counts.select(*items, each_item).join(self._deferred, "item").select(*items, "basket").distinct()
-        found_there = (
-            to_look_up.select("*", each_item)
-            .join(self._in_wide, ["basket", "item"], "left_semi")
-            .groupBy(*items, "basket")
-            .agg((F.count("*") == size).cast("bigint").alias("baskets"))
+            occurrences = materialize(step.occurrences(frequent))
+
+    def _step(self, occurrences: DataFrame, size: int) -> "_Step":
+        return _Step(occurrences, size, self.min_baskets, self._tile_items)
+
+
+class _Step:
+    """From all occurrences of the sets one item smaller, each a `basket` with its `width`, to the sets of `size`."""
+
+    def __init__(self, occurrences: DataFrame, size: int, min_baskets: int, tile_items: int):
+        self.items = [f"item_{number}" for number in range(1, size + 1)]
+        self._min_baskets, self._tile_items = min_baskets, tile_items
+        smaller = self.items[:-1]
+        occurrences = occurrences.select(*smaller, "width", "basket")
+        widest = top_per_group(occurrences, smaller, [F.desc("width"), F.desc("basket")], min_baskets)
+        is_deferred = F.col("position") < min_baskets
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("basket"))
+        self._borders = materialize(
+            widest.groupBy(*smaller)
+            .agg(
+                F.max(F.when(~is_deferred, _place())).alias("border"),
+                F.collect_list(F.when(is_deferred, _place())).alias("deferred"),
+                F.zeroifnull(F.bit_or(F.when(is_deferred, bit))).alias("mask"),
+            )
+            .where(F.isnotnull("border"))
         )
-        complete = counts.unionByName(found_there.drop("basket")).groupBy(*items)
-        return self._frequent(complete.agg(F.sum("baskets").alias("baskets")))
-
-    def _frequent(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("baskets") >= self.min_baskets)
-
-
-def _item_columns(size: int) -> list[str]:
-    return [f"item_{number}" for number in range(1, size + 1)]
+        self._occurrences = materialize(occurrences.join(self._borders.drop("deferred"), smaller))
+
+    def frequent(self) -> DataFrame:
+        """The frequent sets with their number of `baskets`, and those of them that were deferred, `unlisted`."""
+        *prefix, last, added = self.items
+        counted = self._listed().groupBy(*self.items).agg(F.count("*").alias("baskets"), F.max("hope").alias("hope"))
+        hopeful = counted.where(F.col("baskets") + F.col("hope") >= self._min_baskets)
+        for item in (last, added):
+            deferred = self._borders.select(*prefix, F.col(last).alias(item), F.col("deferred").alias(f"of_{item}"))
+            hopeful = hopeful.join(deferred, [*prefix, item])
+        unlisted = F.array_intersect(f"of_{last}", f"of_{added}")
+        baskets = F.col("baskets") + F.size(unlisted)
+        exact = hopeful.select(*self.items, baskets.alias("baskets"), unlisted.alias("unlisted"))
+        return exact.where(F.col("baskets") >= self._min_baskets)
+
+    def occurrences(self, frequent: DataFrame) -> DataFrame:
+        listed = self._listed().drop("hope").join(frequent, self.items, "left_semi")
+        return listed.unionByName(frequent.select(*self.items, F.inline("unlisted")))
+
+    def _listed(self) -> DataFrame:
+        """Where a leading set meets another. Their masks bound the deferred baskets they can share, their `hope`."""
+        *prefix, last, added = self.items
+        tiles = F.ceil(F.col("width") / self._tile_items).cast("int")
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+        leading = self._occurrences.where(_place() <= F.col("border")).withColumn("tile", every_tile)
+        others = self._occurrences.withColumn("tile", F.pmod(F.hash(last), tiles)).drop("width")
+        others = others.withColumnsRenamed({last: added, "border": "other_border", "mask": "other_mask"})
+        border, other_border = F.col("border"), F.col("other_border")
+        leads = (border > other_border) | (border == other_border) & (F.col(last) < F.col(added))
+        unshared = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not("other_mask")))
+        met = leading.join(others, ["basket", *prefix, "tile"]).where(leads)
+        pair = F.least(last, added).alias(last), F.greatest(last, added).alias(added)
+        return met.select(*prefix, *pair, "width", "basket", (self._min_baskets - 1 - unshared).alias("hope"))
+
+
+def _place() -> Column:
+    """Orders baskets from narrow to wide, without ties."""
+    return F.struct("width", "basket")

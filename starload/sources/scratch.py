@@ -28,11 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
-    folder = TemporaryFolder(spark, shared_root(spark), label)
-    made_in_scope = _scope.get()
-    if made_in_scope is not None:
-        made_in_scope.append(folder)
-    return folder.location
+    return _new_folder(spark, label).location
 
 
 @contextmanager
@@ -71,6 +67,26 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, seen.get["measure"]
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Column) -> DataFrame:
+    """Apply `step` while the aggregate `unfinished` holds for its result. Each stored pass frees the one before."""
+    folder = _new_folder(rows.sparkSession, "pass")
+    rows, goes_on = _store(rows, folder.location), True
+    while goes_on:
+        previous, folder, seen = folder, _new_folder(rows.sparkSession, "pass"), Observation()
+        rows = _store(step(rows).observe(seen, unfinished.alias("unfinished")), folder.location)
+        goes_on = seen.get["unfinished"]
+        previous.discard()
+    return rows
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark), label)
+    made_in_scope = _scope.get()
+    if made_in_scope is not None:
+        made_in_scope.append(folder)
+    return folder
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

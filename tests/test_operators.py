@@ -124,8 +124,8 @@ def test_components_hold_the_nodes_that_reach_each_other(frame, tangled):
     assert components_of(frame(EDGES, *edges)) == sorted(map(sorted, set(map(frozenset, reached.values()))))
 
 
-@pytest.mark.parametrize("wide", [256, 5])
-def test_itemsets_are_exact_whichever_baskets_count_as_wide(frame, wide):
+@pytest.mark.parametrize("tile_items", [256, 5])
+def test_itemsets_are_exact_however_baskets_are_tiled(frame, tile_items):
     random = Random(5)
     contents = [random.sample(range(24), size) for size in [24, 9, 8, 7, 7, 6, 6, *[1, 2, 3, 4, 5] * 6]]
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
@@ -133,7 +133,7 @@ def test_itemsets_are_exact_whichever_baskets_count_as_wide(frame, wide):
     expected = {items: count for items, count in counts.items() if count >= 3}
     assert 2 < max(map(len, expected)) < 7
 
-    baskets = Baskets(frame("b int, i int", *rows, *rows[:30], (None, 1), (1, None)), "b", "i", 3, wide)
+    baskets = Baskets(frame("b int, i int", *rows, *rows[:30], (None, 1), (1, None)), "b", "i", 3, tile_items)
     assert baskets.total == len(contents)
     assert sorted((tuple(items), count) for items, count in tuples(baskets.sets())) == sorted(expected.items())
     assert sorted(tuples(baskets.pairs())) == sorted((*items, n) for items, n in expected.items() if len(items) == 2)
@@ -146,3 +146,18 @@ def test_a_basket_that_holds_everything_is_not_paired_up(spark):
     rows = items.withColumn("basket", F.explode(F.array(F.lit(-1), neighbours, neighbours + 100_000)))
     pairs = Baskets(rows, "basket", "item", 3).pairs()
     assert tuples(pairs.groupBy(F.col("item_2") - F.col("item_1"), "baskets").count()) == [(1, 3, 50_000)]
+
+
+@pytest.mark.parametrize(("sizes", "catalogue", "minimum"), [([500] * 200, 40_000, 3), ([256, 257, 9], 600, 1)])
+def test_many_wide_baskets_give_exact_pairs(frame, sizes, catalogue, minimum):
+    random, holders = Random(1), defaultdict(list)
+    rows = [(basket, item) for basket, size in enumerate(sizes) for item in random.sample(range(catalogue), size)]
+    for basket, item in rows:
+        holders[item].append(basket)
+    sharing = defaultdict(list)
+    for item in sorted(holders):
+        for baskets in combinations(holders[item], minimum):
+            sharing[baskets].append(item)
+    pairs = {pair for items in sharing.values() for pair in combinations(items, 2)}
+    expected = sorted((one, other, len({*holders[one]} & {*holders[other]})) for one, other in pairs)
+    assert sorted(tuples(Baskets(frame("b int, i int", *rows), "b", "i", minimum).pairs())) == expected
