@@ -232,8 +232,10 @@ DOC_FILES = TableSpec(
 # The layout of each Parquet extract, by the name of its file.
 SHOP_EXTRACTS = {f"shop_{spec.name}": spec for spec in SOURCE_TABLES}
 PRIOR_EXTRACTS = {f"prior_{spec.name}": spec for spec in (DIM_CUSTOMER, DIM_PRODUCT)}
+LATER_EXTRACTS = {f"later_{spec.name}": spec for spec in (ORDERS, ORDER_ITEMS)}
 EXTRACTS = {
     **SHOP_EXTRACTS,
     **PRIOR_EXTRACTS,
+    **LATER_EXTRACTS,
     **{spec.name: spec for spec in (COPY_CONFIG, CUSTOMER_BATCHES, PRODUCT_FEED, RUN_EVENTS, DOC_FILES)},
 }

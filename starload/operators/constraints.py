@@ -8,25 +8,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import all_labels, first_label, stored_length
-from starload.operators.joins import mark_found
+from starload.operators.joins import key_set, mark_found
 from starload.schema import TableSpec
 from starload.sources.scratch import materialize
 
 
 class ConstraintError(ValueError):
-    """A load was refused. `violations` has the number of offending rows for each broken rule."""
+    """A load was refused. `violations` has the number of offending rows for each broken rule.
 
-    def __init__(self, table: str, violations: Mapping[str, int], offered_rows: int | None = None):
+    Where they are known, `offered_rows` counts the load's rows and `violating_rows` those that break any rule.
+    """
+
+    def __init__(
+        self, table: str, violations: Mapping[str, int], offered_rows: int | None, violating_rows: int | None
+    ):
         self.violations = dict(violations)
-        self.offered_rows = offered_rows
+        self.offered_rows, self.violating_rows = offered_rows, violating_rows
         details = ", ".join(f"{rule} ({count} rows)" for rule, count in violations.items())
         super().__init__(f"{table} refused the load: {details}")
 
     @classmethod
-    def raise_for(cls, spec: TableSpec, counts: Mapping[str, int], offered_rows: int | None = None) -> None:
+    def raise_for(
+        cls, spec: TableSpec, counts: Mapping[str, int], offered: int | None = None, violating: int | None = None
+    ) -> None:
         """Raise if any rule has offending rows."""
         if violations := {rule: count for rule, count in counts.items() if count}:
-            raise cls(spec.qualified_name, violations, offered_rows)
+            raise cls(spec.qualified_name, violations, offered, violating)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -54,6 +61,13 @@ def row_rules(spec: TableSpec) -> dict[str, Column]:
     return null_rules(spec) | check_rules(spec)
 
 
+def with_parent_rules(rows: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows marked by a lookup in each column's parent, and for each the condition that is true in orphans."""
+    for column, parent in parents.items():
+        rows = mark_found(rows, key_set(parent, column), column, f"_has_{column}")
+    return rows, {f"unknown_{column}": F.isnotnull(column) & ~F.col(f"_has_{column}") for column in parents}
+
+
 def missing_values(rows: DataFrame, row_key: str, required: Sequence[str]) -> DataFrame:
     """One row for each null in a required column: `row_key`, `column_name`."""
     missing = {name: F.isnull(name) for name in required}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import first_label, joined_labels
-from starload.operators.ordered import number_rows
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,22 +14,18 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
-def merge_dimension(
-    target: DataFrame, source: DataFrame, business_key: str, surrogate_key: str, last_key: int
-) -> DataFrame:
-    """The dimension after merging `source`, which has all its columns but the surrogate key.
+def merge_dimension(target: DataFrame, source: DataFrame, business_key: str) -> DataFrame:
+    """The dimension after merging `source`, from one join.
 
-    Matched members keep their key and take the source's values, nulls included. Members that the
-    source lacks stay. New ones are numbered in the order of their business key, after `last_key`.
+    Matched members take the source's values, nulls included, and keep the columns that it lacks, such
+    as their surrogate key. Members that the source lacks stay. New ones have null in those columns.
     A key that repeats in the source repeats in the result, where the table's rules refuse it.
     """
-    attributes = [name for name in target.columns if name not in (business_key, surrogate_key)]
+    attributes = [name for name in source.columns if name != business_key]
     updates = source.select(business_key, F.struct(*attributes).alias("_update"))
     current = F.coalesce("_update", F.struct(*attributes))
-    existing = target.join(updates, business_key, "left").withColumn("_update", current)
-    unknown = source.join(target, business_key, "left_anti").select(business_key, *attributes)
-    inserted = number_rows(unknown, surrogate_key, [business_key], after=last_key)
-    return existing.select(surrogate_key, business_key, "_update.*").unionByName(inserted).select(*target.columns)
+    merged = target.join(updates, business_key, "full").withColumns({name: current[name] for name in attributes})
+    return merged.select(*target.columns)
 
 
 def merge_actions(

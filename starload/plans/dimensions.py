@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import model
+from starload.functions.shards import SHARD, shard_of
 from starload.functions.text import joined_labels
 from starload.operators.constraints import null_rules, width_rules
 from starload.operators.joins import denormalize
 from starload.operators.merge import latest_rows, merge_dimension
 from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
-from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Table, Warehouse
 
 PLACEHOLDER_NAME = "Unknown"
@@ -34,12 +34,20 @@ def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
     return named.select("product_id", *model.PRODUCT_ATTRIBUTES)
 
 
-@scratch_scope()
 def merge_into(dimension: Table, members: DataFrame) -> int:
-    """Update and insert `members`. A repeated key or a missing value raises and changes nothing."""
-    spec = dimension.spec
-    merged = merge_dimension(dimension.read(), members, spec.business_key, spec.primary_key, dimension.last_key())
-    return dimension.replace(merged)
+    """Update and insert `members`. A repeated key or a missing value raises and changes nothing.
+
+    The columns and the layout that a stream has added to the table are kept.
+    """
+    dimension = dimension.as_stored()
+    key = dimension.spec.business_key
+    merged = merge_dimension(dimension.read(), members, key).sortWithinPartitions(key)
+    return dimension.replace(laid_out(merged, dimension), keys_after=dimension.last_key())
+
+
+def laid_out(members: DataFrame, dimension: Table) -> DataFrame:
+    """Members with their shard, if the dimension is stored in shards."""
+    return members.withColumn(SHARD, shard_of(dimension.spec.business_key)) if dimension.spec.partition_by else members
 
 
 def load_dim_customer(warehouse: Warehouse, customers: DataFrame) -> int:
@@ -85,7 +93,7 @@ def add_placeholders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
     When the customer's record arrives, the usual merge fills the placeholder in under the same key.
     """
-    dimension = warehouse.table(model.DIM_CUSTOMER)
+    dimension = warehouse.table(model.DIM_CUSTOMER).as_stored()
     unknown = (
         orders.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
@@ -95,5 +103,5 @@ def add_placeholders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     added = number_rows(unknown, "customer_sk", ["customer_id"], after=dimension.last_key()).select(
         "customer_id", "customer_sk", F.lit(PLACEHOLDER_NAME).alias("full_name"), "first_order_date", "order_rows"
     )
-    dimension.append(added.select("customer_sk", "customer_id", "full_name"), check_keys=False)
+    dimension.append(laid_out(added.select("customer_sk", "customer_id", "full_name"), dimension), check_keys=False)
     return added

@@ -1,17 +1,15 @@
 """Loads of the sales fact, which has one row per order line."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.money import line_total
-from starload.operators.constraints import ConstraintError
 from starload.operators.joins import resolve_key
-from starload.operators.ordered import number_rows
 from starload.operators.summaries import fingerprint
 from starload.schema import Field, TableSpec
 from starload.session import concurrently
-from starload.sources.scratch import scratch_scope
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.tables import Warehouse
 
 DAILY_FACT_SALES = model.FACT_SALES.extended(partition_by="date_sk")
@@ -45,38 +43,54 @@ def fact_candidates(warehouse: Warehouse, lines: DataFrame, orders: DataFrame) -
     return keyed_lines(warehouse, lines, keyed_orders(warehouse, orders))
 
 
-@scratch_scope()
 def load_fact(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False) -> int:
     """Replace the fact with the storable candidates, and the quarantine table with the others.
 
-    A fact stored `by_day` costs one more shuffle, and can be backfilled and pruned by `date_sk`.
+    The fact is written once. Whether a line is storable is known before the joins, so only the few
+    others go through them for the quarantine. A fact stored `by_day` costs one more shuffle, and can
+    be backfilled, corrected and pruned by `date_sk`.
     """
-    storable, unstorable = _numbered(candidates)
-    fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
+    storable, unstorable = _split(candidates)
     writes = (
-        lambda: fact.replace(storable, check_keys=False),
+        lambda: _replace_fact(warehouse, storable, by_day),
         lambda: warehouse.table(UNSTORABLE_SALES).replace(unstorable),
     )
     facts, _ = concurrently(warehouse.spark, writes)
     return facts
 
 
-@scratch_scope()
 def load_fact_strictly(warehouse: Warehouse, candidates: DataFrame, by_day: bool = False) -> int:
     """Replace the fact with all candidates, or raise `ConstraintError` and keep the previous fact."""
-    fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
-    # The table would refuse these rows too, but only after all of them had been written a second time.
-    seen = Observation()
-    counts = (F.count("*").alias("rows"), F.count_if(F.isnull("line_total")).alias("unstorable"))
-    numbered = number_rows(candidates.select(_FACT_VALUES).observe(seen, *counts), "sale_sk")
-    ConstraintError.raise_for(fact.spec, {"null_line_total": seen.get["unstorable"]}, seen.get["rows"])
-    facts = fact.replace(numbered, check_keys=False)
+    facts = _replace_fact(warehouse, candidates.select(_FACT_VALUES), by_day)
     warehouse.table(UNSTORABLE_SALES).drop()
     return facts
 
 
 @scratch_scope()
 def backfill_days(warehouse: Warehouse, candidates: DataFrame) -> list[int]:
+    """Add to a fact stored by day the lines of members that arrived since its load; returns the days rewritten.
+
+    Keys only grow, so the new members are those above the keys that the fact noted. Only their lines
+    are joined, and none if there are none. Rows already stored keep their keys. To find changes in
+    the lines themselves, use `correct_days`.
+    """
+    fact, members = warehouse.table(DAILY_FACT_SALES), _last_members(warehouse)
+    noted = fact.version().marks
+    if members.items() <= noted.items():
+        return []
+    new_customer, new_product = (F.col(key) > noted[key] if key in noted else F.lit(True) for key in members)
+    # Each part has a condition on one dimension alone, which Spark applies before the joins.
+    gained = materialize(candidates.where(new_customer).unionByName(candidates.where(~new_customer & new_product)))
+    storable, unstorable = _split(gained)
+    days = sorted(day for (day,) in storable.select("date_sk").distinct().collect())
+    earlier = ~new_customer & ~new_product
+    warehouse.table(UNSTORABLE_SALES).update(lambda stored: stored.where(earlier).unionByName(unstorable))
+    rows = fact.read(days).where(earlier).unionByName(storable, allowMissingColumns=True)
+    fact.replace_partitions(days, rows, keys_after=fact.last_key(), check_keys=False, marks=members)
+    return days
+
+
+def correct_days(warehouse: Warehouse, candidates: DataFrame) -> list[int]:
     """Bring a fact stored by day up to the candidates, and return the days that were rewritten.
 
     Days are compared by row count and fingerprint, so late, corrected and withdrawn lines are all
@@ -87,22 +101,31 @@ def backfill_days(warehouse: Warehouse, candidates: DataFrame) -> list[int]:
     changes = _changed_days(candidates, fact.read().unionByName(quarantine.read(), allowMissingColumns=True))
     if not changes:
         return []
-    on_changed_day = F.col("date_sk").isin([day for day, _ in changes])
-    storable, unstorable = _numbered(candidates.where(on_changed_day), after=fact.last_key())
     days = sorted(day for day, is_storable in changes if is_storable)
+    on_changed_day = F.col("date_sk").isin([day for day, _ in changes])
+    storable, unstorable = _split(candidates.where(on_changed_day))
+    options = {"keys_after": fact.last_key(), "check_keys": False, "marks": _last_members(warehouse)}
     writes = (
-        lambda: fact.replace_partitions(days, storable.where(F.col("date_sk").isin(days)), check_keys=False),
+        lambda: fact.replace_partitions(days, storable.where(F.col("date_sk").isin(days)), **options),
         lambda: quarantine.update(lambda stored: stored.where(~on_changed_day).unionByName(unstorable)),
     )
     concurrently(warehouse.spark, writes)
     return days
 
 
-def _numbered(candidates: DataFrame, after: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The storable candidates with their `sale_sk`, and the others, from a single run of the joins."""
+def _split(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The storable candidates in the fact's columns, and the others."""
     is_storable = F.isnotnull("line_total")
-    numbered = number_rows(candidates, "sale_sk", after=after, only=is_storable)
-    return numbered.where(is_storable).drop("order_item_id"), numbered.where(~is_storable).drop("sale_sk")
+    return candidates.where(is_storable).select(_FACT_VALUES), candidates.where(~is_storable)
+
+
+def _replace_fact(warehouse: Warehouse, rows: DataFrame, by_day: bool) -> int:
+    fact = warehouse.table(DAILY_FACT_SALES if by_day else model.FACT_SALES)
+    return fact.replace(rows, keys_after=0, check_keys=False, marks=_last_members(warehouse))
+
+
+def _last_members(warehouse: Warehouse) -> dict[str, int]:
+    return {spec.primary_key: warehouse.table(spec).last_key() for spec in (model.DIM_CUSTOMER, model.DIM_PRODUCT)}
 
 
 def _changed_days(wanted: DataFrame, stored: DataFrame) -> list[tuple[int, bool]]:

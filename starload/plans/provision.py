@@ -11,6 +11,7 @@ from starload import model
 from starload.operators.calendar import calendar, describe_days, whole_years
 from starload.operators.joins import union_all
 from starload.plans.intake import insert_rows
+from starload.runlog.log import RunLog
 from starload.schema import TableSpec, split_name
 from starload.session import concurrently
 from starload.sources.literal import literal_rows
@@ -56,7 +57,8 @@ def census(warehouse: Warehouse, specs: Iterable[TableSpec] = model.ALL_TABLES)
     """The `column_count` and `row_count` of each table as it is stored, by `layer` and `table_name`."""
 
     def count(spec: TableSpec) -> DataFrame:
-        rows = warehouse.named(spec.namespace, spec.name).read()
+        table = warehouse.named(spec.namespace, spec.name)
+        rows = RunLog(warehouse).runs() if spec == model.ETL_LOG else table.read()
         return rows.agg(
             F.lit(spec.namespace).alias("layer"),
             F.lit(spec.name).alias("table_name"),

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import model
-from starload.functions.money import MONEY, money_sum
+from starload.functions.money import MONEY, money_or_zero, money_sum
+from starload.operators.changes import change_totals, changed_rows
 from starload.operators.constraints import ConstraintError
-from starload.operators.joins import union_all
-from starload.plans import dimensions, facts, feeds, intake, provision, staging
-from starload.plans.star import STAGE_JOB, Shop, load_dimensions, load_star, refresh
+from starload.operators.joins import union_all, union_labelled
+from starload.plans import change_feed, dimensions, facts, feeds, intake, provision, rule_trials, staging
+from starload.plans.star import STAGE_JOB, LoadOptions, Shop, load_dimensions, load_star, refresh
 from starload.plans.trial import prior_warehouse, scratch_warehouse
 from starload.reports.star import StoredStar
 from starload.runlog.log import RunLog
+from starload.schema import TableSpec
+from starload.session import concurrently
 from starload.sources.extracts import Extracts
 from starload.sources.jdbc import session_database
 from starload.sources.literal import literal_rows
@@ -82,6 +85,26 @@ def stage_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.withColumn("run_status", F.lit(log.last_status(STAGE_JOB)))
 
 
+def stage_truncation_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the product feed in logged runs that forbid or allow truncation, to see which rows each policy takes."""
+    return rule_trials.truncation_trials(Warehouse.temporary(spark), Extracts(spark, sf_dir).read("product_feed"))
+
+
+def table_append_constrained(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append customers under their widths and lines under their foreign keys, refusing or quarantining offenders."""
+    read = Extracts(spark, sf_dir).read
+    warehouse = Warehouse.temporary(spark, enforce_widths=True, enforce_foreign_keys=True)
+
+    def trials(spec: TableSpec, extract: str) -> DataFrame:
+        for key, parent in spec.foreign_keys.items():
+            warehouse.table(parent).replace(read(f"shop_{parent.name}").select(key))
+        return rule_trials.append_trials(warehouse.table(spec), read(extract))
+
+    offers = (rule_trials.NARROW_CUSTOMERS, "customer_batches"), (rule_trials.LINKED_LINES, "shop_order_items")
+    reports = concurrently(spark, [partial(trials, *offer) for offer in offers])
+    return union_labelled("table_name", {spec.name: report for (spec, _), report in zip(offers, reports)})
+
+
 def staging_load_from_query(spark: SparkSession, sf_dir: str, sql: str = IDENTIFIED_BATCH_ROWS) -> DataFrame:
     """Stage the customers, then replace them with the result of a source query, matching columns by name."""
     extracts, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
@@ -221,6 +244,44 @@ def fact_backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fact_correct_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the fact by day, then bring it up to a later extract, rewriting only the days whose facts differ."""
+    extracts = Extracts(spark, sf_dir)
+    warehouse = prior_warehouse(extracts)
+    fact = warehouse.table(facts.DAILY_FACT_SALES)
+    load_star(warehouse, Shop.extracted(extracts), LoadOptions(by_day=True))
+    before = fact.read().drop("sale_sk")
+    later = facts.fact_candidates(warehouse, extracts.read("later_order_items"), extracts.read("later_orders"))
+    rewritten = F.col("date_sk").isin(facts.correct_days(warehouse, later))
+    after = fact.read().drop("sale_sk")
+    changes = change_totals(changed_rows(before.where(rewritten), after.where(rewritten)), "date_sk")
+    totals = after.groupBy("date_sk").agg(F.count("*").alias("rows_after"), F.sum("line_total").alias("revenue"))
+    days = totals.join(changes, "date_sk", "full").fillna(0, ["rows_after", "rows_removed", "rows_added"])
+    return days.select(
+        "date_sk",
+        (F.col("rows_after") + F.col("rows_removed") - F.col("rows_added")).alias("rows_before"),
+        "rows_removed",
+        "rows_added",
+        "rows_after",
+        money_or_zero("revenue").alias("revenue_after"),
+        rewritten.alias("rewritten"),
+    )
+
+
+def extract_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the changes between two full extracts of orders and lines, and list each key that they affect."""
+    read, warehouse = Extracts(spark, sf_dir).read, Warehouse.temporary(spark)
+    tables = {f"shop_{spec.name}": later for later, spec in model.LATER_EXTRACTS.items()}
+
+    def actions(earlier: str, later: str) -> DataFrame:
+        spec = model.EXTRACTS[earlier]
+        feed = change_feed.store_changes(warehouse, spec, read(earlier), read(later))
+        return change_feed.key_actions(read(earlier), feed, spec.primary_key)
+
+    found = concurrently(spark, [partial(actions, *names) for names in tables.items()])
+    return union_labelled("table_name", dict(zip(tables, found)))
+
+
 def warehouse_load_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge both dimensions, reload the fact, and read every fact back through its three dimension keys."""
     extracts = Extracts(spark, sf_dir)
@@ -235,15 +296,4 @@ def source_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a warehouse from nothing, through logged staging, and give the control totals of each day."""
     warehouse = Warehouse.temporary(spark)
     refresh(Extracts(spark, sf_dir), warehouse, str(uuid4()))
-    sales = StoredStar(warehouse).sales(
-        "date_sk", "order_id", "customer_id", "product_id", "category_name", "quantity", "line_total"
-    )
-    return sales.groupBy("date_sk").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_if(F.isnull("category_name")).alias("uncategorised_rows"),
-        F.sum("quantity").alias("units"),
-        money_sum("line_total").alias("revenue"),
-    )
+    return StoredStar(warehouse).control_totals()

@@ -1,6 +1,6 @@
 """What the loads must store, restated in DuckDB SQL over the extracts. The tests hold the Spark jobs against these."""
 
-from starload.model import SHOP_EXTRACTS
+from starload.model import LATER_EXTRACTS, SHOP_EXTRACTS
 from starload.reports.sql import FACTS, LINES, MEMBERS
 
 WAREHOUSE_SETUP = """
@@ -130,23 +130,9 @@ FROM typed SEMI JOIN shop_categories USING (category_id)
 WHERE length(rtrim(product_name, ' ')) <= 200 AND price IS NOT NULL
 """
 
-
-def surrogate_key(member: str) -> str:
-    """The prior key, or else the next free one in the order of the ids."""
-    return f"""
-    coalesce({member}_sk, (SELECT coalesce(max({member}_sk), 0) FROM prior_dim_{member})
-                          + row_number() OVER (PARTITION BY {member}_sk ORDER BY {member}_id)) AS {member}_sk"""
-
-
-DIM_CUSTOMER_LOAD = f"""
-WITH {MEMBERS}
-SELECT {surrogate_key("customer")}, c.* FROM customers c LEFT JOIN prior_dim_customer USING (customer_id)
-"""
-
-DIM_PRODUCT_LOAD = f"""
-WITH {MEMBERS}
-SELECT {surrogate_key("product")}, p.* FROM products p LEFT JOIN prior_dim_product USING (product_id)
-"""
+# New members get their keys in no particular order, so the tests check the keys by themselves.
+DIM_CUSTOMER_WITHOUT_KEYS = f"WITH {MEMBERS} FROM customers"
+DIM_PRODUCT_WITHOUT_KEYS = f"WITH {MEMBERS} FROM products"
 
 LATEST_CUSTOMERS = """
 latest AS (
@@ -155,14 +141,14 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch_date DESC NULLS LAST, row_id DESC) = 1
 )"""
 
-CUSTOMER_BATCH_REPLAY = f"""
+REPLAYED_CUSTOMERS_WITHOUT_KEYS = f"""
 WITH sound AS (
     SELECT batch_date FROM customer_batches GROUP BY batch_date
     HAVING count(DISTINCT customer_id) = count(*) AND count(full_name) = count(*) AND 0 = count(*) FILTER (
         length(rtrim(full_name, ' ')) > 200 OR length(rtrim(city, ' ')) > 100 OR length(rtrim(country_code, ' ')) > 2)
 ),
 usable AS (FROM customer_batches SEMI JOIN sound USING (batch_date)), {LATEST_CUSTOMERS}
-SELECT {surrogate_key("customer")}, l.* FROM latest l LEFT JOIN prior_dim_customer USING (customer_id)
+FROM latest
 """
 
 LATE_CUSTOMER_PLACEHOLDERS = """
@@ -231,3 +217,73 @@ SELECT date_sk, count(*) AS fact_rows, count(DISTINCT order_id) AS order_count,
        count(*) - count(category_name) AS uncategorised_rows, sum(quantity)::BIGINT AS units, sum(amount) AS revenue
 FROM facts SEMI JOIN shop_customers USING (customer_id) SEMI JOIN shop_products USING (product_id) GROUP BY date_sk
 """
+
+STAGE_TRUNCATION_POLICY = f"""
+WITH {_TYPED_FEED},
+judged AS (
+    SELECT price, (unit_price IS NULL) = (price IS NULL) AND (created_at IS NULL) = (made IS NULL) AS converts,
+           coalesce(length(rtrim(split_part(unit_price, '.', 2), '0 ')) > 2, false)
+               OR coalesce(rtrim(split_part(created_at, '.', 2), '0 ') <> '', false) AS lossy
+    FROM typed
+),
+runs AS (
+    SELECT run_no, count(converts) AS offered_rows, coalesce(sum(price), 0) AS total,
+           count(*) FILTER (NOT converts OR lossy AND run_no <= 2) = 0 AS succeeds
+    FROM (VALUES (1), (2), (3), (4)) AS numbers(run_no)
+    LEFT JOIN judged ON run_no = 4 OR converts AND (run_no > 1 OR NOT lossy) GROUP BY run_no
+)
+SELECT run_no, offered_rows, if(succeeds, 'SUCCESS', 'FAILED') AS run_status,
+       if(succeeds, offered_rows, NULL) AS row_count, if(succeeds, total, NULL) AS price_total
+FROM runs
+"""
+
+TABLE_APPEND_CONSTRAINED = """
+WITH judged AS (
+    SELECT 'customers' AS table_name, count(*) AS offered, count(*) FILTER (
+        length(rtrim(full_name, ' ')) > 200 OR length(rtrim(email, ' ')) > 200
+        OR length(rtrim(city, ' ')) > 100 OR length(rtrim(country_code, ' ')) > 2) AS bad
+    FROM customer_batches
+    UNION ALL
+    SELECT 'order_items', count(*), count(*) FILTER (
+        order_id IS NOT NULL AND NOT EXISTS (FROM shop_orders o WHERE o.order_id = l.order_id)
+        OR product_id IS NOT NULL AND NOT EXISTS (FROM shop_products p WHERE p.product_id = l.product_id))
+    FROM shop_order_items l
+)
+SELECT table_name, attempt, offered - if(attempt = 1, bad, 0) AS offered_rows,
+       if(attempt = 1, 0, bad) AS violating_rows,
+       attempt <> 2 OR bad = 0 AS committed, (offered - bad) * (attempt - (attempt > 1 AND bad > 0)::INT) AS rows_after,
+       if(attempt = 3, bad, 0) AS quarantined_rows
+FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM judged)
+"""
+
+EXTRACT_CHANGE_FEED = " UNION ALL ".join(
+    f"""
+    SELECT 'shop_{spec.name}' AS table_name, {spec.primary_key} AS key_value,
+           CASE WHEN NOT bool_or(part = 'before') THEN 'insert' WHEN NOT bool_or(part = 'after') THEN 'delete'
+                ELSE 'update' END AS action,
+           count(*) FILTER (part = 'before') AS rows_before, count(*) FILTER (part = 'after') AS rows_after,
+           count(*) FILTER (part = 'removed') AS rows_removed, count(*) FILTER (part = 'added') AS rows_added
+    FROM (
+        SELECT 'before' AS part, * FROM shop_{spec.name} UNION ALL SELECT 'after', * FROM {later}
+        UNION ALL SELECT 'removed', * FROM (FROM shop_{spec.name} EXCEPT ALL FROM {later})
+        UNION ALL SELECT 'added', * FROM (FROM {later} EXCEPT ALL FROM shop_{spec.name})
+    )
+    GROUP BY key_value HAVING rows_removed + rows_added > 0
+    """
+    for later, spec in LATER_EXTRACTS.items()
+)
+
+_DAY_FACTS = "SELECT date_sk, order_id, customer_id, product_id, quantity, unit_price, amount FROM facts"
+
+FACT_CORRECT_DAYS = f"""
+WITH earlier AS (WITH {FACTS} {_DAY_FACTS}), later AS (WITH {FACTS.replace("shop_order", "later_order")} {_DAY_FACTS})
+SELECT date_sk, count(*) FILTER (part = 'before') AS rows_before, count(*) FILTER (part = 'removed') AS rows_removed,
+       count(*) FILTER (part = 'added') AS rows_added, count(*) FILTER (part = 'after') AS rows_after,
+       coalesce(sum(amount) FILTER (part = 'after'), 0) AS revenue_after, rows_removed + rows_added > 0 AS rewritten
+FROM (
+    SELECT 'before' AS part, * FROM earlier UNION ALL SELECT 'after', * FROM later
+    UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM later)
+    UNION ALL SELECT 'added', * FROM (FROM later EXCEPT ALL FROM earlier)
+)
+GROUP BY date_sk
+"""

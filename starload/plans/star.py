@@ -11,7 +11,8 @@ from starload.plans import facts
 from starload.plans.dimensions import add_placeholders, load_dim_customer, load_dim_product
 from starload.plans.provision import cover_years, create_missing, standard_copy_config
 from starload.plans.staging import stage
-from starload.runlog.log import SUCCESS, RunLog
+from starload.runlog.calls import SUCCESS
+from starload.runlog.log import RunLog
 from starload.session import concurrently
 from starload.sources.extracts import Extracts, Source
 from starload.sources.scratch import scratch_scope
@@ -83,18 +84,19 @@ def load_star(warehouse: Warehouse, shop: Shop, options: LoadOptions = LoadOptio
     if options.strict:
         return facts.load_fact_strictly(warehouse, candidates, options.by_day)
     if options.by_day and fact.version().partition_by:
-        facts.backfill_days(warehouse, candidates)
+        facts.correct_days(warehouse, candidates)
         return fact.read().count()
     return facts.load_fact(warehouse, candidates, options.by_day)
 
 
-def stage_all(source: Source, warehouse: Warehouse, run_id: str) -> int:
+def stage_all(source: Source, warehouse: Warehouse, run_id: str, allow_truncation: bool = True) -> int:
     """Make the copies of the warehouse's control table, raising if any failed. Returns the rows copied."""
 
     def read_control() -> DataFrame:
         return warehouse.existing(model.COPY_CONFIG).read()
 
-    copies = stage(source, warehouse, read_control, RunLog(warehouse), run_id, STAGE_JOB)
+    log = RunLog(warehouse)
+    copies = stage(source, warehouse, read_control, log, run_id, STAGE_JOB, allow_truncation=allow_truncation)
     if failures := [f"{copy.sink_name}: {copy.error}" for copy in copies if not copy.copied]:
         raise StagingError("\n".join(failures))
     return sum(copy.rows for copy in copies)
@@ -111,9 +113,15 @@ def load_staged(warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOp
     return log.record(run_id, LOAD_JOB, lambda: load_star(warehouse, Shop.staged(warehouse), options))
 
 
-def refresh(source: Source, warehouse: Warehouse, run_id: str, options: LoadOptions = LoadOptions()) -> int:
+def refresh(
+    source: Source,
+    warehouse: Warehouse,
+    run_id: str,
+    options: LoadOptions = LoadOptions(),
+    allow_truncation: bool = True,
+) -> int:
     """Create any missing tables, stage the source and, only if every copy succeeded, load the star."""
     spark = warehouse.spark
     create_missing(warehouse, standard_copy_config(spark), calendar(spark, model.FIRST_DAY, model.LAST_DAY))
-    stage_all(source, warehouse, run_id)
+    stage_all(source, warehouse, run_id, allow_truncation)
     return load_staged(warehouse, run_id, options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.dates import within_days
-from starload.functions.money import line_total
+from starload.functions.money import line_total, money_sum
 from starload.operators.calendar import calendar
 from starload.operators.joins import union_all
 from starload.plans.dimensions import customer_members, product_members
@@ -64,6 +64,28 @@ class StoredStar:
     def days(self) -> DataFrame:
         return self.warehouse.existing(model.DIM_DATE).read()
 
+    def control_totals(self) -> DataFrame:
+        """Each day's facts, distinct orders, customers and products, uncategorised facts, units and revenue.
+
+        Surrogate keys stand for ids one to one, so the only lookup is the category of each day's products.
+        """
+        fact = self.warehouse.existing(model.FACT_SALES).read()
+        sold = fact.groupBy("date_sk", "product_sk").agg(
+            F.count("*").alias("rows"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")
+        )
+        parts = sold.join(self.products().select("product_sk", "category_name"), "product_sk")
+        for key in ("order_id", "customer_sk"):
+            parts = parts.unionByName(fact.select("date_sk", key).distinct(), allowMissingColumns=True)
+        return parts.groupBy("date_sk").agg(
+            F.sum("rows").alias("fact_rows"),
+            F.count("order_id").alias("order_count"),
+            F.count("customer_sk").alias("customer_count"),
+            F.count("product_sk").alias("product_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("category_name"), F.col("rows")))).alias("uncategorised_rows"),
+            F.sum("units").alias("units"),
+            money_sum("revenue").alias("revenue"),
+        )
+
 
 @dataclass(frozen=True)
 class UpcomingStar:

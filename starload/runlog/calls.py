@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from starload.functions.text import all_labels
 from starload.model import ETL_LOG
 from starload.operators.ordered import max_before, min_after, number_rows, with_running
-from starload.runlog.log import STARTED
 from starload.sources.scratch import scratch_scope
 from starload.sources.tables import Warehouse
 
+STARTED = "STARTED"
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+
 CALL_ORDER = ("event_at", "event_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import seconds_between
 from starload.operators.ordered import min_after, sum_before, with_running
 from starload.operators.summaries import mark_middle
-from starload.runlog.log import FAILED, STARTED, SUCCESS
+from starload.runlog.calls import FAILED, STARTED, SUCCESS
 from starload.sources.scratch import materialize
 
 START_ORDER = ("started_at", "start_event_id")

@@ -1,19 +1,19 @@
 """The warehouse's own run log: one row per run, opened at its start and closed with its outcome."""
 
+import json
+import time
 from collections.abc import Callable
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import moment
-from starload.model import ETL_LOG
+from starload.model import ETL_LOG, RUN_EVENTS
+from starload.operators.ordered import number_rows
+from starload.runlog.calls import FAILED, STARTED, SUCCESS, pair_runs
 from starload.sources.tables import Warehouse
 
-STARTED = "STARTED"
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
-
 
 def utc_clock() -> datetime:
     """The current UTC time in whole seconds, without a zone."""
@@ -21,35 +21,26 @@ def utc_clock() -> datetime:
 
 
 class RunLog:
-    """Writes and reads `warehouse.etl_log`, which jobs that run at the same time may share."""
+    """Writes and reads `warehouse.etl_log`, which jobs that run at the same time may share.
+
+    Each call adds one small file of a name of its own and changes nothing else. The log is the runs
+    that the table holds, followed by those that these calls describe. Dropping the table resets both.
+    """
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime] = utc_clock):
         self.table = warehouse.table(ETL_LOG)
         self.clock = clock
+        self._files = warehouse.files
 
     def start(self, run_id: str, job_name: str) -> None:
         """Add an open row, even if the run id has been used before."""
-        opened = (
-            (F.zeroifnull(F.max("log_id")) + 1).alias("log_id"),
-            F.lit(run_id).alias("run_id"),
-            F.lit(job_name).alias("job_name"),
-            moment(self.clock()).alias("started_at"),
-            F.lit(STARTED).alias("status"),
-        )
-        self._update(lambda runs: runs.unionByName(runs.agg(*opened), allowMissingColumns=True))
+        self._add_call(run_id=run_id, job_name=job_name, status=STARTED)
 
     def end(self, run_id: str, status: str, rows_copied: int | None = None) -> None:
         """Close every open row of the run. Closed rows keep their outcome, and an unknown run changes nothing."""
         if status not in (SUCCESS, FAILED):
             raise ValueError(f"a run ends as {SUCCESS} or {FAILED}, not as {status!r}")
-        is_open = (F.col("run_id") == run_id) & (F.col("status") == STARTED)
-        outcome = {
-            "finished_at": moment(self.clock()),
-            "status": F.lit(status),
-            "rows_copied": F.lit(rows_copied).cast("bigint"),
-        }
-        closed = {name: F.when(is_open, value).otherwise(F.col(name)) for name, value in outcome.items()}
-        self._update(lambda runs: runs.withColumns(closed))
+        self._add_call(run_id=run_id, status=status, rows_copied=rows_copied)
 
     def record(self, run_id: str, job_name: str, job: Callable[[], int]) -> int:
         """Run a job that returns its number of rows, logging its start and its outcome. Errors are raised again."""
@@ -62,14 +53,42 @@ class RunLog:
         self.end(run_id, SUCCESS, rows)
         return rows
 
+    def runs(self) -> DataFrame:
+        """All runs, numbered in the order of their starts."""
+        stored, folder = self.table.read(), self._calls_folder()
+        if not self._files.exists(folder):
+            return stored
+        calls = self.table.spark.read.schema(RUN_EVENTS.schema).json(folder, pathGlobFilter="*.json")
+        is_open = F.col("status") == STARTED
+        reopened = stored.where(is_open).withColumnsRenamed({"log_id": "event_id", "started_at": "event_at"})
+        paired = pair_runs(calls.unionByName(reopened.drop("finished_at")))
+        last_id, start = self.table.last_key(), F.col("start_event_id")
+        numbered = number_rows(paired, "log_id", ["started_at", start], after=last_id, only=start > last_id)
+        derived = numbered.withColumn("log_id", F.coalesce("log_id", start)).select(ETL_LOG.columns)
+        return stored.where(~is_open).unionByName(derived)
+
     def history(self) -> DataFrame:
         """All runs, newest first."""
-        return self.table.read().orderBy(F.desc("log_id"))
+        return self.runs().orderBy(F.desc("log_id"))
 
     def last_status(self, job_name: str) -> str | None:
-        """The status of the job's newest run, if it has had one."""
-        newest = self.history().where(F.col("job_name") == job_name).first()
-        return newest.status if newest else None
+        """The status of the job's newest run, if it has had one. Only the calls since its start are opened."""
+        folder, outcomes = self._calls_folder(), {}
+        for name in reversed(self._files.names(f"{folder}/*.json")):
+            call = json.loads(self._files.read_text(f"{folder}/{name}"))
+            if call["status"] != STARTED:
+                outcomes[call["run_id"]] = call["status"]
+            elif call["job_name"] == job_name:
+                return outcomes.get(call["run_id"], STARTED)
+        newest = self.table.read().where(F.col("job_name") == job_name).orderBy(F.desc("log_id")).first()
+        if newest is None:
+            return None
+        return outcomes.get(newest.run_id, STARTED) if newest.status == STARTED else newest.status
+
+    def _add_call(self, **call) -> None:
+        self.table.create()
+        call |= {"event_id": time.time_ns(), "event_at": self.clock().isoformat()}
+        self._files.create_text(f"{self._calls_folder()}/{call['event_id']:020}-{uuid4().hex}.json", json.dumps(call))
 
-    def _update(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.table.update(change, check_keys=False)
+    def _calls_folder(self) -> str:
+        return f"{self.table.location}/calls-since-{self.table.version().since}"

@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system Spark can reach."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,14 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def uri(self, path: str) -> str:
+        """The path in full, with the scheme that Spark would read it by."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -32,24 +41,32 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
+        """Create a small file that readers see whole or not at all. All racers but one get `FileExistsError`."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+        try:
+            if self.is_on_local_disk:
+                # There a rename would replace the winner's file, whereas a hard link refuses to.
+                os.link(*(self._system.pathToFile(self._path(name)).getPath() for name in (draft, path)))
+            else:
+                self.move(draft, path)
+        finally:
+            self._system.delete(self._path(draft), False)
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
     def move(self, origin: str, destination: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
+        if not self.exists(destination) and self._system.rename(self._path(origin), self._path(destination)):
+            return
         if self.exists(destination):
             raise FileExistsError(destination)
-        if not self._system.rename(self._path(origin), self._path(destination)):
-            raise OSError(f"could not move {origin} to {destination}")
+        raise OSError(f"could not move {origin} to {destination}")
 
 
 class TemporaryFolder(Files):

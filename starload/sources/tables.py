@@ -13,23 +13,28 @@ Nothing is deleted here: `Table.unused_folders` tells a retention job what it ma
 
 import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from starload.functions.text import first_label
+from starload.operators import constraints
 from starload.operators.conform import conform, quoted
-from starload.operators.constraints import ConstraintError, repeated_key_counts, row_rules, width_rules
-from starload.schema import IDENTIFIER, TableSpec
+from starload.operators.constraints import ConstraintError
+from starload.schema import IDENTIFIER, Field, TableSpec
 from starload.session import tune
 from starload.sources.files import Files
 from starload.sources.literal import literal_rows
-from starload.sources.scratch import scratch_folder
+from starload.sources.numbering import Numbering
+from starload.sources.scratch import materialize, scratch_folder, scratch_scope
 
+UPDATE_ATTEMPTS = 20
 _WRITE = "starload_write"
 
 
@@ -37,21 +42,43 @@ class MissingTable(LookupError):
     """A job needs a table that has not been created."""
 
 
+class Batch(NamedTuple):
+    """A micro-batch. Its number means something only within its stream, which a new checkpoint begins anew."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """A table's columns (none if it does not exist), folders, greatest key if known, and last stream batch."""
+    """A table as published: its columns (none if it does not exist), its folders and its greatest key, if known.
+
+    `since` is the version that created it. `batches` has the last one taken from each stream, and
+    `marks` whatever else a load noted of how far it had come.
+    """
 
     number: int = 0
     schema: dict | None = None
+    since: int = 0
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     last_key: int | None = None
-    batch_id: int = -1
+    numbering: Numbering | None = None
+    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, files: Files, location: str) -> "Version":
         name = files.last_name(f"{location}/_versions/*.json")
-        return cls(**json.loads(files.read_text(f"{location}/_versions/{name}"))) if name else cls()
+        stored = json.loads(files.read_text(f"{location}/_versions/{name}")) if name else {}
+        version = cls(**{key: value for key, value in stored.items() if key in cls.__dataclass_fields__})
+        return replace(version, numbering=Numbering(**stored["numbering"])) if version.numbering else version
+
+    def has_taken(self, batch: Batch) -> bool:
+        return batch.number <= self.batches.get(batch.stream, -1)
+
+    def partitions(self) -> set[int]:
+        return {int(folder.rpartition("=")[2]) for folder in self.folders} if self.partition_by else set()
 
     def folders_of(self, partitions: Collection[int]) -> list[str]:
         if self.folders and not self.partition_by:
@@ -63,17 +90,20 @@ class Version:
 class Table:
     """A stored table that enforces its declaration. Every change happens whole or not at all.
 
-    Changes match columns by name and return the number of rows written. They accept two options:
-    `check_keys=False` saves the uniqueness check where keys are unique by construction, and
-    `batch_id` makes a change that a stream delivers again do nothing.
+    Changes match columns by name and return the number of rows written. They accept these options:
+
+    - `keys_after` gives the rows without a primary key the consecutive ones after it, in any order.
+    - `check_keys=False` saves the uniqueness check where keys are unique by construction.
+    - `batch` makes a change that its stream delivers again do nothing.
+    - `marks` are published together with the change.
     """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
         self.spec = spec
         self.location = warehouse.location_of(spec.namespace, spec.name)
         self._files = warehouse.files
-        self._enforce_widths = warehouse.enforce_widths
 
     def version(self) -> Version:
         return Version.latest(self._files, self.location)
@@ -81,22 +111,36 @@ class Table:
     def exists(self) -> bool:
         return self.version().schema is not None
 
+    def as_stored(self) -> "Table":
+        """This table, with any further columns and the layout that another job has stored it in."""
+        stored = self.warehouse.find(self.spec.namespace, self.spec.name)
+        if stored is None:
+            return self
+        further = (column for column in stored.spec.fields if column.name not in self.spec.columns)
+        return self.warehouse.table(self.spec.extended(*further, partition_by=stored.spec.partition_by))
+
+    def quarantine(self) -> "Table":
+        """Where `append` sets rows aside, each with a `broken_rule`."""
+        spec = TableSpec.unconstrained("quarantine", f"{self.spec.namespace}_{self.spec.name}", self.spec.schema)
+        return self.warehouse.table(spec.extended(Field("broken_rule", StringType())))
+
     def last_key(self) -> int:
         """The value after which new primary keys continue: the greatest one written, or 0."""
         current = self.version()
         if current.last_key is None and current.folders:
-            return self._scan(current.folders).agg(F.max(self.spec.primary_key)).first()[0] or 0
+            return self._scan(current).agg(F.max(self.spec.primary_key)).first()[0] or 0
         return current.last_key or 0
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or with its first rows, unless it exists."""
+        """Create the table, empty or with its first rows, unless it exists or another job is quicker."""
         current = self.version()
         if current.schema is not None:
             return
-        if rows is None:
-            self._publish(self._successor(current))
-        else:
-            self._change(current, [], rows)
+        with suppress(FileExistsError):
+            if rows is None:
+                self._publish(self._successor(current))
+            else:
+                self._change(current, [], rows)
 
     def drop(self) -> None:
         """Drop the table, if it exists."""
@@ -107,32 +151,45 @@ class Table:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as published now, or those of some partitions. Later changes do not affect the result."""
         current = self.version()
-        return self._scan(current.folders if partitions is None else current.folders_of(partitions))
+        return self._scan(current if partitions is None else replace(current, folders=current.folders_of(partitions)))
+
+    def acceptable(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that, each by itself, break no rule that the table enforces."""
+        return self._with_broken_rule(rows).where(F.isnull("broken_rule")).drop("broken_rule")
 
     def replace(self, rows: DataFrame, **options) -> int:
         """Make `rows` the table's whole content."""
         return self._change(self.version(), [], rows, **options)
 
-    def append(self, rows: DataFrame, **options) -> int:
-        """Add `rows`, leaving the stored files alone."""
+    def append(self, rows: DataFrame, quarantine: bool = False, **options) -> int:
+        """Add `rows`, leaving the stored files alone.
+
+        With `quarantine`, rows that break a rule are set aside first; only a repeated key then refuses the rest.
+        """
         current = self.version()
-        return self._change(current, current.folders, rows, **options)
+        if not quarantine:
+            return self._change(current, current.folders, rows, **options)
+        with scratch_scope():
+            judged = materialize(self._with_broken_rule(rows))
+            self.quarantine().append(judged.where(F.isnotnull("broken_rule")), **options)
+            return self.append(judged.where(F.isnull("broken_rule")).drop("broken_rule"), **options)
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame, **options) -> int:
-        """Make `rows` the content of the given partitions, leaving the files of all others alone."""
+        """Empty the given partitions and add `rows`, leaving the stored files of all others alone."""
         current = self.version()
         kept = sorted(set(current.folders) - set(current.folders_of(partitions)))
         return self._change(current, kept, rows, **options)
 
     def update(self, change: Callable[[DataFrame], DataFrame], **options) -> int:
-        """Replace the content with `change` of it, starting over whenever another writer publishes first."""
-        while True:
+        """Replace the content with `change` of it, starting over some times if another writer publishes first."""
+        for _ in range(UPDATE_ATTEMPTS):
             current = self.version()
             with suppress(FileExistsError):
-                return self._change(current, [], change(self._scan(current.folders)), **options)
+                return self._change(current, [], change(self._scan(current)), **options)
+        raise FileExistsError(f"other writers keep changing {self.spec.qualified_name}")
 
     def compact(self) -> int:
-        """Rewrite the many small files that appends leave as few large ones."""
+        """Rewrite the many small files that appends leave as few large ones, which hold their keys plainly."""
         return self.update(lambda rows: rows.hint("rebalance"), check_keys=False)
 
     def unused_folders(self) -> list[str]:
@@ -142,39 +199,77 @@ class Table:
         return [f"{self.location}/{name}" for name in present if name not in used]
 
     def _change(
-        self, current: Version, kept: list[str], rows: DataFrame, check_keys: bool = True, batch_id: int | None = None
+        self,
+        current: Version,
+        kept: list[str],
+        rows: DataFrame,
+        keys_after: int | None = None,
+        check_keys: bool = True,
+        batch: Batch | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> int:
-        if batch_id is not None and batch_id <= current.batch_id:
+        spec = self.spec
+        if batch and current.has_taken(batch):
             # A stateful stream saves its state only if the batch is computed.
             rows.write.save(format="noop", mode="append")
             return 0
-        if kept and current.partition_by != self.spec.partition_by:
-            raise ValueError(f"{self.spec.qualified_name} is stored in another layout; replace it whole first")
-        written, row_count, greatest_key = self._write(conform(rows, self.spec.schema))
-        folders = kept + written
-        if check_keys and self.spec.unique_keys:
-            repeats = repeated_key_counts(self._scan(folders), self.spec.unique_keys)
-            ConstraintError.raise_for(self.spec, repeats, row_count)
+        if kept and current.partition_by != spec.partition_by:
+            raise ValueError(f"{spec.qualified_name} is stored in another layout; replace it whole first")
+        numbering = current.numbering if kept else None
+        drafting = None if keys_after is None else numbering or Numbering(spec.primary_key, [])
+        written, row_count, greatest_key = self._write(conform(rows, spec.schema), drafting)
+        if drafting and written:
+            settled, last_given = drafting.settled(self._scan(Version(folders=written)), keys_after)
+            if last_given > keys_after:
+                numbering, greatest_key = settled, last_given if greatest_key is None else max(greatest_key, last_given)
         keys = [key for key, parts in ((current.last_key, kept), (greatest_key, written)) if parts]
-        last_key = max(keys, default=None) if all(isinstance(key, int) for key in keys) else None
-        last_batch = current.batch_id if batch_id is None else batch_id
-        self._publish(self._successor(current, folders=folders, last_key=last_key, batch_id=last_batch))
+        following = self._successor(
+            current,
+            folders=kept + written,
+            last_key=max(keys, default=None) if all(isinstance(key, int) for key in keys) else None,
+            numbering=numbering,
+            batches=current.batches | dict([batch] if batch else []),
+            marks=current.marks | dict(marks or {}),
+        )
+        if check_keys and spec.unique_keys:
+            repeats = constraints.repeated_key_counts(self._scan(following), spec.unique_keys)
+            ConstraintError.raise_for(spec, repeats, row_count)
+        self._publish(following)
         return row_count
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
+    def _with_rules(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with their parents looked up, and the conditions under which one breaks an enforced rule."""
+        spec, warehouse = self.spec, self.warehouse
+        parents = spec.foreign_keys if warehouse.enforce_foreign_keys else {}
+        known = {column: warehouse.existing(parent).read() for column, parent in parents.items()}
+        marked, orphan_rules = constraints.with_parent_rules(rows, known)
+        width_rules = constraints.width_rules(spec) if warehouse.enforce_widths else {}
+        return marked, constraints.row_rules(spec) | width_rules | orphan_rules
+
+    def _with_broken_rule(self, rows: DataFrame) -> DataFrame:
+        marked, rules = self._with_rules(conform(rows, self.spec.schema))
+        broken = first_label(rules) if rules else F.lit(None).cast("string")
+        return marked.select(*map(quoted, self.spec.columns), broken.alias("broken_rule"))
+
+    def _write(self, rows: DataFrame, drafting: Numbering | None) -> tuple[list[str], int, int | None]:
         """Write rows to a new folder, checking them on the way. Gives its parts, its rows and their greatest key."""
         spec = self.spec
-        rules = row_rules(spec) | (width_rules(spec) if self._enforce_widths else {})
+        rows, rules = self._with_rules(rows)
+        if drafting:
+            rules.pop(f"null_{spec.primary_key}", None)
         measures = {"rows": F.count("*"), "greatest_key": F.max(spec.primary_key or F.lit(None).cast("bigint"))}
         measures |= {name: F.count_if(broken) for name, broken in rules.items()}
+        measures["violating"] = F.count_if(constraints.any_of(rules.values()))
         if spec.partition_by:
             # Gathers each partition into few files, and lets adaptive execution split an oversized one.
             rows = rows.hint("rebalance", spec.partition_by)
         folder, observation = f"{_WRITE}={uuid4().hex}", Observation()
-        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        observed.write.parquet(f"{self.location}/{folder}", partitionBy=spec.partition_by)
+        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        rows = rows.select(*map(quoted, spec.columns))
+        rows = drafting.with_drafts(rows) if drafting else rows
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=spec.partition_by)
         seen = observation.get
-        ConstraintError.raise_for(spec, {name: seen[name] for name in rules}, seen["rows"])
+        ConstraintError.raise_for(spec, {name: seen[name] for name in rules}, seen["rows"], seen["violating"])
         if spec.partition_by:
             parts = [f"{folder}/{name}" for name in self._files.names(f"{self.location}/{folder}/*=*")]
         else:
@@ -182,32 +277,37 @@ class Table:
         return parts, seen["rows"], seen["greatest_key"]
 
     def _successor(self, current: Version, **content) -> Version:
-        return Version(current.number + 1, self.spec.schema.jsonValue(), self.spec.partition_by, **content)
+        since = current.number + 1 if current.schema is None else current.since
+        return Version(current.number + 1, self.spec.schema.jsonValue(), since, self.spec.partition_by, **content)
 
     def _publish(self, version: Version) -> None:
         self._files.create_text(f"{self.location}/_versions/{version.number:010}.json", json.dumps(asdict(version)))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, version: Version) -> DataFrame:
+        if not version.folders:
             return literal_rows(self.spark, [], self.spec.schema)
         reader = self.spark.read.schema(self.spec.schema.add(_WRITE, "string")).option("basePath", self.location)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*map(quoted, self.spec.columns))
+        paths = [f"{self.location}/{folder}" for folder in version.folders]
+        stored = reader.parquet(*paths).select(*map(quoted, self.spec.columns))
+        return version.numbering.with_keys(stored) if version.numbering else stored
 
 
 class Warehouse:
-    """The tables under one root folder. Text widths are enforced only on request."""
+    """The tables under one root folder. Text widths and foreign keys are each enforced only on request."""
 
-    def __init__(self, spark: SparkSession, root: str, enforce_widths: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, enforce_widths: bool = False, enforce_foreign_keys: bool = False
+    ):
         self.spark = tune(spark)
         self.root = str(root).rstrip("/")
         self.enforce_widths = enforce_widths
+        self.enforce_foreign_keys = enforce_foreign_keys
         self.files = Files(spark, self.root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, **enforced: bool) -> "Warehouse":
         """An empty warehouse in a new scratch folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), **enforced)
 
     def location_of(self, *names: str) -> str:
         """The folder of a namespace or table. Names ignore case and must be plain identifiers."""

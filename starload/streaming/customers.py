@@ -5,50 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload import model
+from starload.functions.shards import SHARD
 from starload.operators.merge import latest_rows
-from starload.operators.ordered import number_rows
-from starload.plans.dimensions import DATED_DIM_CUSTOMER
+from starload.plans.dimensions import DATED_DIM_CUSTOMER, laid_out
 from starload.schema import Field, TableSpec
-from starload.sources.tables import Warehouse
-from starload.streaming.sinks import each_batch, upsert
-
-# Neighbouring ids share a shard, so a batch of recent customers rewrites few of them.
-SHARDS = 256
-SHARD_RUN_BITS = 16
+from starload.sources.scratch import materialize_measured
+from starload.sources.tables import Batch, Warehouse
+from starload.streaming.sinks import each_batch, rows_with_keys
 
 LIVE_DIM_CUSTOMER = DATED_DIM_CUSTOMER.extended(
-    Field("last_row_id", model.ID), Field("shard", model.INT), partition_by="shard"
+    Field("last_row_id", model.ID), Field(SHARD, model.INT), partition_by=SHARD
 )
 INCOMPLETE_CUSTOMERS = TableSpec.unconstrained("quarantine", "incomplete_customers", model.CUSTOMER_BATCHES.schema)
 
 _RECENCY = ("last_batch_date", "last_row_id")
 
 
-def _with_shard(members: DataFrame) -> DataFrame:
-    return members.withColumn("shard", F.pmod(F.shiftright("customer_id", SHARD_RUN_BITS), SHARDS).cast("int"))
-
-
 def upsert_customers(warehouse: Warehouse, extract_rows: DataFrame) -> DataStreamWriter:
     """Merge arriving extract rows into the dimension, and quarantine those without id or name.
 
-    Each member remembers which row last wrote it, so an older row that arrives later changes nothing.
+    Each member remembers which row last wrote it, also through batch merges, so an older row that
+    arrives later changes nothing. A batch reads only the shards of its customers, appends the new
+    ones, and rewrites only the shards in which a member changes.
     """
     dimension, incomplete = warehouse.table(LIVE_DIM_CUSTOMER), warehouse.table(INCOMPLETE_CUSTOMERS)
-    if dimension.version().partition_by != LIVE_DIM_CUSTOMER.partition_by:
-        dimension.replace(_with_shard(dimension.read()), check_keys=False)
+    if dimension.version().partition_by != SHARD:
+        dimension.replace(laid_out(dimension.read(), dimension), check_keys=False)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame, batch: Batch) -> None:
         complete = F.isnotnull("customer_id") & F.isnotnull("full_name")
-        incomplete.append(batch.where(~complete), batch_id=batch_id)
+        incomplete.append(rows.where(~complete), batch=batch)
 
-        offered = batch.where(complete).withColumnsRenamed({"batch_date": "last_batch_date", "row_id": "last_row_id"})
+        offered = rows.where(complete).withColumnsRenamed({"batch_date": "last_batch_date", "row_id": "last_row_id"})
         latest = latest_rows(offered.drop("email"), ["customer_id"], _RECENCY)
-        stored = dimension.read().select("customer_id", "customer_sk", F.struct(*_RECENCY).alias("written_by"))
+        members = rows_with_keys(dimension, offered, "customer_id")
+        stored = members.select("customer_id", "customer_sk", F.struct(*_RECENCY).alias("written_by"))
         newer = latest.join(stored, "customer_id", "left").where(
             F.isnull("written_by") | (F.struct(*_RECENCY) > F.col("written_by"))
         )
-        keyed = number_rows(newer, "new_sk", after=dimension.last_key(), only=F.isnull("customer_sk"))
-        changes = keyed.withColumn("customer_sk", F.coalesce("customer_sk", "new_sk")).drop("new_sk", "written_by")
-        upsert(dimension, _with_shard(changes), ["customer_id"], batch_id)
+        updated_shards = F.collect_set(F.when(F.isnotnull("customer_sk"), F.col(SHARD)))
+        changes, shards = materialize_measured(laid_out(newer.drop("written_by"), dimension), updated_shards)
+        content = dimension.read(shards).join(changes, "customer_id", "left_anti").unionByName(changes)
+        dimension.replace_partitions(shards, content, keys_after=dimension.last_key(), check_keys=False, batch=batch)
 
     return each_batch(extract_rows, warehouse, "upsert_customers", apply)

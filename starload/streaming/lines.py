@@ -1,20 +1,21 @@
 """Streams of order lines. Joins run inside each batch, where adaptive execution can split hot keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload import model
 from starload.functions.money import line_total
+from starload.functions.shards import SHARD, shard_of
 from starload.functions.text import first_label
 from starload.operators.constraints import any_of, check_rules, null_rules
-from starload.operators.joins import mark_found
+from starload.operators.joins import mark_found, splittable
 from starload.plans.facts import keyed_lines, keyed_orders
 from starload.schema import Field, TableSpec
 from starload.session import concurrently
 from starload.sources.scratch import materialize
-from starload.sources.tables import Warehouse
-from starload.streaming.sinks import each_batch
+from starload.sources.tables import Batch, Table, Warehouse
+from starload.streaming.sinks import each_batch, rows_with_keys
 
 ACCEPTED = "accepted"
 
@@ -35,22 +36,35 @@ JOINED_LINES = TableSpec(
         Field("line_total", model.LINE_TOTAL),
     ),
 )
-JOIN_ARRIVALS = JOINED_LINES.extended(Field("is_line", model.FLAG), Field("batch", model.ID), name="join_arrivals")
+JOIN_ARRIVALS = JOINED_LINES.extended(
+    Field("is_line", model.FLAG),
+    Field("batch", model.TEXT),
+    Field(SHARD, model.INT),
+    name="join_arrivals",
+    partition_by=SHARD,
+)
 
 
-def _in_order_range_of(batch: DataFrame) -> Column:
-    """Whether `order_id` lies within the batch's range. Ids grow over time, so this keeps old orders out of joins."""
-    return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+def standing_orders(orders: DataFrame) -> Table:
+    """Orders stored once, in shards of neighbouring ids, for the batches of a stream to look up."""
+    sharded = orders.where(F.isnotnull("order_id")).withColumn(SHARD, shard_of("order_id"))
+    spec = TableSpec.unconstrained("lookup", "orders", sharded.schema).extended(partition_by=SHARD)
+    table = Warehouse.temporary(orders.sparkSession).table(spec)
+    table.replace(sharded)
+    return table
 
 
 def append_facts(warehouse: Warehouse, lines: DataFrame, orders: DataFrame) -> DataStreamWriter:
-    """Append the facts of arriving lines. The standing `orders` are resolved once, not in every batch."""
+    """Append the facts of arriving lines, and quarantine those whose total cannot be stored.
+
+    The standing `orders` are resolved once, and a batch reads only the shards that hold its orders.
+    """
     fact = warehouse.table(LIVE_FACT_SALES)
-    headers = materialize(keyed_orders(warehouse, orders))
+    headers = standing_orders(keyed_orders(warehouse, orders))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = keyed_lines(warehouse, batch, headers.where(_in_order_range_of(batch)))
-        fact.append(candidates.where(F.isnotnull("line_total")), batch_id=batch_id)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        candidates = keyed_lines(warehouse, rows, rows_with_keys(headers, rows, "order_id"))
+        fact.append(candidates, quarantine=True, batch=batch)
 
     return each_batch(lines, warehouse, "append_facts", apply)
 
@@ -58,7 +72,7 @@ def append_facts(warehouse: Warehouse, lines: DataFrame, orders: DataFrame) -> D
 def validate_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataStreamWriter:
     """Append arriving lines to staging if they keep the source's rules, else to quarantine with a `verdict`."""
     accepted, quarantined = warehouse.table(ACCEPTED_LINES), warehouse.table(QUARANTINED_LINES)
-    order_ids = materialize(orders.select("order_id").distinct())
+    order_ids = standing_orders(orders.select("order_id").distinct())
     verdict = first_label(
         {
             "null_value": any_of(null_rules(model.ORDER_ITEMS).values()),
@@ -69,13 +83,13 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame, orders: DataFrame, pr
         }
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        marked = mark_found(batch, order_ids.where(_in_order_range_of(batch)), "order_id", "has_order")
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        marked = mark_found(rows, splittable(rows_with_keys(order_ids, rows, "order_id")), "order_id", "has_order")
         marked = mark_found(marked, products, "product_id", "has_product")
-        checked = materialize(marked.select(*batch.columns, verdict.alias("verdict")))
+        checked = materialize(marked.select(*rows.columns, verdict.alias("verdict")))
         writes = (
-            lambda: accepted.append(checked.where(F.col("verdict") == ACCEPTED).drop("verdict"), batch_id=batch_id),
-            lambda: quarantined.append(checked.where(F.col("verdict") != ACCEPTED), batch_id=batch_id),
+            lambda: accepted.append(checked.where(F.col("verdict") == ACCEPTED).drop("verdict"), batch=batch),
+            lambda: quarantined.append(checked.where(F.col("verdict") != ACCEPTED), batch=batch),
         )
         concurrently(warehouse.spark, writes)
 
@@ -87,7 +101,7 @@ def join_orders_and_lines(warehouse: Warehouse, orders: DataFrame, lines: DataFr
 
     Both sides must be kept for good, so they are kept in a table rather than in join state, where a
     hot order would fill one partition. A batch pairs its lines with all headers and its headers with
-    earlier lines.
+    earlier lines, reading only the shards that hold its orders.
     """
     arrivals, joined = warehouse.table(JOIN_ARRIVALS), warehouse.table(JOINED_LINES)
     header_columns = ("order_id", "customer_id", "order_date")
@@ -95,16 +109,17 @@ def join_orders_and_lines(warehouse: Warehouse, orders: DataFrame, lines: DataFr
     priced = lines.withColumn("line_total", line_total()).select(*line_columns, F.lit(True).alias("is_line"))
     both = priced.unionByName(orders.select(*header_columns, F.lit(False).alias("is_line")), allowMissingColumns=True)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append(batch.withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
-        nearby = arrivals.read().where(_in_order_range_of(batch))
-        all_lines, all_headers = nearby.where("is_line"), nearby.where("NOT is_line")
-        is_new = F.col("batch") == batch_id
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        label = F.lit(f"{batch.stream}/{batch.number}")
+        arrivals.append(rows.withColumns({"batch": label, SHARD: shard_of("order_id")}), batch=batch)
+        related = materialize(rows_with_keys(arrivals, rows, "order_id"))
+        all_lines, all_headers = related.where("is_line"), related.where("NOT is_line")
+        is_new = F.col("batch") == label
 
         def pairs(some_lines: DataFrame, some_headers: DataFrame) -> DataFrame:
             return some_lines.select(*line_columns).join(some_headers.select(*header_columns), "order_id")
 
         fresh = pairs(all_lines.where(is_new), all_headers)
-        joined.append(fresh.unionByName(pairs(all_lines.where(~is_new), all_headers.where(is_new))), batch_id=batch_id)
+        joined.append(fresh.unionByName(pairs(all_lines.where(~is_new), all_headers.where(is_new))), batch=batch)
 
     return each_batch(both.where(F.isnotnull("order_id")), warehouse, "join_orders_and_lines", apply)

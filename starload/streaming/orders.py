@@ -8,8 +8,8 @@ from starload import model
 from starload.functions.dates import date_key
 from starload.schema import Field, TableSpec
 from starload.session import is_local
-from starload.sources.tables import Warehouse
-from starload.streaming.sinks import each_batch, upsert
+from starload.sources.tables import Batch, Warehouse
+from starload.streaming.sinks import each_batch, require_same_stream, upsert
 
 STAGED_ORDERS = TableSpec.unconstrained("staging", "orders", model.ORDERS.schema)
 DAILY_ORDERS = TableSpec(
@@ -51,8 +51,9 @@ def stage_first_copies(warehouse: Warehouse, orders: DataFrame) -> DataStreamWri
     seen = orders.withColumn("batch_time", F.current_timestamp()).groupBy(*orders.columns)
     marked = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch.where("is_new").drop("is_new"), batch_id=batch_id)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        require_same_stream(table, batch)
+        table.append(rows.where("is_new").drop("is_new"), batch=batch)
 
     return each_batch(marked, warehouse, "stage_first_copies", apply).outputMode("update")
 
@@ -70,7 +71,8 @@ def count_daily_orders(warehouse: Warehouse, orders: DataFrame) -> DataStreamWri
         )
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, ["date_sk", "status"], batch_id)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        require_same_stream(table, batch)
+        upsert(table, rows, ["date_sk", "status"], batch)
 
     return each_batch(counts, warehouse, "count_daily_orders", apply).outputMode("update")

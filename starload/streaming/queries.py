@@ -68,4 +68,4 @@ def stream_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain the run log from start and end calls that arrive out of order."""
     warehouse = Warehouse.temporary(spark)
     replay(partial(runs.maintain_run_log, warehouse), Extracts(spark, sf_dir).read("run_events"))
-    return warehouse.table(runs.LIVE_RUN_LOG).read().drop("start_month")
+    return warehouse.table(runs.LIVE_RUN_LOG).read().drop("end_month")

@@ -1,41 +1,65 @@
 """The run log, kept current from a stream of start and end calls that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload import model
-from starload.operators.joins import key_set
-from starload.runlog.calls import pair_runs
+from starload.runlog.calls import STARTED, pair_runs
 from starload.schema import Field, TableSpec
-from starload.sources.tables import Warehouse
-from starload.streaming.sinks import each_batch, upsert
+from starload.sources.scratch import materialize_measured
+from starload.sources.tables import Batch, Table, Warehouse
+from starload.streaming.sinks import each_batch
 
+# The `end_month` of runs that are still open, which sorts after every real one.
+OPEN = 999_999
+
+CALLS_BY_MONTH = model.RUN_EVENTS.extended(Field("month", model.INT), partition_by="month")
 LIVE_RUN_LOG = TableSpec(
     "warehouse",
     "live_run_log",
-    (Field("start_event_id", model.ID, required=True), *model.ETL_LOG.fields[1:], Field("start_month", model.INT)),
+    (Field("start_event_id", model.ID, required=True), *model.ETL_LOG.fields[1:], Field("end_month", model.INT)),
     primary_key="start_event_id",
-    partition_by="start_month",
+    partition_by="end_month",
 )
 
 
 def maintain_run_log(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
-    """Keep all calls, and after each batch pair up again the runs of the ids that it mentions.
+    """Keep all calls, and after each batch pair up again the runs that it can have changed.
 
     So an end may come before its start, and a late end with an earlier time displaces the one that
-    was applied. Runs that were over before the batch's earliest call cannot have changed, and the
-    months that hold only such runs are not rewritten.
+    was applied. For each id, only the runs not yet over at the batch's earliest call and the calls
+    from then on are paired. Earlier months are not read, and only months with such runs are rewritten.
     """
-    history, log = warehouse.table(model.RUN_EVENTS), warehouse.table(LIVE_RUN_LOG)
+    history, log = warehouse.table(CALLS_BY_MONTH), warehouse.table(LIVE_RUN_LOG)
+    is_start, since = F.col("status") == STARTED, F.col("since")
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        history.append(rows.withColumn("month", _month("event_at")), batch=batch)
+        mentioned = rows.where(F.isnotnull("run_id")).groupBy("run_id").agg(F.min("event_at").alias("since"))
+        mentioned, first_month = materialize_measured(mentioned, F.coalesce(F.min(_month("since")), F.lit(OPEN)))
+
+        def recent(table: Table) -> DataFrame:
+            months = [month for month in table.version().partitions() if month >= first_month]
+            return table.read(months).join(mentioned, "run_id")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id=batch_id)
-        earliest = batch.agg(F.min("event_at").cast("string")).first()[0]
-        related = history.read().join(key_set(batch, "run_id"), "run_id", "left_semi")
-        runs = pair_runs(related.unionByName(batch.where(F.isnull("run_id"))))
-        changed = runs.where(F.coalesce("finished_at", "started_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        start_month = F.year("started_at") * 100 + F.month("started_at")
-        upsert(log, changed.withColumn("start_month", start_month), ["start_event_id"], batch_id)
+        unsettled = recent(log).where(F.coalesce("finished_at", since) >= since)
+        unsettled, months = materialize_measured(unsettled, F.collect_set("end_month"))
+        restarts = unsettled.select(
+            F.col("start_event_id").alias("event_id"),
+            "run_id",
+            "job_name",
+            F.col("started_at").alias("event_at"),
+            F.lit(STARTED).alias("status"),
+        )
+        ends = recent(history).where(~is_start & (F.col("event_at") >= since)).select(*rows.columns)
+        runs = pair_runs(rows.where(is_start).unionByName(ends).unionByName(restarts, allowMissingColumns=True))
+        placed = runs.withColumn("end_month", F.coalesce(_month("finished_at"), F.lit(OPEN)))
+        settled = log.read(months).join(unsettled, "start_event_id", "left_anti")
+        log.replace_partitions(months, settled.unionByName(placed), check_keys=False, batch=batch)
 
     return each_batch(calls, warehouse, "maintain_run_log", apply)
+
+
+def _month(moment: str) -> Column:
+    return F.year(moment) * 100 + F.month(moment)

@@ -1,7 +1,8 @@
 """Exactly-once delivery of micro-batches to warehouse tables.
 
 The checkpoint makes Spark repeat an unfinished batch with the same rows and number, and each table
-records the last number it took, so a repeat changes only the tables that had not taken it yet.
+records the last number it took from each stream, so a repeat changes only the tables that had not
+taken it yet. A new checkpoint is a new stream, whose batches are all taken.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,23 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starload.functions.shards import SHARD, shard_of
 from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize_measured, scratch_scope
-from starload.sources.tables import Table, Warehouse
+from starload.sources.tables import Batch, Table, Warehouse
+
+
+class LostState(RuntimeError):
+    """A table was built from the state of a stream whose checkpoint is gone."""
 
 
 def each_batch(
-    stream: DataFrame, warehouse: Warehouse, job_name: str, apply: Callable[[DataFrame, int], object]
+    stream: DataFrame, warehouse: Warehouse, job_name: str, apply: Callable[[DataFrame, Batch], object]
 ) -> DataStreamWriter:
-    """A writer that calls `apply` with each batch and its number; choose a trigger and start it.
+    """A writer that calls `apply` with the rows and the identity of each batch; choose a trigger and start it.
 
     The checkpoint lives in the warehouse, since it is only meaningful together with its tables.
     """
+
+    @scratch_scope()
+    def deliver(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id is None:
+            raise RuntimeError("the stream's id is unknown; leave PYSPARK_PIN_THREAD on")
+        apply(rows, Batch(stream_id, number))
+
     checkpoint = warehouse.location_of("checkpoints", job_name)
-    return stream.writeStream.foreachBatch(scratch_scope()(apply)).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+
+
+def require_same_stream(table: Table, batch: Batch) -> None:
+    """For jobs that keep state in their checkpoint: without it they would repeat rows or overwrite totals."""
+    if table.version().batches.keys() - {batch.stream}:
+        name = table.spec.qualified_name
+        raise LostState(f"another stream has written {name}; restore its checkpoint, or drop the table and replay")
+
+
+def rows_with_keys(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a sharded table that share their `key` with one of `rows`. No other shard's files are opened."""
+    keys, shards = materialize_measured(rows.select(key).dropna().distinct(), F.collect_set(shard_of(key)))
+    return table.read(shards).drop(SHARD).join(keys, key, "left_semi")
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
     """Insert or replace rows by key, rewriting only the partitions they fall in.
 
     `rows` holds each key once, and a key never moves to another partition.
@@ -34,4 +61,4 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) ->
     rows, partitions = materialize_measured(rows, F.collect_set(table.spec.partition_by))
     if partitions:
         kept = join_null_safe(table.read(partitions), rows.select(*keys), keys, "left_anti")
-        table.replace_partitions(partitions, kept.unionByName(rows), check_keys=False, batch_id=batch_id)
+        table.replace_partitions(partitions, kept.unionByName(rows), check_keys=False, batch=batch)

@@ -186,7 +186,15 @@ DOC_FILES += [
     for key, kind in enumerate(["dictionary", "matrix", "diagram", "note"] * 12, start=100)
 ]
 
+# A later extract, in which rows were withdrawn, repeated, corrected and added, and lines traded their products.
+LATER_ORDERS = [*ORDERS[9:], *ORDERS[20:23], *((*order[:3], "DELIVERED") for order in ORDERS[:3])]
+LATER_ORDERS += [(500, *ORDERS[30][1:])]
+LATER_LINES = [*LINES[20:], *LINES[40:44], (9000, 500, 1, 1, Decimal("1.00"))]
+LATER_LINES += [(*line[:2], other[2], *line[3:]) for line, other in zip(LINES[:10], reversed(LINES[:10]))]
+
 TABLES = {
+    "later_orders": LATER_ORDERS,
+    "later_order_items": LATER_LINES,
     "shop_categories": CATEGORIES,
     "shop_products": PRODUCTS,
     "shop_customers": CUSTOMERS,

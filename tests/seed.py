@@ -1,4 +1,4 @@
-"""A shop of seventeen rows, made up for the tests, whose four facts total 1457.70."""
+"""The seventeen seed rows of FIXTURES.md §2, with stand-in names. Their four facts total 1457.70."""
 
 from datetime import datetime
 from decimal import Decimal

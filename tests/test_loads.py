@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload import model
+from starload.operators.changes import apply_changes
 from starload.operators.constraints import ConstraintError
 from starload.plans import dimensions, facts, queries, sql
+from starload.plans.change_feed import store_changes
 from starload.plans.intake import insert_rows
-from starload.plans.star import LoadOptions, Shop, load_star, refresh
+from starload.plans.star import LoadOptions, Shop, load_dimensions, load_star, refresh
 from starload.reports import customers, sales
 from starload.reports.star import StoredStar, UpcomingStar
 from starload.runlog.log import RunLog
 from starload.sources.extracts import Extracts
-from starload.sources.tables import Warehouse
+from starload.sources.tables import Table, Warehouse
 from tests.seed import FACTS, OPENED
-from tests.support import assert_matches_sql, bag, tuples
+from tests.support import assert_matches_sql, bag, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +85,7 @@ def test_changes_to_members_and_statuses_leave_the_facts_alone(loaded, shop):
     assert (products[0], products[3]) == ((1, "Electrónica", Decimal("150.00")), (4, None, Decimal("89.90")))
 
 
-def test_new_members_are_numbered_in_the_order_of_their_ids(loaded, shop):
+def test_the_new_members_of_one_task_are_numbered_in_the_order_of_their_ids(loaded, shop):
     newcomers = shop.customers.where("customer_id < 3").withColumn("customer_id", 30 - 10 * F.col("customer_id"))
     dimensions.load_dim_customer(loaded, newcomers)
     assert stored(loaded, model.DIM_CUSTOMER, "customer_sk", "customer_id")[2:] == [(3, 3), (4, 10), (5, 20)]
@@ -128,25 +130,25 @@ def test_an_unstorable_line_is_refused_or_set_aside(loaded, shop):
     assert stored(loaded, facts.UNSTORABLE_SALES) == []
 
 
-def test_a_backfill_rewrites_only_corrected_and_emptied_days(loaded, shop):
+def test_a_correction_rewrites_only_corrected_and_emptied_days(loaded, shop):
     reload_fact(loaded, shop, partial(facts.load_fact, by_day=True))
     fact = loaded.table(facts.DAILY_FACT_SALES)
     first_day = fact.read([20260601]).inputFiles()
     later = shop._replace(lines=changed(shop.lines.where("order_id <> 3"), "order_id = 2", quantity="-1"))
-    assert reload_fact(loaded, later, facts.backfill_days) == [20260603, 20260610]
+    assert reload_fact(loaded, later, facts.correct_days) == [20260603, 20260610]
     assert stored_facts(loaded) == [*FACTS[:2], (20260603, 2, 3, 2, -1, Decimal("899.00"), Decimal("-899.00"))]
     assert len(set(stored(loaded, model.FACT_SALES, "sale_sk"))) == 3
     assert fact.read([20260601]).inputFiles() == first_day
-    assert reload_fact(loaded, later, facts.backfill_days) == []
+    assert reload_fact(loaded, later, facts.correct_days) == []
 
 
-def test_a_backfill_keeps_the_quarantine_current_without_touching_the_fact(loaded, shop):
+def test_a_correction_keeps_the_quarantine_current_without_touching_the_fact(loaded, shop):
     reload_fact(loaded, shop, partial(facts.load_fact, by_day=True))
     files = loaded.table(model.FACT_SALES).read().inputFiles()
     unstorable = changed(shop.lines.where("order_item_id = 1"), "true", order_item_id="9", quantity="NULL")
-    assert reload_fact(loaded, shop._replace(lines=shop.lines.union(unstorable)), facts.backfill_days) == []
+    assert reload_fact(loaded, shop._replace(lines=shop.lines.union(unstorable)), facts.correct_days) == []
     assert stored(loaded, facts.UNSTORABLE_SALES, "order_item_id") == [(9,)]
-    assert reload_fact(loaded, shop, facts.backfill_days) == []
+    assert reload_fact(loaded, shop, facts.correct_days) == []
     assert stored(loaded, facts.UNSTORABLE_SALES) == []
     assert sorted(loaded.table(model.FACT_SALES).read().inputFiles()) == sorted(files)
 
@@ -193,3 +195,71 @@ def test_the_fact_has_the_expected_rows_and_consecutive_keys(spark, extracts):
     assert_matches_sql(fact.drop("sale_sk"), extracts, sql.FACT_SALES_WITHOUT_KEYS)
     keys = sorted(key for (key,) in tuples(fact.select("sale_sk")))
     assert keys == list(range(1, len(keys) + 1))
+
+
+@pytest.mark.parametrize(
+    ("query", "member", "expected"),
+    [
+        (queries.dim_customer_load, "customer", sql.DIM_CUSTOMER_WITHOUT_KEYS),
+        (queries.dim_product_load, "product", sql.DIM_PRODUCT_WITHOUT_KEYS),
+        (queries.customer_batch_replay, "customer", sql.REPLAYED_CUSTOMERS_WITHOUT_KEYS),
+    ],
+    ids=["customers", "products", "replay"],
+)
+def test_merges_keep_old_keys_and_give_consecutive_new_ones(spark, extracts, many_partitions, query, member, expected):
+    dimension = query(spark, extracts)
+    assert_matches_sql(dimension.drop(f"{member}_sk"), extracts, expected)
+    keys = dict(tuples(dimension.select(f"{member}_id", f"{member}_sk")))
+    prior = dict(tuples(run_sql(extracts, f"SELECT {member}_id, {member}_sk FROM prior_dim_{member}")))
+    new_keys = sorted(keys[added] for added in keys.keys() - prior.keys())
+    assert prior.items() <= keys.items()
+    assert new_keys == [max(prior.values()) + 1 + index for index in range(len(new_keys))]
+
+
+def test_a_load_writes_nothing_but_its_tables(loaded, shop, monkeypatch):
+    monkeypatch.delattr("starload.sources.scratch._new_folder")
+    assert load_star(loaded, shop) == 4
+    assert stored(loaded, model.FACT_SALES, "sale_sk") == [(1,), (2,), (3,), (4,)]
+
+
+def test_keys_given_out_before_a_stop_stay_the_same(loaded, shop, monkeypatch):
+    def with_customers(*keys):
+        return shop._replace(customers=shop.customers.limit(1).withColumn("customer_id", F.explode(F.lit(list(keys)))))
+
+    def publish_all_but_the_fact(table, version, publish=Table._publish):
+        if table.spec.name == "fact_sales":
+            raise OSError("power cut")
+        publish(table, version)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Table, "_publish", publish_all_but_the_fact)
+        load_star(loaded, with_customers(20, 30))
+    given = stored(loaded, model.DIM_CUSTOMER, "customer_sk", "customer_id")
+    load_star(loaded, with_customers(10, 20, 30))
+    assert stored(loaded, model.DIM_CUSTOMER, "customer_sk", "customer_id") == [*given, (6, 10)]
+    assert stored_facts(loaded) == FACTS
+
+
+def test_a_backfill_joins_only_for_new_members_and_ends_like_a_reload(loaded, shop):
+    later = shop._replace(
+        orders=changed(shop.orders, "order_id = 2", customer_id="8"),
+        lines=changed(shop.lines, "order_item_id IN (2, 3)", product_id="9"),
+        customers=changed(shop.customers, "customer_id = 3", customer_id="8"),
+        products=changed(shop.products, "product_id = 1", product_id="9"),
+    )
+    assert reload_fact(loaded, later, partial(facts.load_fact, by_day=True)) == 2
+    fact, first = loaded.table(facts.DAILY_FACT_SALES), stored(loaded, model.FACT_SALES)
+    last_day = fact.read([20260610]).inputFiles()
+    load_dimensions(loaded, later)
+    assert reload_fact(loaded, later, facts.backfill_days) == [20260601, 20260603]
+    assert stored(loaded, model.FACT_SALES)[:2] == first and fact.last_key() == 4
+    assert fact.read([20260610]).inputFiles() == last_day
+    assert reload_fact(loaded, later, facts.correct_days) == []
+    unreadable = later.lines.where(F.raise_error("the lines were read").isNull())
+    assert reload_fact(loaded, later._replace(lines=unreadable), facts.backfill_days) == []
+
+
+def test_a_stored_feed_leads_from_the_earlier_extract_to_the_later(spark, extracts, warehouse):
+    earlier, later = map(Extracts(spark, extracts).read, ("shop_order_items", "later_order_items"))
+    feed = store_changes(warehouse, model.ORDER_ITEMS, earlier, later)
+    assert bag(apply_changes(earlier, feed)) == bag(later) != bag(earlier)

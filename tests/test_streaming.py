@@ -1,14 +1,23 @@
-"""Streams must reach the same tables when they crash in the middle of a batch and are started again."""
+"""Streams must lose nothing to crashes, new checkpoints or batch loads, and a batch must cost what it holds."""
 
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starload import model
+from starload.plans.dimensions import add_placeholders, load_dim_customer
+from starload.plans.trial import prior_warehouse
+from starload.sources.extracts import Extracts
 from starload.sources.tables import Table
-from starload.streaming import queries, replay, sql
+from starload.streaming import customers, lines, orders, queries, replay, runs, sql
 from tests.support import assert_matches_sql, run_sql, tuples
 
+NOON, PRICE = datetime(2026, 6, 1, 12), Decimal("2.00")
+
 
 @pytest.fixture
 def crash(monkeypatch):
@@ -20,7 +29,7 @@ def crash(monkeypatch):
 
         def publish_and_die(table, version):
             publish(table, version)
-            if version.batch_id == 1 and next(taken) == nth:
+            if 1 in version.batches.values() and next(taken) == nth:
                 raise OSError("power cut")
 
         def restart_after_crash(writer):
@@ -41,12 +50,14 @@ def crash(monkeypatch):
     ("query", "nth"),
     [
         (queries.stream_fact_append, 1),
+        (queries.stream_fact_append, 2),
         (queries.stream_line_validation, 1),
         (queries.stream_order_dedup, 1),
         (queries.stream_daily_orders, 1),
         (queries.stream_order_line_join, 1),
         (queries.stream_order_line_join, 2),
         (queries.stream_run_log, 1),
+        (queries.stream_run_log, 2),
     ],
 )
 def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward, crash, query, nth):
@@ -63,3 +74,100 @@ def test_the_live_dimension_keeps_latest_values_and_distinct_keys_through_a_cras
     assert prior.items() <= keys.items()
     new_keys = sorted(keys[customer] for customer in keys.keys() - prior.keys())
     assert new_keys == list(range(max(prior.values()) + 1, max(keys.values()) + 1))
+
+
+@pytest.fixture
+def inbox(spark, frame, tmp_path):
+    """Open a watched folder: gives its stream, and a function that drops rows into it."""
+    numbers = count()
+
+    def open_for(spec):
+        folder = tmp_path / f"inbox{next(numbers)}"
+        folder.mkdir()
+        stream = spark.readStream.schema(spec.schema).parquet(str(folder))
+        return stream, lambda *rows: frame(spec.schema, *rows).write.parquet(str(folder), mode="append")
+
+    return open_for
+
+
+def spoil(table, *partitions):
+    """Overwrite the partitions' files with nonsense, made up for the test, so that reading one would fail."""
+    files = table.read(partitions).inputFiles()
+    assert files
+    for file in files:
+        Path(file.removeprefix("file://")).write_text("not Parquet")
+    return files
+
+
+def test_a_new_checkpoint_stores_its_rows(warehouse, frame, inbox, tmp_path):
+    known = frame("order_id long", (1,)), frame("product_id long", (1,))
+    for key in (1, 2):
+        stream, deliver = inbox(model.ORDER_ITEMS)
+        deliver((key, 1, 1, 1, PRICE))
+        writer = lines.validate_lines(warehouse, stream, *known)
+        replay.catch_up(writer.option("checkpointLocation", str(tmp_path / f"checkpoint{key}")))
+    assert sorted(row[0] for row in tuples(warehouse.table(lines.ACCEPTED_LINES).read())) == [1, 2]
+
+
+def test_totals_are_not_overwritten_by_a_stream_that_lost_its_state(warehouse, inbox, tmp_path):
+    stream, deliver = inbox(model.ORDERS)
+    deliver((1, 1, NOON, "SHIPPED"))
+    writer = orders.count_daily_orders(warehouse, stream)
+    replay.catch_up(writer)
+    with pytest.raises(StreamingQueryException, match="restore its checkpoint"):
+        replay.catch_up(writer.option("checkpointLocation", str(tmp_path / "new")))
+
+
+def test_recency_outlives_batch_loads_and_other_shards_stay_closed(warehouse, frame, inbox):
+    stream, deliver = inbox(model.CUSTOMER_BATCHES)
+    writer, dimension = customers.upsert_customers(warehouse, stream), warehouse.table(customers.LIVE_DIM_CUSTOMER)
+    deliver((1, date(2026, 12, 7), 1, "December", None, None, "PE"))
+    replay.catch_up(writer)
+    load_dim_customer(warehouse, frame(model.CUSTOMERS.schema, (20_000, "Other", None, None, "PE", NOON)))
+    add_placeholders(warehouse, frame(model.ORDERS.schema, (1, 40_000, NOON, "SHIPPED")))
+    unrelated = spoil(dimension, 1, 2)
+    deliver((2, date(2026, 7, 6), 1, "July", None, None, "PE"), (3, date(2026, 7, 6), 2, "New", None, None, "PE"))
+    replay.catch_up(writer)
+    assert sorted(row[:3] for row in tuples(dimension.read([0]))) == [(1, 1, "December"), (4, 2, "New")]
+    assert set(unrelated) < set(dimension.read().inputFiles())
+
+
+def test_unstorable_lines_reach_quarantine(spark, awkward, frame, inbox):
+    warehouse = prior_warehouse(Extracts(spark, awkward))
+    customer, product = (warehouse.table(spec).read().first()[1] for spec in model.PRIOR_EXTRACTS.values())
+    stream, deliver = inbox(model.ORDER_ITEMS)
+    deliver((1, 5, product, 1, PRICE), (2, 5, product, None, PRICE), (3, 5, product, 2**31 - 1, Decimal("9999.00")))
+    replay.catch_up(lines.append_facts(warehouse, stream, frame(model.ORDERS.schema, (5, customer, NOON, None))))
+    fact = warehouse.table(lines.LIVE_FACT_SALES)
+    assert tuples(fact.read().select("order_item_id")) == [(1,)]
+    set_aside = fact.quarantine().read().select("order_item_id", "broken_rule")
+    assert sorted(tuples(set_aside)) == [(2, "null_quantity"), (3, "null_line_total")]
+
+
+def test_a_late_line_opens_only_its_own_part_of_the_history(warehouse, inbox):
+    (headers, deliver_headers), (items, deliver_items) = inbox(model.ORDERS), inbox(model.ORDER_ITEMS)
+    writer, arrivals = lines.join_orders_and_lines(warehouse, headers, items), warehouse.table(lines.JOIN_ARRIVALS)
+    deliver_headers(*((key, 1, NOON, None) for key in range(0, 160_000, 100)))
+    replay.catch_up(writer)
+    unrelated = spoil(arrivals, *range(1, 9))
+    deliver_items((1, 100, 1, 1, PRICE), (2, 159_900, 1, 1, PRICE))
+    replay.catch_up(writer)
+    assert sorted(row[:2] for row in tuples(warehouse.table(lines.JOINED_LINES).read())) == [(1, 100), (2, 159_900)]
+    assert set(unrelated) < set(arrivals.read().inputFiles())
+
+
+def test_a_reused_run_id_is_not_paired_from_its_beginning_again(warehouse, inbox):
+    def call(key, month, status, run_id="manual"):
+        return key, run_id, None, datetime(2026, month, key), status, None
+
+    stream, deliver = inbox(model.RUN_EVENTS)
+    writer, log = runs.maintain_run_log(warehouse, stream), warehouse.table(runs.LIVE_RUN_LOG)
+    deliver(call(1, 1, "STARTED"), call(2, 1, "SUCCESS"), call(3, 1, "STARTED"), call(9, 6, "SUCCESS"))
+    replay.catch_up(writer)
+    spoil(warehouse.table(runs.CALLS_BY_MONTH), 202601)
+    january = spoil(log, 202601)
+    deliver(call(5, 5, "FAILED"), call(6, 5, "STARTED"))
+    replay.catch_up(writer)
+    later = log.read([202605, 202606, runs.OPEN]).select("start_event_id", "status")
+    assert sorted(tuples(later)) == [(3, "FAILED"), (6, "SUCCESS")]
+    assert log.read([202601]).inputFiles() == january

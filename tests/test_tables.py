@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
@@ -10,8 +12,8 @@ from starload.operators.constraints import ConstraintError
 from starload.operators.ordered import number_rows
 from starload.schema import Field, TableSpec
 from starload.sources.files import Files
-from starload.sources.scratch import scratch_folder, scratch_scope, shared_root
-from starload.sources.tables import MissingTable, Warehouse
+from starload.sources.scratch import iterate, scratch_folder, scratch_scope, shared_root
+from starload.sources.tables import Batch, MissingTable, Warehouse
 from tests.support import tuples
 
 STOCK = TableSpec(
@@ -86,7 +88,8 @@ def test_replacing_partitions_leaves_the_files_of_the_others(warehouse, stock):
 
 def test_a_repeated_batch_is_taken_once(warehouse, stock):
     table = warehouse.table(STOCK)
-    assert [table.append(stock((number, "a", 1)), batch_id=number) for number in (0, 0, 1, 1)] == [1, 0, 1, 0]
+    taken = [table.append(stock((number, "a", 1)), batch=Batch("feed", number)) for number in (0, 0, 1, 1)]
+    assert taken == [1, 0, 1, 0]
     assert content(table) == [(0, "a", 1), (1, "a", 1)]
 
 
@@ -126,10 +129,10 @@ def test_a_scope_discards_only_its_own_scratch_folders(spark):
 def test_compacting_keeps_the_rows_the_last_key_and_the_last_batch(warehouse, stock):
     table = warehouse.table(STOCK)
     for number in range(3):
-        table.append(stock((number, "a", 1)), batch_id=number)
+        table.append(stock((number, "a", 1)), batch=Batch("feed", number))
     assert warehouse.named("shop", "stock").compact() == 3
     assert len(table.read().inputFiles()) == 1
-    assert table.append(stock((2, "a", 1)), batch_id=2) == 0
+    assert table.append(stock((2, "a", 1)), batch=Batch("feed", 2)) == 0
     assert table.append(stock((-5, "a", 1))) == 1
     assert table.last_key() == 2
 
@@ -159,4 +162,72 @@ def test_tasks_that_die_halfway_leave_counts_and_keys_exact(spark, warehouse):
     rows = spark.range(3000, numPartitions=3).withColumn("shelf", dies_once("id"))
     assert table.replace(rows) == 3000
     assert table.append(number_rows(rows.drop("id"), "id", after=table.last_key())) == 3000
-    assert [key for key, _, _ in content(table)] == list(range(6000))
+    assert table.append(rows.drop("id"), keys_after=table.last_key()) == 3000
+    assert [key for key, _, _ in content(table)] == list(range(9000))
+
+
+def race(*jobs):
+    """Run jobs at once, and give each one's error or None."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [job.exception() for job in [pool.submit(job) for job in jobs]]
+
+
+def test_exactly_one_racer_creates_a_file(warehouse):
+    gate = Barrier(4)
+
+    def creator(path, text):
+        return lambda: (gate.wait(), warehouse.files.create_text(path, text))
+
+    for attempt in range(40):
+        path = f"{warehouse.root}/{attempt}.json"
+        errors = race(*(creator(path, str(racer)) for racer in range(4)))
+        assert sum(isinstance(error, FileExistsError) for error in errors) == 3
+        assert warehouse.files.read_text(path) == str(errors.index(None))
+
+
+def test_exactly_one_of_two_racing_writers_publishes(warehouse, stock, monkeypatch):
+    table, gate = warehouse.table(STOCK), Barrier(2)
+    publish = table._publish
+    monkeypatch.setattr(table, "_publish", lambda version: (gate.wait(60), publish(version)))
+    rows = [(1, "a", 1), (2, "b", 1)]
+    errors = race(lambda: table.append(stock(rows[0])), lambda: table.append(stock(rows[1])))
+    assert isinstance(errors[1 - errors.index(None)], FileExistsError)
+    assert content(table) == [rows[errors.index(None)]]
+
+
+def test_keys_given_while_writing_are_consecutive_and_never_change(spark, warehouse, many_partitions):
+    table = warehouse.table(STOCK.extended(partition_by="shelf"))
+    rows = spark.range(90, numPartitions=7).selectExpr("string(id) AS code", "int(id % 3 + 1) AS shelf")
+    table.replace(rows, keys_after=10)
+    first = content(table)
+    table.replace_partitions([1], table.read([1]).unionByName(rows, allowMissingColumns=True), keys_after=100)
+    second = content(table)
+    assert second[:90] == first and [key for key, _, _ in second] == list(range(11, 191))
+    assert table.last_key() == 190
+    warehouse.named("shop", "stock").compact()
+    assert content(table) == second and table.version().numbering is None
+
+
+def test_foreign_keys_and_widths_refuse_or_quarantine_each_by_itself(spark, warehouse, stock, frame):
+    shelves = TableSpec("shop", "shelves", (Field("shelf", model.INT),))
+    warehouse.table(shelves).replace(frame("shelf int", (1,), (1,), (None,)))
+    spec = STOCK.extended(foreign_keys={"shelf": shelves})
+    rows = stock((1, "a", 1), (2, "b", None), (3, "c", 9), (4, "long", 1), (5, "long", 9))
+    for setting, rule in (("enforce_foreign_keys", "unknown_shelf"), ("enforce_widths", "long_code")):
+        with pytest.raises(ConstraintError) as refusal:
+            Warehouse(spark, warehouse.root, **{setting: True}).table(spec).append(rows)
+        assert (refusal.value.violations, refusal.value.violating_rows) == ({rule: 2}, 2)
+    table = Warehouse(spark, warehouse.root, enforce_widths=True, enforce_foreign_keys=True).table(spec)
+    assert table.append(rows, quarantine=True) == 2
+    assert content(table) == [(1, "a", 1), (2, "b", None)]
+    set_aside = [(3, "c", 9, "unknown_shelf"), (4, "long", 1, "long_code"), (5, "long", 9, "long_code")]
+    assert content(table.quarantine()) == set_aside
+
+
+def test_each_pass_of_an_iteration_frees_the_one_before(spark):
+    def passes():
+        return len(Files(spark, shared_root(spark)).names(f"{shared_root(spark)}/starload-pass-*"))
+
+    before = passes()
+    assert tuples(iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), F.max("id") < 4)) == [(4,)]
+    assert passes() == before + 1
