@@ -168,8 +168,8 @@ def approx_hot_join_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a bitmap of the known order ids, and find with it the orders that have lines but no header."""
+    """Store a Bloom filter of the known order ids, and find with it the orders that have lines but no header."""
     read = Extracts(spark, sf_dir).read
-    known = Warehouse.temporary(spark).table(screens.ORDER_ID_BITMAP)
-    known.replace(screens.key_bitmap(read("shop_orders"), "order_id"))
-    return screens.absent_keys(read("shop_order_items"), "order_id", known.read()).toDF("order_id", "line_rows")
+    known = Warehouse.temporary(spark).table(screens.ORDER_ID_FILTER)
+    screens.store_key_filter(known, read("shop_orders"), "order_id")
+    return screens.absent_keys(read("shop_order_items"), "order_id", known).toDF("order_id", "line_rows")

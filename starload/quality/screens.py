@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.schema import Field, TableSpec
+from starload.sources.tables import Table
 
-ORDER_ID_BITMAP = TableSpec("summary", "order_id_bitmap", (Field("word", model.ID), Field("bits", model.ID)))
+ORDER_ID_FILTER = TableSpec("summary", "order_id_filter", (Field("word", model.ID), Field("bits", model.ID)))
+
+# With three keys to a 64-bit word and seven bits to a key, about one absent key in 700 passes for present.
+KEYS_PER_WORD = 3
+BITS_PER_KEY = 7
+BROADCAST_WORDS = 4_000_000
 
 
 def hot_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -25,25 +31,37 @@ def hot_keys(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     return together.select(F.inline("keys"), "total_rows").where(is_hot)
 
 
-def _word(key: str) -> Column:
-    return F.shiftright(F.col(key).cast("bigint"), 6).alias("word")
-
+def store_key_filter(table: Table, rows: DataFrame, key: str) -> None:
+    """Store a Bloom filter of an integer column, sized for its number of values however sparse they are.
 
-def _bit(key: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(63).cast("int"))
+    Each key sets bits in one `word`, so the filter is built and can be joined word by word, at any size.
+    """
+    keys = rows.where(F.isnotnull(key))
+    words = keys.agg(F.approx_count_distinct(key)).first()[0] // KEYS_PER_WORD + 1
+    table.replace(keys.groupBy(_word(key, words)).agg(F.bit_or(_bits(key)).alias("bits")), marks={"words": words})
 
 
-def key_bitmap(rows: DataFrame, key: str) -> DataFrame:
-    """The set of an integer column's values, as one 64-bit `word` for each range of 64 that is in use.
+def absent_keys(rows: DataFrame, key: str, table: Table) -> DataFrame:
+    """The non-null values of a column that a stored key filter surely lacks, with their `row_count`.
 
-    Identity keys are dense, so this takes a bit or two per key where a Bloom filter needs ten, and
-    it makes no mistakes.
+    Only those rows are grouped. A filter of up to `BROADCAST_WORDS` goes to the rows; a larger one
+    is joined by word.
     """
-    return rows.where(F.isnotnull(key)).groupBy(_word(key)).agg(F.bit_or(_bit(key)).alias("bits"))
+    words = table.version().marks["words"]
+    known = F.broadcast(table.read()) if words <= BROADCAST_WORDS else table.read()
+    looked_up = rows.where(F.isnotnull(key)).select(key, _word(key, words)).join(known, "word", "left")
+    suspects = looked_up.where(F.bitwise_not(F.zeroifnull("bits")).bitwiseAND(_bits(key)) != 0)
+    return suspects.groupBy(key).agg(F.count("*").alias("row_count"))
+
+
+def _word(key: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(words)).alias("word")
 
 
-def absent_keys(rows: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
-    """The non-null values of a column that a `key_bitmap` lacks, with their `row_count`."""
-    used = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    looked_up = used.select("*", _word(key)).join(bitmap, "word", "left")
-    return looked_up.where(F.zeroifnull("bits").bitwiseAND(_bit(key)) == 0).select(key, "row_count")
+def _bits(key: str) -> Column:
+    """A word with a bit set for each six bits of a second hash."""
+    hashed, bits = F.xxhash64(F.lit("bits"), F.col(key).cast("bigint")), F.lit(0).cast("bigint")
+    for index in range(BITS_PER_KEY):
+        position = F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return bits

@@ -2,9 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from starload.quality import screens
+from starload.quality.queries import approx_orphan_screen
 from starload.reports import queries
 from starload.reports.sql import DAYS, FACTS
 from tests.seed import SHOP
@@ -49,3 +52,24 @@ def test_a_quantile_too_large_for_a_double_keeps_its_cents(spark, tmp_path):
     folder = write_extracts(tmp_path, SHOP | {"shop_order_items": [line] * 10_001})
     total = 10_001 * 99 * line[-1]
     assert tuples(queries.approx_order_value_quantiles(spark, folder)) == [(6, 1, total, total, total)]
+
+
+def test_the_orphan_screen_raises_no_false_alarm_and_misses_few(spark, extracts):
+    exact = """
+        SELECT order_id, count(*) FROM shop_order_items ANTI JOIN shop_orders USING (order_id)
+        WHERE order_id IS NOT NULL GROUP BY order_id
+    """
+    orphans, found = set(tuples(run_sql(extracts, exact))), tuples(approx_orphan_screen(spark, extracts))
+    assert set(found) <= orphans and len(orphans) - len(found) <= max(2, 0.03 * len(orphans))
+    assert sorted(tuples(approx_orphan_screen(spark, extracts))) == sorted(found)
+
+
+@pytest.mark.parametrize("broadcast_words", [0, screens.BROADCAST_WORDS])
+def test_the_key_filter_is_compact_for_sparse_keys(spark, warehouse, monkeypatch, broadcast_words):
+    monkeypatch.setattr(screens, "BROADCAST_WORDS", broadcast_words)
+    keys = spark.range(120_000).selectExpr("(id - 100000) * 70368744177643 AS key")
+    table = warehouse.table(screens.ORDER_ID_FILTER)
+    screens.store_key_filter(table, keys.where("key < 0"), "key")
+    assert sum(file.stat().st_size for file in Path(table.location).rglob("*.parquet")) < 5 * 100_000
+    absent = [key for key, _ in tuples(screens.absent_keys(keys, "key", table))]
+    assert min(absent) >= 0 and len(absent) > 0.995 * 20_000

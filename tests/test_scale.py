@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.docs import markdown
+from starload.operators.graph import shortest_paths, topological_levels
+from starload.operators.merge import merge_dimension
 from starload.operators.ordered import sum_before, with_running
+from starload.plans.dimensions import customer_members
 from starload.plans.facts import fact_candidates
+from starload.plans.queries import source_to_star
 from starload.plans.trial import prior_warehouse
 from starload.quality import queries as quality
 from starload.reports import queries as reports
 from starload.session import settings
+from starload.sources import scratch
 from starload.sources.extracts import Extracts
 from tests.support import tuples, write_extracts
 
@@ -108,3 +113,48 @@ def test_running_aggregates_spread_a_single_group_evenly(spark, many_partitions)
     tasks = summed.withColumn("task", F.spark_partition_id()).where("before = id").groupBy("task").count()
     sizes = [size for _, size in tuples(tasks)]
     assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The final plans of all that a job stores in scratch on its way."""
+    plans, store = [], scratch._store
+
+    def record(rows, folder):
+        stored = store(rows, folder)
+        rows.collect()
+        plans.append(plan_of(rows, capsys))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", record)
+    return plans
+
+
+@pytest.mark.parametrize(("algorithm", "key"), [(shortest_paths, "via"), (topological_levels, "source")])
+def test_graph_passes_split_a_hub(spark, stored_plans, algorithm, key):
+    edges = spark.range(1, 30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 1, -id) AS source", "id AS target")
+    with settings(spark, AS_IF_LARGE):
+        algorithm(edges)
+    assert any(f"Join(skew=true) [{key}#" in plan for plan in stored_plans)
+
+
+def test_baskets_split_the_hot_product(spark, skewed, stored_plans):
+    with settings(spark, AS_IF_LARGE):
+        reports.product_pair_affinity(spark, skewed)
+    assert any("Join(skew=true) [item_1#" in plan for plan in stored_plans)
+
+
+def test_a_merge_joins_once(spark, skewed, capsys):
+    read = Extracts(spark, skewed).read
+    merged = merge_dimension(read("prior_dim_customer"), customer_members(read("shop_customers")), "customer_id")
+    assert plan_of(merged, capsys).count("Join") == 1
+
+
+def test_control_totals_neither_join_customers_nor_multiply_facts(spark, seed, capsys):
+    plan = plan_of(source_to_star(spark, seed), capsys)
+    assert plan.count("Join") == 1 and "Join [product_sk" in plan and "Expand" not in plan
+
+
+def test_the_orphan_screen_shuffles_only_its_suspects(spark, skewed, capsys):
+    plan = plan_of(quality.approx_orphan_screen(spark, skewed), capsys)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
