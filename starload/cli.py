@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import model
-from starload.docs.export import word_files
+from starload.docs.export import VOLUME_BYTES, word_files
 from starload.docs.folders import read_doc_folder, save_word_files
 from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
 from starload.operators.constraints import ConstraintError
@@ -56,7 +56,8 @@ def add_copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make the control table's active copies in one logged run."""
-    print(f"staged {star.stage_all(_source(spark, args), _warehouse(spark, args), args.run_id)} rows")
+    rows = star.stage_all(_source(spark, args), _warehouse(spark, args), args.run_id, not args.no_truncation)
+    print(f"staged {rows} rows")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,14 +67,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage and then load, setting the warehouse up first if it is new."""
-    print(f"loaded {star.refresh(_source(spark, args), _warehouse(spark, args), args.run_id, _options(args))} facts")
+    source, warehouse = _source(spark, args), _warehouse(spark, args)
+    print(f"loaded {star.refresh(source, warehouse, args.run_id, _options(args), not args.no_truncation)} facts")
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the size of every table and the newest runs."""
+    """Show the size of every table, and the run log from its newest run on."""
     warehouse = _warehouse(spark, args)
     _deliver(provision.census(warehouse))
-    _deliver(RunLog(warehouse).history())
+    _deliver(RunLog(warehouse).history(), args.output)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +101,9 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on the warehouse, whose tables have names such as warehouse_fact_sales."""
-    _warehouse(spark, args).register_views()
+    warehouse = _warehouse(spark, args)
+    warehouse.register_views()
+    RunLog(warehouse).runs().createOrReplaceTempView("warehouse_etl_log")
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -107,10 +111,12 @@ def manuals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build each project's manual from its dictionary, matrix and diagram files, and save it in Word format."""
     warehouse, docs = _warehouse(spark, args), read_doc_folder(spark, args.docs)
     size = build_manuals(warehouse, docs)
-    folder = args.output if "://" in args.output else str(Path(args.output).resolve())
-    files = save_word_files(word_files(warehouse.table(MANUAL_ELEMENTS).read()), folder)
-    _deliver(docs.select("project_id", "folder").distinct().orderBy("project_id"))
+    projects = docs.select("project_id", "folder").distinct()
+    elements = warehouse.table(MANUAL_ELEMENTS).read()
+    files = save_word_files(word_files(elements, args.volume_bytes, projects.toDF("project_id", "name")), args.output)
+    projects.orderBy("project_id").write.csv(f"{args.output}/projects", header=True)
     print(f"saved {files} files with {size.paragraphs} paragraphs and {size.tables} tables")
+    print(f"the folder of every project is listed in {args.output}/projects")
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,15 +140,18 @@ def _parser() -> argparse.ArgumentParser:
     at_warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     from_source.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC URL")
     from_source.add_argument("--jdbc-options", type=Path, help="a JSON file of connector options, such as credentials")
+    from_source.add_argument("--no-truncation", action="store_true", help="fail a copy that would round or cut a value")
     logged.add_argument("--run-id", default=str(uuid4()), help="the run's id in the log (default: a new one)")
-    loading.add_argument("--strict", action="store_true", help="fail on over-long text and on unstorable lines")
+    loading.add_argument("--strict", action="store_true", help="fail on unstorable lines; quarantine none")
+    loading.add_argument("--enforce-widths", action="store_true", help="fail on text over its declared width")
+    loading.add_argument("--enforce-foreign-keys", action="store_true", help="fail on a key without a parent row")
     loading.add_argument("--by-day", action="store_true", help="store the fact by day and rewrite only changed days")
     loading.add_argument("--extend-calendar", action="store_true", help="add the years that orders fall in")
     loading.add_argument("--placeholders", action="store_true", help="add a member for each unknown customer")
     with_result.add_argument("--output", help="a new folder for all rows as Parquet (default: show the first rows)")
 
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
-    parser.set_defaults(strict=False)
+    parser.set_defaults(enforce_widths=False, enforce_foreign_keys=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -163,13 +172,15 @@ def _parser() -> argparse.ArgumentParser:
     add(stage, at_warehouse, from_source, logged)
     add(load, at_warehouse, logged, loading)
     add(refresh, at_warehouse, from_source, logged, loading)
-    for inspection in (status, audit, unused):
-        add(inspection, at_warehouse)
+    add(status, at_warehouse, with_result)
+    add(audit, at_warehouse)
+    add(unused, at_warehouse)
     add(compact, at_warehouse).add_argument("table", help="schema.table in the warehouse")
     add(sql, at_warehouse, with_result).add_argument("statement")
     options = add(manuals, at_warehouse)
     options.add_argument("--docs", required=True, help="a folder with one folder of documentation per project")
     options.add_argument("--output", required=True, help="a new folder for the Word files")
+    options.add_argument("--volume-bytes", type=int, default=VOLUME_BYTES, help="of markup, before a new file begins")
     options = add(query, with_result)
     options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--extracts", required=True, help="a folder of Parquet extracts")
@@ -177,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, enforce_widths=args.strict)
+    return Warehouse(spark, args.warehouse, args.enforce_widths, args.enforce_foreign_keys)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:

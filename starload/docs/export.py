@@ -1,6 +1,6 @@
 """Manuals as Word files.
 
-Spark writes the markup of every element and gathers it into volumes of bounded length, so a very
+Spark writes the markup of every element and gathers it into volumes of bounded size, so a very
 large project becomes several files. Python only zips each volume, and unzips it again as a check.
 """
 
@@ -10,14 +10,16 @@ from itertools import chain
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from starload import model
+from starload.docs.manual import CHAPTERS
+from starload.operators.ordered import sum_before, with_running
 from starload.schema import Field, TableSpec
 
-ELEMENTS_PER_VOLUME = 5_000
+VOLUME_BYTES = 2_000_000
 
 MANUAL_FILES = TableSpec(
     "docs",
@@ -33,6 +35,8 @@ _DOCUMENT = "word/document.xml"
 
 # Paragraph and character properties of each style of element.
 _STYLES = {
+    "title": ('<w:jc w:val="center"/>', '<w:b/><w:sz w:val="56"/>'),
+    "chapter": ("<w:keepNext/><w:pageBreakBefore/>", '<w:b/><w:sz w:val="44"/>'),
     "heading1": ('<w:keepNext/><w:outlineLvl w:val="0"/>', '<w:b/><w:sz w:val="36"/>'),
     "heading2": ('<w:keepNext/><w:outlineLvl w:val="1"/>', '<w:b/><w:sz w:val="30"/>'),
     "heading3": ('<w:keepNext/><w:outlineLvl w:val="2"/>', '<w:b/><w:sz w:val="24"/>'),
@@ -46,12 +50,19 @@ _STYLES = {
     "cell": ("", ""),
     "spacer": ("", ""),
 }
+_ADDED_STYLES = ("title", "chapter", "spacer")
+_CONTINUED = '<w:tblCaption w:val="continued"/>'
 _LIST_MARKERS = {1: ("bullet", "•"), 2: ("decimal", "%1.")}
 _BORDERS = "".join(f'<w:{side} w:val="single"/>' for side in ("top", "left", "bottom", "right", "insideH", "insideV"))
 
 
-def word_files(elements: DataFrame, elements_per_volume: int = ELEMENTS_PER_VOLUME) -> DataFrame:
-    """The rows of `MANUAL_FILES` for stored manual elements. Equal elements give equal bytes."""
+def word_files(elements: DataFrame, volume_bytes: int = VOLUME_BYTES, names: DataFrame | None = None) -> DataFrame:
+    """The rows of `MANUAL_FILES` for stored manual elements. Equal elements give equal bytes.
+
+    Volume n holds the paragraphs and table rows that start within the nth `volume_bytes` of the
+    manual's markup, so a long table goes on in the next volume. Each opens with the project's `name`
+    from `names`, or else its id, and heads its chapters on a new page.
+    """
     fixed_parts = _fixed_parts()
 
     @F.pandas_udf(BinaryType())
@@ -65,29 +76,63 @@ def word_files(elements: DataFrame, elements_per_volume: int = ELEMENTS_PER_VOLU
 
         return documents.map(zipped)
 
-    style = F.concat_ws("", F.coalesce("style", "kind"), "heading_level")
-    markup = F.when(F.col("kind") == "table", _table(F.col("cells"))).otherwise(_paragraph(style, F.col("content")))
-    volume = F.ceil(F.col("position") / elements_per_volume).cast("int").alias("volume")
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("position", "markup")))["markup"], "")
-    document = _fill(f"<w:document {_WORD}><w:body>%s</w:body></w:document>", body)
-    volumes = elements.withColumn("markup", markup).groupBy("project_id", volume).agg(document.alias("document"))
-    return volumes.select("project_id", "volume", pack("document").alias("docx"))
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("before", "markup")))["markup"], "")
+    volumes = _framed(_pieces(elements, volume_bytes)).groupBy("project_id", "volume").agg(body.alias("body"))
+    name = F.concat(F.lit("Project "), "project_id")
+    if names is not None:
+        volumes, name = volumes.join(names, "project_id", "left"), F.coalesce("name", name)
+    title = _paragraph(F.lit("title"), F.concat(name, F.lit(", volume "), "volume"))
+    document = _fill(f"<w:document {_WORD}><w:body>%s%s</w:body></w:document>", title, F.col("body"))
+    return volumes.select("project_id", "volume", pack(document).alias("docx"))
 
 
 def reopened_counts(files: DataFrame) -> DataFrame:
-    """Open each Word file, which fails if it is malformed, and count its paragraphs and tables."""
+    """Open each Word file, which fails if it is malformed, and count each manual's own paragraphs, tables and rows."""
+    counted = ["paragraph_count", "table_count", "table_row_count"]
 
-    @F.pandas_udf("paragraph_count bigint, table_count bigint")
+    @F.pandas_udf(", ".join(f"{name} bigint" for name in counted))
     def inspect(packages: pd.Series) -> pd.DataFrame:
-        def counts(content: bytes) -> tuple[int, int]:
+        def counts(content: bytes) -> tuple[int, int, int]:
             with zipfile.ZipFile(io.BytesIO(content)) as package:
                 body = ElementTree.fromstring(package.read(_DOCUMENT))[0]
-            tables = len(body.findall("{*}tbl"))
-            return len(body.findall("{*}p")) - tables, tables
+            styles = [name for style in body.findall("{*}p/*/{*}pStyle") for name in style.attrib.values()]
+            tables = len(body.findall("{*}tbl")) - len(body.findall("{*}tbl/*/{*}tblCaption"))
+            return sum(style not in _ADDED_STYLES for style in styles), tables, len(body.findall("{*}tbl/{*}tr"))
+
+        return pd.DataFrame(map(counts, packages), columns=counted)
 
-        return pd.DataFrame(map(counts, packages), columns=["paragraph_count", "table_count"])
+    inspected = files.withColumn("counts", inspect("docx")).select("project_id", "counts.*")
+    return inspected.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in counted))
 
-    return files.withColumn("counts", inspect("docx")).select("project_id", "volume", "counts.*")
+
+def _pieces(elements: DataFrame, volume_bytes: int) -> DataFrame:
+    """The `markup` of each paragraph and table `row`, with the bytes of its manual `before` it and its `volume`."""
+    style = F.concat_ws("", F.coalesce("style", "kind"), "heading_level")
+    paragraph = F.array(_paragraph(style, F.col("content")))
+    parts = F.when(F.col("kind") == "table", _table_rows(F.col("cells"))).otherwise(paragraph)
+    order = ["chapter", "doc_id", "place"]
+    pieces = elements.withColumn("columns", F.array_max(F.transform("cells", F.size))).select(
+        "project_id", *order, "columns", F.posexplode(parts).alias("row", "markup")
+    )
+    frame = F.when(F.col("row") == 0, F.octet_length(F.concat(_table_start(), _table_end())))
+    size = F.octet_length("markup") + F.zeroifnull(frame)
+    placed = with_running(pieces, ["project_id"], [*order, "row"], before=sum_before(size))
+    return placed.withColumn("volume", F.floor(F.col("before") / volume_bytes).cast("int") + 1)
+
+
+def _framed(pieces: DataFrame) -> DataFrame:
+    """Put chapter headings, and the starts and ends of tables, around the pieces that need them in their volume."""
+    volume = Window.partitionBy("project_id", "volume").orderBy("before")
+    element, is_row = F.struct("doc_id", "place"), F.isnotnull("columns")
+    heading = _paragraph(F.lit("chapter"), F.element_at(F.lit(list(CHAPTERS.values())), F.col("chapter")))
+    markup = F.concat_ws(
+        "",
+        F.when(~F.lag("chapter").over(volume).eqNullSafe(F.col("chapter")), heading),
+        F.when(is_row & ~F.lag(element).over(volume).eqNullSafe(element), _table_start()),
+        "markup",
+        F.when(is_row & ~F.lead(element).over(volume).eqNullSafe(element), _table_end()),
+    )
+    return pieces.withColumn("markup", markup)
 
 
 def _fill(template: str, *values: Column) -> Column:
@@ -104,19 +149,25 @@ def _paragraph(style: Column, text: Column) -> Column:
     return _fill(template, style, printable)
 
 
-def _table(rows: Column) -> Column:
-    """A table followed by one spacer paragraph, without which Word would join it to the next table."""
-
+def _table_rows(rows: Column) -> Column:
     def row(cells: Column, index: Column) -> Column:
         style = F.when(index == 0, "header_cell").otherwise("cell")
         padded = F.concat(cells, F.array_repeat(F.lit(""), F.size(rows[0]) - F.size(cells)))
         boxed = F.transform(padded, lambda cell: _fill("<w:tc>%s</w:tc>", _paragraph(style, cell)))
         return _fill("<w:tr>%s</w:tr>", F.array_join(boxed, ""))
 
-    grid = F.repeat(F.lit("<w:gridCol/>"), F.array_max(F.transform(rows, F.size)))
-    template = f"<w:tbl><w:tblPr><w:tblBorders>{_BORDERS}</w:tblBorders></w:tblPr><w:tblGrid>%s</w:tblGrid>%s</w:tbl>%s"
-    spacer = _paragraph(F.lit("spacer"), F.lit(""))
-    return _fill(template, grid, F.array_join(F.transform(rows, row), ""), spacer)
+    return F.transform(rows, row)
+
+
+def _table_start() -> Column:
+    template = f"<w:tbl><w:tblPr><w:tblBorders>{_BORDERS}</w:tblBorders>%s</w:tblPr><w:tblGrid>%s</w:tblGrid>"
+    caption = F.when(F.col("row") > 0, _CONTINUED).otherwise("")
+    return _fill(template, caption, F.repeat(F.lit("<w:gridCol/>"), F.col("columns")))
+
+
+def _table_end() -> Column:
+    """Without a spacer paragraph, Word would join a table to the next."""
+    return _fill("</w:tbl>%s", _paragraph(F.lit("spacer"), F.lit("")))
 
 
 def _fixed_parts() -> dict[str, str]:

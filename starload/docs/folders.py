@@ -11,6 +11,8 @@ from starload.docs.markdown import DIAGRAM, DICTIONARY, MATRIX
 from starload.functions.text import first_label
 from starload.model import DOC_FILES
 from starload.operators.ordered import number_rows
+from starload.session import is_local
+from starload.sources.files import Files
 
 # The kind of a file is the first whose pattern its name matches.
 FILE_KINDS = {DIAGRAM: r"\.mmd$", DICTIONARY: "(?i)dictionary", MATRIX: "(?i)matrix", "note": r"\.md$"}
@@ -37,10 +39,14 @@ def read_doc_folder(spark: SparkSession, root: str) -> DataFrame:
 def save_word_files(files: DataFrame, folder: str) -> int:
     """Have the executors write each volume as `<project_id>-<volume>.docx`, and return the number of files.
 
-    `folder` is a new absolute path or URI that pyarrow can reach from every executor. A repeated task
-    writes the same bytes under the same names.
+    `folder` is a new path on Spark's default file system, or a URI, that pyarrow can reach. On a
+    cluster, a local path is refused unless `file://` vouches that all machines share it. A repeated
+    task writes the same bytes under the same names.
     """
-    system, root = pyarrow.fs.FileSystem.from_uri(folder)
+    target = Files(files.sparkSession, folder)
+    if target.is_on_local_disk and not is_local(files.sparkSession) and not folder.startswith("file:"):
+        raise ValueError(f"{folder} would be another folder on each executor; name shared storage")
+    system, root = pyarrow.fs.FileSystem.from_uri(target.uri(folder))
     if system.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
         raise FileExistsError(folder)
     system.create_dir(root)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.docs import export, lineage, markdown
-from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
-from starload.sources.extracts import Extracts, spread
+from starload.docs.manual import MANUAL_ELEMENTS, build_manuals, with_positions
+from starload.sources.extracts import Extracts
 from starload.sources.tables import Warehouse
 
 
 def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(Extracts(spark, sf_dir).read("doc_files"), "doc_id")
+    return Extracts(spark, sf_dir).read("doc_files")
 
 
 def _markdown(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,16 +51,16 @@ def docs_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store each project's manual, and return the outline of what was stored."""
     warehouse = Warehouse.temporary(spark)
     build_manuals(warehouse, _docs(spark, sf_dir))
-    outline = ("project_id", "position", "doc_id", "line_no", "kind", F.array_size("cells").alias("table_rows"))
-    return warehouse.table(MANUAL_ELEMENTS).read().select(*outline)
+    stored = warehouse.table(MANUAL_ELEMENTS).read().withColumn("table_rows", F.array_size("cells"))
+    return with_positions(stored).select("project_id", "position", "doc_id", "line_no", "kind", "table_rows")
 
 
-def docs_export_word(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each project's manual as Word files, then reopen them and count their paragraphs and tables."""
+def docs_export_word(spark: SparkSession, sf_dir: str, volume_bytes: int = export.VOLUME_BYTES) -> DataFrame:
+    """Store each project's manual as Word volumes, then reopen them and count its paragraphs, tables and rows."""
     warehouse = Warehouse.temporary(spark)
     build_manuals(warehouse, _docs(spark, sf_dir))
     files = warehouse.table(export.MANUAL_FILES)
-    files.replace(export.word_files(warehouse.table(MANUAL_ELEMENTS).read()))
+    files.replace(export.word_files(warehouse.table(MANUAL_ELEMENTS).read(), volume_bytes))
     return export.reopened_counts(files.read())
 
 

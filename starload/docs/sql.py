@@ -118,7 +118,7 @@ FROM ends ANTI JOIN described USING (table_name) GROUP BY table_name
 """
 
 DOCS_EXPORT_WORD = f"""
-SELECT project_id, (position + 4999) // 5000 AS volume, count(*) - count(table_rows) AS paragraph_count,
-       count(table_rows) AS table_count
-FROM ({DOCS_CONSOLIDATE}) GROUP BY project_id, volume
+SELECT project_id, count(*) - count(table_rows) AS paragraph_count, count(table_rows) AS table_count,
+       coalesce(sum(table_rows), 0)::BIGINT AS table_row_count
+FROM ({DOCS_CONSOLIDATE}) GROUP BY project_id
 """

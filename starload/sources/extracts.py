@@ -45,9 +45,3 @@ class Extracts:
         """Run Spark SQL that names extracts in braces, as in `SELECT * FROM {shop_orders}`."""
         names = {name for _, name, _, _ in Formatter().parse(sql) if name}
         return self.spark.sql(sql, **{name: self.read(name) for name in names})
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give costly per-row work all cores when a scan has too few splits for that. Larger scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starload.cli import main
 from starload.docs import export, markdown, queries, sql
-from starload.docs.manual import MANUAL_ELEMENTS, build_manuals
+from starload.docs.manual import MANUAL_ELEMENTS, build_manuals, with_positions
 from starload.functions.markup import strip_markup
 from starload.model import DOC_FILES
+from starload.sources.scratch import materialize
 from tests import brute_force
 from tests.support import bag, run_sql, tuples
 
@@ -36,6 +37,14 @@ def test_inline_markup(frame):
         "a    b": "a  b",
         "\N{NO-BREAK SPACE}**open\t": "**open",
         "***both***": "both",
+        "[](u) [a]() [a] (u)": "[](u) [a]() [a] (u)",
+        "[a [b](u) ![c](v)w)": "a [b !cw)",
+        "**a** and **b** and ****": "a and b and",
+        "snake_case a__b__c ___": "snake_case abc ___",
+        "*a* *b *": "a *b *",
+        "* a* *\N{EM SPACE}b*": "* a* *\N{EM SPACE}b*",
+        "*`*`x**": "x",
+        "a•b": "a-b",
     }
     texts = frame("text string", *zip(cases))
     assert dict(tuples(texts.select("text", strip_markup(F.col("text"))))) == cases
@@ -54,6 +63,26 @@ def test_kinds_of_line(frame):
     ]
 
 
+def test_lines_that_only_look_like_another_kind(frame):
+    cases = {
+        "###### six": ("heading", 3, "six"),
+        "####### seven": ("paragraph", None, "####### seven"),
+        "##\N{NO-BREAK SPACE}a    b": ("heading", 2, "a b"),
+        ">said": ("paragraph", None, ">said"),
+        "> - listed": ("quote", None, "- listed"),
+        "-item": ("paragraph", None, "-item"),
+        "•\titem": ("bullet", None, "item"),
+        "+ item": ("paragraph", None, "+ item"),
+        "1) step": ("paragraph", None, "1) step"),
+        "1.5 litres": ("paragraph", None, "1.5 litres"),
+        "٣. step": ("numbered", None, "step"),
+        "----": ("paragraph", None, "----"),
+        "  |---|": ("table", None, None),
+    }
+    found = markdown.blocks(frame("doc_id int, body string", *enumerate(cases)))
+    assert [row[2:] for row in sorted(tuples(found))] == list(cases.values())
+
+
 def test_plain_text(spark, extracts):
     expected = Counter((key, brute_force.plain_text(body)) for key, body in markdown_files(extracts))
     assert bag(queries.doc_strip_markup(spark, extracts)) == expected
@@ -86,15 +115,29 @@ def test_a_manual_keeps_its_content_in_order_through_to_word_volumes(frame, ware
     )
     assert build_manuals(warehouse, docs) == (3, 1)
     elements = warehouse.table(MANUAL_ELEMENTS).read()
-    assert tuples(elements.orderBy("position").select("kind", "style", "heading_level", "content", "cells")) == [
+    in_order = with_positions(elements).orderBy("position")
+    assert tuples(in_order.select("kind", "style", "heading_level", "content", "cells")) == [
         ("text", "heading", 2, "R&D <1>", None),
         ("table", None, None, None, [["a", "b"], ["c"]]),
         ("text", "bullet", None, "last", None),
         ("diagram", None, None, "  A --> `B` ", None),
     ]
-    files = export.word_files(elements, elements_per_volume=3)
-    volumes = {volume: word_texts(docx) for _, volume, docx in tuples(files)}
-    assert volumes == {1: ["R&D <1>", "a", "b", "c", "", "", "last"], 2: ["  A --> `B` "]}
+    volumes = {volume: word_texts(docx) for _, volume, docx in tuples(export.word_files(elements, volume_bytes=1000))}
+    assert volumes == {
+        1: ["Project 7, volume 1", "Data dictionary", "R&D <1>", "a", "b", "c", "", "", "last"],
+        2: ["Project 7, volume 2", "Lineage diagram", "  A --> `B` "],
+    }
+
+
+def test_a_long_table_goes_on_across_volumes_of_bounded_size(frame, warehouse):
+    cells = [str(number) for number in range(20_000)]
+    build_manuals(warehouse, frame(DOC_FILES.schema, (1, 7, "matrix", "m.md", "".join(f"|{c}|\n" for c in cells))))
+    files = materialize(export.word_files(warehouse.table(MANUAL_ELEMENTS).read(), volume_bytes=300_000))
+    volumes = [docx for _, _, docx in sorted(tuples(files))]
+    sizes = [zipfile.ZipFile(io.BytesIO(docx)).getinfo("word/document.xml").file_size for docx in volumes]
+    assert len(volumes) > 5 and max(sizes) < 302_000
+    assert [text for docx in volumes for text in word_texts(docx) if text.isdigit()] == cells
+    assert tuples(export.reopened_counts(files)) == [(7, 0, 1, 20_000)]
 
 
 def test_the_command_line_turns_folders_into_word_files(spark, tmp_path, capsys):
@@ -110,5 +153,18 @@ def test_the_command_line_turns_folders_into_word_files(spark, tmp_path, capsys)
         (tmp_path / "docs" / name).write_text(text)
     main(["manuals", *(f"--{name}={tmp_path / name}" for name in ("warehouse", "docs", "output"))])
     assert "saved 2 files with 2 paragraphs and 2 tables" in capsys.readouterr().out
-    assert word_texts((tmp_path / "output" / "1-1.docx").read_bytes()) == ["Tables", "a", "b", "", "A --> B"]
-    assert word_texts((tmp_path / "output" / "2-1.docx").read_bytes()) == ["Source", "Target", ""]
+    sales, stock = (word_texts((tmp_path / "output" / f"{project}-1.docx").read_bytes()) for project in (1, 2))
+    assert sales[0].endswith("docs/sales, volume 1")
+    assert sales[1:] == ["Data dictionary", "Tables", "a", "b", "", "Lineage diagram", "A --> B"]
+    assert stock[1:] == ["Dependency matrix", "Source", "Target", ""]
+
+
+def test_every_one_of_many_manuals_can_be_traced_to_its_folder(spark, tmp_path):
+    for number in range(150):
+        (folder := tmp_path / "docs" / f"{'long' * 30}{number}").mkdir(parents=True)
+        (folder / "dictionary.md").write_text(folder.name)
+    main(["manuals", *(f"--{name}={tmp_path / name}" for name in ("warehouse", "docs", "output"))])
+    projects = tuples(spark.read.csv(str(tmp_path / "output" / "projects"), header=True))
+    assert len(projects) == 150
+    for project, folder in projects:
+        assert word_texts((tmp_path / "output" / f"{project}-1.docx").read_bytes())[-1] == folder.rpartition("/")[2]

@@ -1,4 +1,6 @@
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -6,7 +8,10 @@ from starload import model
 from starload.cli import main
 from starload.plans.provision import set_up, standard_copy_config
 from starload.plans.star import Shop, StagingError, load_staged, refresh, stage_all
+from starload.runlog.calls import rebuild_log
 from starload.runlog.log import RunLog
+from starload.schema import Field, TableSpec
+from starload.session import concurrently
 from starload.sources.extracts import Extracts
 from starload.sources.jdbc import session_database
 from starload.sources.tables import MissingTable
@@ -40,6 +45,43 @@ def test_the_first_end_closes_every_open_row_of_its_run(warehouse):
         log.end("a", "DONE")
 
 
+def test_jobs_that_share_the_log_are_all_recorded_and_rewrite_nothing(spark, warehouse):
+    def record(number):
+        return RunLog(warehouse).record(f"run{number}", f"job{number}", lambda: number)
+
+    def files():
+        return {path: path.read_bytes() for path in Path(warehouse.root).rglob("*") if path.is_file()}
+
+    concurrently(spark, [partial(record, number) for number in range(8)])
+    earlier = files()
+    record(8)
+    assert earlier.items() <= files().items() and len(files()) == len(earlier) + 2
+    assert sorted(outcomes(warehouse)) == [(f"run{number}", "SUCCESS", number) for number in range(9)]
+    assert [RunLog(warehouse).last_status(job) for job in ("job3", "other")] == ["SUCCESS", None]
+
+
+def test_calls_continue_a_rebuilt_log_until_it_is_set_up_afresh(spark, warehouse, frame):
+    rebuild_log(warehouse, frame(model.RUN_EVENTS.schema, (7, "old", "copy", datetime(2020, 1, 1), "STARTED", None)))
+    log = RunLog(warehouse)
+    log.start("new", "load")
+    log.end("old", "FAILED")
+    assert tuples(log.history().select("log_id", "run_id", "status")) == [(2, "new", "STARTED"), (1, "old", "FAILED")]
+    assert log.last_status("copy") == "FAILED"
+    set_up(warehouse, standard_copy_config(spark))
+    assert outcomes(warehouse) == []
+
+
+def test_a_copy_that_would_cut_values_can_be_forbidden(spark, seed, warehouse):
+    set_up(warehouse, standard_copy_config(spark).where("sink_table = 'orders'"))
+    columns = [Field(name, model.DAY if name == "order_date" else model.TEXT) for name in model.ORDERS.columns]
+    sink = warehouse.table(TableSpec("staging", "orders", tuple(columns)))
+    sink.drop()
+    sink.create()
+    with pytest.raises(SystemExit, match="order_date does not fit date"):
+        main(["stage", "--warehouse", warehouse.root, "--source", seed, "--no-truncation"])
+    assert stage_all(Extracts(spark, seed), warehouse, "lenient") == 3
+
+
 def test_a_missing_control_table_is_logged_and_raised(spark, seed, warehouse):
     with pytest.raises(MissingTable):
         stage_all(Extracts(spark, seed), warehouse, "run")
@@ -90,12 +132,15 @@ def test_the_command_line_runs_a_warehouse(spark, seed, tmp_path, capsys):
     assert "730" in run("setup", "--last-day", "2027-12-31")
     run("add-copy", "shop.shop_products", "pricing.products")
     assert run("stage", "--source", seed, "--run-id", "nightly") == "staged 21 rows\n"
-    assert run("load", "--strict", "--by-day") == "loaded 4 facts\n"
+    assert run("load", "--strict", "--by-day", "--enforce-widths", "--enforce-foreign-keys") == "loaded 4 facts\n"
     assert run("compact", "warehouse.fact_sales") == "rewrote 4 rows\n"
     assert "1457.70" in run("sql", "SELECT sum(line_total) FROM warehouse_fact_sales")
     assert "rules hold" in run("audit")
     assert "nightly" in run("status")
-    assert "etl_log/starload_write=" in run("unused")
+    assert "nightly" in run("sql", "SELECT run_id FROM warehouse_etl_log")
+    run("status", "--output", str(tmp_path / "log"))
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 2
+    assert "fact_sales/starload_write=" in run("unused")
 
 
 def test_the_command_line_writes_a_query_result(spark, seed, tmp_path):
