@@ -44,6 +44,14 @@ class MinHash:
         fields = "n_shingles long, digest binary, signature array<long>, buckets array<long>"
         return text_function(lambda texts: self._sketch(texts), fields)(text)
 
+    def hashed(self, text: Column) -> Column:
+        """The set as an array of 64-bit hashes."""
+
+        def compute(texts: list[str]) -> list[list[np.ndarray]]:
+            return [[shingles.view(np.int64) for shingles in self._hashed_sets(texts)]]
+
+        return text_function(compute, "shingles array<long>")(text)["shingles"]
+
     def estimate(self, one: Column, other: Column) -> Column:
         """The similarity that two signatures suggest: their share of equal fields, less what chance makes equal."""
         minima, chance = self.bands * self.rows, 0.5**self.bits
@@ -77,7 +85,7 @@ class MinHash:
     def _sketch(self, texts: list[str]) -> list[list]:
         seeds = scramble(scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)))
         multipliers = seeds.astype(np.uint32) | 1
-        sets = self._hashed_sets([text.encode().lower() for text in texts])
+        sets = self._hashed_sets(texts)
         minima = np.full((len(sets), len(seeds)), np.iinfo(np.uint32).max, np.uint32)
         for least, shingles in zip(minima, sets):
             odd = shingles.astype(np.uint32) | 1
@@ -90,16 +98,17 @@ class MinHash:
         digests = [xxh3_128_digest(shingles) for shingles in sets]
         return [list(map(len, sets)), digests, list(signatures.view(np.int64)), list(buckets.view(np.int64))]
 
-    def _hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+    def _hashed_sets(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes."""
-        data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+        lowered = [text.encode().lower() for text in texts]
+        data = np.frombuffer(b" " + b" ".join(lowered) + b" ", np.uint8)
         edges = np.flatnonzero(np.diff(_SEPARATORS.take(data))) + 1
         starts, ends = edges[::2], edges[1::2]
         words = scramble(SubstringHashes(data).between(starts, ends) + (ends - starts).view(np.uint64))
         prefixes = [words]
         for skip in range(1, self.shingle_words):
             prefixes.append(scramble(scramble(prefixes[-1][:-1]) + words[skip:]))
-        bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
         sets = []
         for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             extra = max(min(self.shingle_words, end - first) - 1, 0)

@@ -1,18 +1,19 @@
 """Groups of near-duplicate documents: bands propose, b-bit signatures screen, and full shingle sets confirm.
 
-Documents with the same set become one node first. Links are then sought in three waves, each only
-between nodes that the earlier ones left unconnected, so a large group costs about one link per member:
+Documents with the same set become one node first. Each node is then tried against the most similar
+of its buckets' leaders, so a large group costs about one link per member.
 
-1. each node against the most similar of its buckets' leaders;
-2. for each two groups that still share a bucket, their most similar pair;
-3. all their other plausible pairs. Nothing is capped, so a group's size never costs it a link.
+Where a bucket still holds several groups, pairing up its members would be quadratic, and a cap
+would lose links. Those members are paired exactly instead, by prefix filtering (Xiao and others,
+2008). Groups are ranked, the larger higher, and a node looks only upwards. Of its shingles that
+occur there, it needs to look up only the rarest few, since without them too few would be left.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.batches import blocks, rows_of
@@ -22,9 +23,9 @@ from starload.operators.graph import connected_components
 from starload.operators.joins import join_null_safe, splittable
 from starload.sources.scratch import materialize, materialize_measured, materialize_outcome
 
-# A bucket is screened in tiles of about this many members, each under a join key of its own.
-TILE_NODES = 256
 _ROW = ["doc_id", "variant"]
+# Node numbers stay below this bit, which leaves room above it for the logarithm of a group's size.
+_SIZE_SHIFT = 57
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -75,58 +76,52 @@ class _Linker:
         sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         shared = materialize(placed.join(splittable(sizes), "bucket"))
         # A text from which others were derived shares more buckets with them than they do with each other.
-        reach = shared.groupBy("node").agg(
-            F.sum("size").alias("reach"), F.collect_set(F.struct("bucket", "size")).alias("buckets")
-        )
+        reach = shared.groupBy("node").agg(F.sum("size").alias("reach"), F.collect_set("bucket").alias("buckets"))
         # The nodes that share a bucket. Later steps read only the columns they need.
         self._candidates = materialize(join_null_safe(nodes.drop("buckets").join(reach, "node"), texts, _ROW))
 
     def groups(self) -> DataFrame:
         """Each linked `node` with its `group`."""
         groups = materialize(connected_components(self._confirm(self._pairs_with_leaders())).toDF("node", "group"))
-        pairs, remaining = materialize_measured(self._pairs_across(groups), F.count("*"))
-        if not remaining:
-            return groups
-        best = F.max(F.struct("estimate", "source", "target")).alias("best")
-        likeliest = materialize(_apart(pairs, groups).groupBy("groups").agg(best).select("best.*"))
-        groups = _merge(groups, self._confirm(likeliest))
-        return _merge(groups, self._confirm(_apart(pairs.join(likeliest, ["source", "target"], "left_anti"), groups)))
+        return _merge(groups, self._confirm(self._pairs_across(self._unsettled(groups))))
 
     def _pairs_with_leaders(self) -> DataFrame:
-        members = self._candidates.select("node", "reach", "signature", F.inline("buckets"))
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("target"))
-        offered = members.join(splittable(leaders), "bucket").select(F.col("node").alias("source"), "target")
-        signed = _with_both(offered.where("source != target").distinct(), self._candidates, "signature")
-        return self._plausible(signed).groupBy("source").agg(F.max_by("target", "estimate").alias("target"))
-
-    def _pairs_across(self, groups: DataFrame) -> DataFrame:
-        """The plausible pairs of different groups in one bucket. Members of a bucket's main group never meet."""
-        grouped = self._candidates.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        members = grouped.select("node", "group", "n_shingles", "signature", F.inline("buckets"))
-        mixed = (
-            members.groupBy("bucket", "group")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
-            .where(F.col("groups") > 1)
-        )
-        members = materialize(members.join(splittable(mixed), "bucket"))
-        tiles = F.ceil(F.col("size") / TILE_NODES)
-
-        def side(name: str, tile: Column) -> list[Column]:
-            details = (F.col(column).alias(f"{name}_{column}") for column in ("group", "n_shingles", "signature"))
-            return [F.col("bucket"), tile.alias("tile"), F.col("node").alias(name), *details]
-
-        outsiders = members.where("group != main").select(*side("source", F.explode(F.sequence(F.lit(0), tiles - 1))))
-        everyone = members.select("main", *side("target", F.pmod(F.xxhash64("node"), tiles)))
-        sizes = "source_n_shingles", "target_n_shingles"
-        met = outsiders.join(everyone, ["bucket", "tile"]).where(
-            (F.col("source_group") != F.col("target_group"))
-            & ((F.col("target_group") == F.col("main")) | (F.col("source") < F.col("target")))
-            & (100 * F.least(*sizes) >= self._minhash.percent * F.greatest(*sizes))
+        members = self._candidates.select("node", "reach", "signature", F.explode("buckets").alias("bucket"))
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "signature")).alias("leader"))
+        offered = members.join(splittable(leaders), "bucket").select(
+            F.col("node").alias("source"),
+            F.col("leader.node").alias("target"),
+            F.col("signature").alias("source_signature"),
+            F.col("leader.signature").alias("target_signature"),
         )
-        ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-        return self._plausible(met).select(*ends, "estimate").distinct()
+        plausible = self._plausible(offered.where("source != target"))
+        return plausible.groupBy("source").agg(F.max_by("target", "estimate").alias("target"))
+
+    def _unsettled(self, groups: DataFrame) -> DataFrame:
+        """The shingles of the nodes in buckets of several groups, with the `rank` of each node's group."""
+        size_class = F.shiftleft(F.floor(F.log2(F.count("*"))), _SIZE_SHIFT)
+        ranks = groups.groupBy("group").agg((size_class + F.col("group")).alias("rank"))
+        ranked = self._candidates.join(groups.join(splittable(ranks), "group"), "node", "left")
+        members = ranked.select("node", F.coalesce("rank", "node").alias("rank"), F.explode("buckets").alias("bucket"))
+        mixed = members.groupBy("bucket").agg((F.min("rank") < F.max("rank")).alias("mixed")).where("mixed")
+        nodes = members.join(splittable(mixed), "bucket").select("node", "rank").distinct()
+        shingle = F.explode(self._minhash.hashed(F.col("text"))).alias("shingle")
+        return materialize(nodes.join(self._candidates, "node").select("node", "rank", "n_shingles", shingle))
+
+    def _pairs_across(self, shingles: DataFrame) -> DataFrame:
+        """The possible and plausible pairs of a node and one of a higher group."""
+        usage = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.max("rank").alias("highest"))
+        shareable = shingles.join(splittable(usage.where("holders > 1")), "shingle").where("rank < highest")
+        # The most that a node can share with another if this is the rarest shingle that they have in common.
+        most = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+        percent = self._minhash.percent
+        prefixes = shareable.withColumn("most", most).where(100 * F.col("most") >= percent * F.col("n_shingles"))
+        targets = shingles.toDF("target", "target_rank", "target_size", "shingle")
+        shared = F.least("most", "target_size")
+        possible = 100 * shared >= percent * (F.col("n_shingles") + F.col("target_size") - shared)
+        met = prefixes.join(targets, "shingle").where((F.col("rank") < F.col("target_rank")) & possible)
+        pairs = met.select(F.col("node").alias("source"), "target").distinct()
+        return self._plausible(_with_both(pairs, self._candidates, "signature"))
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         estimate = self._minhash.estimate(F.col("source_signature"), F.col("target_signature"))
@@ -153,19 +148,13 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet connected, with their two `groups` in ascending order."""
-    one, other = F.coalesce("source_group", "source"), F.coalesce("target_group", "target")
-    unconnected = _with_both(pairs, groups, "group").where(one != other)
-    return unconnected.withColumn("groups", F.sort_array(F.array(one, other)))
-
-
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups once the links have joined some of them."""
     links, count = materialize_measured(links, F.count("*"))
     if not count:
         return groups
-    bridges = _apart(links, groups).select(F.col("groups")[0].alias("source"), F.col("groups")[1].alias("target"))
+    ends = (F.coalesce(f"{end}_group", end).alias(end) for end in ("source", "target"))
+    bridges = _with_both(links, groups, "group").select(*ends)
     moves = materialize(connected_components(bridges))
     moved = groups.join(moves.withColumnRenamed("node", "group"), "group", "left")
     newcomers = moves.join(groups, "node", "left_anti")

@@ -26,8 +26,7 @@ def test_signatures_estimate_similarity(frame, bits):
     assert dict(tuples(estimates)) == pytest.approx({0: 1, 50: 350 / 450, 200: 200 / 600, 404: 0}, abs=0.15)
 
 
-def test_threshold_chains_crowds_and_odd_texts(corpus, many_partitions, monkeypatch):
-    monkeypatch.setattr("starload.llm.near_duplicates.TILE_NODES", 16)
+def test_threshold_chains_crowds_and_odd_texts(corpus, many_partitions):
     words, long = prose(1, 400).split(), prose(2, 100_000)
     texts = [None, "", " \n", " \n", "One two", "one\tTWO", "É", "é", "one two three", long, edited(long, 0, 50)]
     texts += [prose(3, 104), prose(3, 79), prose(4, 104), prose(4, 78)]
