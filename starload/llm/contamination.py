@@ -148,7 +148,8 @@ def _judge(aligned: DataFrame, rule: LeakRule) -> DataFrame:
     conflicts = distinct(replacements) - F.least(distinct(asked), distinct(given))
     covered = (
         alignments.where(F.size(slots) - conflicts >= rule.min_consistency * F.size(slots))
-        .select(*pair, (asked != given).alias("changed"), F.explode("tokens.place").alias("place"))
+        .withColumn("changed", asked != given)
+        .select(*pair, "changed", F.explode("tokens.place").alias("place"))
         .groupBy(*pair)
         .agg(F.size(F.collect_set("place")).alias("n_tokens"), F.some("changed").alias("reparameterised"))
         .withColumn("share", F.col("n_tokens") / F.col("length"))

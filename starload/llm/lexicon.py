@@ -17,6 +17,7 @@ NUMBER_WORDS = tuple(
 
 # Units of length, mass, volume, time and money: names that take a plural s, then other forms and symbols.
 _UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile gram
-    kilogram ounce pound ton liter litre gallon second minute hour day week month year cent dollar euro degree""".split()
+    kilogram ounce pound ton liter litre gallon second minute hour day week month year cent dollar euro
+    degree""".split()
 _UNIT_FORMS = "inch inches foot feet mm cm km ft mi mg kg oz lb lbs ml sec min hr hrs mph kph usd eur gbp yen percent"
 UNITS = (*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_FORMS.split())

@@ -89,7 +89,7 @@ def personal_spans(text: Column, model: SpanClassifier) -> Column:
 
     Each has its `kind`, `start` and `end` in code points (end exclusive), the classifier's
     `probability`, and `certain`: whether it passed the test of a base kind. Certain spans always
-    stay. Others need a probability above one half, and must not lie within a certain one.
+    stay. Others need a probability above one half, and must not lie within an earlier span.
     """
     weights = literal_array(model.weights, "array<double>")
 
@@ -98,14 +98,15 @@ def personal_spans(text: Column, model: SpanClassifier) -> Column:
         log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return candidate.withField("probability", 1 / (1 + F.exp(-log_odds))).dropFields("rank", "features")
 
-    def accepted(scored: Column) -> Column:
+    def outermost(spans: Column) -> Column:
         def stays(one: Column, reached: Column) -> Column:
-            return one["certain"] | (one["probability"] > 0.5) & (one["end"] > reached)
+            return one["certain"] | (one["end"] > F.coalesce(reached, F.lit(0)))
 
-        certain_ends = running(F.transform(scored, lambda one: one["end"] * one["certain"].cast("int")), F.greatest)
-        return let(certain_ends, lambda reach: F.filter(scored, lambda one, at: stays(one, reach[at])))
+        reach = running(spans["end"], F.greatest)
+        return let(reach, lambda ends: F.filter(spans, lambda one, at: stays(one, F.get(ends, at - 1))))
 
-    return let(F.transform(F.sort_array(_candidates(text)), score), accepted)
+    scored = F.transform(F.sort_array(_candidates(text)), score)
+    return let(F.filter(scored, lambda one: one["certain"] | (one["probability"] > 0.5)), outermost)
 
 
 def _candidates(text: Column) -> Column:

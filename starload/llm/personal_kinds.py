@@ -5,7 +5,7 @@ linear time and no stack on any text.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +69,16 @@ _CAPITALISED = r"\p{Lu}\p{Ll}++"
 # Words that announce a number which identifies a thing rather than a person.
 _IMPERSONAL = _after("order invoice tracking isbn serial sku ticket version build commit checksum hash sha1 sha256 md5")
 
+_CARD = Kind(
+    "card",
+    r"[0-9](?:[ -]?[0-9])++",
+    certain=_is_card,
+    shape=Labeler(r"^\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$", r"^(?!(?:\D?\d){13,19}$)"),
+    # The leading digits of the large card schemes.
+    gazetteer=Labeler(r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65).{12}", r"^.{0,12}$"),
+    context=Labeler(_after("card visa mastercard amex credit debit"), _IMPERSONAL),
+)
+
 # The first four are the base kinds, whose certain spans need no model.
 KINDS = (
     Kind(
@@ -88,15 +98,7 @@ KINDS = (
         gazetteer=Labeler(against=r"^(?:0|10|127|192\.168|255)\."),
         context=Labeler(_after("ip host client login"), _IMPERSONAL),
     ),
-    Kind(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        certain=_is_card,
-        shape=Labeler(r"^\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$", r"^(?!(?:\D?\d){13,19}$)"),
-        # The leading digits of the large card schemes.
-        gazetteer=Labeler(r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65).{12}", r"^.{0,12}$"),
-        context=Labeler(_after("card visa mastercard amex credit debit"), _IMPERSONAL),
-    ),
+    _CARD,
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -112,6 +114,8 @@ KINDS = (
         shape=Labeler(r"[)-].*-"),
         context=Labeler(_after("phone tel telephone mobile cell fax call"), _IMPERSONAL),
     ),
+    # The first pattern for cards runs on into a number that follows after one space.
+    replace(_CARD, pattern=rf"(?=\d){_OWN_START}\d{{4}}(-?)\d{{4}}\1\d{{4}}\1\d{{3,4}}{_OWN_END}", certain=None),
     Kind(
         "national_id",
         rf"(?=[0-9])(?<![\p{{L}}0-9-])[0-9]{{3}}[ -][0-9]{{2}}[ -][0-9]{{4}}{_OWN_END}",

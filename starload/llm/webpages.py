@@ -2,7 +2,8 @@
 
 Every node of a page gets a density: its characters per tag, lowered by how much of it is links.
 The node whose children's densities have the greatest sum is the heart of the content. The lowest
-density on the path from there to the body is the threshold that other parts of the page must reach.
+density on the path from there to the body is the threshold for what else belongs to it: further
+sections of the same kind must reach it, and lists of links within the content that do not are dropped.
 
 Inline elements belong to the run of text around them. What a page itself marks as furniture, by
 tag, role, class or id, counts in the densities but is never content.
@@ -40,6 +41,13 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_TAGS = frozenset("article main".split())
 
+# The share of its characters in links that makes a block a list of links.
+_LINK_LIST_SHARE = 0.6
+# The share of the page's greatest density sum that text beside the headline needs to be preferred.
+_RIVAL_SHARE = 0.25
+# A headline, a byline and a lead.
+_HEADLINE_RUNS = 3
+
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|[!?/][^>]*+>?)""",
     re.DOTALL,
@@ -70,14 +78,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str) -> str:
     nodes = _Tree(page).nodes
     _measure(nodes)
-    body = nodes[0]
-    threshold = min(node.density for node in body.best.path())
+    path = list(_heart(nodes).path())
+    threshold = min(node.density for node in path)
+    story = _story(path)
+    sections = {node.parent: node for node in story.path()}
     for node in nodes:
-        node.dense = not node.furniture and node.density >= threshold and (node is body or node.parent.dense)
-        # A lone block away from the heart, such as an unmarked notice, has no more to show than its own density.
-        if node.dense and (node is body or node.runs > 1 and node.best.density_sum >= body.best.density_sum / 2):
-            node.best.content = True
-        node.content = not node.furniture and (node.content or node is not body and node.parent.content)
+        dense = node.density >= threshold
+        if node.parent and node.parent.content:
+            belongs = dense or node.link_tags < 2 or node.link_chars < _LINK_LIST_SHARE * node.chars
+        else:
+            section = sections.get(node.parent, node)
+            belongs = node is story or dense and section is not node and node.continues(section)
+        node.content = belongs and not node.furniture
     return " ".join(node.text for node in nodes if node.content and node.text)
 
 
@@ -87,11 +99,12 @@ class _Node:
     text = ""
     chars = link_chars = tags = link_tags = runs = 0
     density = density_sum = 0.0
-    dense = content = holds_main = False
+    content = holds_main = holds_headline = False
 
-    def __init__(self, parent: "_Node | None", furniture: bool = False):
-        self.parent, self.furniture = parent, furniture
+    def __init__(self, parent: "_Node | None", tag: str = "", style: str = "", furniture: bool = False):
+        self.parent, self.tag, self.style, self.furniture = parent, tag, style, furniture
         self.best: _Node | None = None
+        self.headline: _Node | None = self if tag == "h1" else None
 
     def path(self) -> Iterator["_Node"]:
         node = self
@@ -99,6 +112,29 @@ class _Node:
             yield node
             node = node.parent
 
+    def continues(self, section: "_Node") -> bool:
+        """Whether this is more of a sibling's kind. Anonymous boxes all look alike, so they must match its weight."""
+        if (self.tag, self.style) != (section.tag, section.style) or section.headline or section.tag in CONTENT_TAGS:
+            return False
+        named = self.style or self.tag == "section"
+        return bool(named) or self.runs > 1 and 2 * self.best.density_sum >= section.best.density_sum
+
+
+def _heart(nodes: list[_Node]) -> _Node:
+    """The node of greatest sum. It is sought near the headline first, since unmarked comments can outweigh a story."""
+    body = nodes[0]
+    wanted = _RIVAL_SHARE * body.best.density_sum
+    around = body.headline.path() if body.headline else ()
+    return next((node for node in around if node.runs > 2 and node.best.density_sum >= wanted), body).best
+
+
+def _story(path: list[_Node]) -> _Node:
+    """The article around the heart, or the box that adds its headline and little else, or the heart itself."""
+    heart = path[0]
+    articles = (node for node in path if node.tag == "article")
+    headed = (node for node in path[:-1] if node.headline and node.runs <= heart.runs + _HEADLINE_RUNS)
+    return next(articles, None) or next(headed, heart)
+
 
 class _Tree:
     """A page's `nodes` in page order, with omitted end tags supplied. The first is the body."""
@@ -140,11 +176,12 @@ class _Tree:
             self._end("p")
         while tag in ENDED_BY.get(self._open[-1][0], ()):
             self._end(self._open[-1][0])
-        node, furniture = self._open[-1][1], self._is_furniture(tag, attributes)
+        values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+        node, furniture = self._open[-1][1], self._is_furniture(tag, values)
         if furniture or tag not in INLINE:
             self._end_run()
-            node = _Node(node, furniture)
-            node.holds_main = tag == "main"
+            node = _Node(node, tag, values.get("class", ""), furniture)
+            node.holds_main, node.holds_headline = tag == "main", tag == "h1"
             self.nodes.append(node)
         self._links += tag == "a"
         self._open.append((tag, node))
@@ -170,10 +207,9 @@ class _Tree:
             self.nodes.append(run)
         self._run, self._link_chars, self._links = [], 0, 0
 
-    def _is_furniture(self, tag: str, attributes: str) -> bool:
+    def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
         marks = {tag} & FURNITURE_TAGS
-        if attributes:
-            values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        if values:
             if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
                 return True
             if tag not in INLINE:
@@ -193,20 +229,28 @@ def _measure(nodes: list[_Node]) -> None:
         parent.link_chars += node.link_chars
         parent.tags += node.tags + (not node.text)
         parent.link_tags += node.link_tags
-        if node.holds_main:
-            node.furniture, parent.holds_main = False, True
+        parent.holds_main |= node.holds_main
+        parent.holds_headline |= node.holds_headline
     link_share = body.link_chars / (body.chars or 1)
     for node in reversed(nodes):
         node.density = _composite_density(node, link_share)
+        # A wrapper of the whole page may be a form, or be named after the sidebar that it also holds.
+        if node.holds_main or node.holds_headline and node.runs > _HEADLINE_RUNS and _dominates(node, body):
+            node.furniture = False
         if node.best is None or node.density_sum >= node.best.density_sum:
             node.best = node
         if (parent := node.parent) and not node.furniture:
             parent.runs += node.runs
+            parent.headline = node.headline or parent.headline
             parent.density_sum += node.density
             if parent.best is None or node.best.density_sum >= parent.best.density_sum:
                 parent.best = node.best
 
 
+def _dominates(node: _Node, body: _Node) -> bool:
+    return 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
+
+
 def _composite_density(node: _Node, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that is large for plain text and 0 for nothing but links."""
     chars, tags = node.chars, node.tags or 1

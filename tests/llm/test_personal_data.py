@@ -18,6 +18,7 @@ REDACTED = {
     "😀 Mail jo@example.com\0 or ring +1 (202) 555-0143.": "😀 Mail [EMAIL]\0 or ring [PHONE].",
     "4111 1111 1111 1111 from 203.0.113.7": "[CARD] from [IP]",
     "a@192.0.2.1": "[EMAIL]",
+    "4111111111111111 5500000000000004": "[CARD] [CARD]",
     "Her card is 4111111111111112.": "Her card is [CARD].",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
     "Dear Quentin Marsh, ask Maria Vance.": "Dear [NAME], ask [NAME].",

@@ -30,12 +30,21 @@ STORY_TEXT = f"A title {ONE} {TWO} End."
         f'<div class="has-sidebar"><main>{STORY}<p hidden>{THREE}<p style="display: none">{THREE}</main></div>',
         f"<title>{THREE}</title><script>x = '</p><p>{THREE}'</script><!-- <p>{THREE} --><DIV title='a>b'>{STORY}</DIV>",
         f"<div><ul>{LINKS}</ul></div><div>A title<br>{ONE}<br><br>{TWO}<br>End.</div>",
+        f"<div>{STORY}</div><div>{f'<div><p>Reader<p>{prose(7, 90)}</div>' * 6}</div><ul>{LINKS}</ul>",
+        f"<ul>{LINKS}</ul><div><h1>A title</h1><div><p>{ONE}<p>{TWO}<p>End.</div></div><div><p>{THREE}</div>",
+        f"<header><h1>Site</h1>{LINKS}</header><form><div>{STORY}</div><div id=sidebar>{THREE}</div></form>",
     ],
 )
 def test_the_article_is_told_from_the_rest(page):
     assert main_text(f"<html><body>{page}</body></html>") == STORY_TEXT
 
 
+def test_further_sections_belong_if_they_reach_the_threshold():
+    sections = [f"<p>{ONE}<p>{TWO}<p>{ONE}", f"<p>{THREE}", "<a href=/>Read more</a> here"]
+    page = f"<ul>{LINKS}</ul>" + "<p>Buy</p>".join(f"<div class=part>{section}</div>" for section in sections)
+    assert main_text(page) == f"{ONE} {TWO} {ONE} {THREE}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
