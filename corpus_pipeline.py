@@ -68,7 +68,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def apply_all() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = STAGES
+        for _, stage in earlier:
+            docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return materialize_outcome(spark, apply_all)

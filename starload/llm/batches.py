@@ -1,5 +1,6 @@
 """Helpers for the operators that work on texts with numpy, a bounded block at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -16,6 +17,7 @@ Item = TypeVar("Item")
 BLOCK = 1 << 19
 _ROWS_PER_CONVERSION = 256
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_WORD_END = re.compile(r"\S(?= )")
 
 
 def blocks(items: Iterable[Item], size_of: Callable[[Item], int] = len, limit: int = BLOCK) -> Iterator[list[Item]]:
@@ -31,6 +33,21 @@ def blocks(items: Iterable[Item], size_of: Callable[[Item], int] = len, limit: i
         yield block
 
 
+def sliced_blocks(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Blocks of the texts, with the index of each. A long text comes in slices that end with a word, before a space."""
+
+    def slices(text: str) -> Iterator[str]:
+        start = 0
+        while cut := _WORD_END.search(text, start + BLOCK):
+            yield text[start : cut.end()]
+            start = cut.end()
+        yield text[start:]
+
+    numbered = ((index, part) for index, text in enumerate(texts) for part in slices(text))
+    for block in blocks(numbered, lambda item: len(item[1])):
+        yield np.array([index for index, _ in block]), [part for _, part in block]
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, of which only a few exist at a time."""
     for batch in batches:

@@ -28,11 +28,17 @@ class TokenCounter:
         self._splitter, self._merger = Splitter(), Merger(_numbered_merges(definition["model"]["merges"]))
 
     def count(self, texts: list[str]) -> np.ndarray:
-        # One byte stands for each special string and follows each text: a piece, and a token, of its own.
-        parts_of_texts = [self._special.split(text) for text in texts]
-        parts = [part for text in parts_of_texts for part in text]
-        joined = "\0".join(parts) + "\0"
-        separators = np.cumsum([len(part) + 1 for part in parts]) - 1
+        between_specials = [self._special.split(text) for text in texts]
+        counts = np.array([len(parts) - 1 for parts in between_specials], np.int64)
+        text_of_part = np.repeat(np.arange(len(texts)), counts + 1)
+        for owners, slices in sliced_blocks(part for parts in between_specials for part in parts):
+            np.add.at(counts, text_of_part[owners], self._count_ordinary(slices))
+        return counts
+
+    def _count_ordinary(self, texts: list[str]) -> np.ndarray:
+        # One byte follows each text. It is a piece and a token of its own, which is taken off at the end.
+        joined = "\0".join(texts) + "\0"
+        separators = np.cumsum([len(text) + 1 for text in texts]) - 1
         classes = translate(code_points(joined), _character_class, np.uint8)
         classes[separators] = END
         starts = self._splitter.piece_starts(classes)
@@ -45,8 +51,7 @@ class TokenCounter:
         counts = self._merger.count(
             np.frombuffer(distinct_data, np.uint8), np.frombuffer(distinct_bounds, np.int64, len(pieces.dictionary) + 1)
         )
-        text_ends = separators[np.cumsum([len(text) for text in parts_of_texts]) - 1]
-        totals = np.cumsum(counts[pieces.indices.to_numpy()])[np.searchsorted(starts, text_ends)]
+        totals = np.cumsum(counts[pieces.indices.to_numpy()])[np.searchsorted(starts, separators)]
         return np.diff(totals, prepend=0) - 1
 
 
