@@ -156,6 +156,25 @@ def test_a_late_line_opens_only_its_own_part_of_the_history(warehouse, inbox):
     assert set(unrelated) < set(arrivals.read().inputFiles())
 
 
+@pytest.mark.parametrize("target", [lines.LIVE_FACT_SALES, lines.ACCEPTED_LINES], ids=["facts", "validation"])
+def test_a_late_line_opens_only_its_own_part_of_the_standing_orders(spark, awkward, frame, inbox, monkeypatch, target):
+    def spoiled_in_the_middle(rows, store=lines.standing_orders):
+        spoil(table := store(rows), *range(1, 9))
+        return table
+
+    monkeypatch.setattr(lines, "standing_orders", spoiled_in_the_middle)
+    warehouse = prior_warehouse(Extracts(spark, awkward))
+    customer, product = (warehouse.table(spec).read().first()[1] for spec in model.PRIOR_EXTRACTS.values())
+    headers = frame(model.ORDERS.schema, *((key, customer, NOON, None) for key in range(0, 160_000, 100)))
+    stream, deliver = inbox(model.ORDER_ITEMS)
+    deliver((1, 100, product, 1, PRICE), (2, 159_900, product, 1, PRICE))
+    if target is lines.LIVE_FACT_SALES:
+        replay.catch_up(lines.append_facts(warehouse, stream, headers))
+    else:
+        replay.catch_up(lines.validate_lines(warehouse, stream, headers, frame("product_id long", (product,))))
+    assert sorted(tuples(warehouse.table(target).read().select("order_id"))) == [(100,), (159_900,)]
+
+
 def test_a_reused_run_id_is_not_paired_from_its_beginning_again(warehouse, inbox):
     def call(key, month, status, run_id="manual"):
         return key, run_id, None, datetime(2026, month, key), status, None
