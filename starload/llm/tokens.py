@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starload.llm.batches import code_points, text_function, translate
+from starload.llm.batches import code_points, sliced_blocks, text_function, translate
 from starload.llm.expressions import or_empty, with_fields
 from starload.llm.transducers import BLANK, END, LETTER, NUMBER, SPECIAL_CLASSES, SYMBOL, Merger, Splitter
 
