@@ -1,6 +1,6 @@
 """Finding and redacting personal data by weak supervision, in Spark's own functions.
 
-Patterns propose spans, on which regex, gazetteer and context labelers vote. From how often the
+Patterns propose spans, on which checksum, regex, gazetteer and context labelers vote. From how often the
 labelers agree over the whole corpus, expectation-maximisation estimates how reliable each is. That
 gives every span a soft label, and on these a classifier is trained, which also sees traits that no
 labeler uses. Finding and redacting are then expressions within each row, without a shuffle.
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.expressions import gaps, indices, let, or_empty, running
-from starload.llm.personal_kinds import KINDS, Kind
+from starload.llm.personal_kinds import BASE_KINDS, KINDS, Kind
 from starload.llm.weak_labels import estimate_accuracies, fit_logistic, soft_labels
 from starload.sources.literal import literal_array
 
-LABELERS = ("shape", "gazetteer", "context")
-TRAITS = ("certain", "long", "after_colon", "opens_line")
+LABELERS = ("check", "shape", "gazetteer", "context")
+TRAITS = ("long", "after_colon", "opens_line")
 CONTEXT_CHARS = 48
 _LONG_CHARS = 12
 # Log-odds of a span about which neither the labelers nor the corpus have anything to say.
@@ -37,7 +37,7 @@ class SpanClassifier:
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from every candidate in every `text`. An empty table gives a model that trusts each labeler alike.
 
-    Only a count per distinct pattern of votes and traits is collected: at most 432 for each kind.
+    Only a count per distinct pattern of votes and traits is collected: at most 648 for each kind.
     """
     found = docs.select(F.inline(_candidates(F.col("text")))).groupBy("rank", "features").count().collect()
     accuracies, weights = [], []
@@ -88,7 +88,7 @@ def personal_spans(text: Column, model: SpanClassifier) -> Column:
     """A text's personal data as an array by `start`, then in the order of `KINDS`; empty for a null text.
 
     Each has its `kind`, `start` and `end` in code points (end exclusive), the classifier's
-    `probability`, and `certain`: whether it passed the test of a base kind. Certain spans always
+    `probability`, and `certain`: whether it passed the check of a base kind. Certain spans always
     stay. Others need a probability above one half, and must not lie within an earlier span.
     """
     weights = literal_array(model.weights, "array<double>")
@@ -127,9 +127,10 @@ def _matches(text: Column, rank: int, kind: Kind) -> Column:
 
     def describe(pieces: Column, ends: Column, at: Column) -> Column:
         value, before = pieces[at + 1], F.right(pieces[at], F.lit(CONTEXT_CHARS))
-        certain = kind.certain(value) if kind.certain else F.lit(False)
-        votes = kind.shape.vote(value), kind.gazetteer.vote(value), kind.context.vote(before)
-        traits = certain, F.length(value) > _LONG_CHARS, before.rlike(r"[:=]\W*\z"), before.rlike(r"(?:^|\n)\z")
+        certain = kind.check(value) if rank < BASE_KINDS else F.lit(False)
+        checked = F.when(kind.check(value), 1).otherwise(-1) if kind.check else F.lit(0)
+        votes = checked, kind.shape.vote(value), kind.gazetteer.vote(value), kind.context.vote(before)
+        traits = F.length(value) > _LONG_CHARS, before.rlike(r"[:=]\W*\z"), before.rlike(r"(?:^|\n)\z")
         return F.struct(
             ends[at].alias("start"),
             F.lit(rank).alias("rank"),

@@ -29,14 +29,14 @@ class Labeler:
 class Kind:
     """Candidates are the leftmost non-overlapping matches of `pattern`, sought in texts that have a `sign` of them.
 
-    Those that are `certain` are personal data whatever the votes. The `shape` and `gazetteer`
-    labelers see the candidate, and the `context` labeler what precedes it.
+    A kind's `check` votes for the candidates that pass it and against the others. The `shape` and
+    `gazetteer` labelers also see the candidate, and the `context` labeler what precedes it.
     """
 
     name: str
     pattern: str
     sign: str | None = "[0-9]"
-    certain: Callable[[Column], Column] | None = None
+    check: Callable[[Column], Column] | None = None
     shape: Labeler = Labeler()
     gazetteer: Labeler = Labeler()
     context: Labeler = Labeler()
@@ -72,20 +72,21 @@ _IMPERSONAL = _after("order invoice tracking isbn serial sku ticket version buil
 _CARD = Kind(
     "card",
     r"[0-9](?:[ -]?[0-9])++",
-    certain=_is_card,
+    check=_is_card,
     shape=Labeler(r"^\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$", r"^(?!(?:\D?\d){13,19}$)"),
     # The leading digits of the large card schemes.
     gazetteer=Labeler(r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65).{12}", r"^.{0,12}$"),
     context=Labeler(_after("card visa mastercard amex credit debit"), _IMPERSONAL),
 )
 
-# The first four are the base kinds, whose certain spans need no model.
+# Of the first kinds, a candidate that passes the check is personal data whatever the votes.
+BASE_KINDS = 4
 KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         sign="@",
-        certain=lambda value: F.lit(True),
+        check=lambda value: F.lit(True),
         shape=Labeler(r"\.[A-Za-z]{2,}$"),
         gazetteer=Labeler(r"(?i)@(?:gmail|yahoo|outlook|hotmail|icloud|gmx|mail)", r"(?i)^(?:info|support|no-?reply)@"),
         context=Labeler(_after("email e-mail mail contact write")),
@@ -93,8 +94,8 @@ KINDS = (
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        certain=lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
-        shape=Labeler(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$", rf"^(?!{_OCTET}(?:\.{_OCTET}){{3}}$)"),
+        check=lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
+        shape=Labeler(against=r"\d{4}|^\d\.\d\.\d\."),
         gazetteer=Labeler(against=r"^(?:0|10|127|192\.168|255)\."),
         context=Labeler(_after("ip host client login"), _IMPERSONAL),
     ),
@@ -102,7 +103,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        certain=lambda value: F.length(_digits(value)).between(10, 15),
+        check=lambda value: F.length(_digits(value)).between(10, 15),
         shape=Labeler(r"^(?:\D*+\d){10,15}$", r"^(?!(?:\D*+\d){8,15}$)"),
         # The calling codes of some large countries.
         gazetteer=Labeler(r"^\+(?:1|7|33|34|39|44|49|51|52|55|61|81|86|91)[ (.-].{8}", r"^\+0"),
@@ -115,7 +116,7 @@ KINDS = (
         context=Labeler(_after("phone tel telephone mobile cell fax call"), _IMPERSONAL),
     ),
     # The first pattern for cards runs on into a number that follows after one space.
-    replace(_CARD, pattern=rf"(?=\d){_OWN_START}\d{{4}}(-?)\d{{4}}\1\d{{4}}\1\d{{3,4}}{_OWN_END}", certain=None),
+    replace(_CARD, pattern=rf"(?=\d){_OWN_START}\d{{4}}(-?)\d{{4}}\1\d{{4}}\1\d{{3,4}}{_OWN_END}"),
     Kind(
         "national_id",
         rf"(?=[0-9])(?<![\p{{L}}0-9-])[0-9]{{3}}[ -][0-9]{{2}}[ -][0-9]{{4}}{_OWN_END}",
