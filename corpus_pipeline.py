@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. Every stage accepts an empty table, nulls and repeated rows, and carries extra columns along.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return materialize_outcome(spark, apply_all)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args(arguments)
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -53,6 +53,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, frame, folder):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, frame, folder):
     frame(DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    mixed = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    mixed = spark.read.parquet(f"{folder}/mix")
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
     assert mixed.collect() == []
