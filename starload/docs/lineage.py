@@ -1,9 +1,9 @@
 """Table-to-table lineage, read from the diagrams and dependency matrices of all projects."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.docs.markdown import DIAGRAM, MATRIX, numbered_lines, of_kind, records
+from starload.docs.markdown import DIAGRAM, MATRIX, of_kind, records, with_lines
 from starload.functions.text import strip, whole
 from starload.operators.graph import shortest_paths, topological_levels
 
@@ -18,29 +18,24 @@ def drawn_flows(docs: DataFrame) -> DataFrame:
     """Each diagram's distinct flows: `doc_id`, `project_id`, `source_table`, `target_table`.
 
     An alias stands for the first table that its file declares for it, and arrows with an undeclared
-    alias are dropped. All steps are keyed by the file, so they share one shuffle.
+    alias are dropped. Each file is resolved within its row, so nothing is shuffled.
     """
-    text = F.col("text")
 
-    def mention(role: str, pattern: str, group: int) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.regexp_extract(text, pattern, group).alias("alias"))
+    def declared(group: int) -> Column:
+        return F.transform("nodes", lambda line: strip(F.regexp_extract(line, NODE, group)))
 
-    in_line = F.when(text.rlike(NODE), F.array(mention("node", NODE, 1))).when(
-        text.rlike(ARROW), F.array(mention("source_table", ARROW, 1), mention("target_table", ARROW, 2))
-    )
-    mentions = numbered_lines(docs.where(of_kind(DIAGRAM))).select("*", F.inline(in_line))
-    name = strip(F.regexp_extract(text, NODE, 2)).alias("name")
-    declared = F.when(F.col("role") == "node", F.struct("line_no", name))
+    def table(arrow: Column, group: int) -> Column:
+        place = F.array_position("aliases", F.regexp_extract(arrow, ARROW, group)).cast("int")
+        return F.get("tables", place - 1).alias(FLOW[group - 1])
+
+    arrows = F.filter("lines", lambda line: line.rlike(ARROW))
+    flows = F.array_distinct(F.transform(arrows, lambda arrow: F.struct(table(arrow, 1), table(arrow, 2))))
     return (
-        mentions.withColumn("declared", declared)
-        .repartition("doc_id")
-        .withColumn("declared", F.min("declared").over(Window.partitionBy("doc_id", "alias")))
-        .where(F.col("role") != "node")
-        .groupBy("doc_id", "project_id", "line_no")
-        .agg(*(F.max(F.when(F.col("role") == end, F.col("declared.name"))).alias(end) for end in FLOW))
+        with_lines(docs.where(of_kind(DIAGRAM)))
+        .withColumn("nodes", F.filter("lines", lambda line: line.rlike(NODE)))
+        .withColumns({"aliases": declared(1), "tables": declared(2)})
+        .select("doc_id", "project_id", F.inline(flows))
         .dropna(subset=FLOW)
-        .drop("line_no")
-        .distinct()
     )
 
 

@@ -6,13 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starload.docs import markdown
+from starload.docs import lineage, markdown
 from starload.operators.graph import shortest_paths, topological_levels
 from starload.operators.merge import merge_dimension
 from starload.operators.ordered import sum_before, with_running
 from starload.plans.dimensions import customer_members
 from starload.plans.facts import fact_candidates
-from starload.plans.queries import source_to_star
+from starload.plans.queries import source_to_star, warehouse_load_all
 from starload.plans.trial import prior_warehouse
 from starload.quality import queries as quality
 from starload.reports import queries as reports
@@ -66,6 +66,7 @@ def candidates(spark, folder):
         (candidates, {"customer_id", "product_id", "order_id"}),
         (reports.sales_month_category_rollup, {"customer_id", "product_id", "order_id"}),
         (reports.line_price_variance, {"customer_id", "product_id", "order_id"}),
+        (warehouse_load_all, {"customer_sk", "product_sk"}),
         (reports.orders_city_as_of, {"customer_id"}),
         (quality.staging_fact_reconciliation, {"customer_id", "product_id", "order_id"}),
     ],
@@ -99,6 +100,7 @@ def test_top_products_are_limited_before_the_shuffle(spark, skewed, capsys):
         markdown.block_counts,
         markdown.dictionary_catalogue,
         markdown.diagram_lines,
+        lineage.drawn_flows,
     ],
 )
 def test_markdown_jobs_split_each_file_once_and_never_shuffle(spark, skewed, capsys, job):
