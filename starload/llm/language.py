@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.llm.batches import SubstringHashes, blocks, code_points, ranges, rows_of, text_function, translate
+from starload.llm.batches import (
+    SubstringHashes,
+    blocks,
+    code_points,
+    ranges,
+    rows_of,
+    sliced_blocks,
+    text_function,
+    translate,
+)
 from starload.llm.expressions import lookup_table, with_fields
 from starload.operators.ordered import top_per_group
 from starload.sources.scratch import scratch_scope
@@ -41,15 +50,17 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows with a null label or without a letter are ignored.
 
-    Each language is fitted on at most `docs_per_language` whole texts, those of lowest hash; copies
-    of a text count once. The model keeps the most frequent `features_per_order` words, and as many
-    n-grams of each length, shared evenly by the languages. That bounds what is collected and broadcast.
+    Each language is fitted on at most `docs_per_language` whole texts: they are dealt by hash into
+    that many lots, and one of each lot is taken. The model keeps the most frequent
+    `features_per_order` words, and as many n-grams of each length, shared evenly by the languages.
+    That bounds what is collected and broadcast.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     texts = usable.select("lang", F.xxhash64("text").alias("draw"), F.col("text").cast("binary"))
     with scratch_scope():
-        drawn = lookup_table(top_per_group(texts.drop("text").distinct(), ["lang"], ["draw"], docs_per_language))
-        languages = sorted(row.lang for row in drawn.where(F.col("position") == 1).collect())
+        lots = texts.groupBy("lang", F.pmod("draw", F.lit(docs_per_language)).alias("lot"))
+        drawn = lookup_table(lots.agg(F.min("draw").alias("draw")))
+        languages = sorted({row.lang for row in drawn.select("lang").collect()})
         if not languages:
             return LanguageModel([], {})
         sample = texts.join(drawn, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"]).drop("draw")
@@ -67,8 +78,10 @@ def fit_languages(
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of `lang_pred` and `score`, the winner's share of belief from 0 to 1, judged on the whole text.
+    """A struct of `lang_pred` and `score`, judged on the whole text.
 
+    The score is the winner's share, from 0 to 1, of the languages' likelihoods for an average word,
+    so a mixed or foreign text scores low however long it is.
     A text that is null or has no letter gets `und` and 0, as does any text if no language was
     learned. A tie, as for an unknown script, goes to the first language in alphabetical order.
     """
@@ -133,23 +146,28 @@ def _cost_table(found: pa.Table, languages: list[str]) -> tuple[np.ndarray, np.n
 def _predict(languages: list[str], tables: dict, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not languages:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-    words = _Words(texts)
-    totals = np.zeros((len(texts), len(languages)))
+    totals, word_counts = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
+    for owners, slices in sliced_blocks(texts):
+        words = _Words(slices)
+        _add_costs(totals, tables, words, owners[words.owners])
+        word_counts += np.bincount(owners[words.owners], minlength=len(texts))
+    belief = 10 ** ((totals.min(axis=1, keepdims=True) - totals) / np.maximum(word_counts, 1)[:, None])
+    lettered = np.array([any(map(str.isalpha, text)) for text in texts])
+    winners = np.array(languages)[totals.argmin(axis=1)]
+    return np.where(lettered, winners, UNDETERMINED), np.where(lettered, 1 / belief.sum(axis=1), 0.0)
+
+
+def _add_costs(totals: np.ndarray, tables: dict, words: _Words, text_of_word: np.ndarray) -> None:
+    """Add to each text's row what its words cost in each language, every word at the first order that knows it."""
     unscored = np.arange(len(words.starts))
     for order, (features, costs) in tables.items():
         if not len(unscored):
-            break
+            return
         hashes, word = words.features(order, unscored)
         rows = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
         rows, word = rows[rows >= 0], word[rows >= 0]
         known = np.bincount(word, minlength=len(unscored))
-        owners, shares = words.owners[unscored[word]], 1 / known[word]
+        texts, shares = text_of_word[unscored[word]], 1 / known[word]
         for language, cost in enumerate(costs.take(rows, axis=0).T):
-            totals[:, language] += np.bincount(owners, cost * shares, len(texts))
+            totals[:, language] += np.bincount(texts, cost * shares, len(totals))
         unscored = unscored[known == 0]
-    # A text's words are not independent witnesses, so evidence grows only with the root of their number.
-    witnesses = np.sqrt(np.maximum(np.bincount(words.owners, minlength=len(texts)), 1))
-    belief = 10 ** ((totals.min(axis=1, keepdims=True) - totals) / witnesses[:, None])
-    lettered = np.array([any(map(str.isalpha, text)) for text in texts])
-    winners = np.array(languages)[totals.argmin(axis=1)]
-    return np.where(lettered, winners, UNDETERMINED), np.where(lettered, 1 / belief.sum(axis=1), 0.0)
