@@ -5,14 +5,15 @@ its first or its last. That depends on nothing outside the k-mer, so a passage h
 wherever it stands, and consecutive anchors are never more than k - s symbols apart.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import indices, let, or_empty, sliding
+from starload.llm.expressions import indices, let, or_empty
 
-# What counts as a symbol. Thai, Lao, Chinese and Japanese have no spaces, so there each character is a word.
-WORDS = r"[^\s\u0E00-\u0EFF\u3000-\u9FFF]++|\S"
-CHARACTERS = r"(?s)."
+# The blocks of Thai and Lao, and of Chinese and Japanese: scripts that are written without spaces.
+_UNSPACED = r"[\u0E00-\u0EFF\u3000-\u9FFF]"
 _OFFSET_BITS = 32
 _MIDDLE = 1 << (_OFFSET_BITS - 1)
 
@@ -26,7 +27,16 @@ def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
     return anchored.withColumn("fingerprint", spell(F.col("anchors")))
 
 
-def anchors(text: Column, k: int = 8, s: int = 2, symbols: str = WORDS) -> Column:
+def words(text: Column) -> Column:
+    """What white space separates. In a script without spaces, each character is a word."""
+    return F.array_remove(F.split(F.regexp_replace(text, _UNSPACED, " $0 "), r"\s+"), "")
+
+
+def characters(text: Column) -> Column:
+    return F.split(text, "")
+
+
+def anchors(text: Column, k: int = 8, s: int = 2, symbols: Callable[[Column], Column] = words) -> Column:
     """A text's closed syncmers in order, each a number with the k-mer's hash above the 32 bits of its offset.
 
     An edge that ties with the least s-mer counts as least. A text too short to have a syncmer, the
@@ -35,17 +45,18 @@ def anchors(text: Column, k: int = 8, s: int = 2, symbols: str = WORDS) -> Colum
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
 
-    def pack(content: Column, offset: Column) -> Column:
-        return F.shiftleft(F.hash(content).cast("long"), _OFFSET_BITS) + offset
+    def pack(hashed: Column, offset: Column | int) -> Column:
+        return F.shiftleft(hashed.cast("long"), _OFFSET_BITS) + offset
 
     def of_codes(codes: Column) -> Column:
         def describe(offsets: Column) -> Column:
-            found = F.transform(offsets, lambda offset: pack(F.slice(codes, offset + 1, k), offset))
-            return F.when(F.size(offsets) > 0, found).otherwise(F.array(pack(codes, F.lit(0))))
+            found = F.transform(offsets, lambda offset: pack(F.hash(*_run(codes, offset, k)), offset))
+            return F.when(F.size(offsets) > 0, found).otherwise(F.array(pack(F.hash(codes), 0)))
 
-        return let(let(sliding(codes, s, F.hash), lambda hashes: _closed_offsets(hashes, k - s + 1)), describe)
+        smers = F.transform(indices(F.size(codes) - s + 1), lambda offset: F.hash(*_run(codes, offset, s)))
+        return let(let(smers, lambda hashes: _closed_offsets(hashes, k - s + 1)), describe)
 
-    return let(F.transform(F.regexp_extract_all(or_empty(text), F.lit(symbols), 0), lambda one: F.hash(one)), of_codes)
+    return let(F.transform(symbols(or_empty(text)), lambda symbol: F.hash(symbol)), of_codes)
 
 
 def spell(found: Column) -> Column:
@@ -73,12 +84,17 @@ def likeness(one: Column, other: Column, drift: int = 64) -> Column:
     return let(_distinct_hashes(one), lambda mine: let(_distinct_hashes(other), lambda theirs: share(mine, theirs)))
 
 
+def _run(values: Column, offset: Column, length: int) -> list[Column]:
+    """Consecutive elements one by one, which within an array function is several times cheaper than a slice."""
+    return [F.get(values, offset + step if step else offset) for step in range(length)]
+
+
 def _closed_offsets(hashes: Column, window: int) -> Column:
     """Where a run of `window` hashes starts or ends with its least."""
 
     def closed(offset: Column) -> Column:
-        edge = F.least(F.get(hashes, offset), F.get(hashes, offset + (window - 1)))
-        return edge == F.array_min(F.slice(hashes, offset + 1, window))
+        first, *inner, last = _run(hashes, offset, window)
+        return F.least(first, last) <= F.least(F.lit(_MIDDLE - 1), *inner) if inner else F.lit(True)
 
     return F.filter(indices(F.size(hashes) - window + 1), closed)
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm.fingerprints import CHARACTERS, anchors, fingerprint_documents, likeness
+from starload.llm.fingerprints import anchors, characters, fingerprint_documents, likeness
 from tests.llm.support import cluttered, prose
 from tests.support import tuples
 
@@ -18,7 +18,7 @@ def test_anchors_are_the_kmers_with_their_least_smer_at_an_edge(frame, corpus):
     assert max(later - earlier for earlier, later in zip(expected, expected[1:])) <= 6
 
 
-@pytest.mark.parametrize(("options", "shift"), [({}, 3), ({"k": 20, "s": 5, "symbols": CHARACTERS}, 13)])
+@pytest.mark.parametrize(("options", "shift"), [({}, 3), ({"k": 20, "s": 5, "symbols": characters}, 13)])
 def test_a_passage_has_its_anchors_in_any_context(corpus, options, shift):
     docs = fingerprint_documents(corpus(TEXT, f"fresh 😀 head {TEXT} and tail"), **options)
     (alone,), (within,) = tuples(docs.orderBy("doc_id").select("anchors"))
