@@ -14,6 +14,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +35,18 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
 ENDED_BY |= {"tr": {"tr"}, "option": {"option"}, "a": {"a"}}
 
 # The tags, and the words in a role, class or id, by which pages mark their furniture and their content.
-FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog button select template svg object".split())
+FURNITURE_TAGS = frozenset(
+    "nav aside header footer form menu dialog search button select template svg object audio video canvas".split()
+)
+FURNITURE_ROLES = frozenset("alert alertdialog dialog form menubar search toolbar".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 CONTENT_TAGS = frozenset("article main".split())
+# Names that open with these say what a box has or is about, not what it is: `has-comments`, `category-social`.
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 # The share of its characters in links that makes a block a list of links.
 _LINK_LIST_SHARE = 0.6
@@ -54,8 +61,8 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_WORD = re.compile(r"[a-z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -176,7 +183,7 @@ class _Tree:
             self._end("p")
         while tag in ENDED_BY.get(self._open[-1][0], ()):
             self._end(self._open[-1][0])
-        values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         node, furniture = self._open[-1][1], self._is_furniture(tag, values)
         if furniture or tag not in INLINE:
             self._end_run()
@@ -212,14 +219,26 @@ class _Tree:
         if values:
             if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
                 return True
+            if values.get("aria-hidden") == "true" or values.get("role") in FURNITURE_ROLES:
+                return True
             if tag not in INLINE:
-                names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-                marks |= FURNITURE_WORDS.intersection(_WORD.findall(names))
+                marks |= _furniture_words(" ".join(values.get(name, "") for name in ("role", "class", "id")))
         if marks == {"header"}:
             return not any(self._depth[content] for content in CONTENT_TAGS)
         return bool(marks)
 
 
+@lru_cache(1024)
+def _furniture_words(names: str) -> frozenset[str]:
+    """The furniture that names stand for, however their words are joined: `side-bar`, `commentList`, `AD_SLOT`."""
+    found = []
+    for name in names.split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        if words and words[0] not in DESCRIBING_WORDS:
+            found += [*words, *map("".join, pairwise(words))]
+    return FURNITURE_WORDS.intersection(found)
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Give each node its counts, its density, its density sum and `best`, the node of greatest sum within it."""
     body = nodes[0]

@@ -33,6 +33,10 @@ STORY_TEXT = f"A title {ONE} {TWO} End."
         f"<div>{STORY}</div><div>{f'<div><p>Reader<p>{prose(7, 90)}</div>' * 6}</div><ul>{LINKS}</ul>",
         f"<ul>{LINKS}</ul><div><h1>A title</h1><div><p>{ONE}<p>{TWO}<p>End.</div></div><div><p>{THREE}</div>",
         f"<header><h1>Site</h1>{LINKS}</header><form><div>{STORY}</div><div id=sidebar>{THREE}</div></form>",
+        f"<article>{STORY}<div class=commentList><p>{THREE}</div><div ID=SIDE_BAR><p>{THREE}</div></article>",
+        f'<article>{STORY}<div role="dialog">{THREE}</div><p aria-hidden="true">{THREE}</article>',
+        f"<article><video src=a.mp4>Your browser cannot play this.</video>{STORY}</article>",
+        f'<div class="post has-comments category-social">{STORY}</div><div id=comments><p>{prose(8, 400)}</div>',
     ],
 )
 def test_the_article_is_told_from_the_rest(page):
