@@ -15,6 +15,7 @@ from starload.plans.facts import fact_candidates
 from starload.plans.queries import source_to_star, warehouse_load_all
 from starload.plans.trial import prior_warehouse
 from starload.quality import queries as quality
+from starload.quality.reconcile import rejected_lines
 from starload.reports import queries as reports
 from starload.session import settings
 from starload.sources import scratch
@@ -60,6 +61,12 @@ def candidates(spark, folder):
     return fact_candidates(prior_warehouse(extracts), extracts.read("shop_order_items"), extracts.read("shop_orders"))
 
 
+def rejects_outside_the_period(spark, folder):
+    """The skewed lines are all sound, and an empty result would leave no joins in the final plan."""
+    tables = map(Extracts(spark, folder).read, ("shop_order_items", "shop_orders", "shop_customers", "shop_products"))
+    return rejected_lines(*tables, last_day=date(2026, 1, 31))
+
+
 @pytest.mark.parametrize(
     ("query", "hot_keys"),
     [
@@ -69,6 +76,7 @@ def candidates(spark, folder):
         (warehouse_load_all, {"customer_sk", "product_sk"}),
         (reports.orders_city_as_of, {"customer_id"}),
         (quality.staging_fact_reconciliation, {"customer_id", "product_id", "order_id"}),
+        (rejects_outside_the_period, {"customer_id", "product_id", "order_id"}),
     ],
 )
 def test_joins_split_their_hot_keys(spark, skewed, capsys, query, hot_keys):
@@ -160,3 +168,8 @@ def test_control_totals_neither_join_customers_nor_multiply_facts(spark, seed, c
 def test_the_orphan_screen_shuffles_only_its_suspects(spark, skewed, capsys):
     plan = plan_of(quality.approx_orphan_screen(spark, skewed), capsys)
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_rejects_are_found_in_one_scan_of_the_lines(spark, skewed, capsys):
+    scans = [line for line in plan_of(quality.fact_rejects(spark, skewed), capsys).splitlines() if "FileScan" in line]
+    assert sum("order_item_id#" in scan for scan in scans) == 1
