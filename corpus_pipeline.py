@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.contamination import drop_leaks
-from starload.llm.expressions import indices, text_variant
 from starload.llm.language import fit_languages, keep_identified
-from starload.llm.mixing import word_count
+from starload.llm.mixing import document_sizes, repeat_documents
 from starload.llm.near_duplicates import drop_near_duplicates
 from starload.llm.personal_data import fit_span_classifier, redact_personal_data
 from starload.llm.queries import held_out, plan_mix, read_table
@@ -48,15 +47,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, with `copy` counting from 0 in place of any such column."""
     tune(spark)
-    key = ["doc_id", "source", "variant"]
-    rows = docs.select("doc_id", "source", text_variant("text").alias("variant"), F.struct("*").alias("row"))
-    plan = plan_mix(rows.select(*key, word_count("row.text").alias("size")))
-    taken = plan.groupBy(*key).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    # One struct as the key lets the join and the removal of repeated rows share a shuffle, nulls included.
-    keyed_rows, keyed_plan = (side.withColumn("key", F.struct(*key)).drop(*key) for side in (rows, taken))
-    chosen = keyed_rows.dropDuplicates(["key"]).join(keyed_plan, "key")
-    columns = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copy")
-    return chosen.select(*columns, F.explode(indices(F.col("copies"))).alias("copy"))
+    return repeat_documents(docs, plan_mix(document_sizes(docs, ["source"])), ["source"])
 
 
 STAGES = [

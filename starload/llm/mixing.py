@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import constant_rows, or_empty
+from starload.llm.expressions import constant_rows, indices, lookup_table, or_empty, text_variant
 from starload.operators.joins import join_null_safe
 from starload.operators.ordered import sum_before, with_running
 from starload.sources.literal import literal_array
@@ -35,6 +35,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(r"\S+")).cast("long")
 
 
+def document_sizes(docs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """What a mix needs to know of each row: its `doc_id`, its `groups`, and its text's `variant` and `size`."""
+    return docs.select("doc_id", *groups, text_variant("text").alias("variant"), word_count("text").alias("size"))
+
+
 def group_sizes(sized: DataFrame, column: str) -> dict[Group, int]:
     """The total `size` for each value of a text column, in the order of code points with null last."""
     totals = sized.groupBy(column).agg(F.zeroifnull(F.sum("size"))).take(MAX_GROUPS + 1)
@@ -61,7 +66,8 @@ def balance(sized: DataFrame, targets: Mapping[str, Mapping[Group, float]], max_
     Rows of a value without a positive target get no copy. A null size counts as 0. Repeated rows are
     separate documents. Targets that cannot be met together raise `ValueError`. Rounding follows a
     hash of `doc_id`, so reruns agree, and leaves each combination of groups within half a document
-    of its share. Other columns are carried along, through a shuffle, so leave the texts out.
+    of its share. Other columns are carried along, through a shuffle, so leave the texts to
+    `repeat_documents`.
     """
     spark, keys = sized.sparkSession, [f"group_{index}" for index in range(len(targets))]
     named = (F.col(column).alias(key) for column, key in zip(targets, keys))
@@ -82,6 +88,42 @@ def balance(sized: DataFrame, targets: Mapping[str, Mapping[Group, float]], max_
     return rounded.select(*carried, "rate", "copies")
 
 
+def repeat_documents(docs: DataFrame, plan: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each row as often as the mix takes it, with `copy` counting from 0 in place of any such column.
+
+    `plan` is the `balance` of the rows' `document_sizes` by `groups`. It is boiled down to one rule
+    per combination of groups, which goes to the rows, so the texts stay where they are. Only rows
+    that share an id but not their number of copies escape the rule. Those are looked up, and equal
+    ones among them become one row with all their copies. Nulls are values like any other.
+    """
+    key = ["cell", "draw", "variant"]
+    place = F.struct(*groups).alias("cell"), _draw().alias("draw")
+    planned = materialize(plan.select(*place, "variant", "rate", "copies"))
+    draw, served = F.col("draw"), F.col("copies") > F.floor("rate")
+    rules = lookup_table(
+        planned.groupBy("cell").agg(
+            F.floor(F.min("rate")).alias("whole"),
+            F.min(F.when(~served, draw)).alias("first_unserved"),
+            F.max(F.when(served, draw)).alias("last_served"),
+        )
+    )
+    gets_extra = F.isnull("first_unserved") | (draw < F.col("first_unserved")) | draw.eqNullSafe(F.col("last_served"))
+    by_rule = F.col("whole") + gets_extra.cast("long")
+    compared = planned.join(rules, "cell").groupBy(*key)
+    totals = compared.agg(F.sum("copies").alias("copies"), F.sum(by_rule).alias("ruled"))
+    exceptions = lookup_table(totals.where("copies != ruled").drop("ruled"))
+
+    rows = docs.select(*place, text_variant("text").alias("variant"), F.struct("*").alias("row"))
+    ruled = rows.join(exceptions, key, "left_anti").join(rules, "cell").select("row", by_rule.alias("copies"))
+    looked_up = rows.join(exceptions, key).dropDuplicates(key).select("row", "copies")
+    carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copy")
+    return ruled.union(looked_up).select(*carried, F.explode(indices(F.col("copies"))).alias("copy"))
+
+
+def _draw() -> Column:
+    return F.xxhash64("doc_id")
+
+
 def _tilt(multipliers: np.ndarray, keys: Sequence[str]) -> Column:
     known = literal_array(multipliers.tolist(), "double")
     return reduce(add, (F.get(known, F.col(key)) for key in keys))
@@ -125,7 +167,7 @@ def _round_to_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows are served in hash order until one no longer fits. Then the one row nearest to what is left gets it.
     """
     size, fraction = F.col("size"), F.col("rate") - F.floor("rate")
-    drawn = rows.withColumns({"draw": F.xxhash64("doc_id"), "serial": F.monotonically_increasing_id()})
+    drawn = rows.withColumns({"draw": _draw(), "serial": F.monotonically_increasing_id()})
     lined_up = materialize(with_running(drawn, keys, ["draw", "size", "serial"], before=sum_before(size)))
     budgets = lined_up.groupBy(*keys).agg((F.sum(size) * F.max(fraction)).alias("budget"))
     fits = (fraction > 0) & (F.col("before") + size <= F.col("budget"))

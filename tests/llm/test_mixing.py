@@ -4,13 +4,15 @@ from collections import Counter
 import duckdb
 import pytest
 
-from starload.llm.mixing import balance, share_out, word_count
+from starload.llm.mixing import balance, document_sizes, repeat_documents, share_out, word_count
 from starload.llm.queries import plan_mix, source_mix
 from starload.llm.sql import SOURCE_TARGETS
-from tests.llm.support import cluttered
+from starload.sources.scratch import materialize
+from tests.llm.support import cluttered, prose
 from tests.support import bag, tuples
 
 SIZED = "doc_id long, source string, size long"
+DOCUMENTS = "doc_id long, source string, text string"
 
 
 def test_excess_is_shared_again_until_none_is_above_its_cap():
@@ -69,3 +71,29 @@ def test_unreachable_targets_are_refused(frame):
 
 def test_an_empty_table_stays_empty(frame):
     assert plan_mix(frame(SIZED)).collect() == []
+
+
+def test_documents_are_repeated_exactly_as_planned(frame):
+    rows = [(n, "abc"[n % 3], prose(n, 1 + n % 17)) for n in range(90)]
+    rows += [(99, None, prose(n % 3, 10)) for n in range(40)] + [(None, "d", prose(n, 5)) for n in range(60)]
+    rows += [(100, "a", None), (101, "empty", "")]
+    docs = cluttered(frame(DOCUMENTS, *rows))
+    plan = materialize(plan_mix(document_sizes(docs, ["source", "text"])))
+    planned = Counter()
+    for *row, copies in tuples(plan.select("doc_id", "source", "text", "copies")):
+        planned[tuple(row)] += copies
+    assert plan.where("doc_id IS NULL OR doc_id = 99").select("source", "copies").distinct().count() > 2
+    mixed = repeat_documents(docs, plan, ["source"])
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    assert bag(mixed.select("doc_id", "source", "text")) == +planned
+
+
+def test_repeating_reads_the_texts_once_and_never_shuffles_them(spark, sample, capsys):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    plan = materialize(plan_mix(document_sizes(docs, ["source"])))
+    mixed = repeat_documents(docs, plan, ["source"])
+    assert Counter(row.doc_id for row in mixed.collect()) == +Counter(dict(tuples(plan.select("doc_id", "copies"))))
+    mixed.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "Exchange hashpartitioning" not in final_plan
+    assert sum("FileScan" in line and "text#" in line for line in final_plan.splitlines()) == 1
