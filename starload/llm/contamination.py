@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import let, lookup_table, or_empty, sliding, text_variant, window_hashes
+from starload.llm.expressions import let, lookup_table, or_empty, possibly_among, sliding, text_variant, window_hashes
 from starload.llm.lexicon import GIVEN_NAMES, HONORIFICS, NUMBER_WORDS, UNITS
 from starload.operators.joins import join_null_safe
 from starload.sources.scratch import materialize, materialize_outcome
@@ -115,9 +115,12 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _matching_windows(texts: DataFrame, keys: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The windows of the texts that have one of the keys. Only texts with any are read again for their slots."""
+    """The windows of the texts that have one of the keys. Only texts with any are read again for their slots.
+
+    A filter comes first, so the corpus's windows are not shuffled even if the keys are too many to broadcast.
+    """
     templates = texts.select(*_ROW, _template(_tokens(F.col("text"))).alias("template"))
-    hits = window_hashes(templates, "template", widths).join(keys, "key", "left_semi")
+    hits = possibly_among(window_hashes(templates, "template", widths), keys, "key").join(keys, "key", "left_semi")
     hits = materialize(hits.groupBy(*_ROW).agg(F.collect_set(F.struct("at", "key")).alias("hits")))
     suspects = join_null_safe(texts, lookup_table(hits.select(*_ROW)), _ROW, "left_semi")
 

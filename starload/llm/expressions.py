@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from starload.sources.scratch import materialize_measured
 
 BROADCAST_ROWS = 1_000_000
+# A Bloom filter has at most 2 to this power of 64-bit words, and a key sets so many bits in one of them.
+FILTER_WORD_BITS = 20
+_BITS_PER_KEY = 4
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -96,3 +100,17 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Store narrow rows for a join. They are broadcast if at most `BROADCAST_ROWS` are counted, and else shuffled."""
     stored, count = materialize_measured(rows, F.count("*"))
     return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+
+
+def possibly_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key`, a 64-bit hash, is in `known`, and few others, found without shuffling the rows.
+
+    The known keys go to the rows as a Bloom filter, whose size is bounded however many they are. With
+    ten million of them about one other row in twenty passes, so an exact join that follows moves little.
+    """
+    word = F.col(key).bitwiseAND((1 << FILTER_WORD_BITS) - 1)
+    places = (F.shiftright(key, FILTER_WORD_BITS + 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), singles)
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")

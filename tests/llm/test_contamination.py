@@ -1,7 +1,11 @@
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from starload.llm import expressions
 from starload.llm.contamination import drop_leaks, find_leaks
 from starload.llm.queries import benchmark_leaks
+from starload.session import settings
+from starload.sources import scratch
 from tests.llm.support import cluttered, prose
 from tests.support import bag, tuples
 
@@ -55,3 +59,24 @@ def test_sample_against_substring_search(spark, sample, sample_documents):
     expected = {doc["doc_id"]: any(item in doc["text"].casefold() for item in items) for doc in sample_documents}
     assert any(expected.values())
     assert dict(tuples(benchmark_leaks(spark, sample).select("doc_id", "contaminated"))) == expected
+
+
+def test_a_crowded_filter_passes_every_known_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(expressions, "FILTER_WORD_BITS", 10)
+    rows = spark.range(110_000).select((F.col("id") < 10_000).alias("known"), F.xxhash64("id").alias("key"))
+    passed = dict(tuples(expressions.possibly_among(rows, rows.where("known"), "key").groupBy("known").count()))
+    assert passed[True] == 10_000 and passed[False] < 7_000
+
+
+def test_windows_are_filtered_before_they_meet_a_benchmark_too_large_to_broadcast(
+    spark, frame, corpus, monkeypatch, capsys
+):
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: rows.explain() or store(rows, folder))
+    monkeypatch.setattr(expressions, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_leaks(corpus(PASSAGE, prose(1, 500)), frame(BENCHMARK, *ITEMS))
+    assert tuples(found.select("doc_id", "item_id")) == [(0, 2)]
+    plan = next(plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "_bits" in plan)
+    below_the_filter = plan[plan.index("BroadcastHashJoin") : plan.index("BroadcastExchange")]
+    assert "posexplode" in below_the_filter and "Exchange" not in below_the_filter
