@@ -3,31 +3,20 @@
 Of all ways to give each document a rate such that every group gets its target of words, this finds
 the one closest in relative entropy to taking each word once. The rate is then the exponential of
 the sum of one multiplier per group of the document, cut off at the cap. Newton's method finds the
-multipliers on the convex dual, whose gradient and Hessian are aggregates over the corpus.
+multipliers on the convex dual (see `balancing`). Groups and their targets are tables throughout, so
+a column may have any number of values, such as one for each host of a crawl.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import product
-from operator import add
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.expressions import constant_rows, indices, lookup_table, or_empty, text_variant
-from starload.operators.joins import join_null_safe
+from starload.llm.balancing import solve_rates
+from starload.llm.expressions import indices, lookup_table, or_empty, text_variant
+from starload.operators.joins import union_all
 from starload.operators.ordered import sum_before, with_running
-from starload.sources.literal import literal_array
-from starload.sources.scratch import materialize
-
-# Each group has a weight, a target and a multiplier in the application; more are refused, not cut.
-MAX_GROUPS = 100_000
-_TOLERANCE = 1e-7
-_MAX_ITERATIONS = 100
-
-Group = str | None
+from starload.sources.scratch import materialize, materialize_measured
 
 
 def word_count(text: Column | str) -> Column:
@@ -40,50 +29,48 @@ def document_sizes(docs: DataFrame, groups: Sequence[str]) -> DataFrame:
     return docs.select("doc_id", *groups, text_variant("text").alias("variant"), word_count("text").alias("size"))
 
 
-def group_sizes(sized: DataFrame, column: str) -> dict[Group, int]:
-    """The total `size` for each value of a text column, in the order of code points with null last."""
-    totals = sized.groupBy(column).agg(F.zeroifnull(F.sum("size"))).take(MAX_GROUPS + 1)
-    if len(totals) > MAX_GROUPS:
-        raise ValueError(f"{column} has more than {MAX_GROUPS} values; mix by a coarser column")
-    return dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))
+def group_sizes(sized: DataFrame, column: str) -> DataFrame:
+    """Each value of a column, null included, with its total `size`."""
+    return sized.groupBy(column).agg(F.zeroifnull(F.sum("size")).alias("size"))
 
 
-def share_out(
-    total: float, weights: Mapping[Group, float], sizes: Mapping[Group, int], max_copies: int
-) -> dict[Group, float]:
-    """Share `total` by positive weights. No group gets over `max_copies` times its size; the rest share the excess."""
-    targets, weight_left = {}, sum(weights[group] for group in sizes)
-    for group in sorted(sizes, key=lambda group: sizes[group] / weights[group]):
-        targets[group] = float(min(max_copies * sizes[group], total * weights[group] / weight_left))
-        total, weight_left = total - targets[group], weight_left - weights[group]
-    return targets
+def share_out(groups: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """Add to groups with a `size` and a positive `weight` their `target`: their part of `share` times all sizes.
+
+    No group gets over `max_copies` times its size; the rest share the excess by weight, until none is above.
+    """
+    groups, total = materialize_measured(groups, F.zeroifnull(F.sum("size")))
+    room, weight = max_copies * F.col("size"), F.col("weight")
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level, above = raised, weight * raised > room
+        capped, open_weight = groups.agg(F.sum(F.when(above, room)), F.sum(F.when(~above, weight))).first()
+        raised = (share * total - (capped or 0)) / open_weight if open_weight else level
+    return groups.withColumn("target", F.least(room, weight * level))
 
 
-def balance(sized: DataFrame, targets: Mapping[str, Mapping[Group, float]], max_copies: int = 2) -> DataFrame:
+def balance(sized: DataFrame, targets: Mapping[str, DataFrame], max_copies: int = 2) -> DataFrame:
     """Add to every row a `rate` and whole `copies`, at most `max_copies`, that bring each group's `size` to its target.
 
-    `targets` gives, for one or more text columns, the words wanted of each value; null is a value.
-    Rows of a value without a positive target get no copy. A null size counts as 0. Repeated rows are
-    separate documents. Targets that cannot be met together raise `ValueError`. Rounding follows a
-    hash of `doc_id`, so reruns agree, and leaves each combination of groups within half a document
-    of its share. Other columns are carried along, through a shuffle, so leave the texts to
-    `repeat_documents`.
+    `targets` gives, for one or more columns, a table of that column's distinct values and the words
+    wanted of each as `target`; null is a value. Rows of a value without a positive target get no copy.
+    A null size counts as 0. Repeated rows are separate documents. Targets that cannot be met together
+    raise `ValueError`. Rounding follows a hash of `doc_id`, so reruns agree, and leaves each
+    combination of groups within half a document of its share. Other columns are carried along,
+    through a shuffle, so leave the texts to `repeat_documents`.
     """
-    spark, keys = sized.sparkSession, [f"group_{index}" for index in range(len(targets))]
-    named = (F.col(column).alias(key) for column, key in zip(targets, keys))
+    groups = {f"group_{index}": _group(index, column) for index, column in enumerate(targets)}
+    keys, named = list(groups), (group.alias(key) for key, group in groups.items())
     rows = sized.select("doc_id", F.zeroifnull("size").alias("size"), *named, F.struct("*").alias("row"))
-    wanted = []
-    for key, by_group in zip(keys, targets.values()):
-        positive = {group: target for group, target in by_group.items() if target > 0}
-        numbers = constant_rows(spark, enumerate(positive, len(wanted)), f"number int, {key} string")
-        rows = join_null_safe(rows, F.broadcast(numbers), [key], "left").drop(key).withColumnRenamed("number", key)
-        wanted += positive.values()
-
-    cells = materialize(rows.groupBy(*keys).agg(F.sum("size").alias("size")).dropna().where(F.col("size") > 0))
-    multipliers = _solve_dual(cells, keys, np.array(wanted, float), max_copies)
-    rate = F.least(F.zeroifnull(F.exp(_tilt(multipliers, keys))), F.lit(float(max_copies)))
+    cells = rows.groupBy(*keys).agg(F.sum("size").alias("size")).where(F.col("size") > 0)
+    wanted = union_all(
+        table.select(group.alias("group"), F.col("target").cast("double")).where(F.col("target") > 0)
+        for group, table in zip(groups.values(), targets.values())
+    )
+    solved = solve_rates(materialize(cells), keys, materialize(wanted), max_copies)
     # Sums of doubles vary in their last digits from run to run, which must not move a copy.
-    rounded = _round_to_copies(rows.withColumn("rate", F.round(rate, 6)), keys)
+    rates = solved.select(*keys, F.round("rate", 6).alias("rate"), F.monotonically_increasing_id().alias("cell"))
+    rounded = _round_to_copies(rows.join(lookup_table(rates), keys, "left").drop(*keys).fillna({"rate": 0, "cell": -1}))
     carried = (F.col("row")[name].alias(name) for name in sized.columns if name.lower() not in ("rate", "copies"))
     return rounded.select(*carried, "rate", "copies")
 
@@ -124,63 +111,30 @@ def _draw() -> Column:
     return F.xxhash64("doc_id")
 
 
-def _tilt(multipliers: np.ndarray, keys: Sequence[str]) -> Column:
-    known = literal_array(multipliers.tolist(), "double")
-    return reduce(add, (F.get(known, F.col(key)) for key in keys))
-
-
-def _solve_dual(cells: DataFrame, keys: Sequence[str], wanted: np.ndarray, cap: int) -> np.ndarray:
-    """The multipliers, from one aggregate per iteration over the cells: the distinct combinations of groups."""
-    multipliers = np.zeros(len(wanted))
-    entries = F.array(*(F.struct(F.col(i).alias("i"), F.col(j).alias("j")) for i, j in product(keys, keys)))
-    for _ in range(_MAX_ITERATIONS):
-        tilted = cells.select(F.inline(entries), "size", _tilt(multipliers, keys).alias("tilt"))
-        words = F.col("size") * F.least(F.exp("tilt"), F.lit(float(cap)))
-        hessian = tilted.groupBy("i", "j").agg(F.sum(words), F.min("tilt")).collect()
-        taken, beyond_cap = np.zeros((2, len(wanted)))
-        for i, j, total, least_tilt in hessian:
-            if i == j:
-                taken[i], beyond_cap[i] = total, max(0.0, least_tilt - math.log(cap))
-        gradient = taken - wanted
-        if np.all(np.abs(gradient) <= _TOLERANCE * wanted):
-            return multipliers
-        if not taken.all() or np.any((beyond_cap > 0) & (gradient < -_TOLERANCE * wanted)):
-            break
-        # Past the cap the dual is flat, so a group that overshot first returns to the edge.
-        multipliers -= beyond_cap * (gradient > 0) + np.clip(_newton_step(hessian, taken, gradient), -1, 1)
-    raise ValueError(f"the targets cannot be met together with at most {cap} copies of a document")
-
-
-def _newton_step(hessian: Sequence[Sequence], diagonal: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    if len(hessian) == len(diagonal):
-        return gradient / diagonal
-    # Every column's targets fix the grand total, so with several the matrix is singular.
-    matrix = np.zeros((len(diagonal), len(diagonal)))
-    for i, j, total, _ in hessian:
-        matrix[i, j] = total
-    return np.linalg.lstsq(matrix, gradient, rcond=1e-12)[0]
-
-
-def _round_to_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _group(index: int, column: str) -> Column:
+    """A name for a value that is never null and that no value of another column has."""
+    return F.concat_ws("=", F.lit(str(index)), F.col(column).cast("string"))
+
+
+def _round_to_copies(rows: DataFrame) -> DataFrame:
     """Give each row its rate's whole part, and one more copy to as many of a cell's rows as its fraction pays for.
 
     Rows are served in hash order until one no longer fits. Then the one row nearest to what is left gets it.
     """
     size, fraction = F.col("size"), F.col("rate") - F.floor("rate")
     drawn = rows.withColumns({"draw": _draw(), "serial": F.monotonically_increasing_id()})
-    lined_up = materialize(with_running(drawn, keys, ["draw", "size", "serial"], before=sum_before(size)))
-    budgets = lined_up.groupBy(*keys).agg((F.sum(size) * F.max(fraction)).alias("budget"))
+    lined_up = materialize(with_running(drawn, ["cell"], ["draw", "size", "serial"], before=sum_before(size)))
+    budgets = lined_up.groupBy("cell").agg((F.sum(size) * F.max(fraction)).alias("budget"))
     fits = (fraction > 0) & (F.col("before") + size <= F.col("budget"))
-    served = join_null_safe(lined_up, materialize(budgets), keys).withColumn("fits", fits)
-    rests = served.groupBy(*keys).agg((F.max("budget") - F.sum(size * F.col("fits").cast("int"))).alias("rest"))
+    served = lined_up.join(lookup_table(budgets), "cell").withColumn("fits", fits)
+    rests = served.groupBy("cell").agg((F.max("budget") - F.sum(size * F.col("fits").cast("int"))).alias("rest"))
     miss = F.abs(size - F.col("rest"))
     closers = (
-        join_null_safe(served, materialize(rests), keys)
+        served.join(lookup_table(rests), "cell")
         .where(~F.col("fits") & (miss < F.col("rest")))
-        .groupBy(*keys)
+        .groupBy("cell")
         .agg(F.min_by("serial", F.struct(miss, "draw")).alias("closer"))
     )
     extra = F.col("fits") | F.col("serial").eqNullSafe(F.col("closer"))
-    return join_null_safe(served, materialize(closers), keys, "left").withColumn(
-        "copies", F.floor("rate").cast("int") + extra.cast("int")
-    )
+    copies = F.floor("rate").cast("int") + extra.cast("int")
+    return served.join(lookup_table(closers), "cell", "left").withColumn("copies", copies)

@@ -4,13 +4,11 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 `benchmark` (item_id, text).
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.contamination import find_leaks
-from starload.llm.expressions import constant_rows
+from starload.llm.expressions import lookup_table
 from starload.llm.language import fit_languages, identify_languages
 from starload.llm.licenses import scan_licenses
 from starload.llm.mixing import balance, group_sizes, share_out, word_count
@@ -20,6 +18,7 @@ from starload.llm.repeats import remove_repeats
 from starload.llm.tokens import TokenCounter, count_tokens
 from starload.llm.webpages import extract_main_text
 from starload.operators.joins import join_null_safe
+from starload.operators.ordered import number_rows
 from starload.sources.extracts import Extracts
 from starload.sources.scratch import materialize
 
@@ -43,11 +42,12 @@ def held_out() -> Column:
 def plan_mix(sized: DataFrame) -> DataFrame:
     """Add to rows with a `source` and a `size` their `source_size`, its `target`, and their `rate` and `copies`."""
     sized = materialize(sized)
-    sizes = group_sizes(sized, "source")
-    targets = share_out(MIX_SHARE * sum(sizes.values()), dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sizes, MAX_COPIES)
-    sources = [(source, size, targets[source]) for source, size in sizes.items()]
-    totals = constant_rows(sized.sparkSession, sources, "source string, source_size long, target double")
-    return join_null_safe(balance(sized, {"source": targets}, MAX_COPIES), F.broadcast(totals), ["source"])
+    ranked = number_rows(group_sizes(sized, "source"), "place", [F.asc_nulls_last("source")])
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("place") - 1) % len(SOURCE_WEIGHTS)]
+    sources = share_out(ranked.withColumn("weight", weight), MIX_SHARE, MAX_COPIES)
+    balanced = balance(sized, {"source": sources}, MAX_COPIES).drop("source_size", "target")
+    totals = lookup_table(sources.select("source", F.col("size").alias("source_size"), "target"))
+    return join_null_safe(balanced, totals, ["source"])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starload.llm.mixing import balance, document_sizes, repeat_documents, share_out, word_count
 from starload.llm.queries import plan_mix, source_mix
@@ -15,8 +16,16 @@ SIZED = "doc_id long, source string, size long"
 DOCUMENTS = "doc_id long, source string, text string"
 
 
-def test_excess_is_shared_again_until_none_is_above_its_cap():
-    assert share_out(150, {"a": 5, "b": 2, "c": 1}, {"a": 10, "b": 30, "c": 60}, 2) == {"a": 20, "b": 60, "c": 70}
+@pytest.fixture
+def tables(frame):
+    """Build the tables of targets from the words wanted of each value of each column."""
+    return lambda targets: {name: frame(f"{name} string, target double", *each.items()) for name, each in targets.items()}
+
+
+@pytest.mark.parametrize(("share", "last"), [(1.5, 70), (3, 120)])
+def test_excess_is_shared_again_until_none_is_above_its_cap(frame, share, last):
+    groups = frame("source string, weight int, size long", ("a", 5, 10), ("b", 2, 30), ("c", 1, 60))
+    assert dict(tuples(share_out(groups, share, 2).select("source", "target"))) == {"a": 20, "b": 60, "c": last}
 
 
 def test_only_ascii_white_space_separates_words(corpus):
@@ -37,12 +46,12 @@ def test_sample_reaches_its_targets(spark, sample):
     assert taken == pytest.approx({row.source: row.target for row in rows}, rel=0.02)
 
 
-def test_overlapping_targets_are_met_by_a_product_of_factors(frame):
+def test_overlapping_targets_are_met_by_a_product_of_factors(frame, tables):
     chance = random.Random(0)
     rows = [(n, chance.choice("aab"), chance.randint(1, 50), chance.choice(["en", "en", None])) for n in range(600)]
     total = sum(row[2] for row in rows)
     targets = {"source": {"a": 0.5 * total, "b": 0.6 * total}, "lang": {"en": 0.6 * total, None: 0.5 * total}}
-    mixed = balance(frame(f"{SIZED}, lang string", *rows), targets, max_copies=4).collect()
+    mixed = balance(frame(f"{SIZED}, lang string", *rows), tables(targets), max_copies=4).collect()
     for column, wanted in targets.items():
         for group, target in wanted.items():
             members = [row for row in mixed if row[column] == group]
@@ -64,9 +73,24 @@ def test_odd_rows_and_reruns(frame, many_partitions):
     assert taken["a"][0] == 250
 
 
-def test_unreachable_targets_are_refused(frame):
+@pytest.mark.parametrize(
+    "targets",
+    [{"source": {"a": 21.0}}, {"source": {"a": 10.0, "absent": 1.0}}, {"source": {"a": 12.0}, "lang": {"en": 15.0}}],
+)
+def test_unreachable_targets_are_refused(frame, tables, targets):
     with pytest.raises(ValueError, match="cannot be met"):
-        balance(frame(SIZED, (1, "a", 10)), {"source": {"a": 21}})
+        balance(frame(f"{SIZED}, lang string", (1, "a", 10, "en")), tables(targets))
+
+
+def test_any_number_of_sources_beside_a_hot_one(spark):
+    hosts, number = 120_000, F.col("id")
+    source = F.when(number < 2 * hosts, F.format_string("host%06d", number % hosts))
+    sized = spark.range(3 * hosts).select(number.alias("doc_id"), source.alias("source"), F.lit(10).alias("size"))
+    planned = plan_mix(sized.withColumn("target", F.lit("extra")))
+    sources = planned.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    outcomes = sorted(tuples(sources.groupBy("target", "taken").count()))
+    rest = 1.5 * 30 * hosts - 40 * hosts
+    assert outcomes == [(40, 40, hosts), (rest, rest, 1)]
 
 
 def test_an_empty_table_stays_empty(frame):
