@@ -6,13 +6,14 @@ density on the path from there to the body is the threshold for what else belong
 sections of the same kind must reach it, and lists of links within the content that do not are dropped.
 
 Inline elements belong to the run of text around them. What a page itself marks as furniture, by
-tag, role, class or id, counts in the densities but is never content.
+tag, role, class or id, counts in the densities but is never content. Nor are reader comments, which
+are as dense as any story and so, where nothing names them, are known by their repeated shape.
 """
 
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -45,6 +46,8 @@ FURNITURE_WORDS = frozenset(
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 CONTENT_TAGS = frozenset("article main".split())
+COMMENT_TAGS = frozenset("article div li section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Names that open with these say what a box has or is about, not what it is: `has-comments`, `category-social`.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -54,6 +57,8 @@ _LINK_LIST_SHARE = 0.6
 _RIVAL_SHARE = 0.25
 # A headline, a byline and a lead.
 _HEADLINE_RUNS = 3
+# The most characters in a label such as an author and a date. Longer runs are prose.
+_LABEL_CHARS = 60
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|[!?/][^>]*+>?)""",
@@ -84,6 +89,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str) -> str:
     nodes = _Tree(page).nodes
+    _count(nodes)
+    _mark_comments(nodes)
     _measure(nodes)
     path = list(_heart(nodes).path())
     threshold = min(node.density for node in path)
@@ -106,7 +113,8 @@ class _Node:
     text = ""
     chars = link_chars = tags = link_tags = runs = 0
     density = density_sum = 0.0
-    content = holds_main = holds_headline = False
+    content = holds_main = holds_headline = holds_prose = False
+    first_run = last_run = None
 
     def __init__(self, parent: "_Node | None", tag: str = "", style: str = "", furniture: bool = False):
         self.parent, self.tag, self.style, self.furniture = parent, tag, style, furniture
@@ -119,6 +127,16 @@ class _Node:
             yield node
             node = node.parent
 
+    def is_link(self) -> bool:
+        return self.link_chars == self.chars
+
+    def is_signed(self) -> bool:
+        """Whether this opens with a label, and has a link or date there or a closing link, as a comment does."""
+        label = self.first_run
+        if self.runs < 2 or label.chars > _LABEL_CHARS or label.parent.tag in HEADINGS:
+            return False
+        return label.link_chars > 0 or any(map(str.isdigit, label.text)) or self.last_run.is_link()
+
     def continues(self, section: "_Node") -> bool:
         """Whether this is more of a sibling's kind. Anonymous boxes all look alike, so they must match its weight."""
         if (self.tag, self.style) != (section.tag, section.style) or section.headline or section.tag in CONTENT_TAGS:
@@ -138,9 +156,12 @@ def _heart(nodes: list[_Node]) -> _Node:
 def _story(path: list[_Node]) -> _Node:
     """The article around the heart, or the box that adds its headline and little else, or the heart itself."""
     heart = path[0]
-    articles = (node for node in path if node.tag == "article")
-    headed = (node for node in path[:-1] if node.headline and node.runs <= heart.runs + _HEADLINE_RUNS)
-    return next(articles, None) or next(headed, heart)
+    articles = [node for node in path if node.tag == "article"]
+    headed = [node for node in path[:-1] if node.headline and node.runs <= heart.runs + _HEADLINE_RUNS]
+    # A headline with its lead can outweigh a short body in the next box.
+    introduces = heart.headline and heart.runs <= _HEADLINE_RUNS
+    continued = [node for node in headed[1:2] if introduces and node.last_run is not heart.last_run]
+    return next(iter(articles or [node for node in continued if node.last_run.holds_prose] or headed), heart)
 
 
 class _Tree:
@@ -239,8 +260,8 @@ def _furniture_words(names: str) -> frozenset[str]:
     return FURNITURE_WORDS.intersection(found)
 
 
-def _measure(nodes: list[_Node]) -> None:
-    """Give each node its counts, its density, its density sum and `best`, the node of greatest sum within it."""
+def _count(nodes: list[_Node]) -> None:
+    """Give each node its characters and tags, and then what it holds outside furniture: runs, prose and headline."""
     body = nodes[0]
     for node in nodes[:0:-1]:
         parent = node.parent
@@ -250,17 +271,51 @@ def _measure(nodes: list[_Node]) -> None:
         parent.link_tags += node.link_tags
         parent.holds_main |= node.holds_main
         parent.holds_headline |= node.holds_headline
-    link_share = body.link_chars / (body.chars or 1)
-    for node in reversed(nodes):
-        node.density = _composite_density(node, link_share)
+    for node in nodes[:0:-1]:
         # A wrapper of the whole page may be a form, or be named after the sidebar that it also holds.
         if node.holds_main or node.holds_headline and node.runs > _HEADLINE_RUNS and _dominates(node, body):
             node.furniture = False
+        if node.furniture or not node.runs:
+            continue
+        parent = node.parent
+        if node.text:
+            node.first_run = node.last_run = node
+            node.holds_prose = node.chars - node.link_chars > _LABEL_CHARS and parent.tag not in HEADINGS
+        parent.runs += node.runs
+        parent.holds_prose |= node.holds_prose
+        parent.first_run, parent.last_run = node.first_run, parent.last_run or node.last_run
+        # A headline that is all link is the site's name, if another follows.
+        if node.headline and not (node.headline.is_link() and parent.headline):
+            parent.headline = node.headline
+
+
+def _mark_comments(nodes: list[_Node]) -> None:
+    """Make furniture of signed boxes that stand side by side after the story; of a lone one if it closes with a link.
+
+    The story is here the headline's article, or else the least box that holds the headline and some prose.
+    """
+    around = list(nodes[0].headline.path()) if nodes[0].headline else []
+    stories = [node for node in around if node.tag == "article"] or [node for node in around if node.holds_prose]
+    if not stories:
+        return
+    threads = defaultdict(list)
+    for node in nodes[nodes.index(stories[0].last_run) :]:
+        if node.tag in COMMENT_TAGS and not (node.holds_main or node.parent.headline) and node.is_signed():
+            threads[node.parent, node.tag, node.first_run.parent.tag, node.last_run.is_link()].append(node)
+    for boxes in threads.values():
+        if len(boxes) > 1 or boxes[0].last_run.is_link() and boxes[0].runs <= _HEADLINE_RUNS:
+            for box in boxes:
+                box.furniture = True
+
+
+def _measure(nodes: list[_Node]) -> None:
+    """Give each node its density, its density sum and `best`, the node of greatest sum within it."""
+    link_share = nodes[0].link_chars / (nodes[0].chars or 1)
+    for node in reversed(nodes):
+        node.density = _composite_density(node, link_share)
         if node.best is None or node.density_sum >= node.best.density_sum:
             node.best = node
         if (parent := node.parent) and not node.furniture:
-            parent.runs += node.runs
-            parent.headline = node.headline or parent.headline
             parent.density_sum += node.density
             if parent.best is None or node.best.density_sum >= parent.best.density_sum:
                 parent.best = node.best
@@ -273,7 +328,7 @@ def _dominates(node: _Node, body: _Node) -> bool:
 def _composite_density(node: _Node, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that is large for plain text and 0 for nothing but links."""
     chars, tags = node.chars, node.tags or 1
-    if chars == node.link_chars:
+    if node.is_link():
         return 0.0
     linked = chars / (chars - node.link_chars) * node.link_chars + page_link_share * chars
     plain = chars / (node.link_chars or 1) * tags / (node.link_tags or 1)

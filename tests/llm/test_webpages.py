@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from starload.llm.queries import page_texts
 from starload.llm.webpages import extract_main_text, main_text
+from tests.llm.layouts import MARKINGS, page_and_article
 from tests.llm.support import cluttered, prose
 from tests.support import tuples
 
@@ -43,6 +44,19 @@ def test_the_article_is_told_from_the_rest(page):
     assert main_text(f"<html><body>{page}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("marking", MARKINGS)
+def test_articles_are_found_in_many_layouts(marking):
+    pages = [page_and_article(seed, marking) for seed in range(1000, 1300)]
+    assert sum(main_text(page) == article for page, article in pages) >= 0.98 * len(pages)
+
+
+@pytest.mark.parametrize("opening", ["<h4>Step 1</h4>", "<p>And then?</p>"])
+def test_repeated_parts_of_a_story_are_no_comments(opening):
+    parts = f"<div>{opening}<p>{TWO}</p></div>" * 3
+    page = f"<ul>{LINKS}</ul><div><div><h1>A title</h1><p>{THREE}</div><div><p>{ONE}</p>{parts}</div></div>"
+    assert main_text(page) == f"A title {THREE} {ONE}" + f" {re.sub('<.*?>', '', opening)} {TWO}" * 3
+
+
 def test_further_sections_belong_if_they_reach_the_threshold():
     sections = [f"<p>{ONE}<p>{TWO}<p>{ONE}", f"<p>{THREE}", "<a href=/>Read more</a> here"]
     page = f"<ul>{LINKS}</ul>" + "<p>Buy</p>".join(f"<div class=part>{section}</div>" for section in sections)
