@@ -19,7 +19,7 @@ DOCUMENTS = "doc_id long, source string, text string"
 @pytest.fixture
 def tables(frame):
     """Build the tables of targets from the words wanted of each value of each column."""
-    return lambda targets: {name: frame(f"{name} string, target double", *each.items()) for name, each in targets.items()}
+    return lambda wanted: {name: frame(f"{name} string, target double", *wanted[name].items()) for name in wanted}
 
 
 @pytest.mark.parametrize(("share", "last"), [(1.5, 70), (3, 120)])
