@@ -34,13 +34,15 @@ def recommend(purchases: DataFrame, suggestions: int = 10) -> DataFrame:
     purchases = materialize(purchases)
     customers, mass = _settle(_seed_groups(purchases))
     for _ in range(PASSES):
-        customers, mass = _settle(_regroup(purchases.join(customers, "customer_id"), mass))
+        customers, mass = _settle(_regroup(_with_groups(purchases, customers), mass))
 
-    products, product_count = materialize_measured(_buyers(purchases.join(customers, "customer_id")), F.count("*"))
+    products, product_count = materialize_measured(_buyers(_with_groups(purchases, customers)), F.count("*"))
+    # Spark sizes the leading ranks by the small file of customers that they are generated from. Left to
+    # itself it would broadcast them, although they outnumber the purchases.
     unseen = (
         _leading_ranks(customers, suggestions, product_count)
-        .join(_ranking(products, mass), "rank")
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .join(_ranking(products, mass).hint("merge"), "rank")
+        .join(purchases.hint("merge"), ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_group(unseen, ["customer_id"], ["rank"], suggestions)
     return best.select("customer_id", "position", "product_id", "score")
@@ -69,6 +71,14 @@ def _settle(customers: DataFrame) -> tuple[DataFrame, Column]:
     return customers, literal_array(mass, "double")
 
 
+def _with_groups(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each purchase with its customer's `owned` and `taste`.
+
+    Customers take many times their stored size in memory, so they are shuffled even if their file is small.
+    """
+    return purchases.join(customers.hint("shuffle_hash"), "customer_id")
+
+
 def _buyers(grouped_purchases: DataFrame) -> DataFrame:
     """Each product's array of `buyers` per group, and the `prior` that smoothing adds to each of them."""
     return grouped_purchases.groupBy("product_id").agg(

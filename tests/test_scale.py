@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.docs import lineage, markdown
+from starload.learning.recommend import recommend
 from starload.operators.graph import shortest_paths, topological_levels
 from starload.operators.merge import merge_dimension
 from starload.operators.ordered import sum_before, with_running
@@ -154,6 +155,14 @@ def test_baskets_split_the_hot_product(spark, skewed, stored_plans):
     assert any("Join(skew=true) [item_1#" in plan for plan in stored_plans)
 
 
+def test_suggestions_broadcast_neither_customers_nor_their_candidates(spark, stored_plans, capsys):
+    suggested = recommend(spark.range(3000).selectExpr("id DIV 10 AS customer_id", "id % 997 AS product_id"))
+    assert len(suggested.collect()) == 3000
+    lines = "".join([*stored_plans, plan_of(suggested, capsys)]).splitlines()
+    joins = [line for line in lines if "Join [customer_id#" in line or "Join [rank#" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
 def test_a_merge_joins_once(spark, skewed, capsys):
     read = Extracts(spark, skewed).read
     merged = merge_dimension(read("prior_dim_customer"), customer_members(read("shop_customers")), "customer_id")
