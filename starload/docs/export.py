@@ -2,6 +2,7 @@
 
 Spark writes the markup of every element and gathers it into volumes of bounded size, so a very
 large project becomes several files. Python only zips each volume, and unzips it again as a check.
+It takes one volume at a time out of Arrow batches whose size `session.tune` bounds.
 """
 
 import io
@@ -9,7 +10,7 @@ import zipfile
 from itertools import chain
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -65,16 +66,16 @@ def word_files(elements: DataFrame, volume_bytes: int = VOLUME_BYTES, names: Dat
     """
     fixed_parts = _fixed_parts()
 
-    @F.pandas_udf(BinaryType())
-    def pack(documents: pd.Series) -> pd.Series:
-        def zipped(document: str) -> bytes:
+    @F.arrow_udf(BinaryType())
+    def pack(documents: pa.Array) -> pa.Array:
+        def zipped(document: bytes) -> bytes:
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w") as package:
                 for name, text in {**fixed_parts, _DOCUMENT: document}.items():
                     package.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
             return content.getvalue()
 
-        return documents.map(zipped)
+        return pa.array([zipped(document.as_py()) for document in documents], pa.binary())
 
     body = F.array_join(F.sort_array(F.collect_list(F.struct("before", "markup")))["markup"], "")
     volumes = _framed(_pieces(elements, volume_bytes)).groupBy("project_id", "volume").agg(body.alias("body"))
@@ -83,15 +84,15 @@ def word_files(elements: DataFrame, volume_bytes: int = VOLUME_BYTES, names: Dat
         volumes, name = volumes.join(names, "project_id", "left"), F.coalesce("name", name)
     title = _paragraph(F.lit("title"), F.concat(name, F.lit(", volume "), "volume"))
     document = _fill(f"<w:document {_WORD}><w:body>%s%s</w:body></w:document>", title, F.col("body"))
-    return volumes.select("project_id", "volume", pack(document).alias("docx"))
+    return volumes.select("project_id", "volume", pack(document.cast("binary")).alias("docx"))
 
 
 def reopened_counts(files: DataFrame) -> DataFrame:
     """Open each Word file, which fails if it is malformed, and count each manual's own paragraphs, tables and rows."""
     counted = ["paragraph_count", "table_count", "table_row_count"]
 
-    @F.pandas_udf(", ".join(f"{name} bigint" for name in counted))
-    def inspect(packages: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in counted))
+    def inspect(packages: pa.Array) -> pa.Array:
         def counts(content: bytes) -> tuple[int, int, int]:
             with zipfile.ZipFile(io.BytesIO(content)) as package:
                 body = ElementTree.fromstring(package.read(_DOCUMENT))[0]
@@ -99,7 +100,8 @@ def reopened_counts(files: DataFrame) -> DataFrame:
             tables = len(body.findall("{*}tbl")) - len(body.findall("{*}tbl/*/{*}tblCaption"))
             return sum(style not in _ADDED_STYLES for style in styles), tables, len(body.findall("{*}tbl/{*}tr"))
 
-        return pd.DataFrame(map(counts, packages), columns=counted)
+        fields = pa.struct([(name, pa.int64()) for name in counted])
+        return pa.array([counts(package.as_py()) for package in packages], fields)
 
     inspected = files.withColumn("counts", inspect("docx")).select("project_id", "counts.*")
     return inspected.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in counted))

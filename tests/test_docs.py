@@ -10,6 +10,7 @@ from starload.docs import export, markdown, queries, sql
 from starload.docs.manual import MANUAL_ELEMENTS, build_manuals, with_positions
 from starload.functions.markup import strip_markup
 from starload.model import DOC_FILES
+from starload.session import settings
 from starload.sources.scratch import materialize
 from tests import brute_force
 from tests.support import bag, run_sql, tuples
@@ -140,6 +141,29 @@ def test_a_long_table_goes_on_across_volumes_of_bounded_size(frame, warehouse):
     assert tuples(export.reopened_counts(files)) == [(7, 0, 1, 20_000)]
 
 
+def test_many_volumes_reach_python_a_few_at_a_time(spark, warehouse, monkeypatch):
+    arrow_udf, seen = F.arrow_udf, spark.sparkContext.accumulator(0)
+
+    def with_small_batches(schema):
+        def decorate(function):
+            def checked(batch):
+                assert batch.nbytes < 10_000_000
+                seen.add(batch.nbytes)
+                return function(batch)
+
+            return arrow_udf(checked, schema)
+
+        return decorate
+
+    monkeypatch.setattr(F, "arrow_udf", with_small_batches)
+    columns = ("id AS doc_id", "id AS project_id", "'diagram' AS doc_kind", "repeat('A --> B ', 60000) AS body")
+    build_manuals(warehouse, spark.range(60).selectExpr(*columns))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        files = materialize(export.word_files(warehouse.table(MANUAL_ELEMENTS).read()))
+    assert seen.value > 60 * 480_000
+    assert sorted(tuples(export.reopened_counts(files))) == [(project, 1, 0, 0) for project in range(60)]
+
+
 def test_the_command_line_turns_folders_into_word_files(spark, tmp_path, capsys):
     files = {
         "sales/Data_Dictionary.md": "# Tables\n| a |\n| b |",
