@@ -15,11 +15,19 @@ def month_category_rollup(star: Star) -> DataFrame:
     Each order is credited to one of its rows at every grain. Distinct orders then add up like any
     other measure, and only the few hundred finest groups are rolled up, not the sales.
     """
+    # These groups are nearly as many as the sales. With a text among the aggregates, Spark forms them in one
+    # sort, which the window below reuses, instead of in two hash tables that a task would hold beside it.
     per_order = (
         star.sales("full_date", "category_name", "order_id", "quantity", "line_total")
         .withColumns({"quarter": F.quarter("full_date"), "month": F.month("full_date")})
-        .groupBy("order_id", "quarter", "month", "category_name")
-        .agg(F.count("*").alias("fact_rows"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        .withColumnRenamed("category_name", "category")
+        .groupBy("order_id", "month", "quarter", "category")
+        .agg(
+            F.first("category").alias("category_name"),
+            F.count("*").alias("fact_rows"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_total").alias("revenue"),
+        )
     )
     # An order has at most one row per month and category here, however many lines it had.
     in_order = Window.partitionBy("order_id").orderBy("month")

@@ -96,6 +96,13 @@ def test_reports_push_the_period_down_and_read_only_what_they_use(spark, skewed,
     assert not any(column in plan for column in ("status", "order_item_id", "full_name", "product_name"))
 
 
+def test_the_rollup_groups_and_credits_orders_in_one_sort(spark, skewed, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(reports.sales_month_category_rollup(spark, skewed), capsys)
+    after_the_join = plan[: plan.index("Join")]
+    assert after_the_join.count("Sort [") == 1 and "HashAggregate(keys=[order_id" not in after_the_join
+
+
 def test_top_products_are_limited_before_the_shuffle(spark, skewed, capsys):
     assert "row_number(), 10, Partial" in plan_of(reports.top_products_per_category(spark, skewed), capsys)
 

@@ -20,6 +20,13 @@ def test_tuning_keeps_the_owners_choices(spark):
     assert spark.conf.get(name) == "2"
 
 
+def test_a_cluster_merges_partitions_only_up_to_a_size_that_fits_a_task(unconfigured_cluster):
+    chosen = {}
+    unconfigured_cluster.conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+    tune(unconfigured_cluster)
+    assert chosen["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "16m"
+
+
 def test_concurrent_jobs_all_end_before_an_error_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
